@@ -7,6 +7,7 @@ day gives null. Validity is decided by arithmetic, so bad keys cost no parse err
 from __future__ import annotations
 
 import datetime
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ FIRST_DAY = datetime.date(1969, 1, 1)
 LAST_DAY = datetime.date(2068, 12, 31)
 YEAR_SPAN = LAST_DAY.year - FIRST_DAY.year + 1
 
+# The days of each month in a leap year, by the month's number.
+_LONGEST_MONTHS = "array(0L, 31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)"
+
 
 def is_valid_key(key: str) -> Column:
     """Whether the key names a real day; false for null."""
@@ -37,10 +41,15 @@ def key_date(key: str) -> Column:
     return F.expr(f"make_date({_year(key)}, {_month(key)}, {_day(key)})")
 
 
-def key_in_year(key: str, year: int) -> Column:
-    """Whether the key is a day of ``year``, as a range that Parquet scans can skip by."""
-    first = year % 100 * 10000
-    return F.col(key).between(first + 101, first + 1231) & (key_year(key) == year)
+def key_in_years(key: str, years: Collection[int | None]) -> Column:
+    """Whether the key's year is one of ``years``, where None stands for invalid keys.
+
+    The years are stated as ranges of keys, which Parquet scans can skip by.
+    """
+    starts = [year % 100 * 10000 for year in years if year and FIRST_DAY.year <= year <= LAST_DAY.year]
+    ranges = " or ".join(f"`{key}` >= {start} and `{key}` < {start + 10000}" for start in starts)
+    in_range = F.expr(ranges or "false")
+    return in_range | ~is_valid_key(key) if None in years else in_range & is_valid_key(key)
 
 
 def date_key(day: str) -> Column:
@@ -67,17 +76,13 @@ def _day(key: str) -> str:
 
 
 def _year(key: str) -> str:
-    since_first = f"int(pmod(`{key}` div 10000 - {FIRST_DAY.year}, 100))"
+    since_first = f"int((`{key}` div 10000 + {-FIRST_DAY.year % 100}) % 100)"
     return f"if({_valid(key)}, {FIRST_DAY.year} + {since_first}, null)"
 
 
 def _valid(key: str) -> str:
     # Between 1969 and 2068 every fourth year is a leap year, 2000 included.
-    month_length = f"""
-        case when {_month(key)} = 2 then if(`{key}` div 10000 % 4 = 0, 29, 28)
-             when {_month(key)} in (4, 6, 9, 11) then 30
-             else 31 end"""
     return f"""(
-        `{key}` >= 0 and `{key}` <= 999999
-        and {_month(key)} >= 1 and {_month(key)} <= 12
-        and {_day(key)} >= 1 and {_day(key)} <= {month_length})"""
+        `{key}` > 0 and `{key}` <= 999999
+        and `{key}` % 100 > 0 and `{key}` % 100 <= get({_LONGEST_MONTHS}, {_month(key)})
+        and `{key}` % 40000 not in (10229, 20229, 30229))"""

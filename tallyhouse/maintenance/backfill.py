@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import or_
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import YEAR_SPAN, is_valid_key, key_in_year, key_year
+from tallyhouse.functions.dates import YEAR_SPAN, key_in_years, key_year
 from tallyhouse.operators.reshape import stack
 from tallyhouse.runtime import collect_bounded, small_table
 from tallyhouse.sinks.versions import complete_versions, read_folders, read_table, write_version
@@ -62,8 +62,8 @@ class YearlyBackfill:
         """Load or replace ``years``, and leave all others untouched."""
         if not years:
             return
-        wanted = _any_year(years, lambda year: key_in_year("date", year), ~is_valid_key("date"))
-        facts = with_fact_year(self._star.accounts.attach(self._star.bank["trans"].where(wanted)))
+        postings = self._star.bank["trans"].where(key_in_years("date", years))
+        facts = with_fact_year(self._star.accounts.attach(postings))
         folder = write_version(facts, self._instalments, partition_by=[FACT_YEAR])
         record = self.completed() | dict.fromkeys(years, folder.rsplit("/", 1)[-1])
         write_version(small_table(self._star.spark, record.items(), _RECORD), self._record)
@@ -75,13 +75,11 @@ class YearlyBackfill:
         for year, instalment in self.completed().items():
             years_of[instalment].append(year)
         parts = [
-            read_folders(spark, [f"{self._instalments}/{instalment}"], schema).where(
-                _any_year(years, lambda year: F.col(FACT_YEAR) == year, F.isnull(FACT_YEAR))
-            )
+            read_folders(spark, [f"{self._instalments}/{instalment}"], schema).where(_in_partitions(years))
             for instalment, years in years_of.items()
         ]
         return stack(parts) if parts else small_table(spark, [], schema)
 
 
-def _any_year(years: Sequence[Year], in_year: Callable[[int], Column], undated: Column) -> Column:
-    return reduce(or_, (undated if year is None else in_year(year) for year in years))
+def _in_partitions(years: Sequence[Year]) -> Column:
+    return reduce(or_, (F.col(FACT_YEAR).eqNullSafe(year) for year in years))

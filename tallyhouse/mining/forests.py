@@ -5,30 +5,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.mining.training import SEED, TrainingSet, feature_vector
+from tallyhouse.mining.training import SEED, TrainingSet, feature_vector, uniform_hash
 
 TREES = 100
 # Every level is a pass over the data, and its statistics double from one level to the next.
 DEPTH = 8
-BINS = 32
+
+# A regression tree may split a feature at so many quantiles and so many evenly spaced values.
+_QUANTILE_CUTS = 32
+_EVEN_CUTS = 16
+_ROWS_FOR_QUANTILES = 10_000
+# MLlib looks for split points in a sample of maxBins² rows. With the values bucketed beforehand a
+# high limit adds no bins; it only keeps rare buckets from being overlooked.
+_BIN_LIMIT = 30_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. A classifier has ``classes``, a regressor has none."""
+    """A fitted forest. A classifier has ``classes``; a regressor has ``buckets`` for its features."""
 
     model: RandomForestClassificationModel | RandomForestRegressionModel
     features: Sequence[str]
     classes: Sequence = ()
+    buckets: Bucketizer | None = None
 
     def predict(self, rows: DataFrame, column: str = "predicted_status") -> DataFrame:
         """Add the forest's class or value as ``column``."""
-        scored = self.model.transform(rows.withColumn("features", feature_vector(self.features)))
+        scored = self.model.transform(_with_vector(rows, self.features, self.buckets))
         answer = F.col("prediction")
         if self.classes:
             answer = F.get(F.lit(list(self.classes)), answer.cast("int"))
@@ -39,27 +49,54 @@ class Forest:
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
-def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH, bins: int = BINS) -> Forest:
+def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> Forest:
     """A forest whose splits each choose among the square root of the number of features."""
     learner = RandomForestClassifier(
-        numTrees=TREES,
-        maxDepth=depth,
-        maxBins=bins,
-        featureSubsetStrategy="sqrt",
-        seed=SEED,
+        numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
-    examples = training.arranged().select(
-        feature_vector(training.features).alias("features"), training.class_index()
-    )
-    return Forest(learner.fit(examples), training.features, training.classes)
+    examples = _with_vector(training.arranged(), training.features)
+    model = learner.fit(examples.select("features", training.class_index()))
+    return Forest(model, training.features, classes=training.classes)
 
 
-def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH, bins: int = BINS) -> Forest:
+def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> Forest:
     """A forest whose splits may use every feature."""
     learner = RandomForestRegressor(
-        numTrees=TREES, maxDepth=depth, maxBins=bins, featureSubsetStrategy="all", seed=SEED
-    )
-    examples = training.arranged().select(
-        feature_vector(training.features).alias("features"), F.col(training.target).alias("label")
+        labelCol=training.target,
+        numTrees=TREES,
+        maxDepth=depth,
+        maxBins=_BIN_LIMIT,
+        featureSubsetStrategy="all",
+        cacheNodeIds=True,
+        seed=SEED,
     )
-    return Forest(learner.fit(examples), training.features)
+    buckets = _split_points(training)
+    model = learner.fit(_with_vector(training.arranged(), training.features, buckets))
+    return Forest(model, training.features, buckets=buckets)
+
+
+def _split_points(training: TrainingSet) -> Bucketizer:
+    """Cut each feature at quantiles, as MLlib would, and also evenly across its whole range.
+
+    Quantiles alone cannot set apart the few very large clients who carry most of the squared error.
+    """
+    sampled = f"{uniform_hash(training.keys)} <= {_ROWS_FOR_QUANTILES / training.row_count!r}D"
+    shares = ", ".join(f"{cut / _QUANTILE_CUTS}" for cut in range(1, _QUANTILE_CUTS))
+    summaries = training.rows.selectExpr(
+        *(
+            f"(min({name}), max({name}), percentile({name}, array({shares})) FILTER (WHERE {sampled}))"
+            for name in training.features
+        )
+    ).first()
+    cuts = [
+        np.unique([-np.inf, *quantiles, *np.linspace(lowest, highest, _EVEN_CUTS), np.inf]).tolist()
+        for lowest, highest, quantiles in summaries
+    ]
+    outputs = [f"{name}_bucket" for name in training.features]
+    return Bucketizer(splitsArray=cuts, inputCols=list(training.features), outputCols=outputs)
+
+
+def _with_vector(rows: DataFrame, features: Sequence[str], buckets: Bucketizer | None = None) -> DataFrame:
+    if buckets is not None:
+        rows, features = buckets.transform(rows), buckets.getOutputCols()
+    return rows.withColumn("features", feature_vector(features))

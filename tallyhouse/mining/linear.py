@@ -15,7 +15,7 @@ from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import read_table, write_version
 
 LOGISTIC_MAX_ITERATIONS = 2000
-_LOGISTIC_TOLERANCE = 1e-8
+_LOGISTIC_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)

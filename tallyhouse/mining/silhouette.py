@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.mining.training import uniform_hash
 from tallyhouse.runtime import collect_bounded, small_table
 
 EXACT_ROWS = 2000
@@ -66,9 +67,7 @@ def _choose_seeds(points: DataFrame, key: str, features: list[str]) -> dict[tupl
         total = sum(row["count"] for row in sizes if row.clustering == clustering)
         rates.append((clustering, cluster, 1.0 if total <= EXACT_ROWS else CELLS_PER_CLUSTER / size))
     rate_table = small_table(points.sparkSession, rates, "clustering int, cluster int, rate double")
-    chosen = points.join(F.broadcast(rate_table), _CLUSTER).where(
-        f"xxhash64({key}) / pow(2, 64) + 0.5 <= rate"
-    )
+    chosen = points.join(F.broadcast(rate_table), _CLUSTER).where(f"{uniform_hash([key])} <= rate")
     rows = collect_bounded(chosen.select(*_CLUSTER, *features), len(sizes) * EXACT_ROWS, "seeds")
     return {cluster: np.unique(found, axis=0) for cluster, found in _by_cluster(rows).items()}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SEED = 42
 
 # Small inputs are spread over up to eight tasks; large ones get a task per half million rows.
-_ROWS_PER_SMALL_TASK = 5_000
+_ROWS_PER_SMALL_TASK = 1_000
 _SMALL_TASKS = 8
 _ROWS_PER_LARGE_TASK = 500_000
 
@@ -51,6 +51,11 @@ class TrainingSet:
         return place.cast("double").alias("label", metadata=tag)
 
 
+def uniform_hash(keys: Sequence[str]) -> str:
+    """SQL for a number between 0 and 1 that is as good as random, but fixed by the row's keys."""
+    return f"(xxhash64({', '.join(keys)}) / pow(2, 64) + 0.5)"
+
+
 def feature_vector(features: Sequence[str | Column]) -> Column:
     """The features, as plain numbers, in one MLlib vector."""
     columns = [F.col(feature) if isinstance(feature, str) else feature for feature in features]

@@ -66,10 +66,11 @@ def frequent_counterparties(trans: DataFrame, share: float = FREQUENT_SHARE) ->
     lanes = transfers.groupBy("lane").agg(
         F.count("*").alias("transfers"), F.expr(f"approx_top_k_accumulate(party, {tracked}) AS sketch")
     )
-    merged = lanes.selectExpr(
-        "sum(transfers) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # The constant key keeps tasks without rows from handing in a sketch, which Spark cannot merge.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.sum("transfers").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     )
-    candidates = merged.where("total_rows > 0").selectExpr(
+    candidates = merged.selectExpr(
         "total_rows", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
     )
     return candidates.where(F.col("count") >= 0.75 * share * F.col("total_rows")).selectExpr(

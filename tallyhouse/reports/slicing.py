@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import key_date, key_in_year, key_month, key_year
+from tallyhouse.functions.dates import key_date, key_in_years, key_month, key_year
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.reports.cubes import GEOGRAPHY, TIME
 from tallyhouse.warehouse.dimensions import with_age_band
@@ -144,13 +144,10 @@ class CubeView:
 
 
 def _is_one_of(name: str, attribute: Column, allowed: tuple) -> Column:
-    matches = attribute.isNull() if None in allowed else F.lit(False)
-    values = [value for value in allowed if value is not None]
-    if name != "year":
-        return matches | attribute.isin(values)
-    for year in values:
-        matches |= key_in_year("date", year)
-    return matches
+    if name == "year":
+        return key_in_years("date", allowed)
+    matches = attribute.isin([value for value in allowed if value is not None])
+    return matches | attribute.isNull() if None in allowed else matches
 
 
 def _own_attributes(fact: str) -> dict[str, Column]:
