@@ -11,6 +11,12 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> list[str]:
+    """The names of all definitions."""
+    return sorted(_FILES)
 
 
 def sql_definition(name: str) -> str:
@@ -37,6 +43,4 @@ def _needed_by(statement: str) -> dict[str, str]:
 
 
 def _read(name: str) -> str:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"No SQL definition is named {name!r}.")
+    return _FILES[name].read_text(encoding="utf-8")

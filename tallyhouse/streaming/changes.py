@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from tallyhouse.streaming.job import StreamJob
 class TransactionMirror(StreamJob):
     """Keeps a copy of the transactions current; invalid changes go to ``quarantine``."""
 
+    input_schema = TRANS_CHANGES
+
     def __init__(self, trans: DataFrame, output: str):
         """The first run stores ``trans``, each transaction once, as the starting point."""
         super().__init__(trans.sparkSession, output)
@@ -40,6 +42,7 @@ class TransactionMirror(StreamJob):
 class DailyChangeCounts(StreamJob):
     """Counts each change once under the day of its time, by op, and the backdated new postings."""
 
+    input_schema = TRANS_CHANGES
     # There is one row per day, so each batch can store them all.
     output_mode = "complete"
 

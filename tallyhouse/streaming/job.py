@@ -41,6 +41,7 @@ class StreamJob(ABC):
     job stores in a way that counts a batch once. No job has a watermark: a late row always counts.
     """
 
+    input_schema: StructType
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):

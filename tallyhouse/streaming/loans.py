@@ -9,6 +9,7 @@ from tallyhouse.features.loans import describe_borrowers
 from tallyhouse.mining.linear import LinearClassifier
 from tallyhouse.mining.scoring import SCORES_SCHEMA, score_loans
 from tallyhouse.sinks.batches import AppendedTable
+from tallyhouse.sources.schemas import LOAN
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.star import DerivedStar
 
@@ -16,6 +17,8 @@ from tallyhouse.warehouse.star import DerivedStar
 class LoanScoring(StreamJob):
     """Appends the stored model's status for each arriving loan. The model is read once, at the start."""
 
+    input_schema = LOAN
+
     def __init__(self, star: DerivedStar, model_location: str, output: str):
         super().__init__(star.spark, output)
         self._model = LinearClassifier.load(star.spark, model_location)

@@ -14,6 +14,7 @@ from tallyhouse.maintenance.totals import DistrictYearTotals
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sources.schemas import TRANS
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.measures import added_up, money_sums
 from tallyhouse.warehouse.star import DerivedStar
@@ -23,6 +24,8 @@ from tallyhouse.warehouse.stored import fact_schema
 class FactLoad(StreamJob):
     """Appends each posting to the transaction fact once, however late its repeat comes."""
 
+    input_schema = TRANS
+
     def __init__(self, star: DerivedStar, output: str):
         super().__init__(star.spark, output)
         self._accounts = star.accounts
@@ -46,6 +49,8 @@ class FactLoad(StreamJob):
 class LiveDistrictTotals(StreamJob):
     """Keeps the main report live: transaction totals per district and year."""
 
+    input_schema = TRANS
+
     def __init__(self, star: DerivedStar, output: str):
         super().__init__(star.spark, output)
         self._totals = DistrictYearTotals(star, f"{output}/totals")
@@ -67,6 +72,8 @@ class ClientActivity(StreamJob):
     clients of a batch are written, and each row notes the last batch in it.
     """
 
+    input_schema = TRANS
+
     _SUMS = ("amount_sum", "amount_count", "balance_sum", "balance_count")
     _STATE = (
         "client_id bigint, amount_sum double, amount_count bigint, balance_sum double, "

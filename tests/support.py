@@ -75,6 +75,7 @@ def as_if_large(spark: SparkSession, heavy_key_rows: int = 20):
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.shuffle.partitions": 3,
             BROADCAST_BYTES_SETTING: -1,
             HEAVY_KEY_ROWS_SETTING: heavy_key_rows,
         },
