@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.features.clients import ACTIVITY_FEATURES, reliability_table
 from tallyhouse.features.loans import LOAN_FEATURES, LOAN_KEYS, loan_table
-from tallyhouse.mining.forests import Forest, fit_forest_classifier
+from tallyhouse.mining.forests import ForestClassifier, fit_forest_classifier
 from tallyhouse.mining.linear import LinearClassifier, fit_logistic
 from tallyhouse.mining.metrics import classification_scores
 from tallyhouse.mining.splits import TEST_SHARE, Holdout, class_sizes, stratified_folds, stratified_split
@@ -23,10 +23,12 @@ from tallyhouse.runtime import map_concurrently, small_table
 from tallyhouse.sinks.versions import publish
 from tallyhouse.warehouse.star import Star
 
+Classifier = LinearClassifier | ForestClassifier
+
 LOGISTIC = "Logistic Regression"
 LINEAR_SVM = "LinearSVC"
 FOREST = "Random Forest Classifier"
-LEARNERS: Mapping[str, Callable[[TrainingSet], LinearClassifier | Forest]] = {
+LEARNERS: Mapping[str, Callable[[TrainingSet], Classifier]] = {
     LOGISTIC: fit_logistic,
     LINEAR_SVM: fit_linear_svm,
     FOREST: fit_forest_classifier,
@@ -59,13 +61,13 @@ class ClassificationTask(MiningTask):
         """The usable rows, divided into training and test rows."""
         return stratified_split(self.usable_rows(star), self.keys, self.label)
 
-    def fit(self, model: str, rows: DataFrame, sizes: Mapping) -> LinearClassifier | Forest:
+    def fit(self, model: str, rows: DataFrame, sizes: Mapping) -> Classifier:
         """Fit one of ``LEARNERS`` on ``rows``, whose classes have the given sizes."""
         classes = [value for value, size in sizes.items() if size]
         training = TrainingSet(rows, sum(sizes.values()), self.keys, self.features, self.label, classes)
         return LEARNERS[model](training)
 
-    def fit_holdout(self, model: str, holdout: Holdout) -> LinearClassifier | Forest | None:
+    def fit_holdout(self, model: str, holdout: Holdout) -> Classifier | None:
         """Fit on the training rows alone; None if the data has fewer than two classes."""
         if len(holdout.train_sizes) < MIN_CLASSES:
             return None

@@ -51,11 +51,20 @@ class Clustering:
         )
 
 
-def kmeans(points: TrainingSet, k: int) -> Clustering:
-    """``k`` clusters by MLlib's k-means, or one per distinct point if there are fewer."""
-    if not points.row_count:
-        return _no_clusters(points)
-    return _numbered(_kmeans_groups(points, k, KMEANS_MAX_ITERATIONS), points)
+def kmeans(points: TrainingSet, k: int, iterations: int = KMEANS_MAX_ITERATIONS) -> Clustering:
+    """``k`` clusters by MLlib's k-means, or one per distinct point if there are no more than ``k``."""
+    distinct = _few_distinct_points(points, k)
+    if distinct is not None:
+        return _numbered(points.rows.join(F.broadcast(distinct), list(points.features)), points)
+    # One extreme outlier can use up a whole seeding step, so MLlib's default of two is too few.
+    # Only the row solver copes when seeding still finds fewer than k centres.
+    learner = KMeans(
+        k=k, seed=SEED, maxIter=iterations, initSteps=min(k, 5), solver="row", predictionCol="group"
+    )
+    vector = feature_vector(points.features)
+    model = learner.fit(points.arranged().select(vector.alias("features")))
+    grouped = model.transform(points.rows.withColumn("features", vector)).drop("features")
+    return _numbered(materialize(grouped), points)
 
 
 def ward(points: TrainingSet, k: int, max_groups: int = WARD_GROUPS) -> Clustering:
@@ -66,18 +75,9 @@ def ward(points: TrainingSet, k: int, max_groups: int = WARD_GROUPS) -> Clusteri
     Ramakrishnan and Livny, "BIRCH", SIGMOD 1996). With no more distinct points than that, the
     groups are the points and the result is exact.
     """
-    if not points.row_count:
-        return _no_clusters(points)
-    features = list(points.features)
-    distinct = points.rows.groupBy(*features).count().limit(max_groups + 1).collect()
-    if len(distinct) <= max_groups:
-        schema = StructType([*points.rows.select(*features).schema]).add("group", "integer")
-        numbered = [(*row[:-1], number) for number, row in enumerate(sorted(distinct))]
-        groups = F.broadcast(small_table(points.rows.sparkSession, numbered, schema))
-        grouped = points.rows.join(groups, features)
-    else:
-        grouped = _kmeans_groups(points, max_groups, _WARD_GROUP_ITERATIONS)
-    fine = _numbered(grouped, points)
+    fine = kmeans(points, max_groups, _WARD_GROUP_ITERATIONS)
+    if len(fine.clusters) <= k:
+        return fine
     merged = merge_by_ward(fine.clusters, k)
     return _numbered(fine.rows.withColumn("group", _translate("cluster", merged)), points)
 
@@ -104,16 +104,16 @@ def merge_by_ward(groups: Sequence[Cluster], k: int) -> list[int]:
     return owners.tolist()
 
 
-def _no_clusters(points: TrainingSet) -> Clustering:
-    return Clustering(points.rows.withColumn("cluster", F.lit(0)), points.features, [])
-
-
-def _kmeans_groups(points: TrainingSet, k: int, iterations: int) -> DataFrame:
-    # One extreme outlier can use up a whole seeding step, so MLlib's default of two is too few.
-    learner = KMeans(k=k, seed=SEED, maxIter=iterations, initSteps=5, predictionCol="group")
-    vector = feature_vector(points.features)
-    model = learner.fit(points.arranged().select(vector.alias("features")))
-    return materialize(model.transform(points.rows.withColumn("features", vector)).drop("features"))
+def _few_distinct_points(points: TrainingSet, most: int) -> DataFrame | None:
+    """The distinct points, each with a number as ``group``; None if there are more than ``most``."""
+    vectors = points.rows.select(*points.features)
+    # The first rows nearly always show that there are more, which saves shuffling all of them.
+    for looked_at in (vectors.limit(10 * most), vectors):
+        distinct = looked_at.distinct().limit(most + 1).collect()
+        if len(distinct) > most:
+            return None
+    numbered = [(*point, number) for number, point in enumerate(distinct)]
+    return small_table(vectors.sparkSession, numbered, StructType([*vectors.schema]).add("group", "integer"))
 
 
 def _numbered(grouped: DataFrame, points: TrainingSet) -> Clustering:
@@ -129,7 +129,7 @@ def _numbered(grouped: DataFrame, points: TrainingSet) -> Clustering:
         .collect(),
         key=lambda row: row.lowest,
     )
-    numbers = [0] * (max(row.group for row in summaries) + 1)
+    numbers = [0] * (max((row.group for row in summaries), default=0) + 1)
     for number, row in enumerate(summaries):
         numbers[row.group] = number
     return Clustering(

@@ -14,7 +14,7 @@ from tallyhouse.features.panel import (
     forecast_table,
     split_by_year,
 )
-from tallyhouse.mining.forests import Forest, fit_forest_regressor
+from tallyhouse.mining.forests import ForestRegressor, fit_forest_regressor
 from tallyhouse.mining.least_squares import LinearRegressor, fit_least_squares, moments_by
 from tallyhouse.mining.metrics import regression_scores
 from tallyhouse.mining.task import MiningTask
@@ -40,7 +40,7 @@ class VolumeForecast:
         ).first()
         self.ready = bool(self.train_rows and self.test_rows)
 
-    def fit(self, model: str) -> LinearRegressor | Forest:
+    def fit(self, model: str) -> LinearRegressor | ForestRegressor:
         """Fit one of ``LEARNERS`` on the years before the test year."""
         past = self.rows.where("split = 'train'")
         return LEARNERS[model](

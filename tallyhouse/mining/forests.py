@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -29,40 +30,82 @@ _BIN_LIMIT = 30_000
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. A classifier has ``classes``; a regressor has ``buckets`` for its features."""
+    """A fitted forest."""
 
     model: RandomForestClassificationModel | RandomForestRegressionModel
     features: Sequence[str]
-    classes: Sequence = ()
-    buckets: Bucketizer | None = None
-
-    def predict(self, rows: DataFrame, column: str = "predicted_status") -> DataFrame:
-        """Add the forest's class or value as ``column``."""
-        scored = self.model.transform(_with_vector(rows, self.features, self.buckets))
-        answer = F.col("prediction")
-        if self.classes:
-            answer = F.get(F.lit(list(self.classes)), answer.cast("int"))
-        return scored.select(*rows.columns, answer.alias(column, metadata={}))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity that the splits remove, averaged over the trees."""
         return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
-def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> Forest:
+@dataclass(frozen=True)
+class ForestClassifier(Forest):
+    """A forest that votes for one of ``classes``."""
+
+    classes: Sequence
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the forest's choice as ``predicted_status``."""
+        scored = self.model.transform(rows.withColumn("features", feature_vector(self.features)))
+        choice = F.get(F.lit(list(self.classes)), F.col("prediction").cast("int"))
+        return scored.select(*rows.columns, choice.alias("predicted_status"))
+
+
+@dataclass(frozen=True)
+class ForestRegressor(Forest):
+    """A forest over bucketed features that has learnt the target's distance from its median."""
+
+    buckets: Bucketizer
+    target: Spread
+
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the forest's value as ``column``; not even rounding takes it out of the targets' range."""
+        value = F.col("prediction") + self.target.median
+        in_range = F.least(F.greatest(value, F.lit(self.target.lowest)), F.lit(self.target.highest))
+        return self.model.transform(_bucketed(rows, self.buckets)).select(*rows.columns, in_range.alias(column))
+
+
+class Spread(NamedTuple):
+    """Range and evenly spaced quantiles of a column."""
+
+    lowest: float
+    highest: float
+    quantiles: list[float]
+
+    @property
+    def median(self) -> float:
+        return self.quantiles[len(self.quantiles) // 2]
+
+    def cuts(self) -> list[float]:
+        """The quantiles, where MLlib would split, and also points across the whole range.
+
+        Quantiles alone cannot set apart the few very large clients who carry most of the error.
+        """
+        even = np.linspace(self.lowest, self.highest, _EVEN_CUTS)
+        return np.unique([-np.inf, *self.quantiles, *even, np.inf]).tolist()
+
+
+def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> ForestClassifier:
     """A forest whose splits each choose among the square root of the number of features."""
     learner = RandomForestClassifier(
         numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
-    examples = _with_vector(training.arranged(), training.features)
-    model = learner.fit(examples.select("features", training.class_index()))
-    return Forest(model, training.features, classes=training.classes)
+    vector = feature_vector(training.features).alias("features")
+    model = learner.fit(training.arranged().select(vector, training.class_index()))
+    return ForestClassifier(model, training.features, training.classes)
 
 
-def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> Forest:
+def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> ForestRegressor:
     """A forest whose splits may use every feature."""
+    *spreads, target = _spreads(training, [*training.features, training.target])
+    buckets = Bucketizer(
+        splitsArray=[spread.cuts() for spread in spreads],
+        inputCols=list(training.features),
+        outputCols=[f"{name}_bucket" for name in training.features],
+    )
     learner = RandomForestRegressor(
-        labelCol=training.target,
         numTrees=TREES,
         maxDepth=depth,
         maxBins=_BIN_LIMIT,
@@ -70,33 +113,21 @@ def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> Forest:
         cacheNodeIds=True,
         seed=SEED,
     )
-    buckets = _split_points(training)
-    model = learner.fit(_with_vector(training.arranged(), training.features, buckets))
-    return Forest(model, training.features, buckets=buckets)
-
+    # A tree whose bootstrap sample is empty predicts 0, which this way means the median.
+    examples = training.arranged().withColumn("label", F.col(training.target) - target.median)
+    return ForestRegressor(learner.fit(_bucketed(examples, buckets)), training.features, buckets, target)
 
-def _split_points(training: TrainingSet) -> Bucketizer:
-    """Cut each feature at quantiles, as MLlib would, and also evenly across its whole range.
 
-    Quantiles alone cannot set apart the few very large clients who carry most of the squared error.
-    """
-    sampled = f"{uniform_hash(training.keys)} <= {_ROWS_FOR_QUANTILES / training.row_count!r}D"
+def _spreads(training: TrainingSet, columns: Sequence[str]) -> list[Spread]:
+    """The quantiles come from a bounded choice of rows by hash, so they do not depend on the layout."""
+    chosen = f"{uniform_hash(training.keys)} <= {_ROWS_FOR_QUANTILES / training.row_count!r}D"
     shares = ", ".join(f"{cut / _QUANTILE_CUTS}" for cut in range(1, _QUANTILE_CUTS))
-    summaries = training.rows.selectExpr(
-        *(
-            f"(min({name}), max({name}), percentile({name}, array({shares})) FILTER (WHERE {sampled}))"
-            for name in training.features
-        )
-    ).first()
-    cuts = [
-        np.unique([-np.inf, *quantiles, *np.linspace(lowest, highest, _EVEN_CUTS), np.inf]).tolist()
-        for lowest, highest, quantiles in summaries
+    summaries = [
+        f"(min({name}), max({name}), percentile({name}, array({shares})) FILTER (WHERE {chosen}))"
+        for name in columns
     ]
-    outputs = [f"{name}_bucket" for name in training.features]
-    return Bucketizer(splitsArray=cuts, inputCols=list(training.features), outputCols=outputs)
+    return [Spread(*summary) for summary in training.rows.selectExpr(*summaries).first()]
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str], buckets: Bucketizer | None = None) -> DataFrame:
-    if buckets is not None:
-        rows, features = buckets.transform(rows), buckets.getOutputCols()
-    return rows.withColumn("features", feature_vector(features))
+def _bucketed(rows: DataFrame, buckets: Bucketizer) -> DataFrame:
+    return buckets.transform(rows).withColumn("features", feature_vector(buckets.getOutputCols()))

@@ -4,15 +4,16 @@ A row scores (b - a) / max(a, b), where a is its mean distance to the rest of it
 its least mean distance to another cluster. Spark's ``ClusteringEvaluator`` squares the distances,
 which gives other values, and the plain definition needs all pairs of rows.
 
-Here each cluster is divided into a few hundred cells around seed rows. One pass gives every row
-to a cell, and a second scores every row against the cells. In a small table every row is a seed,
-which makes the result exact.
+Here one pass over all rows sums each cluster up in a few hundred cells around seed rows. A second
+pass scores every row against the cells. It also measures a few hundred probe rows against every
+row, which gives their exact scores; the mean error of the cells on the probes is then taken off.
+In a small table every row is a probe, and the result is exact.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,18 @@ from tallyhouse.mining.training import uniform_hash
 from tallyhouse.runtime import collect_bounded, small_table
 
 EXACT_ROWS = 2000
-CELLS_PER_CLUSTER = 400
-_MAX_CLUSTERS = 500
+# About this many rows of each cluster are seeds, and as many are probes.
+CHOSEN_PER_CLUSTER = 300
+_MAX_CLUSTERS = 200
+# Few enough for a block's distance matrix to stay in the processor's cache.
 _ROWS_PER_BLOCK = 256
 
 # The functions below travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CLUSTER = ["clustering", "cluster"]
+ClusterId = tuple[int, int]
+PerCluster = dict[ClusterId, np.ndarray]
 
 
 def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -40,92 +45,118 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFra
     ``points`` may hold several clusterings of the same rows, told apart by the integer column
     ``clustering``. A row alone in its cluster scores 0; under two clusters the mean is null.
     """
-    features = list(features)
-    seeds = _choose_seeds(points, key, features)
-    points = points.select(*_CLUSTER, *features)
-    cells = points.sparkSession.sparkContext.broadcast(_measure_cells(points, features, seeds))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sums = [
-                (*own, len(block), _scores(block, own, cells.value).sum())
-                for own, block in _blocks(batch, features)
-            ]
-            yield pd.DataFrame(sums, columns=[*_CLUSTER, "size", "total"])
-
-    scored = points.mapInPandas(score, "clustering int, cluster int, size bigint, total double")
-    return scored.groupingSets([_CLUSTER, ["clustering"]], *_CLUSTER).agg(
-        F.sum("size").alias("row_count"), F.expr("sum(total) / sum(size) AS silhouette")
+    counted = collect_bounded(points.groupBy(*_CLUSTER).count(), _MAX_CLUSTERS, "clusters")
+    sizes = {(clustering, cluster): size for clustering, cluster, size in sorted(counted)}
+    peers = {own[0]: {other: sizes[other] for other in sizes if other[0] == own[0]} for own in sizes}
+    seeds, probes = _choose_rows(points, key, features, peers)
+    cells = _cells(points, features, seeds)
+    all_probes = {clustering: np.vstack([probes[one] for one in peers[clustering]]) for clustering in peers}
+
+    def cell_scores(own: ClusterId, block: np.ndarray) -> np.ndarray:
+        distances = {other: _distance_to_cells(block, cells[other]) for other in peers[own[0]]}
+        return _scores(own, distances, sizes)
+
+    def measure(own: ClusterId, block: np.ndarray) -> np.ndarray:
+        to_probes = np.sqrt(_squared_distances(block, all_probes[own[0]])).sum(axis=0)
+        return np.append(to_probes, cell_scores(own, block).sum())
+
+    sums = _sum_per_cluster(points, features, measure)
+    rows = []
+    for clustering, members in peers.items():
+        means, start = {}, 0
+        for own, size in members.items():
+            end = start + len(probes[own])
+            exact = _scores(own, {other: sums[other][start:end] for other in members}, sizes)
+            means[own] = sums[own][-1] / size + (exact - cell_scores(own, probes[own])).mean()
+            start = end
+        overall = np.average(list(means.values()), weights=list(members.values()))
+        found = [(own[1], sizes[own], means[own]) for own in members] + [(None, sum(members.values()), overall)]
+        rows += [(clustering, one, size, mean if len(members) > 1 else None) for one, size, mean in found]
+    return small_table(points.sparkSession, rows, "clustering int, cluster int, row_count bigint, silhouette double")
+
+
+def _choose_rows(
+    points: DataFrame, key: str, features: Sequence[str], peers: dict[int, dict[ClusterId, int]]
+) -> tuple[PerCluster, PerCluster]:
+    """Seeds from the low end of a hash of the key, and probes from the high end."""
+    shares = [
+        (*own, CHOSEN_PER_CLUSTER / size, sum(members.values()) <= EXACT_ROWS)
+        for members in peers.values()
+        for own, size in members.items()
+    ]
+    plan = small_table(points.sparkSession, shares, "clustering int, cluster int, share double, small boolean")
+    draw = uniform_hash([key])
+    chosen = points.join(F.broadcast(plan), _CLUSTER).selectExpr(
+        *_CLUSTER, f"{draw} <= share AS seed", f"small OR 1 - {draw} <= share AS probe", *features
     )
+    found = sorted(collect_bounded(chosen.where("seed OR probe"), len(shares) * EXACT_ROWS, "chosen rows"))
 
+    def having(role: str) -> PerCluster:
+        grouped: dict[ClusterId, list] = {}
+        for row in found:
+            if row[role]:
+                grouped.setdefault(row[:2], []).append(row[4:])
+        return {own: np.array(values, dtype=float) for own, values in grouped.items()}
+
+    return having("seed"), having("probe")
 
-def _choose_seeds(points: DataFrame, key: str, features: list[str]) -> dict[tuple, np.ndarray]:
-    """About ``CELLS_PER_CLUSTER`` rows of each cluster, by hash; all rows of a small table."""
-    sizes = collect_bounded(points.groupBy(*_CLUSTER).count(), _MAX_CLUSTERS, "clusters")
-    rates = []
-    for clustering, cluster, size in sizes:
-        total = sum(row["count"] for row in sizes if row.clustering == clustering)
-        rates.append((clustering, cluster, 1.0 if total <= EXACT_ROWS else CELLS_PER_CLUSTER / size))
-    rate_table = small_table(points.sparkSession, rates, "clustering int, cluster int, rate double")
-    chosen = points.join(F.broadcast(rate_table), _CLUSTER).where(f"{uniform_hash([key])} <= rate")
-    rows = collect_bounded(chosen.select(*_CLUSTER, *features), len(sizes) * EXACT_ROWS, "seeds")
-    return {cluster: np.unique(found, axis=0) for cluster, found in _by_cluster(rows).items()}
-
-
-def _measure_cells(
-    points: DataFrame, features: list[str], seeds: dict[tuple, np.ndarray]
-) -> dict[tuple, np.ndarray]:
-    """Per cluster, a row for each cell: its size, its rows' mean distance to the seed, its mean."""
-    shared = points.sparkSession.sparkContext.broadcast(seeds)
-    measures = ["size", "reach", *features]
-
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {own: np.zeros((len(found), len(measures))) for own, found in shared.value.items()}
-        for batch in batches:
-            for own, block in _blocks(batch, features):
-                squares = _squared_distances(block, shared.value[own])
-                measured = np.column_stack([np.ones(len(block)), np.sqrt(squares.min(axis=1)), block])
-                np.add.at(sums[own], squares.argmin(axis=1), measured)
-        for (clustering, cluster), table in sums.items():
-            filled = pd.DataFrame(table, columns=measures)[table[:, 0] > 0]
-            yield filled.assign(clustering=clustering, cluster=cluster, cell=filled.index)
-
-    schema = ", ".join(["clustering int, cluster int, cell int", *(f"{name} double" for name in measures)])
-    cells = (
-        points.mapInPandas(gather, schema)
-        .groupBy(*_CLUSTER, "cell")
-        .agg(F.sum("size"), *(F.expr(f"sum({name}) / sum(size)") for name in measures[1:]))
-    )
-    return _by_cluster(cells.drop("cell").collect())
 
+def _cells(points: DataFrame, features: Sequence[str], seeds: PerCluster) -> PerCluster:
+    """Per cluster, a row for each cell: its size, its rows' mean distance to the seed, their mean."""
 
-def _by_cluster(rows: Sequence[tuple]) -> dict[tuple, np.ndarray]:
-    grouped: dict[tuple, list] = {}
-    for clustering, cluster, *values in sorted(rows):
-        grouped.setdefault((clustering, cluster), []).append(values)
-    return {cluster: np.array(values, dtype=float) for cluster, values in grouped.items()}
+    def measure(own: ClusterId, block: np.ndarray) -> np.ndarray:
+        squares = _squared_distances(block, seeds[own])
+        measured = np.column_stack([np.ones(len(block)), np.sqrt(squares.min(axis=1)), block])
+        sums = np.zeros((len(seeds[own]), measured.shape[1]))
+        np.add.at(sums, squares.argmin(axis=1), measured)
+        return sums.ravel()
 
+    cells = {}
+    for own, flat in _sum_per_cluster(points, features, measure).items():
+        sums = flat.reshape(len(seeds[own]), -1)
+        cells[own] = sums[sums[:, 0] > 0]
+        cells[own][:, 1:] /= cells[own][:, :1]
+    return cells
 
-def _blocks(batch: pd.DataFrame, features: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """The batch by cluster, in pieces whose distance matrix stays in the processor's cache."""
-    for own, members in batch.groupby(_CLUSTER):
-        matrix = members[features].to_numpy(dtype=float)
-        for start in range(0, len(matrix), _ROWS_PER_BLOCK):
-            yield own, matrix[start : start + _ROWS_PER_BLOCK]
+
+def _sum_per_cluster(
+    points: DataFrame, features: Sequence[str], measure: Callable[[ClusterId, np.ndarray], np.ndarray]
+) -> PerCluster:
+    """Add up, over all rows of each cluster, the vector of fixed length that ``measure`` makes of a block."""
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: PerCluster = {}
+        for batch in batches:
+            for own, members in batch.groupby(_CLUSTER):
+                matrix = members[list(features)].to_numpy(dtype=float)
+                for start in range(0, len(matrix), _ROWS_PER_BLOCK):
+                    sums[own] = sums.get(own, 0) + measure(own, matrix[start : start + _ROWS_PER_BLOCK])
+        for (clustering, cluster), vector in sums.items():
+            slots = np.arange(len(vector))
+            yield pd.DataFrame({"clustering": clustering, "cluster": cluster, "slot": slots, "part": vector})
+
+    totals = (
+        points.select(*_CLUSTER, *features)
+        .mapInPandas(per_task, "clustering int, cluster int, slot int, part double")
+        .groupBy(*_CLUSTER, "slot")
+        .agg(F.sum("part").alias("total"))
+    )
+    by_cluster = totals.toArrow().to_pandas().sort_values("slot").groupby(_CLUSTER)
+    return {own: slots.total.to_numpy() for own, slots in by_cluster}
 
 
-def _scores(block: np.ndarray, own: tuple, cells: dict[tuple, np.ndarray]) -> np.ndarray:
-    others = [table for other, table in cells.items() if other[0] == own[0] and other != own]
-    companions = cells[own][:, 0].sum() - 1
-    if not others or not companions:
-        return np.full(len(block), 0.0 if others else np.nan)
-    inside = _summed_distances(block, cells[own]) / companions
-    outside = np.min([_summed_distances(block, table) / table[:, 0].sum() for table in others], axis=0)
+def _scores(own: ClusterId, distances: PerCluster, sizes: dict[ClusterId, int]) -> np.ndarray:
+    """The scores of rows of one cluster, from their summed distances to each cluster."""
+    zeros = np.zeros(len(distances[own]))
+    if len(distances) == 1 or sizes[own] == 1:
+        return zeros
+    inside = distances[own] / (sizes[own] - 1)
+    outside = np.min([summed / sizes[other] for other, summed in distances.items() if other != own], axis=0)
     larger = np.maximum(inside, outside)
-    return np.divide(outside - inside, larger, out=np.zeros(len(block)), where=larger > 0)
+    return np.divide(outside - inside, larger, out=zeros, where=larger > 0)
 
 
-def _summed_distances(block: np.ndarray, cells: np.ndarray) -> np.ndarray:
+def _distance_to_cells(block: np.ndarray, cells: np.ndarray) -> np.ndarray:
     # A cell's rows lie a little farther away than its mean does. Their squared spread about the
     # mean is about half that about the seed, and about half of it lies across the line of sight.
     sizes, reach, means = cells[:, 0], cells[:, 1], cells[:, 2:]
@@ -133,8 +164,10 @@ def _summed_distances(block: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances(block: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    # Measuring from the targets' median keeps the squares small, and so their differences precise.
-    origin = np.median(targets, axis=0)
+    # Measuring from within the block keeps the squares small, and so their differences precise.
+    origin = np.median(block, axis=0)
     block, targets = block - origin, targets - origin
-    squares = (block**2).sum(axis=1)[:, None] + (targets**2).sum(axis=1) - 2 * block @ targets.T
+    squares = (-2 * block) @ targets.T
+    squares += (block**2).sum(axis=1)[:, None]
+    squares += (targets**2).sum(axis=1)
     return np.maximum(squares, 0, out=squares)

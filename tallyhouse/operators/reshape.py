@@ -35,11 +35,16 @@ def pivot_wide(cells: DataFrame, labels: list[str], across: str, value: str) ->
     headings = [row[0] for row in sorted(found, key=lambda row: (row.value is None, row.value))]
     if not headings:
         return cells.select(*labels)
-    wide = cells.groupBy(*labels).pivot("_heading", headings).sum(value)
-    quoted = ["`" + name.replace("`", "``") + "`" for name in headings]
-    filled = [f"coalesce({name}, 0) AS {name}" for name in quoted]
-    wide = wide.selectExpr(*labels, *filled)
-    return wide.orderBy(*labels) if labels else wide
+    # Columns go by number until the end: Spark cannot tell names apart that differ only in case.
+    numbers = range(1, len(headings) + 1)
+    wide = (
+        cells.withColumn("_column", F.array_position(F.lit(headings), F.col("_heading")))
+        .groupBy(*labels)
+        .pivot("_column", list(numbers))
+        .sum(value)
+        .fillna(0, [str(number) for number in numbers])
+    )
+    return (wide.orderBy(*labels) if labels else wide).toDF(*labels, *headings)
 
 
 def year_cells(wide: DataFrame, value: str, value_type: str) -> DataFrame:

@@ -8,11 +8,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import heavy_key_condition, join_lookup
-from tallyhouse.runtime import shuffle_partitions
-
-# More blocks than tasks, so that hashing blocks to tasks evens out.
-_BLOCKS_PER_TASK = 4
+from tallyhouse.operators.skew import heavy_key_condition, join_lookup, pieces_per_heavy_key
 
 
 class KeySequences:
@@ -29,7 +25,7 @@ class KeySequences:
         self._order = order
         self._is_heavy = heavy_key_condition(rows, [key])
         if self._is_heavy is not None:
-            blocks = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+            blocks = pieces_per_heavy_key(rows.sparkSession)
             self._cuts = QuantileDiscretizer(
                 numBuckets=blocks, relativeError=0.25 / blocks, inputCol=order, outputCol="_block"
             ).fit(rows.where(self._is_heavy).select(order))

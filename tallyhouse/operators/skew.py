@@ -26,6 +26,11 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
 
 
+def pieces_per_heavy_key(spark: SparkSession) -> int:
+    """Several per task, so that hashing the pieces to tasks evens out."""
+    return 4 * shuffle_partitions(spark)
+
+
 def heavy_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that marks the keys with too many rows for one task; None if there are none.
 
@@ -63,7 +68,7 @@ def join_salted(
     is_heavy = heavy_key_condition(rows, on)
     if is_heavy is None:
         return rows.join(lookup, list(on), how)
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = pieces_per_heavy_key(rows.sparkSession)
     salt = F.when(is_heavy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     # Equal numbers of different widths hash differently.

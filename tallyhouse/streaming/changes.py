@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
@@ -22,14 +23,18 @@ class TransactionMirror(StreamJob):
     input_schema = TRANS_CHANGES
 
     def __init__(self, trans: DataFrame, output: str):
-        """The first run stores ``trans``, each transaction once, as the starting point."""
         super().__init__(trans.sparkSession, output)
         self._copy = TrackedTable(self.spark, f"{output}/transactions", "trans_id", TRANS)
-        if not self._copy.storage.exists():
-            write_version(trans.distinct(), self._copy.storage.location)
+        self._initial = trans
         with_reason = StructType([*TRANS_CHANGES]).add("reason", "string")
         self.quarantine = AppendedTable(self.spark, f"{output}/quarantine", with_reason)
 
+    def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
+        """The first start stores the given transactions, each once, as the starting point."""
+        if not self._copy.storage.exists():
+            write_version(self._initial.distinct(), self._copy.storage.location)
+        return super().start(arriving, **trigger)
+
     def store(self, rows: DataFrame, batch: int) -> None:
         valid, invalid = screen_trans_changes(rows)
         self.quarantine.append(batch, invalid)

@@ -1,14 +1,17 @@
-"""Helpers for comparing Spark results with their SQL definitions."""
+"""Helpers for running queries and comparing their results."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_KEY_ROWS_SETTING
@@ -16,6 +19,15 @@ from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, HEAVY_KEY_ROWS_SE
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for a job that dies midway."""
+
+
+def stop(*_arguments, **_options) -> None:
+    """Die, in place of any function."""
+    raise Stopped
+
+
 def data_folder(name: str) -> str:
     """One of the shared sets of source tables, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -68,20 +80,47 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def as_if_large(spark: SparkSession, heavy_key_rows: int = 20):
+def as_if_large(spark: SparkSession, heavy_key_rows: int = 20, tasks: int = 3):
     """Make small tables take the ways meant for large ones: no broadcasts, and salted keys."""
     return settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 3,
+            "spark.sql.shuffle.partitions": tasks,
             BROADCAST_BYTES_SETTING: -1,
             HEAVY_KEY_ROWS_SETTING: heavy_key_rows,
         },
     )
 
 
+def run_selected(request: pytest.FixtureRequest, job: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``job`` for each ``name`` that the module's selected tests take, several at a time.
+
+    On small tables a query mostly waits for its own planning, so this saves much time. A failure
+    is kept in its future, to be raised by the test of that name.
+    """
+    names = dict.fromkeys(
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "name" in item.fixturenames
+    )
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job, name) for name in names}
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
+def files_under(folder: Path | str) -> dict[str, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is None, 0 if isinstance(value, float) else value) for value in row]

@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import pytest
 
 from tallyhouse.cli import named_queries
 from tallyhouse.definitions import defined_names, sql_definition
-from tests.support import as_if_large, assert_matches_sql, settings
+from tests.support import as_if_large, assert_matches_sql, run_selected, settings
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
 
-every_query = pytest.mark.parametrize("name", QUERIES)
-
-
-def check(spark, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
-
 
-@every_query
-def test_on_the_shared_tables(spark, generated, name):
-    check(spark, name, generated)
+@pytest.fixture(scope="module", params=["generated", "messy", "empty"])
+def outcomes(request, spark):
+    """The messy tables go the ways meant for large ones, in a session far from UTC."""
+    folder = request.getfixturevalue(request.param)
 
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), sql_definition(name), folder)
 
-@every_query
-def test_on_messy_tables_with_salted_keys_in_a_far_time_zone(spark, messy, name):
-    with as_if_large(spark), settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        check(spark, name, messy)
+    is_messy = request.param == "messy"
+    zone = settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland" if is_messy else "UTC"})
+    with zone, as_if_large(spark) if is_messy else nullcontext():
+        return run_selected(request, check)
 
 
-@every_query
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_definition(outcomes, name):
+    outcomes[name].result()
 
 
 def test_an_unknown_definition_is_named():
