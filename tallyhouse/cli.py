@@ -17,7 +17,7 @@ from tallyhouse.reports.slicing import CubeView
 from tallyhouse.session import build_session
 from tallyhouse.sinks.versions import publish
 from tallyhouse.sources.bank import BankTables, MissingTableError
-from tallyhouse.sources.folder import CsvFolder
+from tallyhouse.sources.folder import load_folder
 from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
 from tallyhouse.streaming.job import read_inbox
@@ -69,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _inspect(spark: SparkSession, options: Options) -> DataFrame:
     """Load a folder of delimited files without schemas; show its tables, their types or one table."""
-    folder = CsvFolder(spark, options.input)
+    folder = load_folder(spark, options.input)
     if not options.table:
         return folder.schema_report() if options.types else folder.load_report()
     table = folder.get(options.table)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.codes import LOAN_STATUS_CODES, TROUBLED_STATUSES
 from tallyhouse.functions.dates import is_valid_key, key_date
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.warehouse.details import with_client_and_account
 from tallyhouse.warehouse.measures import money_sums
-from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.star import DerivedStar, Star
 
 LOAN_KEYS = ("loan_id", "card_id")
 LOAN_FEATURES = ("amount", "duration", "payments", "client_age", "loan_district", "account_date")
+HISTORY_FEATURES = ("total_transactions", "avg_balance", "min_balance", "last_balance")
 
 
 def describe_borrowers(star: Star, holders: DataFrame) -> DataFrame:
@@ -74,3 +76,11 @@ def activity_before_loans(loan: DataFrame, trans: DataFrame) -> DataFrame:
         "min_balance",
         "last_balance",
     )
+
+
+def early_warning_table(star: DerivedStar) -> DataFrame:
+    """The loans of known status: ``HISTORY_FEATURES``, and ``outcome``, troubled or in order."""
+    histories = activity_before_loans(star.bank["loan"], star.bank["trans"])
+    outcome = F.when(F.col("status").isin(*TROUBLED_STATUSES), "troubled").otherwise("in order")
+    known = histories.where(F.col("status").isin(*LOAN_STATUS_CODES))
+    return known.select("loan_id", *HISTORY_FEATURES, outcome.alias("outcome"))

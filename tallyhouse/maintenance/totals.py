@@ -63,8 +63,8 @@ class CorrectableTotals:
     def initialize(self) -> None:
         """Store ledger and totals of the star's own postings, unless that has been done."""
         if self._totals.sums.last_batch() < 0:
-            postings = _in_whole_cents(self._star.bank["trans"].select(POSTING.names))
-            self._totals.add(0, publish(postings, f"{self._folder}/ledger"))
+            self._ledger.reset(_in_whole_cents(self._star.bank["trans"]))
+            self._totals.add(0, self._ledger.read())
 
     def apply(self, changes: DataFrame) -> None:
         """Apply a batch of the transaction change log. Changes seen before do nothing."""

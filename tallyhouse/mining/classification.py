@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.features.clients import ACTIVITY_FEATURES, reliability_table
-from tallyhouse.features.loans import LOAN_FEATURES, LOAN_KEYS, loan_table
+from tallyhouse.features.loans import (
+    HISTORY_FEATURES,
+    LOAN_FEATURES,
+    LOAN_KEYS,
+    early_warning_table,
+    loan_table,
+)
 from tallyhouse.mining.forests import ForestClassifier, fit_forest_classifier
 from tallyhouse.mining.linear import LinearClassifier, fit_logistic
 from tallyhouse.mining.metrics import classification_scores
 from tallyhouse.mining.splits import TEST_SHARE, Holdout, class_sizes, stratified_folds, stratified_split
 from tallyhouse.mining.svm import fit_linear_svm
 from tallyhouse.mining.task import MiningTask
-from tallyhouse.mining.training import TrainingSet
+from tallyhouse.mining.training import TrainingSet, spread
 from tallyhouse.operators.reshape import stack
 from tallyhouse.runtime import map_concurrently, small_table
 from tallyhouse.sinks.versions import publish
@@ -82,7 +88,8 @@ class ClassificationTask(MiningTask):
                 {"predicted_status": F.col(self.label), "probability": F.lit(0.0)}
             )
         else:
-            predicted = fitted.predict(holdout.rows)
+            rows = spread(holdout.rows, self.keys, holdout.train_rows + holdout.test_rows)
+            predicted = fitted.predict(rows)
         extra = ["probability"] if model == LOGISTIC else []
         return predicted.select(*self.keys, self.label, "split", "predicted_status", *extra)
 
@@ -131,14 +138,14 @@ class ClassificationTask(MiningTask):
         fitted = map_concurrently(star.spark, lambda name: self.fit_holdout(name, holdout), self.models)
         if not all(fitted):
             return None
-        test = holdout.rows.where("split = 'test'")
+        test = spread(holdout.rows.where("split = 'test'"), self.keys, holdout.test_rows)
         predictions = stack(
             self._labelled(name, model.predict(test)) for name, model in zip(self.models, fitted)
         )
         stored = publish(predictions, f"{output}/predictions")
         return classification_scores(stored, self.label, "predicted_status", ["model"]).selectExpr(
             "model",
-            f"{sum(holdout.train_sizes.values())}L AS train_rows",
+            f"{holdout.train_rows}L AS train_rows",
             "row_count AS test_rows",
             "accuracy",
             f"f1_{self.f1_average} AS f1_score",
@@ -168,3 +175,20 @@ CREDIT_RELIABILITY = ClassificationTask(
     models=(LINEAR_SVM, FOREST),
     f1_average="weighted",
 )
+
+# Two stricter forms of the reliability question. Among all clients, a model scores well just by
+# telling borrowers from the rest; and activity after a loan may be the result of its trouble.
+BORROWER_RELIABILITY = replace(
+    CREDIT_RELIABILITY,
+    name="task_borrower_dependency",
+    table=lambda star: reliability_table(star).where("has_loan = 1"),
+)
+EARLY_WARNING = ClassificationTask(
+    name="task_early_warning",
+    table=early_warning_table,
+    keys=("loan_id",),
+    features=HISTORY_FEATURES,
+    label="outcome",
+    models=(LOGISTIC, FOREST),
+    f1_average="macro",
+)

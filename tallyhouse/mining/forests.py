@@ -64,7 +64,8 @@ class ForestRegressor(Forest):
         """Add the forest's value as ``column``; not even rounding takes it out of the targets' range."""
         value = F.col("prediction") + self.target.median
         in_range = F.least(F.greatest(value, F.lit(self.target.lowest)), F.lit(self.target.highest))
-        return self.model.transform(_bucketed(rows, self.buckets)).select(*rows.columns, in_range.alias(column))
+        scored = self.model.transform(_bucketed(rows, self.buckets))
+        return scored.select(*rows.columns, in_range.alias(column))
 
 
 class Spread(NamedTuple):

@@ -44,6 +44,16 @@ def task_credit_dependency(spark: SparkSession, folder: str, output: str | None
     return _run(CREDIT_RELIABILITY, spark, folder, output)
 
 
+def task_borrower_dependency(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Test whether activity predicts credit reliability among borrowers alone."""
+    return _run(classification.BORROWER_RELIABILITY, spark, folder, output)
+
+
+def task_early_warning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Test whether an account's history before a loan foretells trouble with that loan."""
+    return _run(classification.EARLY_WARNING, spark, folder, output)
+
+
 def loan_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The loans divided 70/30 into training and test rows, keeping the share of every status."""
     return LOAN_STATUS.split(open_star(spark, folder)).rows.drop(*LOAN_STATUS.features)
@@ -86,6 +96,12 @@ def client_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return segments.with_distance().select("client_id", "cluster", "distance")
 
 
+def client_kmeans_standardized(spark: SparkSession, folder: str) -> DataFrame:
+    """Every client's k-means segment on z-scores, where age and products weigh as much as money."""
+    segments = kmeans(client_points(open_star(spark, folder)).standardized(), SEGMENTS)
+    return segments.with_distance().select("client_id", "cluster", "distance")
+
+
 def client_ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every client's segment by bottom-up Ward clustering."""
     return ward(client_points(open_star(spark, folder)), SEGMENTS).rows.select("client_id", "cluster")

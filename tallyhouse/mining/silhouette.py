@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.mining.training import uniform_hash
+from tallyhouse.mining.training import spread, uniform_hash
 from tallyhouse.runtime import collect_bounded, small_table
 
 EXACT_ROWS = 2000
@@ -37,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CLUSTER = ["clustering", "cluster"]
 ClusterId = tuple[int, int]
 PerCluster = dict[ClusterId, np.ndarray]
+# For each clustering, the sizes of its clusters.
+Peers = dict[int, dict[ClusterId, int]]
 
 
 def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -49,6 +51,7 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFra
     sizes = {(clustering, cluster): size for clustering, cluster, size in sorted(counted)}
     peers = {own[0]: {other: sizes[other] for other in sizes if other[0] == own[0]} for own in sizes}
     seeds, probes = _choose_rows(points, key, features, peers)
+    points = spread(points, [key], sum(sizes.values()))
     cells = _cells(points, features, seeds)
     all_probes = {clustering: np.vstack([probes[one] for one in peers[clustering]]) for clustering in peers}
 
@@ -61,22 +64,28 @@ def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFra
         return np.append(to_probes, cell_scores(own, block).sum())
 
     sums = _sum_per_cluster(points, features, measure)
-    rows = []
+    means = {}
+    for members in peers.values():
+        ends = np.cumsum([len(probes[own]) for own in members])
+        for own, end in zip(members, ends):
+            exact = {other: sums[other][end - len(probes[own]) : end] for other in members}
+            error = cell_scores(own, probes[own]) - _scores(own, exact, sizes)
+            means[own] = sums[own][-1] / sizes[own] - error.mean()
+    schema = "clustering int, cluster int, row_count bigint, silhouette double"
+    return small_table(points.sparkSession, _report(peers, means), schema)
+
+
+def _report(peers: Peers, means: dict[ClusterId, float]) -> Iterator[tuple]:
     for clustering, members in peers.items():
-        means, start = {}, 0
+        defined = len(members) > 1
         for own, size in members.items():
-            end = start + len(probes[own])
-            exact = _scores(own, {other: sums[other][start:end] for other in members}, sizes)
-            means[own] = sums[own][-1] / size + (exact - cell_scores(own, probes[own])).mean()
-            start = end
-        overall = np.average(list(means.values()), weights=list(members.values()))
-        found = [(own[1], sizes[own], means[own]) for own in members] + [(None, sum(members.values()), overall)]
-        rows += [(clustering, one, size, mean if len(members) > 1 else None) for one, size, mean in found]
-    return small_table(points.sparkSession, rows, "clustering int, cluster int, row_count bigint, silhouette double")
+            yield *own, size, means[own] if defined else None
+        overall = np.average([means[own] for own in members], weights=list(members.values()))
+        yield clustering, None, sum(members.values()), overall if defined else None
 
 
 def _choose_rows(
-    points: DataFrame, key: str, features: Sequence[str], peers: dict[int, dict[ClusterId, int]]
+    points: DataFrame, key: str, features: Sequence[str], peers: Peers
 ) -> tuple[PerCluster, PerCluster]:
     """Seeds from the low end of a hash of the key, and probes from the high end."""
     shares = [
@@ -84,7 +93,8 @@ def _choose_rows(
         for members in peers.values()
         for own, size in members.items()
     ]
-    plan = small_table(points.sparkSession, shares, "clustering int, cluster int, share double, small boolean")
+    schema = "clustering int, cluster int, share double, small boolean"
+    plan = small_table(points.sparkSession, shares, schema)
     draw = uniform_hash([key])
     chosen = points.join(F.broadcast(plan), _CLUSTER).selectExpr(
         *_CLUSTER, f"{draw} <= share AS seed", f"small OR 1 - {draw} <= share AS probe", *features

@@ -34,6 +34,14 @@ class Holdout:
     train_sizes: dict
     test_sizes: dict
 
+    @property
+    def train_rows(self) -> int:
+        return sum(self.train_sizes.values())
+
+    @property
+    def test_rows(self) -> int:
+        return sum(self.test_sizes.values())
+
 
 def class_sizes(rows: DataFrame, label: str) -> dict:
     """The number of rows of each class, classes ascending. The label must not be null."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.versions import publish
+from tallyhouse.sinks.versions import publish, read_table, stored_tables, write_version
 from tallyhouse.warehouse.star import Star
 
 SCORE_DECIMALS = 4
@@ -29,6 +29,9 @@ class MiningTask(ABC):
         schema = StructType.fromDDL(self.score_schema)
         scores = self._compare_models(star, output)
         if scores is None:
+            # The results of an earlier run must not pass for this one's.
+            for name in stored_tables(star.spark, output):
+                write_version(read_table(star.spark, f"{output}/{name}").limit(0), f"{output}/{name}")
             scores = small_table(star.spark, [(NO_DATA, *[0] * (len(schema) - 1))], schema)
         fractions = [name for name, kind in scores.dtypes if kind == "double"]
         rounded = scores.withColumns({name: round_half_even(name, SCORE_DECIMALS) for name in fractions})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.features.encoding import Scaling
+
 SEED = 42
 
 # Small inputs are spread over up to eight tasks; large ones get a task per half million rows.
@@ -38,11 +40,12 @@ class TrainingSet:
 
         MLlib draws its random numbers per partition, so a seed alone does not repeat a fit.
         """
-        tasks = max(
-            min(math.ceil(self.row_count / _ROWS_PER_SMALL_TASK), _SMALL_TASKS),
-            math.ceil(self.row_count / _ROWS_PER_LARGE_TASK),
-        )
-        return self.rows.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
+        return spread(self.rows, self.keys, self.row_count).sortWithinPartitions(*self.keys)
+
+    def standardized(self) -> TrainingSet:
+        """The same rows with z-scores as their features."""
+        z_scores = Scaling.fit(self.rows, self.features).z_scores()
+        return replace(self, rows=self.rows.withColumns(z_scores), features=list(z_scores))
 
     def class_index(self) -> Column:
         """``label``: the target's place in ``classes``, tagged so MLlib need not count them."""
@@ -51,6 +54,12 @@ class TrainingSet:
         return place.cast("double").alias("label", metadata=tag)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Divide narrow rows that each take much computing; by their bytes Spark would use too few tasks."""
+    few = min(math.ceil(row_count / _ROWS_PER_SMALL_TASK), _SMALL_TASKS)
+    return rows.repartition(max(1, few, math.ceil(row_count / _ROWS_PER_LARGE_TASK)), *keys)
+
+
 def uniform_hash(keys: Sequence[str]) -> str:
     """SQL for a number between 0 and 1 that is as good as random, but fixed by the row's keys."""
     return f"(xxhash64({', '.join(keys)}) / pow(2, 64) + 0.5)"

@@ -12,7 +12,7 @@ from tallyhouse.operators.skew import heavy_key_condition, join_lookup, pieces_p
 
 
 class KeySequences:
-    """The rows of each key, in the order of a numeric column that is unique within the key.
+    """The rows of each key, in the order of a numeric column in which only copies tie.
 
     A window over the key would send a whole key to one task. Here the rows of heavy keys are cut
     into consecutive blocks at quantiles of the order, and the window runs per block. What a block

@@ -53,6 +53,14 @@ def heavy_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heavy]) if heavy else None
 
 
+def collapse_heavy_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Reduce very large groups of copies to one row each, and leave all other rows unshuffled."""
+    is_heavy = heavy_key_condition(rows, [key])
+    if is_heavy is None:
+        return rows
+    return rows.where(~is_heavy).unionByName(rows.where(is_heavy).distinct())
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

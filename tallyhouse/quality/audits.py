@@ -12,6 +12,7 @@ from tallyhouse.functions.dates import is_valid_key
 from tallyhouse.functions.money import cents, whole_cents
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sequences import KeySequences
+from tallyhouse.operators.skew import collapse_heavy_copies
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.sources.schemas import full_name
@@ -105,21 +106,27 @@ def reconcile_facts(star: DerivedStar) -> DataFrame:
 
 
 def balance_breaks(trans: DataFrame) -> DataFrame:
-    """Postings whose balance does not follow, to the cent, from the account's posting before."""
+    """Postings whose balance does not follow, to the cent, from the account's posting before.
+
+    The postings are shuffled once. A repeat is recognized there by following its own copy.
+    """
     kind = normalized_code("type")
     sign = F.when(kind == "CREDIT", 1).when(kind == "DEBIT", -1)
     postings = trans.where("account_id IS NOT NULL").select(
         "account_id", "trans_id", "balance", (sign * whole_cents("amount")).alias("movement")
     )
-    sequences = KeySequences(postings, "account_id", "trans_id")
-    paired = sequences.annotate(postings.distinct(), ["balance"]).selectExpr(
-        *postings.columns, "previous.trans_id AS previous_trans_id", "previous.balance AS opening"
+    postings = collapse_heavy_copies(postings, "trans_id")
+    paired = (
+        KeySequences(postings, "account_id", "trans_id")
+        .annotate(postings, ["balance"])
+        .where("previous.trans_id <> trans_id")
+        .withColumn("opening", F.col("previous.balance"))
     )
     expected = whole_cents("opening") + F.col("movement")
     return paired.where(expected != whole_cents("balance")).select(
         "trans_id",
         "account_id",
-        "previous_trans_id",
+        F.col("previous.trans_id").alias("previous_trans_id"),
         "balance",
         (expected / 100).alias("expected_balance"),
     )

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.versions import read_folders, stored_tables, write_version
+from tallyhouse.sinks.versions import (
+    complete_versions,
+    read_folders,
+    read_table,
+    stored_tables,
+    write_version,
+)
 
 
 @dataclass(frozen=True)
@@ -44,23 +50,26 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """The sums over all batches so far."""
-        stored = self._stored()
-        if not stored:
-            return small_table(self.spark, [], self.schema)
-        return read_folders(self.spark, [stored[max(stored)]], StructType.fromDDL(self.schema))
+        return self._after(self.last_batch())
 
     def last_batch(self) -> int:
         """The number of the last batch that was added; -1 before the first."""
-        return max(self._stored(), default=-1)
+        return max(map(int, stored_tables(self.spark, self.location)), default=-1)
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Add ``rows`` to the sums, unless this batch is in them already. Batch numbers rise."""
-        if batch <= self.last_batch():
+        # Usually the batch before is there, which spares listing all that a long stream has stored.
+        previous = batch - 1 if self._has(batch - 1) else self.last_batch()
+        if previous >= batch or self._has(batch):
             return
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        totals = self.read().unionByName(rows).groupBy(*self.keys).agg(*sums)
+        totals = self._after(previous).unionByName(rows).groupBy(*self.keys).agg(*sums)
         write_version(totals, f"{self.location}/{batch}")
 
-    def _stored(self) -> dict[int, str]:
-        tables = stored_tables(self.spark, self.location)
-        return {int(name): folder for name, folder in tables.items()}
+    def _has(self, batch: int) -> bool:
+        return bool(complete_versions(self.spark, f"{self.location}/{batch}"))
+
+    def _after(self, batch: int) -> DataFrame:
+        if batch < 0:
+            return small_table(self.spark, [], self.schema)
+        return read_table(self.spark, f"{self.location}/{batch}", StructType.fromDDL(self.schema))

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.sinks.versions import (
-    complete_versions,
-    current_version,
-    read_folders,
-    write_version,
-)
+from tallyhouse.operators.skew import join_lookup
+from tallyhouse.runtime import small_table
+from tallyhouse.sinks.versions import complete_versions, current_version, read_folders, write_version
 
 
 @dataclass(frozen=True)
@@ -36,40 +33,47 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table with all batches applied."""
-        version = current_version(self.spark, self.location)
-        table = read_folders(self.spark, [version], self.schema).select(self.schema.names)
-        batches = [
-            read_folders(self.spark, [folder], self.schema).withColumn("_batch", F.lit(number))
-            for number, folder in enumerate(complete_versions(self.spark, _amendments(version)))
-        ]
+        table, *batches = self._layers()
         if not batches:
             return table
-        amended = stack(batches)
-        untouched = table.join(amended.select(self.key), self.key, "left_anti")
+        amended = stack(rows.withColumn("_batch", F.lit(number)) for number, rows in enumerate(batches))
+        untouched = join_lookup(table, amended.select(self.key), [self.key], "left_anti")
         if len(batches) > 1:
             newest = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
             amended = amended.withColumn("_rank", newest).where("_rank = 1")
-        return untouched.select(self.schema.names).unionByName(amended.select(self.schema.names))
+        return stack(rows.select(self.schema.names) for rows in (untouched, amended))
+
+    def with_replaced_rows(self) -> DataFrame:
+        """The current rows among those they have replaced: a plain scan, for rows that tell their age."""
+        return stack(self._layers()) if self.exists() else small_table(self.spark, [], self.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        write_version(rows.select(self.schema.names), self.location, partition_by=self.partition_by)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of each key in ``rows``, and add new keys: all at once or not at all."""
-        rows = rows.select(self.schema.names)
         if not self.exists():
-            write_version(rows, self.location, partition_by=self.partition_by)
+            self.replace(rows)
             return
         amendments = _amendments(current_version(self.spark, self.location))
-        write_version(rows, amendments)
+        write_version(rows.select(self.schema.names), amendments)
         if len(complete_versions(self.spark, amendments)) >= self.max_amendments:
             self.compact()
 
     def compact(self) -> None:
         """Write the table anew with all batches applied, which makes reading it a plain scan."""
-        write_version(self.read(), self.location, partition_by=self.partition_by)
+        self.replace(self.read())
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
         return bool(complete_versions(self.spark, self.location))
 
+    def _layers(self) -> list[DataFrame]:
+        version = current_version(self.spark, self.location)
+        folders = [version, *complete_versions(self.spark, _amendments(version))]
+        return [read_folders(self.spark, [folder], self.schema) for folder in folders]
+
 
 def _amendments(version_folder: str) -> str:
     location, version = version_folder.rsplit("/", 1)

@@ -21,9 +21,8 @@ _TRACKING = [
 class TrackedTable:
     """Each row remembers the change that wrote it, and a deleted key leaves a marker behind.
 
-    So a change that comes twice, or after a newer one, is recognized and does nothing. Any
-    published table can be tracked: rows that no change has touched read as null in the tracking
-    columns, and Parquet skips their files when only changed rows are asked for.
+    So a change that comes twice, or after a newer one, is recognized and does nothing. Rows that
+    no change has touched are null in the tracking columns, so this check skips their files.
     """
 
     def __init__(
@@ -38,6 +37,11 @@ class TrackedTable:
         self._columns = schema.names
         self.storage = KeyedTable(spark, location, key, StructType([*schema, *_TRACKING]), partition_by)
 
+    def reset(self, rows: DataFrame) -> None:
+        """Start over from ``rows``, with no change applied."""
+        untouched = {field.name: F.lit(None).cast(field.dataType) for field in _TRACKING}
+        self.storage.replace(rows.withColumns(untouched))
+
     def read(self) -> DataFrame:
         """The rows that exist now, with ``last_change_id``."""
         live = self.storage.read().where("deleted IS NULL OR NOT deleted")
@@ -48,7 +52,7 @@ class TrackedTable:
 
         Changes are ordered by ``changed_at``, and then by ``change_id``.
         """
-        applied = self.storage.read().where("last_change_id IS NOT NULL")
+        applied = self.storage.with_replaced_rows().where("last_change_id IS NOT NULL")
         applied = applied.selectExpr(f"{self._key} AS _key", "last_changed_at", "last_change_id")
         outdated = F.expr(
             f"{self._key} = _key AND (last_changed_at, last_change_id) >= (changed_at, change_id)"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,11 +41,11 @@ def first_line(spark: SparkSession, file: str) -> str | None:
     """The first line of a UTF-8 file, without any byte order mark; None for an empty file."""
     file_system, path = _locate(spark, file)
     java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(file_system.open(path), "UTF-8"))
     try:
-        line = reader.readLine()
-    finally:
-        reader.close()
+        with closing(file_system.open(path)) as stream:
+            line = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+    except Py4JJavaError as error:
+        raise OSError(str(error.java_exception)) from None
     return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
 

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from tallyhouse.sources.delimited import (
     read_lines,
     split_fields,
 )
+from tallyhouse.sources.files import FileInfo
 
 log = logging.getLogger(__name__)
 
@@ -47,22 +47,22 @@ class FileTable:
     error: str | None = None
 
 
-class CsvFolder:
-    """Every ``.csv`` file directly in a folder, as a table named after the file.
+class CsvTables:
+    """Delimited files, each as a table named after the file.
 
     Empty lines are skipped and short lines are padded with nulls. A file fails if it has no
     header or if a line has more fields than the header; it is then reported and kept as an empty
     table, and the others still load. One scan of all files decides status, types and counts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, files: Sequence[FileInfo]):
         self._spark = spark
         found: dict[str, FileTable] = {}
         readable = []
-        for entry in delimited_files(spark, folder):
+        for entry in files:
             try:
                 readable.append(DelimitedFile.open(spark, entry))
-            except (ValueError, Py4JJavaError) as error:
+            except (ValueError, OSError) as error:
                 found[entry.name] = FileTable(error=str(error))
         statistics = _field_statistics(spark, readable)
         found |= {file.name: _judge(file, statistics[file.name]) for file in readable}
@@ -140,6 +140,17 @@ class CsvFolder:
         )
 
 
+def load_folder(spark: SparkSession, folder: str) -> CsvTables:
+    """Every ``.csv`` file directly in ``folder``."""
+    return CsvTables(spark, delimited_files(spark, folder))
+
+
+def load_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file with inferred types; an empty table, and a warning, if it cannot be loaded."""
+    tables = CsvTables(spark, [FileInfo(path, is_folder=False)])
+    return tables.get(tables.names()[0])
+
+
 def _field_statistics(spark: SparkSession, files: Sequence[DelimitedFile]) -> dict[str, list[Row]]:
     """Per file and field position: lines that reach it, values in it, and their widest type.
 

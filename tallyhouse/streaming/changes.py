@@ -32,7 +32,7 @@ class TransactionMirror(StreamJob):
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
         """The first start stores the given transactions, each once, as the starting point."""
         if not self._copy.storage.exists():
-            write_version(self._initial.distinct(), self._copy.storage.location)
+            self._copy.reset(self._initial.distinct())
         return super().start(arriving, **trigger)
 
     def store(self, rows: DataFrame, batch: int) -> None:

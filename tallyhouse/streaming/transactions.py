@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
+from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.keyed import KeyedTable
@@ -105,9 +107,11 @@ class ClientActivity(StreamJob):
             .groupBy("client_id")
             .agg(*added_up(self._SUMS), F.max("latest").alias("latest"))
         )
+        changed = Lookup(arrived, ["client_id"])
+        stored = changed.join(self._clients.with_replaced_rows(), "left_semi")
         merged = (
-            arrived.alias("new")
-            .join(self._state().alias("old"), "client_id", "left")
+            changed.table.alias("new")
+            .join(latest_per_key(stored, ["client_id"], ["batch"]).alias("old"), "client_id", "left")
             .where(f"old.batch IS NULL OR old.batch < {batch}")
             .selectExpr(
                 "client_id",
@@ -119,7 +123,8 @@ class ClientActivity(StreamJob):
         self._clients.upsert(merged)
 
     def read(self) -> DataFrame:
-        return self._state().selectExpr(
+        clients = self._clients.read() if self._clients.exists() else small_table(self.spark, [], self._STATE)
+        return clients.selectExpr(
             "client_id",
             "amount_count AS total_transactions",
             "try_divide(amount_sum, amount_count * 100D) AS avg_transaction_amount",
@@ -127,6 +132,3 @@ class ClientActivity(StreamJob):
             "latest.day AS last_date",
             "latest.balance AS last_balance",
         )
-
-    def _state(self) -> DataFrame:
-        return self._clients.read() if self._clients.exists() else small_table(self.spark, [], self._STATE)

@@ -44,11 +44,12 @@ class StoredStar(Star):
 
     def write_table(self, name: str, rows: DataFrame) -> None:
         """Replace one table, such as ``fact_loan`` or ``dim_card``."""
-        location = f"{self.folder}/{name}"
         if name.startswith("fact_"):
-            write_version(with_fact_year(rows), location, partition_by=[FACT_YEAR])
+            self.tracked_fact(name.removeprefix("fact_")).reset(with_fact_year(rows))
+        elif name == "dim_account":
+            self.tracked_accounts().reset(rows)
         else:
-            write_version(rows, location)
+            write_version(rows, f"{self.folder}/{name}")
 
     def table_names(self) -> list[str]:
         """The names of all stored tables."""
@@ -88,9 +89,11 @@ class StoredStar(Star):
         return self.tracked_fact(name).read().select(*BANK_TABLES[name].names, *ADDED_KEYS)
 
     def details(self, fact: str, describe: Describe) -> DataFrame:
-        rows = self.fact(fact)
-        described = describe(rows.select(*HOLDER_KEYS).distinct())
-        return join_lookup(rows, described.drop(*ADDED_KEYS), ["account_id"])
+        # Facts merged in later may carry other keys for the same account. As a struct, null keys match too.
+        rows, holder = self.fact(fact), F.struct(*HOLDER_KEYS)
+        described = describe(rows.select(*HOLDER_KEYS).distinct()).withColumn("_holder", holder)
+        joined = join_lookup(rows.withColumn("_holder", holder), described.drop(*HOLDER_KEYS), ["_holder"])
+        return joined.drop("_holder")
 
     def _subtotals(self, fact, keys, sums, aggregate):
         return aggregate(with_has_card(self.fact(fact)), keys)

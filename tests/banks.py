@@ -34,7 +34,9 @@ TINY_BANK = {
     ],
 }
 
-ODD_TEXTS = ["", " ", "?", 'a "b"; c', "back\\slash", "Édr→", "\U0001f3e6", "\N{FULLWIDTH TILDE}", "Undefined"]
+# These two sort one way by code point and the other way in UTF-16.
+WIDE_CHARACTERS = ["\U0001f3e6", "\N{FULLWIDTH TILDE}"]
+ODD_TEXTS = ["", " ", "?", 'a "b"; c', "back\\slash", "Édr→", *WIDE_CHARACTERS, "Undefined"]
 ODD_DATES = [0, -5, 229, 101, 690101, 681231, 970229, 960229, 971301, 970431, 19970105, 2**62]
 HOT_ACCOUNT = 7
 
@@ -114,15 +116,22 @@ def messy_bank(seed: int = 1) -> dict[str, Rows]:
         return key, account_id(), date(), *kind, amount(), balance, code("WAGE"), *payee()
 
     def loan(key):
-        terms = dirty(rng.randint(1, 900) * 100), dirty(rng.choice([12, 36])), dirty(rng.randint(1, 900) * 10.5)
-        return key, account_id(), date(), *terms, code("A", "B", "C", "D")
+        lent, months = dirty(rng.randint(1, 900) * 100), dirty(rng.choice([12, 36]))
+        payments = dirty(rng.randint(1, 900) * 10.5)
+        return key, account_id(), date(), lent, months, payments, code("A", "B", "C", "D")
+
+    def card(key):
+        return key, dirty(rng.randint(1, 130)), code("standard", "youth"), "970101 00:00:00"
+
+    def account_change(key):
+        return key, moment(rng.choice([1950, 1996, 1997, 2100])), *account(account_id())
 
     def repeated(rows):
         rows = [*rows, *rng.choices(rows, k=len(rows) // 10)]
         return rng.sample(rows, len(rows))
 
     hot_copy = (5000, HOT_ACCOUNT, 970101, "DEBIT", "CARD", 10.0, 0.1, None, "AB", 11)
-    names = ["Ash", "Ash", "ash", None, 'Old "Side"; outer', "\U0001f3e6", "\N{FULLWIDTH TILDE}", "?"]
+    names = ["Ash", "Ash", "ash", None, 'Old "Side"; outer', *WIDE_CHARACTERS, "?"]
     provinces = ["North", "South", None, "North", "South", "North", "", "South"]
     heads = [1000, 0, None, -5, 70, 300, 20, 9]
     return {
@@ -134,8 +143,7 @@ def messy_bank(seed: int = 1) -> dict[str, Rows]:
         ],
         "disp": [(0, 1, HOT_ACCOUNT, "USER")]
         + [(key, dirty(rng.choice(clients), 777), account_id(), code("OWNER")) for key in range(1, 130)],
-        "card": [(-1, 0, "youth"), (-2, 0, "premium")]
-        + [(key, dirty(rng.randint(1, 130)), code("standard", "youth"), "970101 00:00:00") for key in range(90)],
+        "card": [(-1, 0, "youth"), (-2, 0, "premium"), *map(card, range(90))],
         "loan": [loan(key) for key in range(120)],
         "order": repeated([(key, account_id(), *payee(), amount(), code("LOAN")) for key in range(150)]),
         "trans": repeated([posting(key) for key in [*range(1200), -(2**63), 2**63 - 1]]) + [hot_copy] * 400,
@@ -145,7 +153,5 @@ def messy_bank(seed: int = 1) -> dict[str, Rows]:
                 for key in range(300)
             ]
         ),
-        "account_changes": repeated(
-            [(key, moment(rng.choice([1950, 1996, 1997, 2100])), *account(account_id())) for key in range(250)]
-        ),
+        "account_changes": repeated([account_change(key) for key in range(250)]),
     }

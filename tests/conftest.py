@@ -18,7 +18,9 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny plans, too briefly for the optimizing compiler to pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from tallyhouse.definitions import sql_definition
@@ -12,8 +14,10 @@ from tallyhouse.maintenance.totals import CorrectableTotals
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.versions import read_table
+from tallyhouse.warehouse.details import enriched_transactions
 from tallyhouse.warehouse.star import open_star
 from tallyhouse.warehouse.stored import StoredStar
+from tests.banks import TINY_BANK, write_bank
 from tests.support import Stopped, assert_matches_sql, files_under, rows_of, stop
 
 
@@ -36,6 +40,19 @@ def test_merges_may_come_in_any_order_overlap_and_be_compacted(spark, messy, tmp
     assert rows_of(reasons) == [("missing_id",), ("missing_time",), ("unknown_op",)]
 
 
+def test_a_merge_after_an_account_has_moved_does_not_multiply_its_details(spark, tiny, tmp_path):
+    warehouse = StoredStar(spark, f"{tmp_path}/warehouse")
+    warehouse.write(open_star(spark, tiny))
+    news = {
+        "account": [(10, 3, "M", 970101)],
+        "trans_changes": [(1, datetime.datetime(1999, 1, 1), "I", 7, 10, 990101)],
+    }
+    later = open_star(spark, write_bank(tmp_path / "later", TINY_BANK | news))
+    merge_trans_changes(warehouse, later.accounts, later.bank["trans_changes"], f"{tmp_path}/quarantine")
+    enriched = enriched_transactions(warehouse).select("trans_id", "region")
+    assert rows_of(enriched) == [(1, "Ash"), (2, "Ash"), (3, "Birch"), (7, "Cedar")]
+
+
 def test_an_upsert_that_stopped_or_finished_can_be_run_again(spark, messy, tmp_path, monkeypatch):
     bank, warehouse = open_star(spark, messy).bank, StoredStar(spark, str(tmp_path))
     warehouse.write_table("dim_account", bank["account"])
@@ -80,14 +97,16 @@ def test_a_backfill_resumes_without_rewriting_complete_years(spark, tiny, tmp_pa
 
     assert backfill.resume() == [1998]
     assert backfill.resume() == []
-    assert rows_of(backfill.read().select("trans_id", "fact_year")) == [(1, 1997), (2, 1998), (3, 1998), (6, None)]
+    stored = backfill.read().select("trans_id", "fact_year")
+    assert rows_of(stored) == [(1, 1997), (2, 1998), (3, 1998), (6, None)]
     assert complete.items() <= files_under(tmp_path).items()
 
 
 def test_reloading_a_year_leaves_the_others_alone_even_if_it_is_now_empty(spark, tiny, tmp_path):
     star = open_star(spark, tiny)
     YearlyBackfill(star, str(tmp_path)).resume()
-    shrunk = YearlyBackfill(star.with_source("trans", star.bank["trans"].where("trans_id = 2")), str(tmp_path))
+    remaining = star.bank["trans"].where("trans_id = 2")
+    shrunk = YearlyBackfill(star.with_source("trans", remaining), str(tmp_path))
     shrunk.load([1998])
     assert rows_of(shrunk.read().select("trans_id")) == [(1,), (2,), (6,)]
     shrunk.load([None])

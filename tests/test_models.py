@@ -30,7 +30,8 @@ def training_set(spark, points: np.ndarray, targets=None) -> TrainingSet:
     columns = ["id int", f"y {'string' if is_class else 'double'}", *(f"{name} double" for name in features)]
     rows = [(n, target, *point) for n, (target, point) in enumerate(zip(targets.tolist(), points.tolist()))]
     classes = sorted(set(targets.tolist())) if is_class else ()
-    return TrainingSet(small_table(spark, rows, ", ".join(columns)), len(rows), ["id"], features, "y", classes)
+    table = small_table(spark, rows, ", ".join(columns))
+    return TrainingSet(table, len(rows), ["id"], features, "y", classes)
 
 
 def column(rows, name: str) -> np.ndarray:
@@ -103,11 +104,12 @@ def test_clear_groups_are_found_and_numbered_by_their_lowest_key(spark, rng, met
     points = rng.normal(size=(900, 3)) + 100 * np.eye(3)[groups]
     found = method(training_set(spark, points), 3)
     assert list(column(found.rows, "cluster")) == brute_force.in_order_of_appearance(groups)
-    assert (column(found.with_distance(), "distance") ** 2).sum() == pytest.approx(brute_force.inertia(points, groups))
+    distances = column(found.with_distance(), "distance")
+    assert (distances**2).sum() == pytest.approx(brute_force.inertia(points, groups))
 
 
 @pytest.mark.parametrize("method", [kmeans, ward])
-@pytest.mark.parametrize("values", [[5] * 9, [0] * 50 + [1], [0] * 500 + [1, 1e12]], ids=["one", "two", "three"])
+@pytest.mark.parametrize("values", [[5] * 9, [0] * 50 + [1], [0] * 500 + [1, 1e12]], ids=["1", "2", "3"])
 def test_few_distinct_points_get_a_cluster_each(spark, method, values):
     found = method(training_set(spark, np.array(values, dtype=float)[:, None]), 3)
     assert list(column(found.rows, "cluster")) == brute_force.in_order_of_appearance(values)

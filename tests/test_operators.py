@@ -90,9 +90,8 @@ def test_positions_follow_the_order_across_tasks(spark, skewed):
 
 
 def test_the_latest_row_keeps_its_nulls(spark):
-    rows = small_table(
-        spark, [(1, 5, 1, "old"), (1, 5, 2, None), (1, 4, 9, "late"), (2, 1, 1, "x")], "k int, t int, n int, v string"
-    )
+    entries = [(1, 5, 1, "old"), (1, 5, 2, None), (1, 4, 9, "late"), (2, 1, 1, "x")]
+    rows = small_table(spark, entries, "k int, t int, n int, v string")
     assert rows_of(latest_per_key(rows, ["k"], ["t", "n"])) == [(1, 5, 2, None), (2, 1, 1, "x")]
 
 
@@ -126,7 +125,7 @@ def test_components_of_long_chains_a_hub_and_a_cycle(spark):
 def test_the_cube_counts_distinct_entities_as_spark_does(spark):
     cells = (
         spark.range(3000)
-        .selectExpr("nullif(id % 211, 0) AS who", "nullif(id % 5, 0) AS a", "who % 3 AS b", "hash(id) % 4 AS c")
+        .selectExpr("nullif(id % 211, 0) who", "nullif(id % 5, 0) a", "who % 3 b", "hash(id) % 4 c")
         .groupBy("who", "a", "b", "c")
         .count()
     )
@@ -144,7 +143,8 @@ def test_pivot_columns_ascend_by_value_and_null_reads_undefined(spark):
 
 def test_pivot_columns_may_be_any_text(spark):
     headings = ["", "A", "a", "a.b", "label", "x`y"]
-    cells = small_table(spark, [("r", text, n) for n, text in enumerate(headings)], "label string, t string, v int")
+    entries = [("r", text, n) for n, text in enumerate(headings)]
+    cells = small_table(spark, entries, "label string, t string, v int")
     wide = pivot_wide(cells, ["label"], "t", "v")
     assert wide.columns == ["label", *headings]
     assert wide.collect() == [("r", 0, 1, 2, 3, 4, 5)]

@@ -34,10 +34,13 @@ VIEWS = [
     (CubeView("loan").slice(region="Nowhere"), "SELECT 0, 0"),
     (
         CubeView("trans", ("card_type", "age_band", "frequency"), ("count", "avg_balance")).slice(year=1997),
-        "SELECT card_type, age_band, frequency, count(*), avg(balance) FROM facts WHERE year = 1997 GROUP BY ALL",
+        """SELECT card_type, age_band, frequency, count(*), avg(balance) FROM facts
+           WHERE year = 1997 GROUP BY ALL""",
     ),
     (
-        CubeView("loan", ("status",), ("avg_duration", "amount")).dice(card_type=[None, "youth"], quarter=[1, 2]),
+        CubeView("loan", ("status",), ("avg_duration", "amount")).dice(
+            card_type=[None, "youth"], quarter=[1, 2]
+        ),
         """SELECT status, avg(duration), coalesce(sum(amount), 0) FROM facts
            WHERE coalesce(card_type, 'youth') = 'youth' AND quarter <= 2 GROUP BY ALL""",
     ),

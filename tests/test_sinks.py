@@ -51,7 +51,8 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, max_amendments):
     schema = StructType.fromDDL("value string, key int")
     table = KeyedTable(spark, str(tmp_path), "key", schema, max_amendments=max_amendments)
-    batches = [[("a", 1), ("a", 1), ("b", 2), ("b", 2)], [("c", 2), ("d", 3)], [("e", 3), ("f", 3)], [], [("g", 4)]]
+    initial = [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+    batches = [initial, [("c", 2), ("d", 3)], [("e", 3), ("f", 3)], [], [("g", 4)]]
     for batch in batches:
         table.upsert(small_table(spark, batch, schema))
     assert rows_of(table.read()) == [("a", 1), ("a", 1), ("c", 2), ("e", 3), ("f", 3), ("g", 4)]
@@ -77,7 +78,8 @@ def test_screened_rows_end_up_on_exactly_one_side(spark, tmp_path):
 
 def test_records_keep_order_nulls_and_text(spark, tmp_path):
     rows = [("", 1.5), (' É"; ', None)]
-    stored = publish_records(small_table(spark, rows[::-1], "label string, `1997` double").sort("label"), str(tmp_path))
+    report = small_table(spark, rows[::-1], "label string, `1997` double").sort("label")
+    stored = publish_records(report, str(tmp_path))
     parts = sorted(Path(current_version(spark, str(tmp_path)).removeprefix("file:")).glob("part-*"))
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert records == [{"label": label, "1997": value} for label, value in rows]

@@ -15,7 +15,7 @@ from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import read_table
 from tallyhouse.sources.bank import BankTables, MissingTableError
 from tallyhouse.sources.delimited import WRITE_OPTIONS, field_text, split_fields
-from tallyhouse.sources.folder import CsvFolder
+from tallyhouse.sources.folder import load_file, load_folder
 from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.sources.schemas import CARD
 from tests import support
@@ -61,7 +61,7 @@ def test_a_failed_file_is_reported_and_does_not_affect_the_others(spark, tmp_pat
         "old.csv.bak": "id\n1\n",
         "inner.csv/deep.csv": "id\n1\n",
     }
-    folder = CsvFolder(spark, folder_of(tmp_path, files))
+    folder = load_folder(spark, folder_of(tmp_path, files))
     assert rows_of(folder.load_report()) == [
         ("bare", "loaded", 0, 2, "id,a"),
         ("good.v2", "loaded", 2, 2, "id,a;b"),
@@ -90,7 +90,7 @@ def test_one_odd_value_decides_a_column(spark, tmp_path):
         "1997-01-05": "string",
     }
     lines = [[f"c{i}" for i in range(len(odd))] + ["unused"], ["1"] * len(odd), list(odd)]
-    folder = CsvFolder(spark, folder_of(tmp_path, {"t.csv": "\n".join(map(";".join, lines))}))
+    folder = load_folder(spark, folder_of(tmp_path, {"t.csv": "\n".join(map(";".join, lines))}))
     assert [kind for _, kind in folder.get("t").dtypes] == [*odd.values(), "string"]
     assert [row[-1] for row in rows_of(folder.schema_report())] == [0, 1, 0, 0, 0, 0, 0, 0, 0, 0, 2]
     assert rows_of(folder.get("t"))[1][:5] == (7, None, 2.0**63, -500.0, 1.0)
@@ -99,13 +99,20 @@ def test_one_odd_value_decides_a_column(spark, tmp_path):
 def test_a_repeated_header_and_a_blank_line_are_data_in_a_file_read_in_pieces(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}id;n\r\n" + "1;2\r\n" * 500 + "id;n\r\n \r\n"
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
-        folder = CsvFolder(spark, folder_of(tmp_path, {"é [1]+%20.csv": text}))
+        folder = load_folder(spark, folder_of(tmp_path, {"é [1]+%20.csv": text}))
         assert rows_of(folder.load_report()) == [("é [1]+%20", "loaded", 502, 2, "id,n")]
         assert rows_of(folder.get("é [1]+%20")) == [(" ", None), *[("1", "2")] * 500, ("id", "n")]
 
 
+def test_a_single_file_is_loaded_by_its_path_or_reported(spark, tmp_path, caplog):
+    folder_of(tmp_path, {"fees.txt": "id;fee\n1;?\n2;0.5\n"})
+    assert rows_of(load_file(spark, f"{tmp_path}/fees.txt")) == [(1, None), (2, 0.5)]
+    assert load_file(spark, f"{tmp_path}/absent.csv").isEmpty()
+    assert "Table absent could not be loaded" in caplog.text
+
+
 def test_a_folder_without_files_has_no_tables(spark, tmp_path):
-    assert CsvFolder(spark, f"{tmp_path}/absent").load_report().isEmpty()
+    assert load_folder(spark, f"{tmp_path}/absent").load_report().isEmpty()
     assert all(side.isEmpty() for side in TransactionFiles(spark, str(tmp_path)).ingest(f"{tmp_path}/out"))
 
 

@@ -87,7 +87,8 @@ def test_live_totals(messy, star, feed):
 def test_a_late_posting_counts_but_does_not_displace_a_newer_balance(messy, star, feed):
     expected = """-- uses: client_trans_stats, dated_trans
         SELECT * FROM client_trans_stats LEFT JOIN (
-          SELECT client_id, max(date_full) AS last_date, last(balance ORDER BY date_full, trans_id) AS last_balance
+          SELECT client_id, max(date_full) AS last_date,
+                 last(balance ORDER BY date_full, trans_id) AS last_balance
           FROM dated_trans WHERE balance IS NOT NULL GROUP BY client_id) USING (client_id)"""
     clients = feed.through(ClientActivity(star, feed.output), BANK["trans"])
     assert_matches_sql(clients, self_contained(expected), messy)
@@ -97,7 +98,9 @@ def test_a_late_change_neither_overwrites_nor_revives(messy, star, feed):
     mirror = TransactionMirror(star.bank["trans"], feed.output)
     copy = feed.through(mirror, BANK["trans_changes"])
     assert_matches_sql(copy, f"SELECT DISTINCT * FROM ({sql_definition('corrected_postings')})", messy)
-    invalid = [row for row in BANK["trans_changes"] if row[2] not in ("I", "U", "D") or None in (row[1], row[3])]
+    invalid = [
+        row for row in BANK["trans_changes"] if row[2] not in ("I", "U", "D") or None in (row[1], row[3])
+    ]
     assert Counter(rows_of(mirror.quarantine.read().drop("reason"))) == Counter(invalid)
 
 

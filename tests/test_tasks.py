@@ -10,11 +10,12 @@ from tallyhouse.features.clients import SEGMENT_FEATURES
 from tallyhouse.features.loans import LOAN_FEATURES, LOAN_KEYS
 from tallyhouse.features.panel import VOLUME_FEATURES
 from tallyhouse.mining import queries
+from tallyhouse.mining.forecasting import FORECAST_COLUMNS
 from tallyhouse.sinks.versions import read_table
 from tests import brute_force
 from tests.support import connect, rows_of, run_selected
 
-TASKS = ["task_loan_classification", "task_client_clustering", "task_volume_forecast", "task_credit_dependency"]
+TASKS = [name for name in vars(queries) if name.startswith("task_")]
 MODELS = [
     "loan_stratified_split",
     "loan_status_logistic",
@@ -24,6 +25,7 @@ MODELS = [
     "reliability_svm",
     "reliability_forest",
     "client_kmeans",
+    "client_kmeans_standardized",
     "client_ward_clusters",
     "client_segment_profiles",
     "cluster_count_search",
@@ -67,6 +69,7 @@ def linear_volumes(client_years, year: int) -> tuple[np.ndarray, np.ndarray]:
     [
         (queries.task_loan_classification, "status", "macro", 0.7),
         (queries.task_credit_dependency, "loan_status", "weighted", 0.8),
+        (queries.task_borrower_dependency, "loan_status", "weighted", 0.5),
     ],
 )
 def test_classification_scores_follow_from_the_stored_predictions(
@@ -83,6 +86,21 @@ def test_classification_scores_follow_from_the_stored_predictions(
         assert len(set(predicted)) > 1
 
 
+def test_early_warning_tests_on_loans_with_a_history_and_a_known_status(spark, messy, tmp_path):
+    scores = queries.task_early_warning(spark, messy, str(tmp_path)).collect()
+    loans = defined("pre_loan_activity", messy, "loan_id").dropna().query("status in ['A', 'B', 'C', 'D']")
+    assert [row.train_rows + row.test_rows for row in scores] == [len(loans)] * 2
+    tested = read_table(spark, f"{tmp_path}/predictions").toPandas().merge(loans, on="loan_id")
+    assert len(tested) == 2 * scores[0].test_rows
+    assert list(tested.outcome == "troubled") == list(tested.status.isin(["B", "D"]))
+
+
+def test_a_run_without_data_leaves_no_earlier_predictions_standing(spark, messy, empty, tmp_path):
+    for folder, has_rows in ((messy, True), (empty, False)):
+        queries.task_credit_dependency(spark, folder, str(tmp_path))
+        assert read_table(spark, f"{tmp_path}/predictions").isEmpty() != has_rows
+
+
 def test_the_logistic_model_learns_from_the_training_rows_only(spark, generated):
     found = queries.loan_status_logistic(spark, generated).orderBy(*LOAN_KEYS).toPandas()
     loans = defined("loan_features", generated, "loan_id, card_id").dropna(subset=[*LOAN_FEATURES, "status"])
@@ -134,6 +152,14 @@ def test_profiles_are_the_means_that_the_clients_are_nearest_to(spark, generated
     assert distances == pytest.approx(to_means[np.arange(len(labels)), labels])
 
 
+def test_standardized_segments_measure_distances_in_z_scores(spark, messy):
+    _, labels, distances = map(np.array, zip(*rows_of(queries.client_kmeans_standardized(spark, messy))))
+    points = matrix(defined("client_features", messy, "client_id"), SEGMENT_FEATURES)
+    z_scores = brute_force.standardized(points, points)
+    assert set(labels) == {0, 1, 2}
+    assert (distances**2).sum() == pytest.approx(brute_force.inertia(z_scores, labels))
+
+
 def test_the_search_chooses_the_best_silhouette(spark, generated, clients, tmp_path):
     found = queries.cluster_count_search(spark, generated, str(tmp_path)).toPandas()
     stored = read_table(spark, f"{tmp_path}/clusters").orderBy("client_id").toPandas()
@@ -150,14 +176,15 @@ def test_the_search_stops_at_the_number_of_distinct_clients(spark, tiny):
 
 
 def test_forecast_scores_follow_from_the_stored_predictions(spark, generated, client_years, tmp_path):
-    scores = {row.model: row for row in queries.task_volume_forecast(spark, generated, str(tmp_path)).collect()}
+    score_table = queries.task_volume_forecast(spark, generated, str(tmp_path))
+    scores = {row.model: row for row in score_table.collect()}
     stored = read_table(spark, f"{tmp_path}/predictions").orderBy("client_id").toPandas()
     forecast = read_table(spark, f"{tmp_path}/forecast").orderBy("client_id").toPandas()
     truth, linear = linear_volumes(client_years, 1998)
     past = client_years.query("split == 'train'").trans_amount
     assert set(forecast.year) == {1999}
     assert forecast.lr_trans_amount.to_numpy() == pytest.approx(linear, abs=1e-4)
-    for model, name in [("Linear Regression", "lr_trans_amount"), ("Random Forest Regressor", "rf_trans_amount")]:
+    for model, name in FORECAST_COLUMNS.items():
         predicted = stored[stored.model == model].predicted_amount.to_numpy()
         assert list(predicted) == list(forecast[name])
         assert scores[model][1:] == (len(past), len(truth), round(brute_force.r2(truth, predicted), 4))
