@@ -30,9 +30,9 @@ def client_years(star: Star) -> DataFrame:
         extremes={"earliest": F.min(moment), "latest": F.max(moment)},
     )
     ages = with_age(star.dimension("client")).selectExpr("client_id", "age AS client_age")
+    frequencies = star.dimension("account").select("account_id", "frequency")
     return (
-        parts.join(star.dimension("account").select("account_id", "frequency"), "account_id")
-        .join(star.dimension("district"), "district_id")
+        star.with_district(parts.join(frequencies, "account_id"))
         .groupBy("client_id", "year")
         .agg(
             money_total("amount").alias("trans_amount"),

@@ -11,7 +11,6 @@ from tallyhouse.operators.asof import join_as_of
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sequences import KeySequences
-from tallyhouse.reports.pivots import in_named_districts
 from tallyhouse.warehouse.measures import fact_count, money_sums, money_total
 from tallyhouse.warehouse.star import Star
 
@@ -64,7 +63,7 @@ def totals_by_district_at_the_time(star: Star, changes: DataFrame) -> DataFrame:
         "district_id", F.expr("if(state IS NULL, district_id, state.district_id)")
     )
     return (
-        in_named_districts(star, located)
+        star.in_named_districts(located)
         .groupBy("region", F.year("day").alias("year"))
         .agg(fact_count().alias("trans_count"), money_total("amount").alias("amount"))
     )

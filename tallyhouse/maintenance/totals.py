@@ -10,7 +10,6 @@ from tallyhouse.functions.money import cents, whole_cents
 from tallyhouse.maintenance.changes import screen_trans_changes
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.reports.pivots import in_named_districts
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.tracked import TrackedTable
 from tallyhouse.sinks.versions import complete_versions, publish, read_table
@@ -35,7 +34,7 @@ class DistrictYearTotals:
         sign = F.col("sign") if "sign" in postings.columns else F.lit(1)
         sums = {"facts": F.sum(sign), "cents": F.sum(sign * cents("amount"))}
         parts = self._star.with_source("trans", postings).yearly_subtotals("trans", ["district_id"], sums)
-        self.sums.add(batch, in_named_districts(self._star, parts).select("region", "year", *sums))
+        self.sums.add(batch, self._star.in_named_districts(parts).select("region", "year", *sums))
 
     def read(self) -> DataFrame:
         """The cells that have a fact."""

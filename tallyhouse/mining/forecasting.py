@@ -19,7 +19,7 @@ from tallyhouse.mining.least_squares import LinearRegressor, fit_least_squares,
 from tallyhouse.mining.metrics import regression_scores
 from tallyhouse.mining.task import MiningTask
 from tallyhouse.mining.training import TrainingSet
-from tallyhouse.runtime import map_concurrently, materialize, small_table
+from tallyhouse.runtime import map_concurrently, materialize
 from tallyhouse.sinks.versions import publish, write_version
 from tallyhouse.warehouse.star import Star
 

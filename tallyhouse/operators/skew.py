@@ -1,4 +1,4 @@
-"""Joins of a large, skewed table to a lookup table of unknown size."""
+"""Finding heavy keys, and joining a large, skewed table to a lookup table of unknown size."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tallyhouse.runtime import materialize, shuffle_partitions
+from tallyhouse.sources.files import fit_within
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 HEAVY_KEY_ROWS_SETTING = "spark.tallyhouse.heavyKeyRows"
@@ -19,6 +20,8 @@ DEFAULT_HEAVY_KEY_ROWS = 100_000
 _MAX_HEAVY_KEYS = 1000
 # A key at the threshold is expected this often in the sample.
 _SAMPLE_HITS = 50
+# Allows for the compression of Parquet files.
+_MEMORY_PER_FILE_BYTE = 16
 
 
 def heavy_key_rows(spark: SparkSession) -> int:
@@ -35,7 +38,7 @@ def heavy_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that marks the keys with too many rows for one task; None if there are none.
 
     The keys are found in a sample of the key columns. They steer only where rows are processed,
-    so a key that the sample misjudges costs time and never changes a result.
+    so a key that the sample gets wrong costs time and never changes a result.
     """
     threshold = heavy_key_rows(rows.sparkSession)
     hits = min(_SAMPLE_HITS, threshold)
@@ -53,22 +56,14 @@ def heavy_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heavy]) if heavy else None
 
 
-def collapse_heavy_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Reduce very large groups of copies to one row each, and leave all other rows unshuffled."""
-    is_heavy = heavy_key_condition(rows, [key])
-    if is_heavy is None:
-        return rows
-    return rows.where(~is_heavy).unionByName(rows.where(is_heavy).distinct())
-
-
 def join_salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle join that deals the rows of each heavy key over all tasks.
 
-    Only the lookup rows of those keys are replicated. The salt is a hash of the row, so a task
-    that is run again sends every row to the same place. Exact copies share their salt; both
-    sides reach the join straight from a shuffle, which lets adaptive execution split those.
+    Only the lookup rows of those keys are replicated. The salt depends on a row's first other
+    column and on the input partition that it is in. So even exact copies are spread, and a task
+    that is run again sends every row to the same place.
     ``how`` may be any join type that does not keep unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -77,7 +72,8 @@ def join_salted(
     if is_heavy is None:
         return rows.join(lookup, list(on), how)
     salts = pieces_per_heavy_key(rows.sparkSession)
-    salt = F.when(is_heavy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    scatter = F.hash(F.spark_partition_id(), *[name for name in rows.columns if name not in on][:1])
+    salt = F.when(is_heavy, F.pmod(scatter, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     # Equal numbers of different widths hash differently.
     same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
@@ -96,12 +92,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.table = materialize(table)
         self._on = list(on)
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
-        self._fits = (size or 0) <= int(limit)
+        self._fits = (size or 0) <= _broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table."""
@@ -117,6 +112,20 @@ def join_lookup(
     return Lookup(lookup, on).join(rows, how)
 
 
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for a plain scan of a table, whose files may show at once that it is small."""
+    spark, files = rows.sparkSession, dimension.inputFiles()
+    if files and fit_within(spark, files, _broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE):
+        return rows.join(F.broadcast(dimension), list(on), how)
+    return join_lookup(rows, dimension, on, how)
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _bytes(column: str, kind: DataType) -> str:
     """SQL for the memory that one value takes."""
     if isinstance(kind, StringType):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import normalized_code
 from tallyhouse.functions.dates import is_valid_key
 from tallyhouse.functions.money import cents, whole_cents
+from tallyhouse.operators.copies import collapse_heavy_copies
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.sequences import KeySequences
-from tallyhouse.operators.skew import collapse_heavy_copies
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.sources.schemas import full_name
@@ -84,17 +84,16 @@ def reconcile_facts(star: DerivedStar) -> DataFrame:
         for fact in FACTS
     )
     accounts = star.dimension("account").selectExpr("account_id", "district_id", "true AS known")
-    # An unknown account would carry a null district into the next join, and there are many.
-    accounts = accounts.join(star.dimension("district"), "district_id", "left")
     outcome = F.expr("""
         case when known IS NULL then 'no_account'
              when copies IS NULL then 'no_disposition'
              when NOT dated then 'invalid_date'
              when region IS NULL then 'no_district'
              else 'reported' end""")
+    copies = star.accounts.counted.select("account_id", "copies")
+    traced = per_account.join(accounts, "account_id", "left").join(copies, "account_id", "left")
     return (
-        per_account.join(accounts, "account_id", "left")
-        .join(star.accounts.counted.select("account_id", "copies"), "account_id", "left")
+        star.with_district(traced, "left")
         .groupBy("source", outcome.alias("outcome"))
         .agg(
             F.expr("sum(postings) AS source_rows"),

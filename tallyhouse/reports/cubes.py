@@ -97,9 +97,9 @@ def loan_cube(star: Star) -> DataFrame:
         "avg_duration": number_mean("duration"),
         "avg_payments": money_mean("payments"),
     }
+    parts = star.yearly_subtotals("loan", ["district_id"], sums, by={"status": F.col("status")})
     return (
-        star.yearly_subtotals("loan", ["district_id"], sums, by={"status": F.col("status")})
-        .join(star.dimension("district"), "district_id")
+        star.with_district(parts)
         .groupBy(*dimensions)
         .agg(*added_up(["fact_count", *sums]))
         .cube(*dimensions)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_valid_key, key_year
-from tallyhouse.reports.pivots import in_named_districts
 from tallyhouse.runtime import shuffle_partitions
 from tallyhouse.warehouse.measures import fact_count
 from tallyhouse.warehouse.star import Star
@@ -28,7 +27,7 @@ def active_clients(star: Star) -> DataFrame:
     """
     parts = star.yearly_subtotals("trans", ["district_id", "client_id"])
     cells = (
-        in_named_districts(star, parts.where("client_id IS NOT NULL"), "district_name")
+        star.in_named_districts(parts.where("client_id IS NOT NULL"), "district_name")
         .groupBy("district_name", "year")
         .agg(fact_count().alias("fact_count"), F.hll_sketch_agg("client_id", _HLL_BITS).alias("seen"))
     )
@@ -40,7 +39,7 @@ def active_clients(star: Star) -> DataFrame:
 
 def amount_quantiles(star: Star) -> DataFrame:
     """Estimated median and upper tail of the transaction amounts per province and year."""
-    facts = star.details("trans", lambda holders: in_named_districts(star, holders, "district_name"))
+    facts = star.details("trans", lambda holders: star.in_named_districts(holders, "district_name"))
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         facts.where(is_valid_key("date") & F.isnotnull("amount"))

@@ -40,15 +40,9 @@ class YearlyPivot:
         return year_cells(wide, self.value, self.value_type)
 
 
-def in_named_districts(star: Star, rows: DataFrame, name: str = "region") -> DataFrame:
-    """The rows whose district is known and has a ``name``, with that name."""
-    districts = star.dimension("district").where(f"{name} IS NOT NULL")
-    return rows.join(districts.select("district_id", name), "district_id")
-
-
 def _trans_by_district(star: Star) -> DataFrame:
     parts = star.yearly_subtotals("trans", ["district_id"], money_sums("amount"))
-    by_cell = in_named_districts(star, parts).groupBy("region", "year")
+    by_cell = star.in_named_districts(parts).groupBy("region", "year")
     return by_cell.agg(money_total("amount").alias("amount"))
 
 
@@ -67,14 +61,14 @@ def _trans_by_card(star: Star) -> DataFrame:
 
 def _loan_amount(star: Star) -> DataFrame:
     parts = star.yearly_subtotals("loan", ["district_id"], number_sums("amount"))
-    by_cell = in_named_districts(star, parts).groupBy("region", "year")
+    by_cell = star.in_named_districts(parts).groupBy("region", "year")
     return by_cell.agg(number_total("amount").alias("amount"))
 
 
 def _loan_duration(star: Star) -> DataFrame:
     parts = star.yearly_subtotals("loan", ["district_id"], number_sums("duration"))
     return (
-        in_named_districts(star, parts.where("duration_count > 0"), "district_name")
+        star.in_named_districts(parts.where("duration_count > 0"), "district_name")
         .groupBy("district_name", "year")
         .agg(round_half_even(number_mean("duration"), 2).alias("avg_duration"))
     )

@@ -120,7 +120,7 @@ class CubeView:
                 # One client may hold any number of accounts; they are merged before the join.
                 parts = parts.groupBy(*keys, *carried).agg(*added_up(["fact_count", *sums]))
             names = DIMENSION_ATTRIBUTES[dimension][1]
-            parts = parts.join(_described(star, dimension).select(*keys, *names), list(keys), "left")
+            parts = _with_attributes(star, parts, dimension)
             parts = parts.where(self._condition({name: F.col(name) for name in names}))
             carried += [name for name in names if name in self.by]
         return parts.groupBy(*self.by).agg(*(results[name].alias(name) for name in self.measures))
@@ -160,16 +160,19 @@ def _own_attributes(fact: str) -> dict[str, Column]:
     }
 
 
-def _described(star: Star, dimension: str) -> DataFrame:
+def _with_attributes(star: Star, rows: DataFrame, dimension: str) -> DataFrame:
     table = star.dimension(dimension)
     match dimension:
+        case "district":
+            return star.with_district(rows, "left")
         case "account":
-            return table.withColumn("opening_year", key_year("date"))
+            table = table.withColumn("opening_year", key_year("date"))
         case "card":
-            return table.withColumnRenamed("type", "card_type")
+            table = table.withColumnRenamed("type", "card_type")
         case "client":
-            return with_age_band(table)
-    return table
+            table = with_age_band(table)
+    keys, names = DIMENSION_ATTRIBUTES[dimension]
+    return rows.join(table.select(*keys, *names), list(keys), "left")
 
 
 def _check_names(kind: str, given: Iterable[str], known: Iterable[str]) -> None:

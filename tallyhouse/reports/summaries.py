@@ -9,7 +9,6 @@ from tallyhouse.functions.codes import UNDEFINED
 from tallyhouse.functions.dates import key_month
 from tallyhouse.functions.money import whole_cents
 from tallyhouse.operators.reshape import stack
-from tallyhouse.reports.pivots import in_named_districts
 from tallyhouse.warehouse.measures import (
     fact_count,
     money_sums,
@@ -44,7 +43,7 @@ def by_type_and_operation(star: Star) -> DataFrame:
 
 def count_by_region(star: Star) -> DataFrame:
     """Each district's number of transactions, with its share and its rank."""
-    parts = in_named_districts(star, star.subtotals("trans", ["district_id"]))
+    parts = star.in_named_districts(star.subtotals("trans", ["district_id"]))
     regions = parts.groupBy("region").agg(fact_count().alias("trans_count"))
     # These windows see one row per district.
     return regions.selectExpr(
@@ -100,7 +99,7 @@ def top_clients(star: Star, places: int = TOP_CLIENTS) -> DataFrame:
     sums = number_sums("amount", whole_cents("amount"))
     parts = star.yearly_subtotals("trans", ["district_id", "client_id"], sums)
     volumes = (
-        in_named_districts(star, parts.where("client_id IS NOT NULL AND amount_count > 0"))
+        star.in_named_districts(parts.where("client_id IS NOT NULL AND amount_count > 0"))
         .groupBy("region", "year", "client_id")
         .agg(money_total("amount").alias("trans_amount"), value_count("amount").alias("trans_count"))
     )

@@ -3,7 +3,7 @@
 Text may stand in double quotes, with inner quotes doubled, and may then hold semicolons.
 
 There are two ways to read it. Trusted files go through Spark's CSV reader with ``READ_OPTIONS``.
-Files that have to be judged line by line are read as text and split by the expressions here,
+Files that have to be checked line by line are read as text and split by the expressions here,
 because the CSV reader does not tell how many fields a line had.
 """
 

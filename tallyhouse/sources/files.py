@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -37,6 +40,13 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]
     return sorted(found, key=lambda info: info.path)
 
 
+def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether the files at ``uris`` have at most ``limit`` bytes together."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    sizes = (file_system.getFileStatus(path).getLen() for file_system, path in located)
+    return all(total <= limit for total in accumulate(sizes))
+
+
 def first_line(spark: SparkSession, file: str) -> str | None:
     """The first line of a UTF-8 file, without any byte order mark; None for an empty file."""
     file_system, path = _locate(spark, file)

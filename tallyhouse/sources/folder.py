@@ -29,7 +29,7 @@ _TYPES = ("bigint", "double", "string")
 
 @dataclass(frozen=True)
 class InferredColumn:
-    """A column of a file, judged on all lines."""
+    """A column of a file, as all its lines show it."""
 
     name: str
     data_type: str
@@ -65,7 +65,7 @@ class CsvTables:
             except (ValueError, OSError) as error:
                 found[entry.name] = FileTable(error=str(error))
         statistics = _field_statistics(spark, readable)
-        found |= {file.name: _judge(file, statistics[file.name]) for file in readable}
+        found |= {file.name: _conclude(file, statistics[file.name]) for file in readable}
 
         self._tables = {name.removesuffix(EXTENSION): found[name] for name in sorted(found)}
         for name, cause in self.failures().items():
@@ -183,7 +183,7 @@ def _field_statistics(spark: SparkSession, files: Sequence[DelimitedFile]) -> di
     return statistics
 
 
-def _judge(file: DelimitedFile, statistics: list[Row]) -> FileTable:
+def _conclude(file: DelimitedFile, statistics: list[Row]) -> FileTable:
     names = file.columns
     if any(row.position == len(names) for row in statistics):
         return FileTable(error=f"a line has more fields than the {len(names)} of the header")

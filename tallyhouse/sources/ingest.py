@@ -54,15 +54,15 @@ class TransactionFiles:
 
     def ingest(self, output: str) -> Screened:
         """Store the typed rows in ``output/transactions`` and bad lines in ``output/quarantine``."""
-        stored = publish_screened(self._judged_lines(), f"{output}/transactions")
+        stored = publish_screened(self._checked_lines(), f"{output}/transactions")
         quarantine = publish(self._summarize(stored.quarantined), f"{output}/quarantine")
         return Screened(stored.accepted.drop("line_text"), quarantine)
 
     def bad_lines(self) -> DataFrame:
         """Each distinct malformed line with its file, the reason and the number of ``copies``."""
-        return self._summarize(self._judged_lines().where("reason IS NOT NULL"))
+        return self._summarize(self._checked_lines().where("reason IS NOT NULL"))
 
-    def _judged_lines(self) -> DataFrame:
+    def _checked_lines(self) -> DataFrame:
         """Every line's typed values; a bad line also has its text and the first fault found."""
         lines = read_lines(self._spark, self._files).join(self._layouts, "file_name")
         # Behind a generator the line is split once; a filter would repeat it for every field.

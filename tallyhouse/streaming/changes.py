@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.changes import screen_trans_changes
+from tallyhouse.operators.copies import drop_nearby_copies
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.tracked import TrackedTable
@@ -52,9 +53,11 @@ class DailyChangeCounts(StreamJob):
     output_mode = "complete"
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
+        timed = arriving.where("changed_at IS NOT NULL").select(
+            "change_id", F.to_date("changed_at").alias("change_day"), "op", "date"
+        )
         return (
-            arriving.where("changed_at IS NOT NULL")
-            .select("change_id", F.to_date("changed_at").alias("change_day"), "op", "date")
+            drop_nearby_copies(timed, "change_id")
             .dropDuplicates(["change_id"])
             .withColumn("day", key_date("date"))
             .groupBy("change_day")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
+from tallyhouse.operators.copies import drop_nearby_copies
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.runtime import small_table
@@ -34,7 +35,7 @@ class FactLoad(StreamJob):
         self._fact = AppendedTable(star.spark, f"{output}/fact_trans", fact_schema("trans"))
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
-        return arriving.dropDuplicates(["trans_id"])
+        return drop_nearby_copies(arriving, "trans_id").dropDuplicates(["trans_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
         # Looking for hot accounts reads the batch too, and must not run the state store again.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_parts, is_valid_key, key_date
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import join_dimension
 from tallyhouse.warehouse.dimensions import with_age
 from tallyhouse.warehouse.star import FACTS, Star
 
@@ -24,7 +25,7 @@ def with_client_and_account(star: Star, rows: DataFrame) -> DataFrame:
     """The rows of known clients, with ``client_age``, ``account_date`` and ``frequency``."""
     accounts = star.dimension("account").selectExpr("account_id", "date AS account_date", "frequency")
     clients = with_age(star.dimension("client")).selectExpr("client_id", "age AS client_age")
-    return rows.join(accounts, "account_id").join(clients, "client_id")
+    return join_dimension(rows.join(accounts, "account_id"), clients, ["client_id"])
 
 
 def district_details(star: Star) -> DataFrame:
@@ -35,21 +36,9 @@ def district_details(star: Star) -> DataFrame:
         )
         for fact in FACTS
     )
-    return (
-        with_calendar(facts)
-        .join(star.dimension("district"), "district_id")
-        .select(
-            "fact",
-            "fact_id",
-            "date_full",
-            "year",
-            "quarter",
-            "month",
-            "district_id",
-            "region",
-            "district_name",
-            "amount",
-        )
+    calendar = ["date_full", "year", "quarter", "month"]
+    return star.with_district(with_calendar(facts)).select(
+        "fact", "fact_id", *calendar, "district_id", "region", "district_name", "amount"
     )
 
 
@@ -69,7 +58,7 @@ def enriched_transactions(star: Star) -> DataFrame:
     """Dated transaction facts of known clients and districts, with all their attributes."""
 
     def describe(holders: DataFrame) -> DataFrame:
-        return with_client_and_account(star, holders).join(star.dimension("district"), "district_id")
+        return star.with_district(with_client_and_account(star, holders))
 
     return with_calendar(star.details("trans", describe)).select(
         "trans_id",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_valid_key, key_year
-from tallyhouse.operators.skew import Lookup
+from tallyhouse.operators.skew import Lookup, join_dimension
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse.dimensions import client_dimension, date_dimension, district_dimension
@@ -48,6 +48,14 @@ class Star(ABC):
         fact is then joined once, to the result, however many dimensions took part.
         """
 
+    def with_district(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``region`` and ``district_name`` to rows that have a ``district_id``."""
+        return join_dimension(rows, self.dimension("district"), ["district_id"], how)
+
+    def in_named_districts(self, rows: DataFrame, name: str = "region") -> DataFrame:
+        """:meth:`with_district`, for the rows whose district is known and has the given name."""
+        return self.with_district(rows).where(f"{name} IS NOT NULL")
+
     def subtotals(
         self,
         fact: str,

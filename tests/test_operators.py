@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.asof import join_as_of
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.copies import collapse_heavy_copies, drop_nearby_copies
 from tallyhouse.operators.cube import cube_with_distinct
 from tallyhouse.operators.ordering import latest_per_key, with_position
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.operators.sequences import KeySequences
-from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_lookup, join_salted
+from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_dimension, join_lookup, join_salted
 from tallyhouse.runtime import collect_bounded, small_table
+from tallyhouse.sinks.versions import publish
 from tests.support import as_if_large, plan_of, rows_of, settings
 
 
@@ -46,6 +48,29 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         assert largest_task_share(join_salted(skewed, lookup, ["key"], "left")) < 0.15
 
 
+def test_a_salted_join_spreads_exact_copies(spark):
+    copies = spark.range(30_000, numPartitions=32).selectExpr("0L AS key", "'same' AS text")
+    with as_if_large(spark, heavy_key_rows=1000, tasks=16):
+        assert largest_task_share(join_salted(copies, spark.range(3).toDF("key"), ["key"])) < 0.25
+
+
+@pytest.mark.parametrize("thin_out", [collapse_heavy_copies, drop_nearby_copies])
+def test_thinning_out_copies_keeps_every_id(spark, skewed, thin_out):
+    ids = skewed.select("key")
+    with as_if_large(spark, heavy_key_rows=1000):
+        counts = dict(thin_out(ids, "key").groupBy("key").count().collect())
+    assert len(counts) == ids.distinct().count()
+    assert max(counts.values()) < 500
+
+
+def test_a_dimension_is_broadcast_only_if_its_files_or_its_rows_are_small(spark, skewed, tmp_path):
+    dimension = publish(spark.range(3000).toDF("key"), f"{tmp_path}/a b%20")
+    with as_if_large(spark):
+        for limit, broadcast in ((10**6, True), (10**5, True), (10**4, False)):
+            with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+                assert ("Broadcast" in plan_of(join_dimension(skewed, dimension, ["key"]))) == broadcast
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         join_salted(skewed, skewed, ["key"], "full")
