@@ -10,13 +10,14 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.plans.dashboard import export_dashboard
 from tallyhouse.plans.mining import run_mining
 from tallyhouse.plans.warehouse import build_warehouse, control_totals
 from tallyhouse.reports.slicing import CubeView
 from tallyhouse.session import build_session
 from tallyhouse.sinks.versions import publish
-from tallyhouse.sources.bank import BankTables, MissingTableError
+from tallyhouse.sources.bank import BankTables
 from tallyhouse.sources.folder import load_folder
 from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
@@ -28,7 +29,7 @@ from tallyhouse.warehouse.stored import StoredStar
 
 Options = argparse.Namespace
 
-_QUERY_PACKAGES = ("quality", "warehouse", "reports", "features", "mining", "maintenance")
+_QUERY_PACKAGES = ("quality", "warehouse", "reports", "features", "mining", "maintenance", "plans")
 
 _STREAM_JOBS = {
     "fact-load": lambda spark, o: FactLoad(open_star(spark, o.tables), o.output),

@@ -30,9 +30,9 @@ class DistrictYearTotals:
         )
 
     def add(self, batch: int, postings: DataFrame) -> None:
-        """Count in a batch of postings; those with a ``sign`` of -1 are taken out instead."""
-        sign = F.col("sign") if "sign" in postings.columns else F.lit(1)
-        sums = {"facts": F.sum(sign), "cents": F.sum(sign * cents("amount"))}
+        """Count in a batch of postings, each ``weight`` times if given; negative weights take out."""
+        weight = F.col("weight") if "weight" in postings.columns else F.lit(1)
+        sums = {"facts": F.sum(weight), "cents": F.sum(weight * cents("amount"))}
         parts = self._star.with_source("trans", postings).yearly_subtotals("trans", ["district_id"], sums)
         self.sums.add(batch, self._star.in_named_districts(parts).select("region", "year", *sums))
 
@@ -75,8 +75,8 @@ class CorrectableTotals:
         valid = _in_whole_cents(valid.select(*POSTING.names, "changed_at", "change_id", "deleted"))
         news = Lookup(self._ledger.news(valid), ["trans_id"])
         if news.row_count:
-            replaced = news.join(self._ledger.read().select(POSTING.names), "left_semi")
-            entry = stack([news.table.withColumn("sign", F.lit(1)), replaced.withColumn("sign", F.lit(-1))])
+            replaced = self._ledger.look_up(news).selectExpr(*POSTING.names, "-count AS weight")
+            entry = stack([news.table.withColumn("weight", F.lit(1)), replaced])
             self._post(publish(entry, self._next_entry()))
 
     def read(self) -> DataFrame:
@@ -84,8 +84,8 @@ class CorrectableTotals:
         return self._totals.read()
 
     def _post(self, entry: DataFrame) -> None:
-        self._ledger.apply(entry.where("sign = 1"))
-        self._totals.add(self._totals.sums.last_batch() + 1, entry.where("sign = -1 OR NOT deleted"))
+        self._ledger.apply(entry.where("weight > 0"))
+        self._totals.add(self._totals.sums.last_batch() + 1, entry.where("weight < 0 OR NOT deleted"))
 
     def _next_entry(self) -> str:
         return f"{self._folder}/journal/{self._totals.sums.last_batch() + 1}"

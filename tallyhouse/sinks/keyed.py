@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import join_lookup
+from tallyhouse.operators.skew import Lookup, join_lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import complete_versions, current_version, read_folders, write_version
 
@@ -34,18 +34,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The table with all batches applied."""
         table, *batches = self._layers()
-        if not batches:
-            return table
-        amended = stack(rows.withColumn("_batch", F.lit(number)) for number, rows in enumerate(batches))
-        untouched = join_lookup(table, amended.select(self.key), [self.key], "left_anti")
-        if len(batches) > 1:
-            newest = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_batch")))
-            amended = amended.withColumn("_rank", newest).where("_rank = 1")
-        return stack(rows.select(self.schema.names) for rows in (untouched, amended))
+        if batches:
+            amended = stack(batches)
+            untouched = join_lookup(table, amended.select(self.key), [self.key], "left_anti")
+            table = stack([untouched, self._newest(amended) if len(batches) > 1 else amended])
+        return table.select(self.schema.names)
+
+    def look_up(self, keys: Lookup) -> DataFrame:
+        """The distinct rows of some keys, with their ``count``, without resolving all other keys."""
+        stored = keys.join(self.with_replaced_rows(), "left_semi")
+        return self._newest(stored.groupBy(*stored.columns).count()).select(*self.schema.names, "count")
 
     def with_replaced_rows(self) -> DataFrame:
-        """The current rows among those they have replaced: a plain scan, for rows that tell their age."""
-        return stack(self._layers()) if self.exists() else small_table(self.spark, [], self.schema)
+        """The current rows among those that they have replaced, as a plain scan; empty before any write."""
+        if not self.exists():
+            return small_table(self.spark, [], self.schema).withColumn("_layer", F.lit(0))
+        return stack(self._layers())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -72,7 +76,14 @@ class KeyedTable:
     def _layers(self) -> list[DataFrame]:
         version = current_version(self.spark, self.location)
         folders = [version, *complete_versions(self.spark, _amendments(version))]
-        return [read_folders(self.spark, [folder], self.schema) for folder in folders]
+        return [
+            read_folders(self.spark, [folder], self.schema).withColumn("_layer", F.lit(number))
+            for number, folder in enumerate(folders)
+        ]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_layer")))
+        return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def _amendments(version_folder: str) -> str:

@@ -13,5 +13,5 @@ def publish_records(report: DataFrame, location: str) -> DataFrame:
 
     Every record has every field, null or not. The files, taken by name, keep the report's order.
     """
-    folder = write_version(report, location, "json")
+    folder = write_version(report, location, "json", ignoreNullFields=False)
     return report.sparkSession.read.json(literal_path(folder), report.schema, mode="FAILFAST")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.operators.ordering import latest_per_key
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.sinks.keyed import KeyedTable
 
 _TRACKING = [
@@ -16,6 +17,7 @@ _TRACKING = [
     StructField("last_change_id", LongType()),
     StructField("deleted", BooleanType()),
 ]
+_EXISTS = "deleted IS NULL OR NOT deleted"
 
 
 class TrackedTable:
@@ -44,8 +46,11 @@ class TrackedTable:
 
     def read(self) -> DataFrame:
         """The rows that exist now, with ``last_change_id``."""
-        live = self.storage.read().where("deleted IS NULL OR NOT deleted")
-        return live.select(*self._columns, "last_change_id")
+        return self.storage.read().where(_EXISTS).select(*self._columns, "last_change_id")
+
+    def look_up(self, keys: Lookup) -> DataFrame:
+        """The distinct rows that exist now for some keys, with their ``count``, in one pass."""
+        return self.storage.look_up(keys).where(_EXISTS).select(*self._columns, "count")
 
     def news(self, changes: DataFrame) -> DataFrame:
         """Per key the latest of ``changes``, unless the table has it or a later one already.

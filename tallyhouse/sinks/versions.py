@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.bank import MissingTableError
+from tallyhouse.errors import MissingTableError
 from tallyhouse.sources.files import find, literal_path
 
 _VERSION = "v[0-9]*"
@@ -20,17 +20,17 @@ _MARKER = "_SUCCESS"
 
 
 def write_version(
-    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
 ) -> str:
     """Write ``rows`` as the next version of the table at ``location``; return its folder."""
     spark = rows.sparkSession
     taken = [_number(entry.path) for entry in find(spark, location, _VERSION)]
     folder = f"{location}/v{max(taken, default=0) + 1:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(folder, file_format, partitionBy=list(partition_by) or None, ignoreNullFields=False)
+    writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
     if partition_by and not find(spark, folder, "*=*"):
         # Without rows there are no partitions, and so no file that would keep the schema.
-        return write_version(rows.limit(0), location, file_format)
+        return write_version(rows.limit(0), location, file_format, **options)
     return folder
 
 

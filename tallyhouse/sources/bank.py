@@ -8,16 +8,13 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.delimited import EXTENSION, MISSING_MARK, READ_OPTIONS, DelimitedFile
 from tallyhouse.sources.files import FileInfo, find, first_line, literal_path
 from tallyhouse.sources.schemas import BANK_TABLES, CHANGE_LOGS, full_name
 
 
-class MissingTableError(LookupError):
-    """A table that a job needs is not there."""
-
-
 class BankTables:
     """Source tables under their short names, such as ``bank["trans"]``, opened on first use."""
 
@@ -27,6 +24,10 @@ class BankTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def replacing(self, name: str, rows: DataFrame) -> BankTables:
+        """The same tables, but with ``rows`` in place of one of them."""
+        return BankTables(lambda asked: rows if asked == name else self[asked])
+
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> BankTables:
         """Tables that the caller has opened already, for example from a catalog."""

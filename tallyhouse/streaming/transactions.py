@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
 from tallyhouse.operators.copies import drop_nearby_copies
-from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
@@ -109,10 +108,9 @@ class ClientActivity(StreamJob):
             .agg(*added_up(self._SUMS), F.max("latest").alias("latest"))
         )
         changed = Lookup(arrived, ["client_id"])
-        stored = changed.join(self._clients.with_replaced_rows(), "left_semi")
         merged = (
             changed.table.alias("new")
-            .join(latest_per_key(stored, ["client_id"], ["batch"]).alias("old"), "client_id", "left")
+            .join(self._clients.look_up(changed).alias("old"), "client_id", "left")
             .where(f"old.batch IS NULL OR old.batch < {batch}")
             .selectExpr(
                 "client_id",

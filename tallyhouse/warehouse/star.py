@@ -164,8 +164,7 @@ class DerivedStar(Star):
 
     def with_source(self, fact: str, rows: DataFrame) -> DerivedStar:
         """The same dimensions around other source rows of a fact, such as one batch."""
-        bank = BankTables(lambda name: rows if name == fact else self.bank[name])
-        return DerivedStar(bank, self.accounts)
+        return DerivedStar(self.bank.replacing(fact, rows), self.accounts)
 
     def dimension(self, name: str) -> DataFrame:
         match name:

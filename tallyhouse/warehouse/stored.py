@@ -52,6 +52,11 @@ class StoredStar(Star):
         else:
             write_version(rows, f"{self.folder}/{name}")
 
+    def is_complete(self) -> bool:
+        """Whether all dimensions and facts are stored."""
+        needed = {f"dim_{name}" for name in DIMENSIONS} | {f"fact_{name}" for name in FACTS}
+        return needed <= set(self.table_names())
+
     def table_names(self) -> list[str]:
         """The names of all stored tables."""
         return list(stored_tables(self.spark, self.folder))

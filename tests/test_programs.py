@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.definitions import sql_definition
+from tallyhouse.errors import MissingTableError
 from tallyhouse.features import clients, loans, panel
 from tallyhouse.plans.dashboard import export_dashboard
 from tallyhouse.plans.mining import run_mining
+from tallyhouse.plans.queries import warehouse_update
 from tallyhouse.plans.warehouse import build_warehouse, control_totals
 from tallyhouse.reports import cubes, summaries
 from tallyhouse.reports.pivots import YEARLY_PIVOTS
 from tallyhouse.sinks.versions import read_table, stored_tables
-from tallyhouse.sources.bank import MissingTableError
 from tallyhouse.warehouse import details
-from tests.banks import TINY_BANK, messy_bank, write_export
+from tests.banks import TINY_BANK, messy_bank, write_bank, write_export
 from tests.support import assert_matches_sql, rows_of
 
 ON_THE_WAREHOUSE = {
@@ -76,6 +78,22 @@ def test_a_rerun_replaces_the_warehouse_and_lists_empty_tables(spark, tmp_path):
     ]
 
 
+def test_an_update_reaches_accounts_facts_calendar_and_pivots_and_can_be_repeated(spark, tmp_path):
+    now = datetime.datetime(1999, 1, 1)
+    logs = {
+        "disp": [*TINY_BANK["disp"], (4, 200, 40)],
+        "account_changes": [(1, now, 40, 3, "M", 980402)],
+        "trans_changes": [(1, now, "I", 7, 40, 980411, "", "", 1000.0), (2, now, "D", 1), (3, now, "X", 2)],
+    }
+    tables = write_bank(tmp_path / "in", TINY_BANK | logs)
+    for _ in range(2):
+        totals = {row[0]: row[1:] for row in rows_of(warehouse_update(spark, tables, f"{tmp_path}/out"))}
+        assert len(totals) == 11
+        assert (totals["dim_account"], totals["dim_date"]) == ((4, None), (466, None))
+        assert (totals["fact_trans"], totals["pivot_by_year_district"]) == ((4, 1150), (3, 1120))
+    assert rows_of(read_table(spark, f"{tmp_path}/out/quarantine/trans_changes").select("op")) == [("X",)]
+
+
 def test_missing_tables_stop_the_build_before_it_writes(spark, tmp_path):
     export = write_export(tmp_path / "in", TINY_BANK, leave_out=["client", "trans"])
     with pytest.raises(MissingTableError, match="client, trans"):

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.runtime import scratch_folder, shared_folder, small_table
 from tallyhouse.sinks.batches import AppendedTable, RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.records import publish_records
 from tallyhouse.sinks.screening import publish_screened, read_screened
 from tallyhouse.sinks.versions import current_version, publish, read_table, stored_tables
-from tallyhouse.sources.bank import MissingTableError
 from tests.support import files_under, rows_of, settings
 
 

@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import read_table
-from tallyhouse.sources.bank import BankTables, MissingTableError
+from tallyhouse.sources.bank import BankTables
 from tallyhouse.sources.delimited import WRITE_OPTIONS, field_text, split_fields
 from tallyhouse.sources.folder import load_file, load_folder
 from tallyhouse.sources.ingest import TransactionFiles
