@@ -94,7 +94,9 @@ def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> ForestCl
         numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
     )
     vector = feature_vector(training.features).alias("features")
-    model = learner.fit(training.arranged().select(vector, training.class_index()))
+    # A forest for exactly two classes keeps hold of the session, and then cannot be sent to tasks
+    # once the session has used an Observation. A third class without rows changes no tree.
+    model = learner.fit(training.arranged().select(vector, training.class_index(at_least=3)))
     return ForestClassifier(model, training.features, training.classes)
 
 

@@ -47,10 +47,10 @@ class TrainingSet:
         z_scores = Scaling.fit(self.rows, self.features).z_scores()
         return replace(self, rows=self.rows.withColumns(z_scores), features=list(z_scores))
 
-    def class_index(self) -> Column:
-        """``label``: the target's place in ``classes``, tagged so MLlib need not count them."""
+    def class_index(self, at_least: int = 2) -> Column:
+        """``label``: the target's place in ``classes``, tagged with their number for MLlib."""
         place = F.array_position(F.lit(list(self.classes)), F.col(self.target)) - 1
-        tag = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), 2)}}
+        tag = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), at_least)}}
         return place.cast("double").alias("label", metadata=tag)
 
 

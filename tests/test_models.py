@@ -6,6 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyhouse.mining.clustering import kmeans, ward
 from tallyhouse.mining.forests import fit_forest_classifier, fit_forest_regressor
@@ -89,6 +91,13 @@ def test_a_forest_learns_what_no_line_separates_and_ignores_the_layout(spark, rn
     assert again.importances() == forest.importances()
 
 
+def test_a_forest_for_two_classes_works_in_a_session_that_observes_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    training = training_set(spark, np.array([[0.0], [1.0]] * 10), ["no", "yes"] * 10)
+    predicted = fit_forest_classifier(training).predict(training.arranged())
+    assert list(column(predicted, "predicted_status")) == ["no", "yes"] * 10
+
+
 def test_a_regression_forest_sets_apart_a_few_very_large_rows(spark, rng):
     points = np.vstack([rng.uniform(1, 50, (3000, 1)), rng.uniform(9000, 10000, (12, 1))])
     targets = 100 * points[:, 0]
