@@ -60,14 +60,14 @@ class TransactionFiles:
 
     def bad_lines(self) -> DataFrame:
         """Each distinct malformed line with its file, the reason and the number of ``copies``."""
-        return self._summarize(self._checked_lines().where("reason IS NOT NULL"))
+        # A filter would be pushed below the parsing, and repeat it for every use of a field.
+        faults = F.explode(F.expr("if(reason IS NULL, null, array(reason))"))
+        return self._summarize(self._checked_lines().withColumn("reason", faults))
 
     def _checked_lines(self) -> DataFrame:
         """Every line's typed values; a bad line also has its text and the first fault found."""
         lines = read_lines(self._spark, self._files).join(self._layouts, "file_name")
-        # Behind a generator the line is split once; a filter would repeat it for every field.
-        split = lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
-        texts = split.withColumns(
+        texts = lines.withColumn("fields", split_fields("line_text")).withColumns(
             {f"{name}_text": field_text(f"get(fields, {name}_at)") for name in TRANS.names}
         )
         typed = texts.withColumns(
@@ -90,7 +90,7 @@ class TransactionFiles:
         counted = rejected.groupBy("file_name", "line_text", "reason").count()
         return (
             counted.join(self._layouts, "file_name")
-            .selectExpr("file_name", "line_text", "reason", "count - int(line_text = header) AS copies")
+            .selectExpr("file_name", "line_text", "reason", "count - int(line_text <=> header) AS copies")
             .where("copies > 0")
         )
 

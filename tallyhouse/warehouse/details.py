@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_parts, is_valid_key, key_date
+from tallyhouse.operators.ordering import PREVIEW_ROWS, preview
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import join_dimension
 from tallyhouse.warehouse.dimensions import with_age
@@ -28,6 +29,21 @@ def with_client_and_account(star: Star, rows: DataFrame) -> DataFrame:
     return join_dimension(rows.join(accounts, "account_id"), clients, ["client_id"])
 
 
+def first_facts(star: Star, fact: str, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The facts that come first by their id and then by card.
+
+    Each account's lowest id takes only a narrow aggregate. The lowest few of those bound the ids
+    that can come first, so the whole rows of all others are never joined.
+    """
+    key = f"{fact}_id"
+    accounts = star.subtotals(fact, ["account_id"], extremes={"lowest": F.min(key)})
+    lowest = preview(accounts.select("lowest"), count=count).collect()
+    candidates = star.fact(fact)
+    if len(lowest) == count:
+        candidates = candidates.where(F.col(key) <= lowest[-1].lowest)
+    return preview(candidates, [key, "card_id"], count)
+
+
 def district_details(star: Star) -> DataFrame:
     """The rows of both facts that have a valid date and a known district, with the attributes."""
     facts = stack(

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.ordering import preview
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse import details
@@ -44,7 +43,7 @@ def fact_loan(spark: SparkSession, folder: str, output: str | None = None) -> Da
 
 def fact_trans_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first five transaction facts, the same on every run."""
-    return preview(open_star(spark, folder).fact("trans"), ["trans_id", "card_id"])
+    return details.first_facts(open_star(spark, folder), "trans")
 
 
 def star_join_district(spark: SparkSession, folder: str) -> DataFrame:

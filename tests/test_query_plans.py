@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.cli import named_queries
 from tallyhouse.reports.slicing import CubeView
+from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.warehouse.star import open_star
 from tests.support import as_if_large, plan_of, settings
 
@@ -57,3 +58,8 @@ def test_postings_are_not_shuffled_while_the_accounts_fit_a_broadcast(spark, mes
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         for name in ("trans_enriched", "star_join_district", "fact_trans_preview"):
             assert "hashpartitioning" not in plan_of(named_queries()[name](spark, messy))
+
+
+def test_looking_for_bad_lines_splits_each_line_once(spark, tmp_path):
+    (tmp_path / "trans.csv").write_text("trans_id\n1\n")
+    assert plan_of(TransactionFiles(spark, str(tmp_path)).bad_lines()).count("regexp_extract_all") == 1
