@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import cache
 
@@ -11,9 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.errors import MissingTableError
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.delimited import EXTENSION, MISSING_MARK, READ_OPTIONS, DelimitedFile
-from tallyhouse.sources.files import FileInfo, find, first_line, literal_path
+from tallyhouse.sources.files import FileInfo, find, literal_path
 from tallyhouse.sources.schemas import BANK_TABLES, CHANGE_LOGS, full_name
 
+log = logging.getLogger(__name__)
+
 
 class BankTables:
     """Source tables under their short names, such as ``bank["trans"]``, opened on first use."""
@@ -82,15 +85,17 @@ class BankTables:
 def read_typed_csv(
     spark: SparkSession, source: FileInfo, schema: StructType, multiline: bool = False
 ) -> DataFrame:
-    """Read a delimited file, or a folder of parts with one layout, as a table of ``schema``.
+    """Read a delimited file, or parts that all start with the same header, as a table of ``schema``.
 
     Columns are matched by header name, whatever their order and case; absent ones are null and
     extra ones are ignored. Text arrives unchanged. A malformed number stops the job, because a
     silent null would falsify totals. ``multiline`` allows line breaks inside quoted text, at the
     price that a file can no longer be split between tasks.
     """
-    header = _header_names(spark, source)
-    if not header:
+    try:
+        header = DelimitedFile.open(spark, source).columns
+    except ValueError as error:
+        log.warning("Taking %s as empty: %s", source.name, error)
         return small_table(spark, [], schema)
     as_text = StructType([StructField(name, StringType()) for name in header])
     text = spark.read.csv(literal_path(source.path), as_text, multiLine=multiline, **READ_OPTIONS)
@@ -103,13 +108,6 @@ def read_typed_csv(
     )
 
 
-def _header_names(spark: SparkSession, source: FileInfo) -> list[str]:
-    for file in find(spark, source.path, "[!_.]*") if source.is_folder else [source]:
-        if header := first_line(spark, file.path):
-            return DelimitedFile(file.path, file.name, header).columns
-    return []
-
-
 def _typed(column: str | None, field: StructField) -> str:
     kind = field.dataType.simpleString()
     if column is None:

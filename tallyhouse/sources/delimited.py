@@ -2,6 +2,9 @@
 
 Text may stand in double quotes, with inner quotes doubled, and may then hold semicolons.
 
+A file that is too large for one writer may come as a folder of the same name with ``part-*`` files.
+A part that ends in ``.csv`` starts with the header; any other continues the part before it.
+
 There are two ways to read it. Trusted files go through Spark's CSV reader with ``READ_OPTIONS``.
 Files that have to be checked line by line are read as text and split by the expressions here,
 because the CSV reader does not tell how many fields a line had.
@@ -16,10 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.reshape import stack
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.files import FileInfo, find, first_line, literal_path
 
 EXTENSION = ".csv"
+_PARTS = "part-*"
 # Stands for a missing value, as an empty field does.
 MISSING_MARK = "?"
 
@@ -37,21 +42,26 @@ _NUMBER_SHAPES = {"bigint": _INTEGER, "double": _DECIMAL}
 
 @dataclass(frozen=True)
 class DelimitedFile:
-    """A file whose header line is known."""
+    """A file whose header is known. ``header_lines`` of its lines are that header and not data."""
 
-    path: str
-    name: str
+    source: FileInfo
     header: str
+    header_lines: int
 
     @classmethod
     def open(cls, spark: SparkSession, file: FileInfo) -> DelimitedFile:
         """Read the header of a file. Raises ValueError if Spark could not read it as a table."""
         if file.name.startswith(("_", ".")):
             raise ValueError("Spark does not read files whose name starts with '_' or '.'")
-        header = first_line(spark, file.path)
+        parts = [part for part in find(spark, file.path, _PARTS) if part.size] if file.is_folder else [file]
+        header = first_line(spark, parts[0].path) if parts else None
         if not header:
             raise ValueError("the file has no header line")
-        return cls(file.path, file.name, header)
+        return cls(file, header, 1 + sum(part.name.endswith(EXTENSION) for part in parts[1:]))
+
+    @property
+    def name(self) -> str:
+        return self.source.name
 
     @property
     def columns(self) -> list[str]:
@@ -60,23 +70,27 @@ class DelimitedFile:
 
 
 def delimited_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
-    """The ``.csv`` files directly in ``folder``. Case matters, and subfolders are not entered."""
+    """The ``.csv`` files directly in ``folder``, whole or in parts. Case matters."""
     found = find(spark, folder, f"{literal_path(prefix)}*{EXTENSION}")
-    return [file for file in found if not file.is_folder]
+    return [file for file in found if not file.is_folder or find(spark, file.path, _PARTS)]
 
 
 def read_lines(spark: SparkSession, files: Sequence[DelimitedFile]) -> DataFrame:
     """The non-empty lines of files of one folder, as ``file_name`` and ``line_text``.
 
-    All files are read in one scan, and large ones in many pieces. A piece cannot know its line
-    numbers, so header lines are included: callers take away one copy of each file's header.
+    Large files are read by many tasks, which cannot know their line numbers. So header lines are
+    included, and callers take away each file's ``header_lines``.
     """
-    if not files:
-        return small_table(spark, [], "file_name string, line_text string")
-    text = spark.read.text([literal_path(file.path) for file in files])
-    return text.where("value <> ''").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS line_text"
-    )
+    scans = [small_table(spark, [], "file_name string, line_text string")]
+    for in_parts, pattern, level in ((False, "*", -1), (True, _PARTS, -2)):
+        if paths := [literal_path(file.source.path) for file in files if file.source.is_folder == in_parts]:
+            name = f"substring_index(substring_index(_metadata.file_path, '/', {level}), '/', 1)"
+            scans.append(
+                spark.read.text(paths, pathGlobFilter=pattern)
+                .where("value <> ''")
+                .selectExpr(f"url_decode(replace({name}, '+', '%2B')) AS file_name", "value AS line_text")
+            )
+    return stack(scans)
 
 
 def split_fields(line: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterable
 from contextlib import closing
@@ -19,6 +20,7 @@ class FileInfo:
 
     path: str
     is_folder: bool
+    size: int
 
     @property
     def name(self) -> str:
@@ -34,12 +36,19 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]
     """What matches the wildcard ``pattern`` inside ``folder``, sorted; nothing if it is absent."""
     file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
     found = [
-        FileInfo(status.getPath().toString(), status.isDirectory())
+        FileInfo(status.getPath().toString(), status.isDirectory(), status.getLen())
         for status in file_system.globStatus(path) or []
     ]
     return sorted(found, key=lambda info: info.path)
 
 
+def describe(spark: SparkSession, location: str) -> FileInfo:
+    """What is at ``location``. If nothing is, it passes for a file, and opening that will fail."""
+    folder, name = posixpath.split(location.rstrip("/"))
+    found = find(spark, folder or ".", literal_path(name))
+    return found[0] if found else FileInfo(location, is_folder=False, size=0)
+
+
 def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
     """Whether the files at ``uris`` have at most ``limit`` bytes together."""
     located = (_locate(spark, unquote(uri)) for uri in uris)

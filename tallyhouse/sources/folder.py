@@ -19,7 +19,7 @@ from tallyhouse.sources.delimited import (
     read_lines,
     split_fields,
 )
-from tallyhouse.sources.files import FileInfo
+from tallyhouse.sources.files import FileInfo, describe
 
 log = logging.getLogger(__name__)
 
@@ -147,7 +147,7 @@ def load_folder(spark: SparkSession, folder: str) -> CsvTables:
 
 def load_file(spark: SparkSession, path: str) -> DataFrame:
     """One file with inferred types; an empty table, and a warning, if it cannot be loaded."""
-    tables = CsvTables(spark, [FileInfo(path, is_folder=False)])
+    tables = CsvTables(spark, [describe(spark, path)])
     return tables.get(tables.names()[0])
 
 
@@ -188,14 +188,17 @@ def _conclude(file: DelimitedFile, statistics: list[Row]) -> FileTable:
     if any(row.position == len(names) for row in statistics):
         return FileTable(error=f"a line has more fields than the {len(names)} of the header")
 
-    # The first copy of the header is the header; any further copy is data.
-    data = [row for row in statistics if row.lines > row.is_header]
-    row_count = sum(row.lines - row.is_header for row in data if row.position == 0)
-    repeated_headers = sum(row.lines - 1 for row in data if row.position == 0 and row.is_header)
+    def without_headers(row: Row, count: int) -> int:
+        return count - file.header_lines if row.is_header else count
+
+    # Any further copy of the header is data.
+    data = [row for row in statistics if without_headers(row, row.lines)]
+    lines = {row.is_header: without_headers(row, row.lines) for row in data if row.position == 0}
+    row_count = sum(lines.values())
     columns = []
     for position, name in enumerate(names):
         filled = [row for row in data if row.position == position and row.filled]
         data_type = _TYPES[max(row.type for row in filled)] if filled else "string"
-        null_count = row_count - sum(row.filled - row.is_header for row in filled)
+        null_count = row_count - sum(without_headers(row, row.filled) for row in filled)
         columns.append(InferredColumn(name, data_type, null_count))
-    return FileTable(file, tuple(columns), row_count, repeated_headers)
+    return FileTable(file, tuple(columns), row_count, repeated_headers=lines.get(True, 0))

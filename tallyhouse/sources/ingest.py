@@ -48,7 +48,7 @@ class TransactionFiles:
             small_table(
                 spark,
                 map(_layout, self._files),
-                f"file_name string, header string, width int, {places}",
+                f"file_name string, header string, header_lines int, width int, {places}",
             )
         )
 
@@ -86,11 +86,12 @@ class TransactionFiles:
         )
 
     def _summarize(self, rejected: DataFrame) -> DataFrame:
-        # No header passes as a transaction, but its first copy is no fault either.
+        # No header passes as a transaction, but only its further copies are faults.
         counted = rejected.groupBy("file_name", "line_text", "reason").count()
+        copies = F.expr("count - if(line_text <=> header, header_lines, 0)")
         return (
             counted.join(self._layouts, "file_name")
-            .selectExpr("file_name", "line_text", "reason", "count - int(line_text <=> header) AS copies")
+            .select("file_name", "line_text", "reason", copies.alias("copies"))
             .where("copies > 0")
         )
 
@@ -98,4 +99,4 @@ class TransactionFiles:
 def _layout(file: DelimitedFile) -> tuple:
     columns = file.columns
     places = [columns.index(name) if name in columns else None for name in TRANS.names]
-    return file.name, file.header, len(columns), *places
+    return file.name, file.header, file.header_lines, len(columns), *places

@@ -105,6 +105,24 @@ def test_a_repeated_header_and_a_blank_line_are_data_in_a_file_read_in_pieces(sp
         assert rows_of(folder.get("é [1]+%20")) == [(" ", None), *[("1", "2")] * 500, ("id", "n")]
 
 
+def test_a_file_in_parts_equals_the_whole_file(spark, tmp_path):
+    files = {
+        "trans_whole.csv": "trans_id\n1\ntrans_id\n2\n",
+        "trans_cut é.csv/part-0": "trans_id\n1\n",
+        "trans_cut é.csv/part-1": "trans_id\n2\n",
+        "trans_cut é.csv/notes.txt": "3\n",
+        "trans_headed.csv/part-0.csv": "",
+        "trans_headed.csv/part-1.csv": "trans_id\n1\ntrans_id\n",
+        "trans_headed.csv/part-2.csv": "trans_id\n2\n",
+    }
+    tables = load_folder(spark, folder_of(tmp_path, files))
+    expected = [("1",), ("2",), ("trans_id",)]
+    assert [rows_of(tables.get(name)) for name in tables.names()] == [expected] * 3
+    assert rows_of(load_file(spark, f"{tmp_path}/trans_headed.csv")) == expected
+    bad_lines = TransactionFiles(spark, str(tmp_path)).bad_lines().drop("file_name")
+    assert rows_of(bad_lines) == [("trans_id", "bad_number", 1)] * 3
+
+
 def test_a_single_file_is_loaded_by_its_path_or_reported(spark, tmp_path, caplog):
     folder_of(tmp_path, {"fees.txt": "id;fee\n1;?\n2;0.5\n"})
     assert rows_of(load_file(spark, f"{tmp_path}/fees.txt")) == [(1, None), (2, 0.5)]
