@@ -14,6 +14,9 @@ from tallyhouse.warehouse.star import Star
 TEST_YEAR = 1998
 VOLUME_FEATURES = ("trans_count", "balance", "client_age", "frequency_encoded", "region_encoded")
 
+# What a positive long has left beside month and day, which take 11 bits.
+_ID_BITS = 52
+
 
 def client_years(star: Star) -> DataFrame:
     """Volume, number of postings and mean balance of known clients in known districts, per year.
@@ -21,14 +24,7 @@ def client_years(star: Star) -> DataFrame:
     For a client with several accounts, ``frequency`` is that of the account posted to last in the
     year and ``region`` that of the account posted to first, skipping accounts that have none.
     """
-    # Within one year date keys sort by time.
-    moment = F.struct("date", "trans_id")
-    parts = star.yearly_subtotals(
-        "trans",
-        ["account_id", "client_id", "district_id"],
-        money_sums("amount") | money_sums("balance"),
-        extremes={"earliest": F.min(moment), "latest": F.max(moment)},
-    )
+    parts = _account_years(star)
     ages = with_age(star.dimension("client")).selectExpr("client_id", "age AS client_age")
     frequencies = star.dimension("account").select("account_id", "frequency")
     return (
@@ -45,6 +41,26 @@ def client_years(star: Star) -> DataFrame:
     )
 
 
+def _account_years(star: Star) -> DataFrame:
+    """Yearly subtotals with their ``earliest`` and ``latest`` posting, ordered by day and then by id.
+
+    An aggregate over a struct would make Spark sort all postings. So day and id share one long,
+    and the id's top bits, for which there is no room and which hardly vary, join the group's key.
+    """
+    moment = F.expr(f"shiftleft(date % 10000, {_ID_BITS}) | trans_id & {2**_ID_BITS - 1}")
+    extremes = {"earliest": F.min(moment), "latest": F.max(moment)}
+    parts = star.yearly_subtotals(
+        "trans",
+        ["account_id", "client_id", "district_id"],
+        money_sums("amount") | money_sums("balance"),
+        by={"top_bits": F.shiftright("trans_id", _ID_BITS)},
+        extremes=extremes,
+    )
+    return parts.withColumns(
+        {name: F.struct(F.shiftright(name, _ID_BITS), "top_bits", name) for name in extremes}
+    )
+
+
 def forecast_table(star: Star, test_year: int = TEST_YEAR) -> DataFrame:
     """The panel as numbers, divided into ``train``, ``test`` and ``future`` by ``split``.
 

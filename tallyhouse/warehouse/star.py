@@ -21,6 +21,7 @@ FACTS = ("trans", "loan")
 
 Columns = Mapping[str, Column]
 Describe = Callable[[DataFrame], DataFrame]
+Aggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 class Star(ABC):
@@ -99,13 +100,7 @@ class Star(ABC):
         return self.subtotals(fact, keys, sums, by=by, where=is_valid_key("date"), extremes=extremes)
 
     @abstractmethod
-    def _subtotals(
-        self,
-        fact: str,
-        keys: Sequence[str],
-        sums: Sequence[str],
-        aggregate: Callable[[DataFrame, Sequence[str]], DataFrame],
-    ) -> DataFrame:
+    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
         """Apply ``aggregate`` where it is cheapest, and provide ``keys``."""
 
 
@@ -184,7 +179,7 @@ class DerivedStar(Star):
     def details(self, fact: str, describe: Describe) -> DataFrame:
         return self.accounts.described(describe).join(self.bank[fact])
 
-    def _subtotals(self, fact, keys, sums, aggregate):
+    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
         per_account = aggregate(self.bank[fact], ["account_id"])
         if "card_id" in keys:
             return with_has_card(per_account.join(self.accounts.per_card, "account_id"))

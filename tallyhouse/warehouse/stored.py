@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from tallyhouse.sinks.tracked import TrackedTable
 from tallyhouse.sinks.versions import read_table, stored_tables, write_version
 from tallyhouse.sources.schemas import ACCOUNT, BANK_TABLES
 from tallyhouse.warehouse.keys import ADDED_KEYS, HOLDER_KEYS
-from tallyhouse.warehouse.star import DIMENSIONS, FACTS, Describe, Star, with_has_card
+from tallyhouse.warehouse.star import DIMENSIONS, FACTS, Aggregate, Describe, Star, with_has_card
 
 # Facts are divided by the year of their date, which is null for an invalid date.
 FACT_YEAR = "fact_year"
@@ -101,5 +103,5 @@ class StoredStar(Star):
         joined = join_lookup(rows.withColumn("_holder", holder), described.drop(*HOLDER_KEYS), ["_holder"])
         return joined.drop("_holder")
 
-    def _subtotals(self, fact, keys, sums, aggregate):
+    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
         return aggregate(with_has_card(self.fact(fact)), keys)

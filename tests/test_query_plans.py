@@ -22,7 +22,7 @@ POSTING_COLUMNS = {
     "trans_hierarchy_rollup": "account_id date amount",
     "top_clients_by_district": "account_id date amount",
     "pivot_trans_as_of_district": "account_id date amount",
-    "volume_baseline_r2": "account_id date amount",
+    "volume_baseline_r2": "trans_id account_id date amount",
     "client_features": "account_id amount balance",
     "approx_frequent_counterparties": "bank account",
     "approx_amount_quantiles": "trans_id account_id date amount",

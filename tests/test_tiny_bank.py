@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+
 from tallyhouse.features import queries as features
 from tallyhouse.reports import pivots
 from tallyhouse.reports.queries import pivot_trans_by_district
@@ -58,6 +60,16 @@ def test_no_loan_looks_like_a_repaid_loan(spark, tiny):
     assert rows_of(labels) == [(100, 0), (101, 0), (200, 3)]
 
 
+@pytest.mark.parametrize(("lower", "higher"), [(1, 2), (-1, 0), (2**52 - 1, 2**52), (-(2**63), 2**63 - 1)])
+def test_first_and_last_account_of_a_year_go_by_day_and_then_by_id(spark, tmp_path, lower, higher):
+    one_client = {
+        "disp": [(1, 100, 10), (2, 100, 20)],
+        "trans": [(lower, 20, 970505), (higher, 10, 970505), (2**62, 10, 980101), (-7, 20, 981231)],
+    }
+    years = features.client_year_activity(spark, write_bank(tmp_path, TINY_BANK | one_client))
+    assert rows_of(years.select("year", "region", "frequency")) == [(1997, "Birch", "M"), (1998, "Ash", "W")]
+
+
 def test_the_test_year_is_repeated_as_the_future(spark, tiny):
     assert rows_of(features.forecast_features(spark, tiny)) == [
         (100, 1997, "train", 1, 100, 55, 0, 0, 100),
