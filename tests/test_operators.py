@@ -48,6 +48,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed):
         assert largest_task_share(join_salted(skewed, lookup, ["key"], "left")) < 0.15
 
 
+def test_a_salted_join_sends_rows_to_the_same_task_whatever_their_order_in_the_input(spark, skewed):
+    lookup = spark.range(3000).toDF("key")
+    with as_if_large(spark, heavy_key_rows=1000):
+        runs = [
+            rows_of(join_salted(rows, lookup, ["key"]).select("id", F.spark_partition_id()))
+            for rows in (skewed, skewed.sortWithinPartitions("id"))
+        ]
+    assert runs[0] == runs[1]
+
+
 def test_a_salted_join_spreads_exact_copies(spark):
     copies = spark.range(30_000, numPartitions=32).selectExpr("0L AS key", "'same' AS text")
     with as_if_large(spark, heavy_key_rows=1000, tasks=16):

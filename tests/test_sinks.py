@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.runtime import scratch_folder, shared_folder, small_table
+from tallyhouse.runtime import materialize, scratch_folder, shared_folder, small_table
 from tallyhouse.sinks.batches import AppendedTable, RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.records import publish_records
@@ -94,6 +94,15 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
             assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
+def test_materialized_rows_lie_in_the_shared_folder_and_not_on_executors(spark):
+    shared_folder(spark)
+    checkpoints = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(Path(checkpoints).iterdir())
+    rows = materialize(spark.range(5))
+    assert len(set(Path(checkpoints).iterdir()) - before) == 1
+    assert rows.count() == 5
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
