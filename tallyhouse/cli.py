@@ -117,7 +117,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Work off the files in an inbox, resuming from the last run."""
     job = _STREAM_JOBS[options.job](spark, options)
-    arriving = read_inbox(spark, options.inbox, job.input_schema, options.format)
+    arriving = read_inbox(spark, options.inbox, job.input_schema, options.format, multiline=options.multiline)
     if options.every:
         job.start(arriving, processingTime=options.every).awaitTermination()
     else:
@@ -144,10 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     inspecting.add_argument("--table", help="show this table")
 
     command(_ingest, "input", "output")
-    for program in (_warehouse, _dashboard, _mining):
-        command(program, "input", "output").add_argument(
-            "--multiline", action="store_true", help="quoted text may hold line breaks"
-        )
+    programs = [command(program, "input", "output") for program in (_warehouse, _dashboard, _mining)]
 
     slicing = command(_slice, "warehouse")
     slicing.add_argument("fact", choices=FACTS)
@@ -170,4 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--format", default="parquet", help="format of the arriving files, such as csv")
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     streaming.add_argument("--model", help="the stored loan-status model; OUTPUT/model by default")
+
+    for reading_text in (*programs, streaming):
+        reading_text.add_argument("--multiline", action="store_true", help="quoted text may hold line breaks")
     return parser

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import YEAR_SPAN, key_in_years, key_year
 from tallyhouse.operators.reshape import stack
 from tallyhouse.runtime import collect_bounded, small_table
-from tallyhouse.sinks.versions import complete_versions, read_folders, read_table, write_version
+from tallyhouse.sinks.versions import read_folders, read_table, table_exists, write_numbered, write_version
 from tallyhouse.warehouse.star import DerivedStar
 from tallyhouse.warehouse.stored import FACT_YEAR, fact_schema, with_fact_year
 
@@ -34,7 +34,7 @@ class YearlyBackfill:
 
     def __init__(self, star: DerivedStar, folder: str):
         self._star = star
-        self._instalments = f"{folder}/instalments"
+        self._folder = folder
         self._record = f"{folder}/completed"
 
     @cached_property
@@ -46,7 +46,7 @@ class YearlyBackfill:
 
     def completed(self) -> dict[Year, str]:
         """The years that are stored, each with the instalment that holds it."""
-        if not complete_versions(self._star.spark, self._record):
+        if not table_exists(self._star.spark, self._record):
             return {}
         record = read_table(self._star.spark, self._record, _RECORD)
         return dict(collect_bounded(record, YEAR_SPAN + 1, "years"))
@@ -64,7 +64,7 @@ class YearlyBackfill:
             return
         postings = self._star.bank["trans"].where(key_in_years("date", years))
         facts = with_fact_year(self._star.accounts.attach(postings))
-        folder = write_version(facts, self._instalments, partition_by=[FACT_YEAR])
+        folder = write_numbered(facts, self._folder, "instalment", partition_by=[FACT_YEAR])
         record = self.completed() | dict.fromkeys(years, folder.rsplit("/", 1)[-1])
         write_version(small_table(self._star.spark, record.items(), _RECORD), self._record)
 
@@ -75,7 +75,7 @@ class YearlyBackfill:
         for year, instalment in self.completed().items():
             years_of[instalment].append(year)
         parts = [
-            read_folders(spark, [f"{self._instalments}/{instalment}"], schema).where(_in_partitions(years))
+            read_folders(spark, [f"{self._folder}/{instalment}"], schema).where(_in_partitions(years))
             for instalment, years in years_of.items()
         ]
         return stack(parts) if parts else small_table(spark, [], schema)

@@ -12,7 +12,7 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.tracked import TrackedTable
-from tallyhouse.sinks.versions import complete_versions, publish, read_table
+from tallyhouse.sinks.versions import publish, read_table, table_exists
 from tallyhouse.sources.schemas import TRANS
 from tallyhouse.warehouse.star import DerivedStar
 
@@ -68,7 +68,7 @@ class CorrectableTotals:
     def apply(self, changes: DataFrame) -> None:
         """Apply a batch of the transaction change log. Changes seen before do nothing."""
         self.initialize()
-        if complete_versions(self._star.spark, self._next_entry()):
+        if table_exists(self._star.spark, self._next_entry()):
             self._post(read_table(self._star.spark, self._next_entry()))
 
         valid = screen_trans_changes(changes).accepted

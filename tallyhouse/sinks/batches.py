@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.versions import (
-    complete_versions,
-    read_folders,
-    read_table,
-    stored_tables,
-    write_version,
-)
+from tallyhouse.sinks.versions import read_folders, read_table, stored_tables, table_exists, write_version
 
 
 @dataclass(frozen=True)
@@ -67,7 +61,7 @@ class RunningTotals:
         write_version(totals, f"{self.location}/{batch}")
 
     def _has(self, batch: int) -> bool:
-        return bool(complete_versions(self.spark, f"{self.location}/{batch}"))
+        return table_exists(self.spark, f"{self.location}/{batch}")
 
     def _after(self, batch: int) -> DataFrame:
         if batch < 0:

@@ -12,7 +12,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import Lookup, join_lookup
 from tallyhouse.runtime import small_table
-from tallyhouse.sinks.versions import complete_versions, current_version, read_folders, write_version
+from tallyhouse.sinks.versions import (
+    current_version,
+    finished_writes,
+    read_folders,
+    table_exists,
+    write_numbered,
+    write_version,
+)
+
+_BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -61,8 +70,8 @@ class KeyedTable:
             self.replace(rows)
             return
         amendments = _amendments(current_version(self.spark, self.location))
-        write_version(rows.select(self.schema.names), amendments)
-        if len(complete_versions(self.spark, amendments)) >= self.max_amendments:
+        write_numbered(rows.select(self.schema.names), amendments, _BATCH)
+        if len(finished_writes(self.spark, amendments, _BATCH)) >= self.max_amendments:
             self.compact()
 
     def compact(self) -> None:
@@ -71,11 +80,11 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(complete_versions(self.spark, self.location))
+        return table_exists(self.spark, self.location)
 
     def _layers(self) -> list[DataFrame]:
         version = current_version(self.spark, self.location)
-        folders = [version, *complete_versions(self.spark, _amendments(version))]
+        folders = [version, *finished_writes(self.spark, _amendments(version), _BATCH)]
         return [
             read_folders(self.spark, [folder], self.schema).withColumn("_layer", F.lit(number))
             for number, folder in enumerate(folders)

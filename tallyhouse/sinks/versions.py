@@ -7,6 +7,7 @@ replaces, a stopped write is never seen, and nothing is deleted. One job at a ti
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,43 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import MissingTableError
 from tallyhouse.sources.files import find, literal_path
 
-_VERSION = "v[0-9]*"
+_VERSION = "v"
 _MARKER = "_SUCCESS"
 
 
-def write_version(
-    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+def write_numbered(
+    rows: DataFrame,
+    location: str,
+    prefix: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options,
 ) -> str:
-    """Write ``rows`` as the next version of the table at ``location``; return its folder."""
+    """Write ``rows`` to the next unused folder ``<prefix><number>`` in ``location``, and return it."""
     spark = rows.sparkSession
-    taken = [_number(entry.path) for entry in find(spark, location, _VERSION)]
-    folder = f"{location}/v{max(taken, default=0) + 1:06d}"
+    taken = [_number(entry.path) for entry in find(spark, location, f"{prefix}[0-9]*")]
+    folder = f"{location}/{prefix}{max(taken, default=0) + 1:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
     if partition_by and not find(spark, folder, "*=*"):
         # Without rows there are no partitions, and so no file that would keep the schema.
-        return write_version(rows.limit(0), location, file_format, **options)
+        return write_numbered(rows.limit(0), location, prefix, file_format, **options)
     return folder
 
 
+def finished_writes(spark: SparkSession, location: str, prefix: str) -> list[str]:
+    """The folders that :func:`write_numbered` has completed, oldest first."""
+    markers = find(spark, location, f"{prefix}[0-9]*/{_MARKER}")
+    return sorted((marker.path.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
+
+
+def write_version(
+    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+) -> str:
+    """Replace the table at ``location`` by ``rows``; return the new version's folder."""
+    return write_numbered(rows, location, _VERSION, file_format, partition_by, **options)
+
+
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``location`` by ``rows``, and return it as stored."""
     folder = write_version(rows, location, partition_by=partition_by)
@@ -45,23 +64,20 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
     return read_folders(spark, [current_version(spark, location)], schema)
 
 
-def read_folders(
-    spark: SparkSession, folders: Sequence[str], schema: StructType | None = None
-) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
     """The rows of Parquet folders. A known ``schema`` saves opening a file to find it."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*map(literal_path, folders))
 
 
-def complete_versions(spark: SparkSession, location: str) -> list[str]:
-    """The folders of all finished writes, oldest first. All but the last may be expired."""
-    markers = find(spark, location, f"{_VERSION}/{_MARKER}")
-    return sorted((marker.path.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
+def table_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a table is stored at ``location``."""
+    return bool(finished_writes(spark, location, _VERSION))
 
 
 def current_version(spark: SparkSession, location: str) -> str:
-    """The folder that holds the table now."""
-    versions = complete_versions(spark, location)
+    """The folder that holds the table now. Versions with lower numbers are no longer needed."""
+    versions = finished_writes(spark, location, _VERSION)
     if not versions:
         raise MissingTableError(f"No table is stored at {location}")
     return versions[-1]
@@ -69,10 +85,9 @@ def current_version(spark: SparkSession, location: str) -> str:
 
 def stored_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """The tables directly inside ``folder``: each name with the folder of its current version."""
-    markers = find(spark, folder, f"*/{_VERSION}/{_MARKER}")
-    versions = sorted((marker.path.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
+    versions = finished_writes(spark, folder, f"*/{_VERSION}")
     return dict(sorted({version.split("/")[-2]: version for version in versions}.items()))
 
 
-def _number(version_folder: str) -> int:
-    return int(version_folder.rsplit("/v", 1)[-1])
+def _number(folder: str) -> int:
+    return int(re.search(r"[0-9]+", folder.rsplit("/", 1)[-1])[0])

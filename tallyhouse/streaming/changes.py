@@ -13,7 +13,7 @@ from tallyhouse.operators.copies import drop_nearby_copies
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.tracked import TrackedTable
-from tallyhouse.sinks.versions import complete_versions, read_table, write_version
+from tallyhouse.sinks.versions import read_table, table_exists, write_version
 from tallyhouse.sources.schemas import TRANS, TRANS_CHANGES
 from tallyhouse.streaming.job import StreamJob
 
@@ -74,6 +74,6 @@ class DailyChangeCounts(StreamJob):
         write_version(rows, f"{self.output}/days")
 
     def read(self) -> DataFrame:
-        if not complete_versions(self.spark, f"{self.output}/days"):
+        if not table_exists(self.spark, f"{self.output}/days"):
             return self.prepare(small_table(self.spark, [], TRANS_CHANGES))
         return read_table(self.spark, f"{self.output}/days")
