@@ -1,13 +1,14 @@
-"""Explicit row order: the latest row of a key, the first rows of a table, and global positions."""
+"""Explicit row order: the latest row of a key, the first rows of a table, global positions and totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, small_table
 
 PREVIEW_ROWS = 5
 
@@ -33,13 +34,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
     The rows are sorted across all tasks and stored, which fixes the range that each task holds.
     A row's position is its place in its range plus the sizes of the ranges before.
     """
-    placed = materialize(
-        rows.orderBy(*order).select(
-            "*",
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
+    placed = _in_sorted_ranges(rows, order)
     ranges = sorted(placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     total = 0
@@ -48,3 +43,28 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
         total += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[_range]"
     return placed.select(*rows.columns, F.expr(f"_serial + {shift}").alias("position")), total
+
+
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
+    """Add ``total_before``: the sum of the integer column ``size`` over all earlier rows by ``order``.
+
+    Each task adds up only its own range of the sorted rows, and is told the total of the ranges before.
+    """
+    placed = _in_sorted_ranges(rows, order)
+    totals = dict(sorted(placed.groupBy("_range").sum(size).fillna(0).collect()))
+    shifts = small_table(
+        rows.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "_range int, _shift bigint"
+    )
+    earlier = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_shift") + F.coalesce(F.sum(size).over(earlier), F.lit(0))
+    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, total.alias("total_before"))
+
+
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(
+        rows.orderBy(*order).select(
+            "*",
+            F.spark_partition_id().alias("_range"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
+    )

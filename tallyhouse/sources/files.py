@@ -32,6 +32,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified_path(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute path with its file system, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]:
     """What matches the wildcard ``pattern`` inside ``folder``, sorted; nothing if it is absent."""
     file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
