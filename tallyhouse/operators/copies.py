@@ -1,34 +1,26 @@
 """Thinning out exact copies ahead of a shuffle that has no map-side combine.
 
 Windows and streaming deduplication send all rows of an id to one task, however many there are.
-Both operators here keep at least one row of every id, and leave the last repeats to that step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import heavy_key_condition
+from tallyhouse.operators.skew import HeavyKeys, pieces_per_heavy_key
 
 
 def collapse_heavy_copies(rows: DataFrame, key: str) -> DataFrame:
     """Reduce very large groups of copies to one row each, and leave all other rows unshuffled."""
-    is_heavy = heavy_key_condition(rows, [key])
-    if is_heavy is None:
+    heavy = HeavyKeys.find(rows, [key])
+    if heavy is None:
         return rows
-    return rows.where(~is_heavy).unionByName(rows.where(is_heavy).distinct())
+    marked = heavy.mark(rows)
+    return marked.where("NOT _heavy").unionByName(marked.where("_heavy").distinct()).drop("_heavy")
 
 
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep each id once per Arrow batch. This also works on a stream, which cannot be sampled first."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch[key]
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    return rows.mapInArrow(thin_out, rows.schema)
+    """Keep each id once per group of input partitions. This works on a stream, which cannot be sampled first."""
+    salt = F.spark_partition_id() % pieces_per_heavy_key(rows.sparkSession)
+    return rows.withColumn("_salt", salt).dropDuplicates([key, "_salt"]).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import heavy_key_condition, join_lookup, pieces_per_heavy_key
+from tallyhouse.operators.skew import HeavyKeys, join_lookup, pieces_per_heavy_key
 
 
 class KeySequences:
@@ -23,12 +23,12 @@ class KeySequences:
         """Choose the blocks from ``rows``, which need only resemble the rows annotated later."""
         self._key = key
         self._order = order
-        self._is_heavy = heavy_key_condition(rows, [key])
-        if self._is_heavy is not None:
+        self._heavy = HeavyKeys.find(rows, [key])
+        if self._heavy is not None:
             blocks = pieces_per_heavy_key(rows.sparkSession)
             self._cuts = QuantileDiscretizer(
                 numBuckets=blocks, relativeError=0.25 / blocks, inputCol=order, outputCol="_block"
-            ).fit(rows.where(self._is_heavy).select(order))
+            ).fit(self._heavy.mark(rows).where("_heavy").select(order))
 
     def annotate(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``previous`` and ``following``, the neighbours' ``columns``, and ``position`` from 1.
@@ -36,12 +36,12 @@ class KeySequences:
         Spark computes only those of the three that are used afterwards.
         """
         entry = F.struct(self._order, *columns)
-        if self._is_heavy is None:
+        if self._heavy is None:
             return self._within(rows, [self._key], entry)
 
-        blocked = self._cuts.transform(rows)
-        edges = self._block_edges(blocked.where(self._is_heavy), entry)
-        blocked = blocked.withColumn("_block", F.when(self._is_heavy, F.col("_block")).otherwise(0))
+        blocked = self._cuts.transform(self._heavy.mark(rows))
+        edges = self._block_edges(blocked.where("_heavy"), entry)
+        blocked = blocked.withColumn("_block", F.expr("if(_heavy, _block, 0)"))
         block = [self._key, "_block"]
         return join_lookup(self._within(blocked, block, entry), edges, block, "left").select(
             *rows.columns,

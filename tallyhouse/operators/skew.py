@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ HEAVY_KEY_ROWS_SETTING = "spark.tallyhouse.heavyKeyRows"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_HEAVY_KEY_ROWS = 100_000
 
-# Any key that is not among the thousand largest holds under a thousandth of the rows.
-_MAX_HEAVY_KEYS = 1000
+# Heavy keys are remembered by so many bits of their hash, which bounds their table at 4 million rows.
+_HEAVY_HASH_BITS = 22
 # A key at the threshold is expected this often in the sample.
 _SAMPLE_HITS = 50
 # Allows for the compression of Parquet files.
@@ -29,31 +30,49 @@ def heavy_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(DEFAULT_HEAVY_KEY_ROWS)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def pieces_per_heavy_key(spark: SparkSession) -> int:
     """Several per task, so that hashing the pieces to tasks evens out."""
     return 4 * shuffle_partitions(spark)
 
 
-def heavy_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that marks the keys with too many rows for one task; None if there are none.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys with too many rows for one task, however many there are.
 
-    The keys are found in a sample of the key columns. They steer only where rows are processed,
-    so a key that the sample gets wrong costs time and never changes a result.
+    They steer only where rows are processed. So a key that the sample gets wrong, or that shares
+    its hash with a heavy one, costs time and never changes a result.
     """
-    threshold = heavy_key_rows(rows.sparkSession)
-    hits = min(_SAMPLE_HITS, threshold)
-    fingerprint = F.xxhash64(*keys)
-    heavy = (
-        rows.select(*keys)
-        .sample(fraction=hits / threshold, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= hits)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HEAVY_KEYS)
-        .collect()
-    )
-    return fingerprint.isin([row.fingerprint for row in heavy]) if heavy else None
+
+    keys: Sequence[str]
+    hashes: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+        """Look for them in a sample of the key columns; None if there are none."""
+        threshold = heavy_key_rows(rows.sparkSession)
+        hits = min(_SAMPLE_HITS, threshold)
+        hashes = (
+            rows.select(*keys)
+            .sample(fraction=hits / threshold, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("hash"))
+            .count()
+            .where(F.col("count") >= hits)
+            .select(_shortened(F.col("hash")).alias("_heavy_hash"))
+            .distinct()
+            .toArrow()
+        )
+        return cls(keys, rows.sparkSession.createDataFrame(hashes)) if len(hashes) else None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_heavy``, which is true for the rows of these keys, without moving any row."""
+        is_listed = _shortened(F.xxhash64(*self.keys)) == F.col("_heavy_hash")
+        marked = rows.join(F.broadcast(self.hashes), is_listed, "left")
+        return marked.withColumn("_heavy", F.isnotnull("_heavy_hash")).drop("_heavy_hash")
 
 
 def join_salted(
@@ -68,8 +87,8 @@ def join_salted(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    is_heavy = heavy_key_condition(rows, on)
-    if is_heavy is None:
+    heavy, is_heavy = HeavyKeys.find(rows, on), F.col("_heavy")
+    if heavy is None:
         return rows.join(lookup, list(on), how)
     salts = pieces_per_heavy_key(rows.sparkSession)
     scatter = F.hash(F.spark_partition_id(), *[name for name in rows.columns if name not in on][:1])
@@ -77,11 +96,9 @@ def join_salted(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     # Equal numbers of different widths hash differently.
     same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    return (
-        rows.withColumn("_salt", salt)
-        .join(same_types.withColumn("_salt", every_salt), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    salted = heavy.mark(rows).withColumn("_salt", salt).drop("_heavy")
+    replicated = heavy.mark(same_types).withColumn("_salt", every_salt).drop("_heavy")
+    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
 class Lookup:
@@ -96,7 +113,7 @@ class Lookup:
         self._on = list(on)
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
-        self._fits = (size or 0) <= _broadcast_bytes(table.sparkSession)
+        self._fits = (size or 0) <= broadcast_bytes(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table."""
@@ -117,13 +134,13 @@ def join_dimension(
 ) -> DataFrame:
     """:func:`join_lookup` for a plain scan of a table, whose files may show at once that it is small."""
     spark, files = rows.sparkSession, dimension.inputFiles()
-    if files and fit_within(spark, files, _broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE):
+    if files and fit_within(spark, files, broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE):
         return rows.join(F.broadcast(dimension), list(on), how)
     return join_lookup(rows, dimension, on, how)
 
 
-def _broadcast_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _shortened(key_hash: Column) -> Column:
+    return F.shiftright(key_hash, 64 - _HEAVY_HASH_BITS).cast("int")
 
 
 def _bytes(column: str, kind: DataType) -> str:

@@ -12,7 +12,7 @@ from tallyhouse.operators.asof import join_as_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.copies import collapse_heavy_copies, drop_nearby_copies
 from tallyhouse.operators.cube import cube_with_distinct
-from tallyhouse.operators.ordering import latest_per_key, with_position
+from tallyhouse.operators.ordering import latest_per_key, with_position, with_total_before
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.operators.sequences import KeySequences
 from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_dimension, join_lookup, join_salted
@@ -58,6 +58,14 @@ def test_a_salted_join_sends_rows_to_the_same_task_whatever_their_order_in_the_i
     assert runs[0] == runs[1]
 
 
+def test_a_salted_join_spreads_every_one_of_thousands_of_heavy_keys(spark):
+    rows = spark.range(150_000).selectExpr("id", "id % 3000 AS key")
+    with as_if_large(spark, heavy_key_rows=40, tasks=16):
+        placed = join_salted(rows, spark.range(3000).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+        tasks = [count for _, count in placed.groupBy("key").agg(F.count_distinct("task")).collect()]
+    assert len(tasks) == 3000 and min(tasks) > 5
+
+
 def test_a_salted_join_spreads_exact_copies(spark):
     copies = spark.range(30_000, numPartitions=32).selectExpr("0L AS key", "'same' AS text")
     with as_if_large(spark, heavy_key_rows=1000, tasks=16):
@@ -78,7 +86,7 @@ def test_a_dimension_is_broadcast_only_if_its_files_or_its_rows_are_small(spark,
     with as_if_large(spark):
         for limit, broadcast in ((10**6, True), (10**5, True), (10**4, False)):
             with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
-                assert ("Broadcast" in plan_of(join_dimension(skewed, dimension, ["key"]))) == broadcast
+                assert ("BroadcastHashJoin Inner" in plan_of(join_dimension(skewed, dimension, ["key"]))) == broadcast
 
 
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
@@ -90,8 +98,8 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, skewed):
     short = spark.range(10).selectExpr("id AS key", "'x' AS text")
     long = short.withColumn("text", F.repeat("text", 1000))
     with as_if_large(spark), settings(spark, {BROADCAST_BYTES_SETTING: 5000}):
-        assert "Broadcast" in plan_of(join_lookup(skewed, short, ["key"]))
-        assert "Broadcast" not in plan_of(join_lookup(skewed, long, ["key"]))
+        assert "BroadcastHashJoin Inner" in plan_of(join_lookup(skewed, short, ["key"]))
+        assert "BroadcastHashJoin Inner" not in plan_of(join_lookup(skewed, long, ["key"]))
 
 
 @pytest.mark.parametrize("heavy_key_rows", [5, 1000, 10**9])
@@ -124,6 +132,13 @@ def test_positions_follow_the_order_across_tasks(spark, skewed):
     assert largest_task_share(placed) < 0.25
 
 
+def test_totals_run_on_across_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 7, 0) AS size").repartition(4)
+    with as_if_large(spark, tasks=7):
+        totals = rows_of(with_total_before(rows, ["id"], "size").drop("size"))
+    assert totals == [(row, sum(earlier % 7 for earlier in range(row))) for row in range(1000)]
+
+
 def test_the_latest_row_keeps_its_nulls(spark):
     entries = [(1, 5, 1, "old"), (1, 5, 2, None), (1, 4, 9, "late"), (2, 1, 1, "x")]
     rows = small_table(spark, entries, "k int, t int, n int, v string")
