@@ -16,6 +16,9 @@ from tallyhouse.warehouse.star import DerivedStar, Star
 LOAN_KEYS = ("loan_id", "card_id")
 LOAN_FEATURES = ("amount", "duration", "payments", "client_age", "loan_district", "account_date")
 HISTORY_FEATURES = ("total_transactions", "avg_balance", "min_balance", "last_balance")
+# What is known when a loan is granted. A cover is a balance in monthly payments, on a logarithmic scale.
+WARNING_FEATURES = (*HISTORY_FEATURES, "amount", "duration", "payments", "avg_cover", "min_cover")
+TROUBLED = "troubled"
 
 
 def describe_borrowers(star: Star, holders: DataFrame) -> DataFrame:
@@ -79,8 +82,14 @@ def activity_before_loans(loan: DataFrame, trans: DataFrame) -> DataFrame:
 
 
 def early_warning_table(star: DerivedStar) -> DataFrame:
-    """The loans of known status: ``HISTORY_FEATURES``, and ``outcome``, troubled or in order."""
-    histories = activity_before_loans(star.bank["loan"], star.bank["trans"])
-    outcome = F.when(F.col("status").isin(*TROUBLED_STATUSES), "troubled").otherwise("in order")
-    known = histories.where(F.col("status").isin(*LOAN_STATUS_CODES))
-    return known.select("loan_id", *HISTORY_FEATURES, outcome.alias("outcome"))
+    """The loans of known status: ``WARNING_FEATURES``, and ``outcome``, troubled or in order."""
+    loans = star.bank["loan"].where(F.col("status").isin(*LOAN_STATUS_CODES))
+    terms = loans.select("loan_id", "amount", "duration", "payments")
+    covers = {f"{kind}_cover": F.asinh(F.try_divide(f"{kind}_balance", "payments")) for kind in ("avg", "min")}
+    outcome = F.when(F.col("status").isin(*TROUBLED_STATUSES), TROUBLED).otherwise("in order")
+    return (
+        activity_before_loans(loans, star.bank["trans"])
+        .join(terms, "loan_id")
+        .withColumns(covers)
+        .select("loan_id", *WARNING_FEATURES, outcome.alias("outcome"))
+    )

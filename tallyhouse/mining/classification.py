@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.features.clients import ACTIVITY_FEATURES, reliability_table
 from tallyhouse.features.loans import (
-    HISTORY_FEATURES,
     LOAN_FEATURES,
     LOAN_KEYS,
+    TROUBLED,
+    WARNING_FEATURES,
     early_warning_table,
     loan_table,
 )
@@ -69,9 +70,7 @@ class ClassificationTask(MiningTask):
 
     def fit(self, model: str, rows: DataFrame, sizes: Mapping) -> Classifier:
         """Fit one of ``LEARNERS`` on ``rows``, whose classes have the given sizes."""
-        classes = [value for value, size in sizes.items() if size]
-        training = TrainingSet(rows, sum(sizes.values()), self.keys, self.features, self.label, classes)
-        return LEARNERS[model](training)
+        return LEARNERS[model](self._training_set(rows, sizes))
 
     def fit_holdout(self, model: str, holdout: Holdout) -> Classifier | None:
         """Fit on the training rows alone; None if the data has fewer than two classes."""
@@ -142,10 +141,16 @@ class ClassificationTask(MiningTask):
         predictions = stack(
             self._labelled(name, model.predict(test)) for name, model in zip(self.models, fitted)
         )
-        stored = publish(predictions, f"{output}/predictions")
-        return classification_scores(stored, self.label, "predicted_status", ["model"]).selectExpr(
+        return self._scores(publish(predictions, f"{output}/predictions"), holdout.train_rows)
+
+    def _training_set(self, rows: DataFrame, sizes: Mapping) -> TrainingSet:
+        classes = [value for value, size in sizes.items() if size]
+        return TrainingSet(rows, sum(sizes.values()), self.keys, self.features, self.label, classes)
+
+    def _scores(self, predictions: DataFrame, train_rows: int) -> DataFrame:
+        return classification_scores(predictions, self.label, "predicted_status", ["model"]).selectExpr(
             "model",
-            f"{holdout.train_rows}L AS train_rows",
+            f"{train_rows}L AS train_rows",
             "row_count AS test_rows",
             "accuracy",
             f"f1_{self.f1_average} AS f1_score",
@@ -157,6 +162,31 @@ class ClassificationTask(MiningTask):
         )
 
 
+class WarningTask(ClassificationTask):
+    """Looks for the few troubled loans, which a model that only seeks accuracy would never name.
+
+    Both classes weigh the same in training. The scores add the ``recall`` and ``precision`` of the
+    warnings, and the ``base_rate`` of trouble, which is the precision of warning at random.
+    """
+
+    score_schema = f"{ClassificationTask.score_schema}, recall double, precision double, base_rate double"
+    metrics = (*ClassificationTask.metrics, "recall", "precision")
+
+    def _training_set(self, rows: DataFrame, sizes: Mapping) -> TrainingSet:
+        training = super()._training_set(rows, sizes)
+        mean_size = training.row_count / len(training.classes)
+        return replace(training, class_weights=[mean_size / sizes[value] for value in training.classes])
+
+    def _scores(self, predictions: DataFrame, train_rows: int) -> DataFrame:
+        troubled, warned = F.col(self.label) == TROUBLED, F.col("predicted_status") == TROUBLED
+        warnings = predictions.groupBy("model").agg(
+            F.try_divide(F.count_if(troubled & warned), F.count_if(troubled)).alias("recall"),
+            F.try_divide(F.count_if(troubled & warned), F.count_if(warned)).alias("precision"),
+            F.avg(troubled.cast("double")).alias("base_rate"),
+        )
+        return super()._scores(predictions, train_rows).join(warnings, "model")
+
+
 LOAN_STATUS = ClassificationTask(
     name="task_loan_classification",
     table=loan_table,
@@ -183,11 +213,11 @@ BORROWER_RELIABILITY = replace(
     name="task_borrower_dependency",
     table=lambda star: reliability_table(star).where("has_loan = 1"),
 )
-EARLY_WARNING = ClassificationTask(
+EARLY_WARNING = WarningTask(
     name="task_early_warning",
     table=early_warning_table,
     keys=("loan_id",),
-    features=HISTORY_FEATURES,
+    features=WARNING_FEATURES,
     label="outcome",
     models=(LOGISTIC, FOREST),
     f1_average="macro",

@@ -16,9 +16,10 @@ from tallyhouse.mining.training import SEED, TrainingSet, feature_vector
 from tallyhouse.runtime import materialize, small_table
 
 KMEANS_MAX_ITERATIONS = 100
+KMEANS_TOLERANCE = 1e-4
 # Ward's method merges at most this many groups; they only need to be tight, not optimal.
 WARD_GROUPS = 256
-_WARD_GROUP_ITERATIONS = 3
+WARD_TOLERANCE = 0.1
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,24 @@ class Clustering:
         )
 
 
-def kmeans(points: TrainingSet, k: int, iterations: int = KMEANS_MAX_ITERATIONS) -> Clustering:
-    """``k`` clusters by MLlib's k-means, or one per distinct point if there are no more than ``k``."""
+def kmeans(points: TrainingSet, k: int, tolerance: float = KMEANS_TOLERANCE) -> Clustering:
+    """``k`` clusters by MLlib's k-means, or one per distinct point if there are no more than ``k``.
+
+    It ends when no centre moves further than ``tolerance``, or after ``KMEANS_MAX_ITERATIONS``.
+    """
     distinct = _few_distinct_points(points, k)
     if distinct is not None:
         return _numbered(points.rows.join(F.broadcast(distinct), list(points.features)), points)
     # One extreme outlier can use up a whole seeding step, so MLlib's default of two is too few.
     # Only the row solver copes when seeding still finds fewer than k centres.
     learner = KMeans(
-        k=k, seed=SEED, maxIter=iterations, initSteps=min(k, 5), solver="row", predictionCol="group"
+        k=k,
+        seed=SEED,
+        maxIter=KMEANS_MAX_ITERATIONS,
+        tol=tolerance,
+        initSteps=min(k, 5),
+        solver="row",
+        predictionCol="group",
     )
     vector = feature_vector(points.features)
     model = learner.fit(points.arranged().select(vector.alias("features")))
@@ -67,15 +77,17 @@ def kmeans(points: TrainingSet, k: int, iterations: int = KMEANS_MAX_ITERATIONS)
     return _numbered(materialize(grouped), points)
 
 
-def ward(points: TrainingSet, k: int, max_groups: int = WARD_GROUPS) -> Clustering:
+def ward(points: TrainingSet, k: int, max_groups: int = WARD_GROUPS, tolerance: float = WARD_TOLERANCE) -> Clustering:
     """``k`` clusters by merging, bottom-up, whichever two add least to the squared distances.
 
     Merging single rows is quadratic. But the cost of a merge depends only on sizes and means, so
     Spark first reduces all rows to ``max_groups`` tight groups, and those are merged (as in Zhang,
     Ramakrishnan and Livny, "BIRCH", SIGMOD 1996). With no more distinct points than that, the
-    groups are the points and the result is exact.
+    groups are the points and the result is exact. The groups are refined until no centre moves by
+    more than ``tolerance`` times the root mean square distance of all points from their mean.
     """
-    fine = kmeans(points, max_groups, _WARD_GROUP_ITERATIONS)
+    variance = points.rows.agg(sum(F.var_pop(name) for name in points.features)).first()[0] or 0.0
+    fine = kmeans(points, max_groups, tolerance * variance**0.5)
     if len(fine.clusters) <= k:
         return fine
     merged = merge_by_ward(fine.clusters, k)

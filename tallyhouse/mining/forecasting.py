@@ -34,7 +34,7 @@ class VolumeForecast:
     """The usable client years, computed once, and the models that can be fitted on them."""
 
     def __init__(self, star: Star, test_year: int = TEST_YEAR):
-        self.rows = materialize(forecast_table(star, test_year).where("balance IS NOT NULL"))
+        self.rows = forecast_table(star, test_year).where("balance IS NOT NULL")
         self.train_rows, self.test_rows = self.rows.selectExpr(
             "count_if(split = 'train')", "count_if(split = 'test')"
         ).first()
@@ -48,12 +48,11 @@ class VolumeForecast:
         )
 
     def predictions(self, columns: dict[str, str]) -> DataFrame:
-        """The test and future rows, with each given model's prediction under the given name.
+        """The test rows, with each given model's prediction under the given name.
 
-        There are none if either period is empty. The year is no feature, so a future row gets
-        the same prediction as the test row that it repeats.
+        There are none if either period is empty.
         """
-        rows = self.rows.where("split <> 'train'")
+        rows = self.rows.where("split = 'test'")
         if not self.ready:
             return rows.limit(0).withColumns({name: F.lit(0.0) for name in columns.values()})
         for model, name in zip(map_concurrently(rows.sparkSession, self.fit, columns), columns.values()):
@@ -79,8 +78,11 @@ class VolumeForecast:
 
 
 def next_year(predictions: DataFrame) -> DataFrame:
-    """The future rows of predictions made with ``FORECAST_COLUMNS``."""
-    return predictions.where("split = 'future'").select("client_id", "year", *FORECAST_COLUMNS.values())
+    """The forecast that predictions made with ``FORECAST_COLUMNS`` imply if behaviour stays the same.
+
+    The year is no feature, so the coming year gets the predictions of the test year.
+    """
+    return predictions.selectExpr("client_id", "year + 1 AS year", *FORECAST_COLUMNS.values())
 
 
 def repeat_last_year_scores(star: Star) -> DataFrame:
@@ -115,11 +117,8 @@ class ForecastTask(MiningTask):
             return None
         predicted = materialize(forecast.predictions(FORECAST_COLUMNS))
         write_version(next_year(predicted), f"{output}/forecast")
-        tested = (
-            predicted.where("split = 'test'")
-            .withColumnsRenamed({column: model for model, column in FORECAST_COLUMNS.items()})
-            .unpivot(["client_id", TARGET], list(FORECAST_COLUMNS), "model", "predicted_amount")
-        )
+        by_model = predicted.withColumnsRenamed({column: model for model, column in FORECAST_COLUMNS.items()})
+        tested = by_model.unpivot(["client_id", TARGET], list(FORECAST_COLUMNS), "model", "predicted_amount")
         stored = publish(tested, f"{output}/predictions")
         return regression_scores(stored, TARGET, "predicted_amount", ["model"]).selectExpr(
             "model", f"{forecast.train_rows}L AS train_rows", "row_count AS test_rows", "r2_score"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +15,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.mining.training import SEED, TrainingSet, feature_vector, uniform_hash
+from tallyhouse.mining.training import SEED, TrainingSet, feature_vector
+from tallyhouse.runtime import collect_bounded
 
 TREES = 100
 # Every level is a pass over the data, and its statistics double from one level to the next.
@@ -22,7 +25,9 @@ DEPTH = 8
 # A regression tree may split a feature at so many quantiles and so many evenly spaced values.
 _QUANTILE_CUTS = 32
 _EVEN_CUTS = 16
-_ROWS_FOR_QUANTILES = 10_000
+# Quantiles come from a histogram with this many bins per factor of e, so they are right to 0.4%.
+_BINS_PER_FACTOR = 256
+_MAX_BINS = 2 * math.ceil(_BINS_PER_FACTOR * math.log(sys.float_info.max))
 # MLlib looks for split points in a sample of maxBins² rows. With the values bucketed beforehand a
 # high limit adds no bins; it only keeps rare buckets from being overlooked.
 _BIN_LIMIT = 30_000
@@ -96,8 +101,8 @@ def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> ForestCl
     vector = feature_vector(training.features).alias("features")
     # A forest for exactly two classes keeps hold of the session, and then cannot be sent to tasks
     # once the session has used an Observation. A third class without rows changes no tree.
-    model = learner.fit(training.arranged().select(vector, training.class_index(at_least=3)))
-    return ForestClassifier(model, training.features, training.classes)
+    examples = training.arranged().select(vector, training.class_index(at_least=3))
+    return ForestClassifier(training.fit_classifier(learner, examples), training.features, training.classes)
 
 
 def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> ForestRegressor:
@@ -122,14 +127,21 @@ def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> ForestReg
 
 
 def _spreads(training: TrainingSet, columns: Sequence[str]) -> list[Spread]:
-    """The quantiles come from a bounded choice of rows by hash, so they do not depend on the layout."""
-    chosen = f"{uniform_hash(training.keys)} <= {_ROWS_FOR_QUANTILES / training.row_count!r}D"
-    shares = ", ".join(f"{cut / _QUANTILE_CUTS}" for cut in range(1, _QUANTILE_CUTS))
-    summaries = [
-        f"(min({name}), max({name}), percentile({name}, array({shares})) FILTER (WHERE {chosen}))"
-        for name in columns
-    ]
-    return [Spread(*summary) for summary in training.rows.selectExpr(*summaries).first()]
+    """From logarithmic histograms of all rows, which unlike quantile sketches do not depend on the layout."""
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in columns)))
+    histograms = (
+        training.rows.select(values)
+        .groupBy("pos", F.expr(f"floor(sign(col) * log1p(abs(col)) * {_BINS_PER_FACTOR})"))
+        .agg(F.min("col"), F.max("col"), F.count("*"))
+    )
+    bins = np.array(sorted(collect_bounded(histograms, len(columns) * _MAX_BINS, "bins")))
+    spreads = []
+    for place in range(len(columns)):
+        lowest, highest, counts = bins[bins[:, 0] == place, 2:].T
+        ranks = counts.sum() * np.arange(1, _QUANTILE_CUTS) / _QUANTILE_CUTS
+        quantiles = lowest[np.searchsorted(counts.cumsum(), ranks, "right")]
+        spreads.append(Spread(float(lowest[0]), float(highest[-1]), quantiles.tolist()))
+    return spreads
 
 
 def _bucketed(rows: DataFrame, buckets: Bucketizer) -> DataFrame:

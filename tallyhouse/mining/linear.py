@@ -80,13 +80,14 @@ def fit_logistic(training: TrainingSet) -> LinearClassifier:
             feature_vector(scaling.z_scores().values()).alias("features"), training.class_index()
         )
         # MLlib averages the loss over the rows, so the penalty is divided by their number.
-        model = LogisticRegression(
+        learner = LogisticRegression(
             family="multinomial",
             regParam=1 / training.row_count,
             standardization=False,
             maxIter=LOGISTIC_MAX_ITERATIONS,
             tol=_LOGISTIC_TOLERANCE,
-        ).fit(examples)
+        )
+        model = training.fit_classifier(learner, examples)
         weights = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
     return LinearClassifier(scaling, tuple(training.classes), weights)
 

@@ -50,7 +50,7 @@ def task_borrower_dependency(spark: SparkSession, folder: str, output: str | Non
 
 
 def task_early_warning(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Test whether an account's history before a loan foretells trouble with that loan."""
+    """Warn of troubled loans from their terms and the account's earlier history; report recall and precision."""
     return _run(classification.EARLY_WARNING, spark, folder, output)
 
 
@@ -168,4 +168,4 @@ def _run(task: MiningTask, spark: SparkSession, folder: str, output: str | None)
 
 def _test_year_volumes(spark: SparkSession, folder: str, model: str) -> DataFrame:
     predicted = VolumeForecast(open_star(spark, folder)).predictions({model: "predicted_amount"})
-    return predicted.where("split = 'test'").select("client_id", "trans_amount", "predicted_amount")
+    return predicted.select("client_id", "trans_amount", "predicted_amount")

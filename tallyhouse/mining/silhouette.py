@@ -5,9 +5,9 @@ its least mean distance to another cluster. Spark's ``ClusteringEvaluator`` squa
 which gives other values, and the plain definition needs all pairs of rows.
 
 Here one pass over all rows sums each cluster up in a few hundred cells around seed rows. A second
-pass scores every row against the cells. It also measures a few hundred probe rows against every
+pass scores every row against the cells. It also measures a budget of probe rows against every
 row, which gives their exact scores; the mean error of the cells on the probes is then taken off.
-In a small table every row is a probe, and the result is exact.
+So the result is exact as long as the budget covers all rows.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tallyhouse.mining.training import spread, uniform_hash
 from tallyhouse.runtime import collect_bounded, small_table
 
-EXACT_ROWS = 2000
-# About this many rows of each cluster are seeds, and as many are probes.
+PROBES = 2000
+# About this many rows of each cluster are seeds, and at least as many are probes.
 CHOSEN_PER_CLUSTER = 300
 _MAX_CLUSTERS = 200
 # Few enough for a block's distance matrix to stay in the processor's cache.
@@ -41,16 +41,17 @@ PerCluster = dict[ClusterId, np.ndarray]
 Peers = dict[int, dict[ClusterId, int]]
 
 
-def silhouettes(points: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+def silhouettes(points: DataFrame, key: str, features: Sequence[str], probe_budget: int = PROBES) -> DataFrame:
     """``row_count`` and mean ``silhouette`` per cluster, and with a null cluster for all together.
 
     ``points`` may hold several clusterings of the same rows, told apart by the integer column
     ``clustering``. A row alone in its cluster scores 0; under two clusters the mean is null.
+    Each clustering has about ``probe_budget`` probes, shared among its clusters by their sizes.
     """
     counted = collect_bounded(points.groupBy(*_CLUSTER).count(), _MAX_CLUSTERS, "clusters")
     sizes = {(clustering, cluster): size for clustering, cluster, size in sorted(counted)}
     peers = {own[0]: {other: sizes[other] for other in sizes if other[0] == own[0]} for own in sizes}
-    seeds, probes = _choose_rows(points, key, features, peers)
+    seeds, probes = _choose_rows(points, key, features, peers, probe_budget)
     points = spread(points, [key], sum(sizes.values()))
     cells = _cells(points, features, seeds)
     all_probes = {clustering: np.vstack([probes[one] for one in peers[clustering]]) for clustering in peers}
@@ -85,21 +86,22 @@ def _report(peers: Peers, means: dict[ClusterId, float]) -> Iterator[tuple]:
 
 
 def _choose_rows(
-    points: DataFrame, key: str, features: Sequence[str], peers: Peers
+    points: DataFrame, key: str, features: Sequence[str], peers: Peers, probe_budget: int
 ) -> tuple[PerCluster, PerCluster]:
     """Seeds from the low end of a hash of the key, and probes from the high end."""
     shares = [
-        (*own, CHOSEN_PER_CLUSTER / size, sum(members.values()) <= EXACT_ROWS)
+        (*own, CHOSEN_PER_CLUSTER / size, max(probe_budget / sum(members.values()), CHOSEN_PER_CLUSTER / size))
         for members in peers.values()
         for own, size in members.items()
     ]
-    schema = "clustering int, cluster int, share double, small boolean"
+    schema = "clustering int, cluster int, seed_share double, probe_share double"
     plan = small_table(points.sparkSession, shares, schema)
     draw = uniform_hash([key])
     chosen = points.join(F.broadcast(plan), _CLUSTER).selectExpr(
-        *_CLUSTER, f"{draw} <= share AS seed", f"small OR 1 - {draw} <= share AS probe", *features
+        *_CLUSTER, f"{draw} <= seed_share AS seed", f"1 - {draw} <= probe_share AS probe", *features
     )
-    found = sorted(collect_bounded(chosen.where("seed OR probe"), len(shares) * EXACT_ROWS, "chosen rows"))
+    expected = len(peers) * probe_budget + len(shares) * 2 * CHOSEN_PER_CLUSTER
+    found = sorted(collect_bounded(chosen.where("seed OR probe"), 2 * expected, "chosen rows"))
 
     def having(role: str) -> PerCluster:
         grouped: dict[ClusterId, list] = {}

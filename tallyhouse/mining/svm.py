@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.features.encoding import Scaling
 from tallyhouse.mining.linear import LinearClassifier, matrix_literal, score_of
 from tallyhouse.mining.training import TrainingSet
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import cached
 
 SVM_MAX_ITERATIONS = 10_000
 _TOLERANCE = 1e-6
@@ -51,15 +51,15 @@ def fit_linear_svm(training: TrainingSet, cost: float = 1.0) -> LinearClassifier
     """Per class, minimize half the squared weights, intercept included, plus ``cost`` times the loss."""
     scaling = Scaling.fit(training.rows, training.features)
     z_scores = scaling.z_scores()
-    examples = materialize(training.rows.withColumns(z_scores).select(*z_scores, training.class_index()))
     origin = np.zeros(len(z_scores) + 1)
     searches = [_Search(origin, origin) for _ in training.classes]
-    for _ in range(SVM_MAX_ITERATIONS):
-        trials = {index: search.trial for index, search in enumerate(searches) if not search.settled}
-        if not trials:
-            break
-        for index, products in _margin_products(examples, list(z_scores), trials).items():
-            searches[index].advance(products, cost)
+    with cached(training.rows.withColumns(z_scores).select(*z_scores, training.class_index())) as examples:
+        for _ in range(SVM_MAX_ITERATIONS):
+            trials = {index: search.trial for index, search in enumerate(searches) if not search.settled}
+            if not trials:
+                break
+            for index, products in _margin_products(examples, list(z_scores), trials).items():
+                searches[index].advance(products, cost)
     weights = np.array([search.best for search in searches])
     return LinearClassifier(scaling, tuple(training.classes), weights)
 

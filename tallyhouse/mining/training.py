@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from tallyhouse.features.encoding import Scaling
 
 SEED = 42
 
-# Small inputs are spread over up to eight tasks; large ones get a task per half million rows.
+# Small inputs are spread over up to so many tasks; large ones get a task per half million rows.
+# This is a setting and not the number of cores, because a seeded fit depends on it.
+FIT_TASKS_SETTING = "spark.tallyhouse.fitTasks"
+DEFAULT_FIT_TASKS = 8
 _ROWS_PER_SMALL_TASK = 1_000
-_SMALL_TASKS = 8
 _ROWS_PER_LARGE_TASK = 500_000
 
 
@@ -25,7 +28,7 @@ class TrainingSet:
     """Rows without null features, told apart by ``keys``.
 
     ``target`` names the column to predict, if any. ``classes`` are its distinct values, sorted,
-    if it is a class.
+    if it is a class. ``class_weights``, if given, say how much a row of each class counts.
     """
 
     rows: DataFrame
@@ -34,6 +37,7 @@ class TrainingSet:
     features: Sequence[str]
     target: str | None = None
     classes: Sequence = ()
+    class_weights: Sequence[float] = ()
 
     def arranged(self) -> DataFrame:
         """The rows in a layout that depends on nothing but the rows.
@@ -53,10 +57,18 @@ class TrainingSet:
         tag = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.classes), at_least)}}
         return place.cast("double").alias("label", metadata=tag)
 
+    def fit_classifier(self, learner: Estimator, examples: DataFrame) -> Transformer:
+        """Fit an MLlib classifier on ``examples`` that have a :meth:`class_index`, by the class weights."""
+        if self.class_weights:
+            examples = examples.withColumn("weight", F.lit(list(self.class_weights))[F.col("label").cast("int")])
+            learner = learner.setWeightCol("weight")
+        return learner.fit(examples)
+
 
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Divide narrow rows that each take much computing; by their bytes Spark would use too few tasks."""
-    few = min(math.ceil(row_count / _ROWS_PER_SMALL_TASK), _SMALL_TASKS)
+    tasks = int(rows.sparkSession.conf.get(FIT_TASKS_SETTING, str(DEFAULT_FIT_TASKS)))
+    few = min(math.ceil(row_count / _ROWS_PER_SMALL_TASK), tasks)
     return rows.repartition(max(1, few, math.ceil(row_count / _ROWS_PER_LARGE_TASK)), *keys)
 
 

@@ -30,6 +30,8 @@ def stop(*_arguments, **_options) -> None:
 
 def data_folder(name: str) -> str:
     """One of the shared sets of source tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

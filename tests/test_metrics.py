@@ -70,7 +70,7 @@ def test_the_silhouette_of_singletons_equal_points_and_one_cluster(spark):
     assert silhouettes_of(spark, [[0], [1]], [5, 5]) == {5: None, None: None}
 
 
-@pytest.mark.parametrize(("count", "tolerance"), [(2000, 1e-7), (8000, 0.01)])
+@pytest.mark.parametrize(("count", "tolerance"), [(2000, 1e-7), (2001, 1e-3), (8000, 0.01)])
 @pytest.mark.parametrize("shape", ["overlapping", "heavy tails", "many copies"])
 def test_the_silhouette_agrees_with_all_pairs(spark, shape, count, tolerance):
     rng = np.random.default_rng(5)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tallyhouse.definitions import sql_definition
@@ -13,7 +14,7 @@ from tallyhouse.mining import queries
 from tallyhouse.mining.forecasting import FORECAST_COLUMNS
 from tallyhouse.sinks.versions import read_table
 from tests import brute_force
-from tests.support import connect, rows_of, run_selected
+from tests.support import connect, data_folder, rows_of, run_selected
 
 TASKS = [name for name in vars(queries) if name.startswith("task_")]
 MODELS = [
@@ -89,12 +90,76 @@ def test_classification_scores_follow_from_the_stored_predictions(
 def test_early_warning_tests_on_loans_with_a_history_and_a_known_status(spark, messy, tmp_path):
     scores = queries.task_early_warning(spark, messy, str(tmp_path)).collect()
     loans = defined("pre_loan_activity", messy, "loan_id").dropna().query("status in ['A', 'B', 'C', 'D']")
+    terms = pd.read_parquet(f"{messy}/bank_loan.parquet", columns=["loan_id", "amount", "duration", "payments"])
+    loans = loans.merge(terms.dropna())
     assert [row.train_rows + row.test_rows for row in scores] == [len(loans)] * 2
     tested = read_table(spark, f"{tmp_path}/predictions").toPandas().merge(loans, on="loan_id")
     assert len(tested) == 2 * scores[0].test_rows
     assert list(tested.outcome == "troubled") == list(tested.status.isin(["B", "D"]))
 
 
+def test_early_warning_finds_troubled_loans_far_better_than_chance(spark, tmp_path):
+    scores = queries.task_early_warning(spark, data_folder("sf0.1"), str(tmp_path)).collect()
+    stored = read_table(spark, f"{tmp_path}/predictions").toPandas()
+    for row in scores:
+        troubled, warned = (stored[stored.model == row.model][["outcome", "predicted_status"]] == "troubled").T.values
+        measured = (warned[troubled].mean(), troubled[warned].mean(), troubled.mean())
+        assert (row.recall, row.precision, row.base_rate) == pytest.approx(measured, abs=1e-4)
+        assert row.recall > 0.4 and row.precision > 1.5 * row.base_rate
+
+
+def test_the_loan_split_keeps_the_share_of_every_status(spark, generated):
+    found = queries.loan_stratified_split(spark, generated).orderBy(*LOAN_KEYS).toPandas()
+    loans = defined("loan_features", generated, "loan_id, card_id").dropna(subset=[*LOAN_FEATURES, "status"])
+    assert list(zip(found.loan_id, found.status)) == list(zip(loans.loan_id, loans.status))
+    tested = (found.split == "test").groupby(found.status).agg(["sum", "count"])
+    assert tested["sum"].sum() == (3 * len(loans) + 9) // 10
+    assert (abs(tested["sum"] - tested["count"] * tested["sum"].sum() / len(loans)) < 1).all()
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "keys", "label", "least"),
+    [
+        (queries.loan_status_forest, "loan_features", LOAN_KEYS, "status", 0.65),
+        (queries.reliability_svm, "reliability_features", ["client_id"], "loan_status", 0.75),
+        (queries.reliability_forest, "reliability_features", ["client_id"], "loan_status", 0.75),
+    ],
+)
+def test_a_classifier_covers_its_rows_and_beats_the_commonest_class(spark, generated, query, table, keys, label, least):
+    found = query(spark, generated).orderBy(*keys).toPandas()
+    rows = defined(table, generated, ", ".join(keys)).drop(columns="card_id", errors="ignore").dropna()
+    assert list(zip(found[keys[0]], found[label])) == list(zip(rows[keys[0]], rows[label]))
+    assert set(found.predicted_status) <= set(found[found.split == "train"][label])
+    test = found[found.split == "test"]
+    assert (test[label] == test.predicted_status).mean() > max(least, test[label].value_counts(normalize=True).max())
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_ward_clusters_are_nearly_as_tight_as_exact_ones(spark, tables):
+    points = matrix(defined("client_features", data_folder(tables), "client_id"), SEGMENT_FEATURES)
+    labels = np.array([cluster for _, cluster in rows_of(queries.client_ward_clusters(spark, data_folder(tables)))])
+    assert list(labels) == brute_force.in_order_of_appearance(labels) and set(labels) == {0, 1, 2}
+    assert brute_force.inertia(points, labels) < 1.5 * brute_force.inertia(points, brute_force.ward_labels(points, 3))
+
+
+def test_the_volume_queries_use_their_own_models(spark, generated, client_years):
+    truth, exact = linear_volumes(client_years, 1998)
+    clients, amounts, linear = zip(*rows_of(queries.volume_linear_regression(spark, generated)))
+    *_, forest = zip(*rows_of(queries.volume_forest_regression(spark, generated)))
+    assert amounts == pytest.approx(truth) and linear == pytest.approx(exact, abs=1e-4) != forest
+    expected = np.array([clients, [1999] * len(clients), linear, forest]).T
+    assert np.array(rows_of(queries.next_year_forecast(spark, generated))) == pytest.approx(expected)
+
+
+def test_the_forest_halves_the_error_of_the_mean_on_many_rows(spark):
+    panel = defined("forecast_features", data_folder("sf0.1"), "client_id, year").dropna()
+    past, truth = (panel[panel.split == split].trans_amount.to_numpy() for split in ("train", "test"))
+    predicted = np.array([row[2] for row in rows_of(queries.volume_forest_regression(spark, data_folder("sf0.1")))])
+    assert past.min() <= predicted.min() and predicted.max() <= past.max()
+    assert np.median(abs(predicted - truth)) < 0.5 * np.median(abs(past.mean() - truth))
+    assert brute_force.r2(truth, predicted) > 0.9
+
+
 def test_a_run_without_data_leaves_no_earlier_predictions_standing(spark, messy, empty, tmp_path):
     for folder, has_rows in ((messy, True), (empty, False)):
         queries.task_credit_dependency(spark, folder, str(tmp_path))
