@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.maintenance.changes import screen_account_changes, screen_trans_changes
-from tallyhouse.sinks.versions import write_version
+from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import Lookup, join_lookup
+from tallyhouse.sinks.screening import add_to_quarantine
+from tallyhouse.warehouse.keys import ADDED_KEYS
 from tallyhouse.warehouse.star import AccountDirectory
 from tallyhouse.warehouse.stored import StoredStar, with_fact_year
 
@@ -20,18 +23,45 @@ def merge_trans_changes(
 ) -> None:
     """Let each posting's latest change replace its rows in the transaction fact.
 
-    A posting that is moved to an unknown account leaves the fact, as a cancelled one does.
+    A posting that is moved to an unknown account leaves the fact, as a cancelled one does. Only the
+    former keeps its account, by which :func:`follow_accounts` finds it once that is known.
     """
     valid, invalid = screen_trans_changes(changes)
-    write_version(invalid, quarantine)
+    add_to_quarantine(invalid, quarantine)
     fact = warehouse.tracked_fact("trans")
-    rows = accounts.attach(fact.news(valid), "left")
+    news = fact.news(valid).withColumn("account_id", F.expr("if(deleted, null, account_id)"))
+    rows = accounts.attach(news, "left")
     fact.apply(with_fact_year(rows).withColumn("deleted", F.expr("deleted OR disp_id IS NULL")))
 
 
 def upsert_accounts(warehouse: StoredStar, changes: DataFrame, quarantine: str) -> None:
     """Let each account's latest change replace its row in the dimension, or add the account."""
     valid, invalid = screen_account_changes(changes)
-    write_version(invalid, quarantine)
+    add_to_quarantine(invalid, quarantine)
     dimension = warehouse.tracked_accounts()
     dimension.apply(dimension.news(valid))
+
+
+def follow_accounts(warehouse: StoredStar, accounts: AccountDirectory, name: str, source: DataFrame) -> None:
+    """Give a fact's rows their accounts' present districts, and add the rows that new accounts bring.
+
+    Those are the rows of ``source`` and of earlier changes that had no known account. The work is read
+    off the stored fact and not off a log, so a run that stopped is simply repeated.
+    """
+    fact, key = warehouse.tracked_fact(name).storage, f"{name}_id"
+    stored = fact.read()
+    waiting = stored.where("deleted AND account_id IS NOT NULL").drop(*ADDED_KEYS).withColumn("deleted", F.lit(False))
+    loaded = stored.where("last_change_id IS NULL").select("account_id").distinct()
+    new_accounts = accounts.holders.select("account_id").join(loaded, "account_id", "left_anti")
+    left_out = join_lookup(source, new_accounts, ["account_id"], "left_semi")
+    left_out = join_lookup(left_out, stored.where("last_change_id IS NOT NULL").select(key), [key], "left_anti")
+    added = accounts.attach(stack([waiting, with_fact_year(left_out)]))
+
+    districts = Lookup(accounts.holders.selectExpr("account_id", "district_id AS present"), ["account_id"])
+    placed = districts.join(stored.where("deleted IS NOT TRUE"), "inner")
+    moved = placed.where("NOT district_id <=> present")
+    stale = Lookup(stack([added.select(key), moved.select(key)]).distinct(), [key])
+    if stale.row_count:
+        # An upsert replaces all rows of a key, so those that have not moved come along.
+        kept = districts.join(stale.join(stored.where("deleted IS NOT TRUE"), "left_semi"), "left")
+        fact.upsert(stack([added, kept.withColumn("district_id", F.col("present"))]))

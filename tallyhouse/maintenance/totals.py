@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.money import cents, whole_cents
 from tallyhouse.maintenance.changes import screen_trans_changes
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import Lookup
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.tracked import TrackedTable
 from tallyhouse.sinks.versions import publish, read_table, table_exists
@@ -18,6 +17,8 @@ from tallyhouse.warehouse.star import DerivedStar
 
 # All that the totals need to know of a posting.
 POSTING = StructType([TRANS[name] for name in ("trans_id", "account_id", "date", "amount")])
+# A stored sum outlives what was added to it, so unlike a double it must not round, however large it gets.
+_CENTS = "decimal(38, 6)"
 
 
 class DistrictYearTotals:
@@ -26,13 +27,13 @@ class DistrictYearTotals:
     def __init__(self, star: DerivedStar, location: str):
         self._star = star.for_batches()
         self.sums = RunningTotals(
-            star.spark, location, ["region", "year"], "region string, year int, facts bigint, cents double"
+            star.spark, location, ["region", "year"], f"region string, year int, facts bigint, cents {_CENTS}"
         )
 
     def add(self, batch: int, postings: DataFrame) -> None:
         """Count in a batch of postings, each ``weight`` times if given; negative weights take out."""
         weight = F.col("weight") if "weight" in postings.columns else F.lit(1)
-        sums = {"facts": F.sum(weight), "cents": F.sum(weight * cents("amount"))}
+        sums = {"facts": F.sum(weight), "cents": F.sum(weight * cents("amount").cast(_CENTS))}
         parts = self._star.with_source("trans", postings).yearly_subtotals("trans", ["district_id"], sums)
         self.sums.add(batch, self._star.in_named_districts(parts).select("region", "year", *sums))
 
@@ -41,7 +42,7 @@ class DistrictYearTotals:
         return (
             self.sums.read()
             .where("facts > 0")
-            .selectExpr("region", "year", "facts AS trans_count", "coalesce(cents, 0D) / 100 AS amount")
+            .selectExpr("region", "year", "facts AS trans_count", "coalesce(double(cents / 100), 0D) AS amount")
         )
 
 
@@ -57,7 +58,7 @@ class CorrectableTotals:
         self._star = star
         self._folder = folder
         self._totals = DistrictYearTotals(star, f"{folder}/totals")
-        self._ledger = TrackedTable(star.spark, f"{folder}/ledger", "trans_id", POSTING)
+        self._ledger = TrackedTable(star.spark, f"{folder}/ledger", "trans_id", POSTING, looked_up=True)
 
     def initialize(self) -> None:
         """Store ledger and totals of the star's own postings, unless that has been done."""
@@ -73,10 +74,10 @@ class CorrectableTotals:
 
         valid = screen_trans_changes(changes).accepted
         valid = _in_whole_cents(valid.select(*POSTING.names, "changed_at", "change_id", "deleted"))
-        news = Lookup(self._ledger.news(valid), ["trans_id"])
-        if news.row_count:
-            replaced = self._ledger.look_up(news).selectExpr(*POSTING.names, "-count AS weight")
-            entry = stack([news.table.withColumn("weight", F.lit(1)), replaced])
+        news, replaced = self._ledger.news_and_replaced(valid)
+        if not news.isEmpty():
+            taken_out = replaced.selectExpr(*POSTING.names, "-count AS weight")
+            entry = stack([news.withColumn("weight", F.lit(1)), taken_out])
             self._post(publish(entry, self._next_entry()))
 
     def read(self) -> DataFrame:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import Lookup, join_lookup
-from tallyhouse.runtime import small_table
+from tallyhouse.operators.skew import Lookup, broadcast_bytes, join_lookup
+from tallyhouse.runtime import materialize, small_table
+from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.versions import (
     current_version,
     finished_writes,
     read_folders,
+    stored_tables,
     table_exists,
     write_numbered,
     write_version,
 )
 
 _BATCH = "batch"
+_KEY_BYTES = 8
+# A scan is narrowed to at most this many ranges of keys.
+_RANGES_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,11 @@ class KeyedTable:
 
     Corrections are scattered over all of history, so rewriting the files they touch would rewrite
     everything. A batch is stored beside the table instead and applied when the table is read.
-    Once ``max_amendments`` batches have gathered, they are folded into a new version.
+    The batches are folded into a new version once there are ``max_amendments``, or once their integer
+    keys outgrow a broadcast, from when on every read would have to shuffle the table.
+
+    A table that is mostly ``looked_up`` is stored in order of key instead, so that scans skip the keys
+    that were not asked for. It is not folded for the size of its batches, which look-ups do not mind.
     """
 
     spark: SparkSession
@@ -39,6 +51,7 @@ class KeyedTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     max_amendments: int = 16
+    looked_up: bool = False
 
     def read(self) -> DataFrame:
         """The table with all batches applied."""
@@ -50,9 +63,19 @@ class KeyedTable:
         return table.select(self.schema.names)
 
     def look_up(self, keys: Lookup) -> DataFrame:
-        """The distinct rows of some keys, with their ``count``, without resolving all other keys."""
-        stored = keys.join(self.with_replaced_rows(), "left_semi")
-        return self._newest(stored.groupBy(*stored.columns).count()).select(*self.schema.names, "count")
+        """The distinct rows of some keys, with their ``count``.
+
+        Only the keys move, and only their ranges are read. Too many for one broadcast go in turns.
+        """
+        stored, asked = self.with_replaced_rows(), keys.table.select(self.key)
+        capacity = broadcast_bytes(self.spark) // _KEY_BYTES
+        # The turns are cut by a sample, so they are planned half full.
+        turns = math.ceil(2 * keys.row_count / capacity) if 0 < capacity < keys.row_count else 1
+        found = stack(
+            materialize(join_lookup(stored.where(within), asked.where(within), [self.key], "left_semi"))
+            for within in _key_ranges(asked, self.key, turns)
+        )
+        return self._newest(found.groupBy(*found.columns).count()).select(*self.schema.names, "count")
 
     def with_replaced_rows(self) -> DataFrame:
         """The current rows among those that they have replaced, as a plain scan; empty before any write."""
@@ -62,16 +85,25 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        write_version(rows.select(self.schema.names), self.location, partition_by=self.partition_by)
+        rows = rows.select(self.schema.names)
+        write_version(rows.orderBy(self.key) if self.looked_up else rows, self.location, partition_by=self.partition_by)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a numbered batch of new keys, in place of any earlier attempt at it. Reading needs no join for it."""
+        # An earlier attempt may have been folded into a later version already, and must not be added to that.
+        attempts = finished_writes(self.spark, self.location, f"appended-v*/{batch}/v")
+        folder = attempts[0].rsplit("/", 2)[0] if attempts else self._beside_version("appended")
+        AppendedTable(self.spark, folder, self.schema).append(batch, rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of each key in ``rows``, and add new keys: all at once or not at all."""
         if not self.exists():
             self.replace(rows)
             return
-        amendments = _amendments(current_version(self.spark, self.location))
+        amendments = self._beside_version("amendments")
         write_numbered(rows.select(self.schema.names), amendments, _BATCH)
-        if len(finished_writes(self.spark, amendments, _BATCH)) >= self.max_amendments:
+        batches = finished_writes(self.spark, amendments, _BATCH)
+        if len(batches) >= self.max_amendments or not (self.looked_up or self._fit_broadcast(batches)):
             self.compact()
 
     def compact(self) -> None:
@@ -82,19 +114,30 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return table_exists(self.spark, self.location)
 
+    def _fit_broadcast(self, batches: Sequence[str]) -> bool:
+        return read_folders(self.spark, batches, self.schema).count() * _KEY_BYTES <= broadcast_bytes(self.spark)
+
+    def _beside_version(self, kind: str, version: str | None = None) -> str:
+        location, name = (version or current_version(self.spark, self.location)).rsplit("/", 1)
+        return f"{location}/{kind}-{name}"
+
     def _layers(self) -> list[DataFrame]:
         version = current_version(self.spark, self.location)
-        folders = [version, *finished_writes(self.spark, _amendments(version), _BATCH)]
-        return [
-            read_folders(self.spark, [folder], self.schema).withColumn("_layer", F.lit(number))
-            for number, folder in enumerate(folders)
-        ]
+        appended = list(stored_tables(self.spark, self._beside_version("appended", version)).values())
+        amendments = finished_writes(self.spark, self._beside_version("amendments", version), _BATCH)
+        layers = [read_folders(self.spark, [folder], self.schema) for folder in (version, *amendments)]
+        if appended:
+            layers[0] = layers[0].unionByName(read_folders(self.spark, appended, self.schema))
+        return [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_layer")))
         return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def _amendments(version_folder: str) -> str:
-    location, version = version_folder.rsplit("/", 1)
-    return f"{location}/amendments-{version}"
+def _key_ranges(keys: DataFrame, key: str, turns: int) -> list[Column]:
+    """Up to ``turns`` conditions that share out the keys, each a few ranges that a Parquet scan can skip by."""
+    in_ranges = keys.repartitionByRange(turns * _RANGES_PER_SCAN, key).groupBy(F.spark_partition_id())
+    ranges = [F.col(key).between(low, high) for _, low, high in sorted(in_ranges.agg(F.min(key), F.max(key)).collect())]
+    firsts = range(0, len(ranges), _RANGES_PER_SCAN)
+    return [reduce(or_, ranges[first : first + _RANGES_PER_SCAN]) for first in firsts] or [F.lit(False)]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sinks.versions import publish, read_table
+from tallyhouse.sinks.versions import publish, read_table, table_exists, write_version
 
 
 class Screened(NamedTuple):
@@ -31,6 +31,13 @@ def read_screened(spark: SparkSession, location: str) -> Screened:
     return _sides(read_table(spark, location))
 
 
+def add_to_quarantine(rows: DataFrame, location: str) -> None:
+    """Keep ``rows`` at ``location`` together with those already there, each distinct row once."""
+    if table_exists(rows.sparkSession, location):
+        rows = rows.unionByName(read_table(rows.sparkSession, location, rows.schema))
+    write_version(rows.distinct(), location)
+
+
 def _sides(stored: DataFrame) -> Screened:
     return Screened(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "reason"),

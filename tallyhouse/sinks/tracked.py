@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType, Ti
 
 from tallyhouse.operators.ordering import latest_per_key
 from tallyhouse.operators.skew import Lookup
+from tallyhouse.runtime import materialize
 from tallyhouse.sinks.keyed import KeyedTable
 
 _TRACKING = [
@@ -34,38 +35,53 @@ class TrackedTable:
         key: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
+        looked_up: bool = False,
     ):
         self._key = key
         self._columns = schema.names
-        self.storage = KeyedTable(spark, location, key, StructType([*schema, *_TRACKING]), partition_by)
+        tracked = StructType([*schema, *_TRACKING])
+        self.storage = KeyedTable(spark, location, key, tracked, partition_by, looked_up=looked_up)
 
     def reset(self, rows: DataFrame) -> None:
         """Start over from ``rows``, with no change applied."""
-        untouched = {field.name: F.lit(None).cast(field.dataType) for field in _TRACKING}
-        self.storage.replace(rows.withColumns(untouched))
+        self.storage.replace(_untouched(rows))
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a numbered batch of rows with new keys. Any change to one of these keys outranks it."""
+        self.storage.append(batch, _untouched(rows))
 
     def read(self) -> DataFrame:
         """The rows that exist now, with ``last_change_id``."""
         return self.storage.read().where(_EXISTS).select(*self._columns, "last_change_id")
 
-    def look_up(self, keys: Lookup) -> DataFrame:
-        """The distinct rows that exist now for some keys, with their ``count``, in one pass."""
-        return self.storage.look_up(keys).where(_EXISTS).select(*self._columns, "count")
-
     def news(self, changes: DataFrame) -> DataFrame:
         """Per key the latest of ``changes``, unless the table has it or a later one already.
 
         Changes are ordered by ``changed_at``, and then by ``change_id``.
         """
-        applied = self.storage.with_replaced_rows().where("last_change_id IS NOT NULL")
-        applied = applied.selectExpr(f"{self._key} AS _key", "last_changed_at", "last_change_id")
-        outdated = F.expr(
-            f"{self._key} = _key AND (last_changed_at, last_change_id) >= (changed_at, change_id)"
-        )
-        latest = latest_per_key(changes, [self._key], ["changed_at", "change_id"])
-        return latest.join(applied, outdated, "left_anti")
+        return self._newer(self._latest(changes), self.storage.with_replaced_rows())
+
+    def news_and_replaced(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """:meth:`news`, and the distinct rows that they replace with their ``count``, from one look-up."""
+        latest = Lookup(self._latest(changes), [self._key])
+        stored = self.storage.look_up(latest)
+        news = materialize(self._newer(latest.table, stored))
+        return news, stored.where(_EXISTS).join(news, self._key, "left_semi").select(*self._columns, "count")
 
     def apply(self, news: DataFrame) -> None:
         """Store rows made from :meth:`news`; their ``deleted`` column marks keys to remove."""
         tracking = {"changed_at": "last_changed_at", "change_id": "last_change_id"}
         self.storage.upsert(news.withColumnsRenamed(tracking))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, [self._key], ["changed_at", "change_id"])
+
+    def _newer(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        applied = stored.where("last_change_id IS NOT NULL")
+        applied = applied.selectExpr(f"{self._key} AS _key", "last_changed_at", "last_change_id")
+        outdated = F.expr(f"{self._key} = _key AND (last_changed_at, last_change_id) >= (changed_at, change_id)")
+        return changes.join(applied, outdated, "left_anti")
+
+
+def _untouched(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _TRACKING})

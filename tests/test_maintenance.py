@@ -10,6 +10,7 @@ from tallyhouse.definitions import sql_definition
 from tallyhouse.maintenance import backfill as backfill_module
 from tallyhouse.maintenance.backfill import YearlyBackfill
 from tallyhouse.maintenance.merges import merge_trans_changes, upsert_accounts
+from tallyhouse.maintenance.queries import pivot_incremental_refresh
 from tallyhouse.maintenance.totals import CorrectableTotals
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
@@ -83,6 +84,24 @@ def test_totals_survive_a_stop_before_either_write(spark, messy, tmp_path, monke
     assert_matches_sql(restarted.read(), sql_definition("pivot_incremental_refresh"), messy)
 
 
+def test_a_huge_posting_that_is_cancelled_leaves_the_cents_as_they_were(spark, tmp_path):
+    changes = [
+        (1, datetime.datetime(1999, 1, 1), "I", 2, 10, 970301, "", "", 1e15),
+        (2, datetime.datetime(1999, 2, 1), "D", 2),
+    ]
+    tables = TINY_BANK | {"trans": [(1, 10, 970201, "", "", 100.07)], "trans_changes": changes}
+    assert rows_of(pivot_incremental_refresh(spark, write_bank(tmp_path, tables))) == [("Ash", 1997, 1, 100.07)]
+
+
+def test_the_quarantine_keeps_the_invalid_changes_of_all_merges_once(spark, messy, tmp_path):
+    bank, warehouse = open_star(spark, messy).bank, StoredStar(spark, str(tmp_path))
+    warehouse.write_table("dim_account", bank["account"])
+    for condition in ("change_id < 150", "change_id > 100", "false"):
+        upsert_accounts(warehouse, bank["account_changes"].where(condition), f"{tmp_path}/quarantine")
+    invalid = bank["account_changes"].where("account_id IS NULL OR changed_at IS NULL").distinct()
+    assert rows_of(read_table(spark, f"{tmp_path}/quarantine").drop("reason")) == rows_of(invalid)
+
+
 def test_a_backfill_resumes_without_rewriting_complete_years(spark, tiny, tmp_path, monkeypatch):
     star = open_star(spark, tiny)
     assert YearlyBackfill(star, str(tmp_path)).resume(max_years=2) == [None, 1997]

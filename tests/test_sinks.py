@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
+from tallyhouse.operators import skew
+from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, Lookup
 from tallyhouse.runtime import materialize, scratch_folder, shared_folder, small_table
 from tallyhouse.sinks.batches import AppendedTable, RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.records import publish_records
 from tallyhouse.sinks.screening import publish_screened, read_screened
 from tallyhouse.sinks.versions import current_version, publish, read_table, stored_tables
-from tests.support import files_under, rows_of, settings
+from tests.support import as_if_large, files_under, plan_of, rows_of, settings, stop
 
 
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, tmp_path):
@@ -58,6 +60,51 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, max_amendments
     assert rows_of(table.read()) == [("a", 1), ("a", 1), ("c", 2), ("e", 3), ("f", 3), ("g", 4)]
 
 
+def test_reading_never_shuffles_the_table_however_large_the_upserts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint, value int"))
+    table.replace(spark.range(1000).withColumn("value", F.lit(0)))
+    with as_if_large(spark), settings(spark, {BROADCAST_BYTES_SETTING: 800}):
+        for changed, version in ((90, "v000001"), (500, "v000002")):
+            table.upsert(spark.range(changed).withColumn("value", F.lit(1)))
+            assert current_version(spark, str(tmp_path)).endswith(version)
+            assert "hashpartitioning" not in plan_of(table.read())
+            assert rows_of(table.read()) == [(key, int(key < changed)) for key in range(1000)]
+
+
+def test_a_look_up_reads_only_the_ranges_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint"), looked_up=True)
+    with as_if_large(spark, tasks=4):
+        table.replace(spark.range(40_000).repartition(4))
+    # With the data of the middle files destroyed, only their footers can be read.
+    for part in sorted(tmp_path.glob("v*/part-*"))[1:3]:
+        part.with_name(f".{part.name}.crc").write_bytes(b"")
+        part.write_bytes(b"PAR1" + bytes(1000) + part.read_bytes()[1004:])
+    keys = Lookup(small_table(spark, [(5,), (39_999,), (40_000,)], "id bigint"), ["id"])
+    assert rows_of(table.look_up(keys)) == [(5, 1), (39_999, 1)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        rows_of(table.read())
+
+
+def test_more_keys_than_fit_a_broadcast_are_looked_up_in_turns(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint"), looked_up=True)
+    table.replace(spark.range(5000))
+    monkeypatch.setattr(skew, "join_salted", stop)
+    with as_if_large(spark), settings(spark, {BROADCAST_BYTES_SETTING: 8000}):
+        found = table.look_up(Lookup(spark.range(0, 6000, 4), ["id"]))
+        assert rows_of(found) == [(key, 1) for key in range(0, 5000, 4)]
+
+
+def test_an_appended_batch_counts_once_even_if_it_comes_again_after_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint"))
+    table.replace(spark.range(1))
+    table.append(0, spark.range(1, 2))
+    table.compact()
+    for batch in (0, 1, 1):
+        table.append(batch, spark.range(batch + 1, batch + 2))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    assert "Join" not in plan_of(table.read())
+
+
 def test_a_batch_counts_once(spark, tmp_path):
     schema = "key string, n bigint"
     totals = RunningTotals(spark, f"{tmp_path}/totals", ["key"], schema)
