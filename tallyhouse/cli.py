@@ -10,10 +10,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import MissingTableError
+from tallyhouse.errors import MalformedSourceError, MissingTableError
 from tallyhouse.plans.dashboard import export_dashboard
 from tallyhouse.plans.mining import run_mining
-from tallyhouse.plans.warehouse import build_warehouse, control_totals
+from tallyhouse.plans.warehouse import build_warehouse, control_totals, folder_calendar
 from tallyhouse.reports.slicing import CubeView
 from tallyhouse.session import build_session
 from tallyhouse.sinks.versions import publish
@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = options.run(build_session(options.master), options)
-    except MissingTableError as error:
+    except (MissingTableError, MalformedSourceError) as error:
         raise SystemExit(str(error)) from None
     if options.save:
         result = publish(result, options.save)
@@ -69,8 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _inspect(spark: SparkSession, options: Options) -> DataFrame:
-    """Load a folder of delimited files without schemas; show its tables, their types or one table."""
+    """Load a folder of delimited files without schemas; show its tables, their types, one table or their calendar."""
     folder = load_folder(spark, options.input)
+    if options.calendar:
+        return folder_calendar(spark, folder)
     if not options.table:
         return folder.schema_report() if options.types else folder.load_report()
     table = folder.get(options.table)
@@ -141,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     inspecting = command(_inspect, "input")
     inspecting.add_argument("--types", action="store_true", help="show the inferred column types")
+    inspecting.add_argument("--calendar", action="store_true", help="show the days that all date columns span")
     inspecting.add_argument("--table", help="show this table")
 
     command(_ingest, "input", "output")

@@ -3,3 +3,7 @@
 
 class MissingTableError(LookupError):
     """A table that a job needs is not there."""
+
+
+class MalformedSourceError(ValueError):
+    """A source file is not the table that its name promises."""

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import cents
 from tallyhouse.operators.reshape import stack
 from tallyhouse.reports.pivots import YEARLY_PIVOTS
-from tallyhouse.runtime import map_concurrently
+from tallyhouse.runtime import map_concurrently, scratch_folder, small_table
+from tallyhouse.sinks.versions import publish
 from tallyhouse.sources.bank import BankTables
+from tallyhouse.sources.folder import CsvTables
+from tallyhouse.warehouse.dimensions import date_dimension
 from tallyhouse.warehouse.star import DerivedStar
 from tallyhouse.warehouse.stored import StoredStar
 
@@ -22,11 +25,14 @@ def load_star(
 ) -> StoredStar:
     """Store dimensions and facts from a folder of delimited files, replacing earlier ones.
 
-    Nothing is cleaned. Before anything is written, missing tables stop the job by name.
+    Nothing is cleaned. Every file is parsed once, into Parquet in the shared folder, before the
+    warehouse is touched. So a missing or malformed table stops the job by name and changes nothing.
     """
-    bank = BankTables.from_csv(spark, input_folder, REQUIRED_TABLES, multiline)
+    files = BankTables.from_csv(spark, input_folder, REQUIRED_TABLES, multiline)
+    sources, landing = {name: files[name] for name in REQUIRED_TABLES}, scratch_folder(spark, "landing")
+    landed = map_concurrently(spark, lambda name: publish(sources[name], f"{landing}/{name}"), sources)
     warehouse = StoredStar(spark, warehouse_folder)
-    warehouse.write(DerivedStar(bank))
+    warehouse.write(DerivedStar(BankTables.from_frames(dict(zip(sources, landed)))))
     return warehouse
 
 
@@ -48,6 +54,13 @@ def build_warehouse(
     return warehouse
 
 
+def folder_calendar(spark: SparkSession, folder: CsvTables) -> DataFrame:
+    """The calendar over every loaded table that has a column ``date``; values that are no date key are skipped."""
+    tables = [small_table(spark, [], "date bigint"), *map(folder.get, folder.names())]
+    dated = (table for table in tables if "date" in table.columns)
+    return date_dimension(table.selectExpr("try_cast(date AS bigint) AS date") for table in dated)
+
+
 def control_totals(warehouse: StoredStar) -> DataFrame:
     """Rows of each stored table, with the sum of a fact's amounts or of a pivot's cells."""
     return stack(_control_total(name, table) for name, table in warehouse.tables().items())

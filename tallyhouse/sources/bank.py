@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.errors import MissingTableError
-from tallyhouse.runtime import small_table
-from tallyhouse.sources.delimited import EXTENSION, MISSING_MARK, READ_OPTIONS, DelimitedFile
-from tallyhouse.sources.files import FileInfo, find, literal_path
+from tallyhouse.errors import MalformedSourceError, MissingTableError
+from tallyhouse.sources.delimited import (
+    EXTENSION,
+    MISSING_MARK,
+    READ_OPTIONS,
+    DelimitedFile,
+    delimited_files,
+    distinct_names,
+    split_fields,
+)
+from tallyhouse.sources.files import FileInfo, literal_path
 from tallyhouse.sources.schemas import BANK_TABLES, CHANGE_LOGS, full_name
 
-log = logging.getLogger(__name__)
+_ODD_LINE = "_odd_line"
 
 
 class BankTables:
@@ -65,10 +72,7 @@ class BankTables:
 
         Fails at once, naming them all, if ``required`` tables are missing.
         """
-        entries = {
-            entry.name.removesuffix(EXTENSION): entry
-            for entry in find(spark, folder, f"*{EXTENSION}")
-        }
+        entries = {entry.name.removesuffix(EXTENSION): entry for entry in delimited_files(spark, folder)}
 
         def check_present(*names: str) -> None:
             if missing := [name for name in names if name not in entries]:
@@ -88,17 +92,24 @@ def read_typed_csv(
     """Read a delimited file, or parts that all start with the same header, as a table of ``schema``.
 
     Columns are matched by header name, whatever their order and case; absent ones are null and
-    extra ones are ignored. Text arrives unchanged. A malformed number stops the job, because a
-    silent null would falsify totals. ``multiline`` allows line breaks inside quoted text, at the
-    price that a file can no longer be split between tasks.
+    extra ones are ignored. Text arrives unchanged, and short lines are padded with nulls. A file
+    without a header that names the table's first column is refused at once. A malformed number or a
+    line with too many fields stops the job that reads it, because it would falsify totals.
+    ``multiline`` allows line breaks inside quoted text, but a file can then not be split between tasks.
     """
     try:
-        header = DelimitedFile.open(spark, source).columns
+        header = distinct_names((file := DelimitedFile.open(spark, source)).columns)
     except ValueError as error:
-        log.warning("Taking %s as empty: %s", source.name, error)
-        return small_table(spark, [], schema)
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    text = spark.read.csv(literal_path(source.path), as_text, multiLine=multiline, **READ_OPTIONS)
+        raise MalformedSourceError(f"Cannot load {source.name}: {error}") from None
+    if schema.names[0] not in map(str.lower, header):
+        raise MalformedSourceError(f"Cannot load {source.name}: its header has no column {schema.names[0]}")
+    as_text = StructType([StructField(name, StringType()) for name in [*header, _ODD_LINE]])
+    options = {**READ_OPTIONS, "multiLine": multiline, "columnNameOfCorruptRecord": _ODD_LINE}
+    text = spark.read.csv(literal_path(file.source.path), as_text, **options)
+    # The reader counts a line's fields only if all columns are used, which the message sees to.
+    complaint = F.concat(F.lit(f"A line of {source.name} has more fields than the header: "), F.to_json(F.struct("*")))
+    too_long = F.isnotnull(_ODD_LINE) & (F.size(split_fields(_ODD_LINE)) > len(header))
+    text = text.where(F.when(too_long, F.raise_error(complaint)).otherwise(True))
     spelling = {name.lower(): name for name in header}
     return text.selectExpr(
         *(

@@ -2,8 +2,9 @@
 
 Text may stand in double quotes, with inner quotes doubled, and may then hold semicolons.
 
-A file that is too large for one writer may come as a folder of the same name with ``part-*`` files.
-A part that ends in ``.csv`` starts with the header; any other continues the part before it.
+A file that is too large for one writer may come as a folder of the same name with ``part-*`` files
+and the marker ``_SUCCESS``, as Spark writes it; without the marker it is just a subfolder.
+A ``.csv`` part, compressed or not, starts with the header; any other continues the part before it.
 
 There are two ways to read it. Trusted files go through Spark's CSV reader with ``READ_OPTIONS``.
 Files that have to be checked line by line are read as text and split by the expressions here,
@@ -15,16 +16,18 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.runtime import small_table
-from tallyhouse.sources.files import FileInfo, find, first_line, literal_path
+from tallyhouse.runtime import scratch_folder, small_table
+from tallyhouse.sources.files import FileInfo, copy, find, first_line, list_folder, literal_path
 
 EXTENSION = ".csv"
 _PARTS = "part-*"
+PARTS_MARKER = "_SUCCESS"
 # Stands for a missing value, as an empty field does.
 MISSING_MARK = "?"
 
@@ -44,24 +47,25 @@ _NUMBER_SHAPES = {"bigint": _INTEGER, "double": _DECIMAL}
 class DelimitedFile:
     """A file whose header is known. ``header_lines`` of its lines are that header and not data."""
 
+    name: str
     source: FileInfo
     header: str
     header_lines: int
 
     @classmethod
     def open(cls, spark: SparkSession, file: FileInfo) -> DelimitedFile:
-        """Read the header of a file. Raises ValueError if Spark could not read it as a table."""
-        if file.name.startswith(("_", ".")):
-            raise ValueError("Spark does not read files whose name starts with '_' or '.'")
+        """Read the header of a file. Raises OSError if it cannot be read, and ValueError if it has none.
+
+        Spark skips or refuses some file names; such a file is read through a copy in the shared folder.
+        """
+        name = file.name
+        if name.startswith(("_", ".")) or ":" in name:
+            file = copy(spark, file, f"{scratch_folder(spark, 'renamed')}/file-{name.replace(':', '-')}")
         parts = [part for part in find(spark, file.path, _PARTS) if part.size] if file.is_folder else [file]
         header = first_line(spark, parts[0].path) if parts else None
         if not header:
             raise ValueError("the file has no header line")
-        return cls(file, header, 1 + sum(part.name.endswith(EXTENSION) for part in parts[1:]))
-
-    @property
-    def name(self) -> str:
-        return self.source.name
+        return cls(name, file, header, 1 + sum(EXTENSION in part.name for part in parts[1:]))
 
     @property
     def columns(self) -> list[str]:
@@ -71,8 +75,12 @@ class DelimitedFile:
 
 def delimited_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
     """The ``.csv`` files directly in ``folder``, whole or in parts. Case matters."""
-    found = find(spark, folder, f"{literal_path(prefix)}*{EXTENSION}")
-    return [file for file in found if not file.is_folder or find(spark, file.path, _PARTS)]
+    return [
+        file
+        for file in list_folder(spark, folder)
+        if file.name.startswith(prefix) and file.name.endswith(EXTENSION)
+        if not file.is_folder or any(part.name == PARTS_MARKER for part in list_folder(spark, file.path))
+    ]
 
 
 def read_lines(spark: SparkSession, files: Sequence[DelimitedFile]) -> DataFrame:
@@ -82,17 +90,25 @@ def read_lines(spark: SparkSession, files: Sequence[DelimitedFile]) -> DataFrame
     included, and callers take away each file's ``header_lines``.
     """
     scans = [small_table(spark, [], "file_name string, line_text string")]
-    for in_parts, pattern, level in ((False, "*", -1), (True, _PARTS, -2)):
-        if paths := [literal_path(file.source.path) for file in files if file.source.is_folder == in_parts]:
+    in_place = [file.source for file in files if file.name == file.source.name]
+    for in_parts, level in ((False, -1), (True, -2)):
+        if sources := [source for source in in_place if source.is_folder == in_parts]:
             name = f"substring_index(substring_index(_metadata.file_path, '/', {level}), '/', 1)"
-            scans.append(
-                spark.read.text(paths, pathGlobFilter=pattern)
-                .where("value <> ''")
-                .selectExpr(f"url_decode(replace({name}, '+', '%2B')) AS file_name", "value AS line_text")
-            )
+            scans.append(_scan(spark, sources, F.expr(f"url_decode(replace({name}, '+', '%2B'))")))
+    scans += [_scan(spark, [file.source], F.lit(file.name)) for file in files if file.name != file.source.name]
     return stack(scans)
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Header names as column names: a name that comes again, in any case, gets ``.1``, ``.2`` and so on."""
+    taken: dict[str, str] = {}
+    for name in names:
+        options = chain([name], (f"{name}.{number}" for number in count(1)))
+        free = next(option for option in options if option.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
+
+
 def split_fields(line: str) -> Column:
     """The fields of a line, as an array. Pass each through :func:`field_text`."""
     return F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD))
@@ -110,3 +126,9 @@ def parse_number(text: str, number_type: str) -> Column:
     """
     shape = _NUMBER_SHAPES[number_type]
     return F.expr(f"if(`{text}` rlike r'{shape}', try_cast(`{text}` as {number_type}), null)")
+
+
+def _scan(spark: SparkSession, sources: Sequence[FileInfo], name: Column) -> DataFrame:
+    paths, pattern = [literal_path(source.path) for source in sources], _PARTS if sources[0].is_folder else "*"
+    lines = spark.read.text(paths, pathGlobFilter=pattern).where("value <> ''")
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))

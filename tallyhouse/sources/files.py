@@ -1,16 +1,16 @@
-"""Looking at files on any file system that Spark can read. Nothing here changes a file."""
+"""Looking at files on any file system that Spark can read. Nothing here changes or removes a file."""
 
 from __future__ import annotations
 
-import posixpath
 import re
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -41,18 +41,22 @@ def qualified_path(spark: SparkSession, location: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]:
     """What matches the wildcard ``pattern`` inside ``folder``, sorted; nothing if it is absent."""
     file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    found = [
-        FileInfo(status.getPath().toString(), status.isDirectory(), status.getLen())
-        for status in file_system.globStatus(path) or []
-    ]
-    return sorted(found, key=lambda info: info.path)
+    return sorted(map(_described, file_system.globStatus(path) or []), key=lambda info: info.path)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[FileInfo]:
+    """All that is directly in ``folder``, sorted; nothing if it is absent. Unlike a pattern, it takes any name."""
+    file_system, path = _locate(spark, folder)
+    found = file_system.listStatus(path) if file_system.isDirectory(path) else []
+    return sorted(map(_described, found), key=lambda info: info.path)
 
 
 def describe(spark: SparkSession, location: str) -> FileInfo:
     """What is at ``location``. If nothing is, it passes for a file, and opening that will fail."""
-    folder, name = posixpath.split(location.rstrip("/"))
-    found = find(spark, folder or ".", literal_path(name))
-    return found[0] if found else FileInfo(location, is_folder=False, size=0)
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return FileInfo(location, is_folder=False, size=0)
+    return _described(file_system.getFileStatus(path))
 
 
 def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
@@ -63,15 +67,45 @@ def fit_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
 
 
 def first_line(spark: SparkSession, file: str) -> str | None:
-    """The first line of a UTF-8 file, without any byte order mark; None for an empty file."""
+    """The first line of a UTF-8 file, without any byte order mark; None for an empty file.
+
+    As in Spark's readers, an ending such as ``.gz`` says that the file is compressed.
+    """
     file_system, path = _locate(spark, file)
-    java_io = spark._jvm.java.io
+    java_io, codecs = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(path)
+    with _as_os_error(), closing(file_system.open(path)) as stream:
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            line = java_io.BufferedReader(java_io.InputStreamReader(content, "UTF-8")).readLine()
+    return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+
+def copy(spark: SparkSession, source: FileInfo, destination: str) -> FileInfo:
+    """Copy a file or folder to a place where nothing is yet."""
+    file_system, path = _locate(spark, source.path)
+    # The checksums of local files are found by name, which fails for a name with a colon.
+    if "getRawFileSystem" in dir(file_system):
+        file_system = file_system.getRawFileSystem()
+    remove_source = overwrite = False
+    with _as_os_error():
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            file_system, path, *_locate(spark, destination), remove_source, overwrite, spark._jsc.hadoopConfiguration()
+        )
+    return describe(spark, destination)
+
+
+@contextmanager
+def _as_os_error() -> Iterator[None]:
     try:
-        with closing(file_system.open(path)) as stream:
-            line = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
+        yield
     except Py4JJavaError as error:
         raise OSError(str(error.java_exception)) from None
-    return line and line.removeprefix("\N{BYTE ORDER MARK}")
+    except PySparkException as error:
+        raise OSError(str(error)) from None
+
+
+def _described(status) -> FileInfo:
+    return FileInfo(status.getPath().toString(), status.isDirectory(), status.getLen())
 
 
 def _locate(spark: SparkSession, location: str):

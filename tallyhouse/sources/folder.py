@@ -9,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.delimited import (
     EXTENSION,
     DelimitedFile,
     delimited_files,
+    distinct_names,
     field_text,
     parse_number,
     read_lines,
@@ -99,7 +101,7 @@ class CsvTables:
                 for i, column in enumerate(table.columns)
             )
         )
-        return typed.toDF(*(column.name for column in table.columns))
+        return typed.toDF(*distinct_names([column.name for column in table.columns]))
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -146,7 +148,7 @@ def load_folder(spark: SparkSession, folder: str) -> CsvTables:
 
 
 def load_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file with inferred types; an empty table, and a warning, if it cannot be loaded."""
+    """One file, compressed or not, with inferred types; an empty table, and a warning, if it cannot be loaded."""
     tables = CsvTables(spark, [describe(spark, path)])
     return tables.get(tables.names()[0])
 
@@ -163,8 +165,7 @@ def _field_statistics(spark: SparkSession, files: Sequence[DelimitedFile]) -> di
         "file_name string, header string, width int",
     )
     fields = (
-        read_lines(spark, files)
-        .join(F.broadcast(layouts), "file_name")
+        join_lookup(read_lines(spark, files), layouts, ["file_name"])
         .withColumn("is_header", F.expr("line_text = header"))
         .select("file_name", "width", "is_header", F.posexplode(split_fields("line_text")))
         .withColumn("text", field_text("col"))

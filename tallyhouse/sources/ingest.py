@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.screening import Screened, publish_screened
 from tallyhouse.sinks.versions import publish
@@ -43,14 +44,8 @@ class TransactionFiles:
             except ValueError as error:
                 log.warning("Skipping %s: %s", entry.name, error)
         places = ", ".join(f"{name}_at int" for name in TRANS.names)
-        # One row per listed file, so it is no larger than the listing that Spark holds anyway.
-        self._layouts = F.broadcast(
-            small_table(
-                spark,
-                map(_layout, self._files),
-                f"file_name string, header string, header_lines int, width int, {places}",
-            )
-        )
+        schema = f"file_name string, header string, header_lines int, width int, {places}"
+        self._layouts = Lookup(small_table(spark, map(_layout, self._files), schema), ["file_name"])
 
     def ingest(self, output: str) -> Screened:
         """Store the typed rows in ``output/transactions`` and bad lines in ``output/quarantine``."""
@@ -66,7 +61,7 @@ class TransactionFiles:
 
     def _checked_lines(self) -> DataFrame:
         """Every line's typed values; a bad line also has its text and the first fault found."""
-        lines = read_lines(self._spark, self._files).join(self._layouts, "file_name")
+        lines = self._layouts.join(read_lines(self._spark, self._files))
         texts = lines.withColumn("fields", split_fields("line_text")).withColumns(
             {f"{name}_text": field_text(f"get(fields, {name}_at)") for name in TRANS.names}
         )
@@ -90,7 +85,7 @@ class TransactionFiles:
         counted = rejected.groupBy("file_name", "line_text", "reason").count()
         copies = F.expr("count - if(line_text <=> header, header_lines, 0)")
         return (
-            counted.join(self._layouts, "file_name")
+            self._layouts.join(counted)
             .select("file_name", "line_text", "reason", copies.alias("copies"))
             .where("copies > 0")
         )

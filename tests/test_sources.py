@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError
+from tallyhouse.plans.warehouse import folder_calendar
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import read_table
 from tallyhouse.sources.bank import BankTables
@@ -111,6 +113,8 @@ def test_a_file_in_parts_equals_the_whole_file(spark, tmp_path):
         "trans_cut é.csv/part-0": "trans_id\n1\n",
         "trans_cut é.csv/part-1": "trans_id\n2\n",
         "trans_cut é.csv/notes.txt": "3\n",
+        "trans_cut é.csv/_SUCCESS": "",
+        "trans_headed.csv/_SUCCESS": "",
         "trans_headed.csv/part-0.csv": "",
         "trans_headed.csv/part-1.csv": "trans_id\n1\ntrans_id\n",
         "trans_headed.csv/part-2.csv": "trans_id\n2\n",
@@ -123,6 +127,37 @@ def test_a_file_in_parts_equals_the_whole_file(spark, tmp_path):
     assert rows_of(bad_lines) == [("trans_id", "bad_number", 1)] * 3
 
 
+def test_any_file_name_loads_and_no_subfolder_does(spark, tmp_path):
+    names = [".hidden", "_x", "trans 12:00", "trans"]
+    files = {f"{name}.csv": f"trans_id\n{number}\n" for number, name in enumerate(names)}
+    folder = folder_of(tmp_path / "in", files | {"trans_old.csv/part-1.csv": "trans_id\n9\n"})
+    tables = load_folder(spark, folder)
+    assert {name: rows_of(tables.get(name)) for name in tables.names()} == {
+        name: [(number,)] for number, name in enumerate(names)
+    }
+    accepted, _ = TransactionFiles(spark, folder).ingest(f"{tmp_path}/out")
+    assert rows_of(accepted.select("file_name", "trans_id")) == [("trans 12:00.csv", 2), ("trans.csv", 3)]
+
+
+def test_a_compressed_file_with_repeated_names_loads(spark, tmp_path):
+    (tmp_path / "fees.csv.gz").write_bytes(gzip.compress(b"fee;fee;Fee\n1;2.5;x\n"))
+    table = load_file(spark, f"{tmp_path}/fees.csv.gz")
+    assert (table.columns, rows_of(table)) == (["fee", "fee.1", "Fee.2"], [(1, 2.5, "x")])
+
+
+def test_the_calendar_of_a_folder_spans_all_its_date_columns(spark, tmp_path):
+    files = {"fees.csv": "date\n971230\n", "visits.csv": "date\nsoon\n980102\n", "card.csv": "issued\n990101\n"}
+    calendar = folder_calendar(spark, load_folder(spark, folder_of(tmp_path, files | {"void.csv": ""})))
+    assert rows_of(calendar.select("date")) == [(971230,), (971231,), (980101,), (980102,)]
+
+
+def test_a_typed_file_may_have_short_lines_or_none(spark, tmp_path):
+    files = {"loan.csv": "loan_id;amount\n", "card.csv": 'card_id;type\n1\n2;"a;b"\n'}
+    bank = BankTables.from_csv(spark, folder_of(tmp_path, files))
+    assert bank["loan"].isEmpty()
+    assert rows_of(bank["card"].select("card_id", "type")) == [(1, None), (2, "a;b")]
+
+
 def test_a_single_file_is_loaded_by_its_path_or_reported(spark, tmp_path, caplog):
     folder_of(tmp_path, {"fees.txt": "id;fee\n1;?\n2;0.5\n"})
     assert rows_of(load_file(spark, f"{tmp_path}/fees.txt")) == [(1, None), (2, 0.5)]
