@@ -13,6 +13,7 @@ from tallyhouse.plans.warehouse import build_warehouse
 from tallyhouse.reports.pivots import YEARLY_PIVOTS, YearlyPivot
 from tallyhouse.runtime import map_concurrently, small_table
 from tallyhouse.sinks.records import publish_records
+from tallyhouse.warehouse.details import first_facts
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +26,13 @@ def export_dashboard(
     ``report_folder`` gets the ``warehouse``, the records of each pivot under the pivot's name, and
     an ``overview`` with the size and first rows of every table. A rerun replaces them.
     """
-    tables = build_warehouse(spark, input_folder, f"{report_folder}/warehouse", multiline).tables()
+    warehouse = build_warehouse(spark, input_folder, f"{report_folder}/warehouse", multiline)
+    tables = warehouse.tables()
 
     def describe(name: str) -> tuple:
-        first_rows = preview(tables[name]).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        kind, _, fact = name.partition("_")
+        first = first_facts(warehouse, fact) if kind == "fact" else preview(tables[name])
+        first_rows = first.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
         described = (name, tables[name].count(), [row[0] for row in first_rows.collect()])
         log.info("%s has %d rows and starts with %s", *described)
         return described

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from tallyhouse.maintenance.changes import screen_account_changes, screen_trans_changes
-from tallyhouse.maintenance.merges import merge_trans_changes, upsert_accounts
+from tallyhouse.maintenance.merges import follow_accounts, merge_trans_changes, upsert_accounts
 from tallyhouse.plans.warehouse import refresh_pivots
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse.dimensions import date_dimension
-from tallyhouse.warehouse.star import AccountDirectory
+from tallyhouse.warehouse.star import FACTS, AccountDirectory
 from tallyhouse.warehouse.stored import StoredStar
 
 
 def update_warehouse(warehouse: StoredStar, bank: BankTables) -> None:
     """Apply the bank's change logs, extend the calendar to their dates, and refresh the pivots.
 
-    Accounts go first, so that changed postings find new accounts and take their present
-    districts; all other facts keep their keys. Invalid changes go to ``quarantine`` in the
-    warehouse. Every step can be repeated, so an update that stopped is simply run again.
+    Facts and pivots end up as a rebuild from the corrected tables would make them: both facts follow
+    accounts that have moved, and gain the earlier rows of accounts that are new. Invalid changes gather
+    in ``quarantine`` in the warehouse. Every step can be repeated, so an update that stopped is run again.
     """
     account_changes, trans_changes = bank["account_changes"], bank["trans_changes"]
     quarantine = f"{warehouse.folder}/quarantine"
@@ -24,6 +24,8 @@ def update_warehouse(warehouse: StoredStar, bank: BankTables) -> None:
 
     accounts = AccountDirectory(bank.replacing("account", warehouse.dimension("account")))
     merge_trans_changes(warehouse, accounts, trans_changes, f"{quarantine}/trans_changes")
+    for fact in FACTS:
+        follow_accounts(warehouse, accounts, fact, bank[fact])
 
     applied = [screen_account_changes(account_changes).accepted, screen_trans_changes(trans_changes).accepted]
     dated = [warehouse.dimension("date"), *(changes.where("NOT deleted") for changes in applied)]

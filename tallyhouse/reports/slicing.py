@@ -15,12 +15,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import key_date, key_in_years, key_month, key_year
+from tallyhouse.functions.dates import key_date, key_month, key_year
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.reports.cubes import GEOGRAPHY, TIME
 from tallyhouse.warehouse.dimensions import with_age_band
 from tallyhouse.warehouse.measures import added_up, fact_count, money_mean, money_sums, money_total
-from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.star import Star, Years
 
 HIERARCHIES = {"time": (*TIME, "day"), "geography": GEOGRAPHY, "age": ("age_band", "age")}
 
@@ -113,7 +113,8 @@ class CubeView:
             [key for keys in pending.values() for key in keys],
             sums,
             by={name: own[name] for name in carried},
-            where=self._condition(own),
+            where=self._condition({name: value for name, value in own.items() if name != "year"}),
+            years=self._years(),
         )
         for dimension, keys in pending.items():
             if dimension == "client":
@@ -134,18 +135,16 @@ class CubeView:
     def _mentioned(self) -> list[str]:
         return [*self.by, *(name for name, _ in self.filters)]
 
+    def _years(self) -> Years:
+        allowed = [set(values) for name, values in self.filters if name == "year"]
+        return list(set.intersection(*allowed)) if allowed else None
+
     def _condition(self, attributes: dict[str, Column]) -> Column:
-        conditions = [
-            _is_one_of(name, attributes[name], allowed)
-            for name, allowed in self.filters
-            if name in attributes
-        ]
+        conditions = [_is_one_of(attributes[name], allowed) for name, allowed in self.filters if name in attributes]
         return reduce(and_, conditions, F.lit(True))
 
 
-def _is_one_of(name: str, attribute: Column, allowed: tuple) -> Column:
-    if name == "year":
-        return key_in_years("date", allowed)
+def _is_one_of(attribute: Column, allowed: tuple) -> Column:
     matches = attribute.isin([value for value in allowed if value is not None])
     return matches | attribute.isNull() if None in allowed else matches
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_valid_key, key_year
+from tallyhouse.functions.dates import is_valid_key, key_in_years, key_year
 from tallyhouse.operators.skew import Lookup, join_dimension
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.bank import BankTables
@@ -20,6 +20,7 @@ DIMENSIONS = ("date", "district", "client", "card", "account")
 FACTS = ("trans", "loan")
 
 Columns = Mapping[str, Column]
+Years = Sequence[int | None] | None
 Describe = Callable[[DataFrame], DataFrame]
 Aggregate = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -65,14 +66,16 @@ class Star(ABC):
         *,
         by: Columns | None = None,
         where: Column | None = None,
+        years: Years = None,
         extremes: Columns | None = None,
     ) -> DataFrame:
         """Partial aggregates of a fact, which the caller joins to dimensions and adds up.
 
         ``keys`` are star keys to carry along, or ``has_card``. ``by`` and ``where`` group and
-        filter on the source columns. ``sums`` are sums and counts; ``fact_count`` is always among
-        them. ``extremes`` are aggregates that copies of a row do not change, such as a maximum.
-        A group may come in several rows.
+        filter on the source columns. ``years`` keeps only those years, None among them for invalid
+        dates, and lets a stored fact skip the files of all others. ``sums`` are sums and counts;
+        ``fact_count`` is always among them. ``extremes`` are aggregates that copies of a row do not
+        change, such as a maximum. A group may come in several rows.
         """
         sums = {"fact_count": F.count("*"), **(sums or {})}
         by, extremes = by or {}, extremes or {}
@@ -81,7 +84,7 @@ class Star(ABC):
             kept = rows if where is None else rows.where(where)
             return kept.groupBy(*group, *_named(by)).agg(*_named(sums), *_named(extremes))
 
-        return self._subtotals(fact, keys, list(sums), aggregate).select(*keys, *by, *sums, *extremes)
+        return self._subtotals(fact, keys, list(sums), aggregate, years).select(*keys, *by, *sums, *extremes)
 
     def yearly_subtotals(
         self,
@@ -100,7 +103,9 @@ class Star(ABC):
         return self.subtotals(fact, keys, sums, by=by, where=is_valid_key("date"), extremes=extremes)
 
     @abstractmethod
-    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
+    def _subtotals(
+        self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate, years: Years
+    ) -> DataFrame:
         """Apply ``aggregate`` where it is cheapest, and provide ``keys``."""
 
 
@@ -179,8 +184,11 @@ class DerivedStar(Star):
     def details(self, fact: str, describe: Describe) -> DataFrame:
         return self.accounts.described(describe).join(self.bank[fact])
 
-    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
-        per_account = aggregate(self.bank[fact], ["account_id"])
+    def _subtotals(
+        self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate, years: Years
+    ) -> DataFrame:
+        rows = self.bank[fact] if years is None else self.bank[fact].where(key_in_years("date", years))
+        per_account = aggregate(rows, ["account_id"])
         if "card_id" in keys:
             return with_has_card(per_account.join(self.accounts.per_card, "account_id"))
         joined = per_account.join(self.accounts.counted, "account_id")

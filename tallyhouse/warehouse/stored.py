@@ -15,7 +15,7 @@ from tallyhouse.sinks.tracked import TrackedTable
 from tallyhouse.sinks.versions import read_table, stored_tables, write_version
 from tallyhouse.sources.schemas import ACCOUNT, BANK_TABLES
 from tallyhouse.warehouse.keys import ADDED_KEYS, HOLDER_KEYS
-from tallyhouse.warehouse.star import DIMENSIONS, FACTS, Aggregate, Describe, Star, with_has_card
+from tallyhouse.warehouse.star import DIMENSIONS, FACTS, Aggregate, Describe, Star, Years, with_has_card
 
 # Facts are divided by the year of their date, which is null for an invalid date.
 FACT_YEAR = "fact_year"
@@ -103,5 +103,10 @@ class StoredStar(Star):
         joined = join_lookup(rows.withColumn("_holder", holder), described.drop(*HOLDER_KEYS), ["_holder"])
         return joined.drop("_holder")
 
-    def _subtotals(self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate) -> DataFrame:
-        return aggregate(with_has_card(self.fact(fact)), keys)
+    def _subtotals(
+        self, fact: str, keys: Sequence[str], sums: list[str], aggregate: Aggregate, years: Years
+    ) -> DataFrame:
+        rows, year = self.tracked_fact(fact).read(), F.col(FACT_YEAR)
+        if years is not None:
+            rows = rows.where(year.isin([one for one in years if one is not None]) | year.isNull() & (None in years))
+        return aggregate(with_has_card(rows), keys)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import re
 
 import pytest
 
@@ -17,10 +18,13 @@ from tallyhouse.plans.queries import warehouse_update
 from tallyhouse.plans.warehouse import build_warehouse, control_totals
 from tallyhouse.reports import cubes, summaries
 from tallyhouse.reports.pivots import YEARLY_PIVOTS
+from tallyhouse.reports.slicing import CubeView
 from tallyhouse.sinks.versions import read_table, stored_tables
 from tallyhouse.warehouse import details
+from tallyhouse.warehouse.star import FACTS, open_star
+from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import TINY_BANK, messy_bank, write_bank, write_export
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, files_under, plan_of, rows_of
 
 ON_THE_WAREHOUSE = {
     "dim_date": lambda star: star.dimension("date"),
@@ -94,6 +98,58 @@ def test_an_update_reaches_accounts_facts_calendar_and_pivots_and_can_be_repeate
     assert rows_of(read_table(spark, f"{tmp_path}/out/quarantine/trans_changes").select("op")) == [("X",)]
 
 
+def test_updates_equal_a_rebuild_when_accounts_move_or_arrive_after_their_postings(spark, tmp_path):
+    now = datetime.datetime(1999, 1, 1)
+    source = TINY_BANK | {
+        "disp": [*TINY_BANK["disp"], (4, 200, 99)],
+        "loan": [*TINY_BANK["loan"], (3, 99, 980401, 500, 12)],
+        "trans": [*TINY_BANK["trans"], *[(7, 99, 970301, "", "", 1.0)] * 2, (8, 99, 970301, "", "", 2.0)],
+    }
+    corrected, inserted = (2, 10, 980202, "", "", 55.0), (9, 99, 980505, "", "", 3.0)
+    moved, new = (10, 3, "M", 970101), (99, 2, "W", 970101)
+    logs = [
+        {"trans_changes": [(1, now, "U", *corrected), (2, now, "I", *inserted), (3, now, "D", 8, 99)]},
+        {"account_changes": [(1, now, *moved), (2, now, *new)]},
+    ]
+    for number, log in enumerate([*logs, logs[0] | logs[1]]):
+        warehouse_update(spark, write_bank(tmp_path / f"in{number}", source | log), f"{tmp_path}/out")
+
+    final = {
+        "account": [moved, *TINY_BANK["account"][1:], new],
+        "trans": [corrected, inserted, *(row for row in source["trans"] if row[0] not in (2, 8))],
+    }
+    rebuilt = open_star(spark, write_bank(tmp_path / "final", source | final))
+    updated = StoredStar(spark, f"{tmp_path}/out")
+    for fact in FACTS:
+        assert rows_of(updated.fact(fact)) == rows_of(rebuilt.fact(fact))
+    for pivot in YEARLY_PIVOTS:
+        assert rows_of(updated.table(pivot.table_name)) == rows_of(pivot.wide(rebuilt))
+
+
+@pytest.mark.parametrize("years", [[1997], [1996, None], []])
+def test_a_year_slice_opens_only_the_files_of_its_years(spark, warehouse, messy, years):
+    view = CubeView("trans", by=("year",)).dice(year=years)
+    assert rows_of(view.table(warehouse)) == rows_of(view.table(open_star(spark, messy)))
+    assert not years or re.search(r"PartitionFilters: \[.*fact_year.*199", plan_of(view.table(warehouse)))
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("", "trans.csv: the file has no header"),
+        ("trans_id,account_id\n1,10\n", "trans.csv: its header has no column trans_id"),
+        ("trans_id;account_id;note;balance\n1;10;5;50;100\n", "trans.csv has more fields"),
+    ],
+)
+def test_a_broken_source_is_refused_and_the_warehouse_stays(spark, warehouse, tmp_path, text, complaint):
+    # The broken files are made up for the test.
+    export, before = write_export(tmp_path, TINY_BANK), files_under(warehouse.folder)
+    (tmp_path / "trans.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        build_warehouse(spark, export, warehouse.folder)
+    assert files_under(warehouse.folder) == before
+
+
 def test_missing_tables_stop_the_build_before_it_writes(spark, tmp_path):
     export = write_export(tmp_path / "in", TINY_BANK, leave_out=["client", "trans"])
     with pytest.raises(MissingTableError, match="client, trans"):
