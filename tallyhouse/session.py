@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# The ids a stream has seen are never forgotten, so they belong on disk, not on the heap.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
@@ -13,10 +17,7 @@ RECOMMENDED_SETTINGS = {
     # Checkpoint files go away with the DataFrames that own them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # The ids a stream has seen are never forgotten, so they belong on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and model fits run the same plans again and again, and should compile them once.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import STATE_ON_DISK, STATE_STORE_SETTING
 from tallyhouse.sources.delimited import READ_OPTIONS
 from tallyhouse.sources.files import literal_path
 
@@ -49,7 +50,12 @@ class StreamJob(ABC):
         self.output = output
 
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        """Start or resume; ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        A session that has not chosen a state store is set to RocksDB.
+        """
+        if self.spark.conf.get(STATE_STORE_SETTING, None) is None:
+            self.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
         writer = (
             self.prepare(arriving)
             .writeStream.outputMode(self.output_mode)

@@ -7,45 +7,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
 from tallyhouse.operators.copies import drop_nearby_copies
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.runtime import small_table
-from tallyhouse.sinks.batches import AppendedTable
+from tallyhouse.runtime import cached, small_table
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sources.schemas import TRANS
 from tallyhouse.streaming.job import StreamJob
+from tallyhouse.warehouse.dimensions import date_dimension
 from tallyhouse.warehouse.measures import added_up, money_sums
 from tallyhouse.warehouse.star import DerivedStar
-from tallyhouse.warehouse.stored import fact_schema
+from tallyhouse.warehouse.stored import FACT_YEAR, StoredStar, with_fact_year
 
 
 class FactLoad(StreamJob):
-    """Appends each posting to the transaction fact once, however late its repeat comes."""
+    """Appends each posting to the transaction fact once, however late its repeat comes.
+
+    ``output`` is a ``warehouse`` that every report can read. If none is there yet, the first start stores
+    the star without its postings.
+    """
 
     input_schema = TRANS
 
     def __init__(self, star: DerivedStar, output: str):
         super().__init__(star.spark, output)
-        self._accounts = star.accounts
-        self._fact = AppendedTable(star.spark, f"{output}/fact_trans", fact_schema("trans"))
+        self.warehouse = StoredStar(star.spark, output)
+        self._at_start = star.with_source("trans", small_table(star.spark, [], TRANS))
+
+    def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
+        if not self.warehouse.is_complete():
+            self.warehouse.write(self._at_start)
+        return super().start(arriving, **trigger)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return drop_nearby_copies(arriving, "trans_id").dropDuplicates(["trans_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Looking for hot accounts reads the batch too, and must not run the state store again.
-        rows.persist()
-        try:
-            self._fact.append(batch, self._accounts.attach(rows))
-        finally:
-            rows.unpersist()
+        # The calendar and the search for hot accounts read the batch too, and must not run the state store again.
+        with cached(rows):
+            facts = with_fact_year(self._at_start.accounts.attach(rows))
+            self.warehouse.tracked_fact("trans").append(batch, facts.sortWithinPartitions(FACT_YEAR))
+            self.warehouse.write_table("dim_date", date_dimension([self.warehouse.dimension("date"), rows]))
 
     def read(self) -> DataFrame:
-        return self._fact.read()
+        return (self.warehouse if self.warehouse.is_complete() else self._at_start).fact("trans")
 
 
 class LiveDistrictTotals(StreamJob):
@@ -87,7 +96,7 @@ class ClientActivity(StreamJob):
         super().__init__(star.spark, output)
         self._star = star.for_batches()
         self._clients = KeyedTable(
-            star.spark, f"{output}/clients", "client_id", StructType.fromDDL(self._STATE)
+            star.spark, f"{output}/clients", "client_id", StructType.fromDDL(self._STATE), looked_up=True
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:

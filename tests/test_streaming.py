@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,13 +15,16 @@ from tallyhouse.definitions import self_contained, sql_definition
 from tallyhouse.features.loans import loan_table
 from tallyhouse.mining.linear import LinearClassifier
 from tallyhouse.mining.scoring import score_loans, train_status_model
+from tallyhouse.reports.pivots import TRANS_BY_DISTRICT
+from tallyhouse.session import STATE_STORE_SETTING
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
 from tallyhouse.streaming.job import StreamJob, read_inbox
 from tallyhouse.streaming.loans import LoanScoring
 from tallyhouse.streaming.transactions import ClientActivity, FactLoad, LiveDistrictTotals
 from tallyhouse.warehouse.star import open_star
+from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import messy_bank, write_delimited, write_table
-from tests.support import as_if_large, assert_matches_sql, assert_same_rows, rows_of, stop
+from tests.support import as_if_large, assert_matches_sql, assert_same_rows, plan_of, rows_of, stop
 
 BANK = messy_bank()
 
@@ -74,6 +78,22 @@ def test_each_posting_is_loaded_once(spark, messy, star, feed):
     with as_if_large(spark):
         facts = feed.through(FactLoad(star, feed.output), BANK["trans"], "csv")
     assert_matches_sql(facts, f"SELECT DISTINCT * FROM ({sql_definition('fact_trans')})", messy)
+    warehouse = StoredStar(spark, feed.output)
+    without_repeats = star.with_source("trans", star.bank["trans"].distinct())
+    assert rows_of(TRANS_BY_DISTRICT.wide(warehouse)) == rows_of(TRANS_BY_DISTRICT.wide(without_repeats))
+    assert_matches_sql(warehouse.dimension("date"), sql_definition("dim_date"), messy)
+
+
+def test_seen_ids_are_kept_on_disk_in_any_session_and_no_row_passes_through_python(spark, feed):
+    job = DailyChangeCounts(spark, feed.output)
+    write_table(feed.inbox / "0.parquet", job.input_schema, BANK["trans_changes"])
+    spark.conf.unset(STATE_STORE_SETTING)
+    arriving = read_inbox(spark, str(feed.inbox), job.input_schema)
+    query = job.start(arriving, availableNow=True)
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert states and all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert not re.search("Python|Arrow|Pandas", plan_of(job.prepare(arriving)))
 
 
 def test_live_totals(messy, star, feed):
