@@ -10,7 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import chain, repeat
+from itertools import chain, pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -19,9 +19,10 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallyhouse.llm.arrays import bounds_of, ranges
+from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.tasks import per_worker
 from tallyhouse.llm.texts import Texts
+from tallyhouse.llm.word_cache import Tokens, WordCache
 
 # Enough text at a time that most of its words repeat.
 ENCODING_BYTES = 1 << 21
@@ -30,13 +31,6 @@ _MAX_FILE_BYTES = 64 << 20
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
-class Tokens(NamedTuple):
-    """The ids of a batch: text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``."""
-
-    ids: np.ndarray
-    bounds: np.ndarray
-
-
 class Located(NamedTuple):
     """The ids of one text, the character each starts at, and whether no token can span that place."""
 
@@ -139,8 +133,6 @@ class _JsonEncoder:
 class _CachingEncoder(_JsonEncoder):
     """Byte-level BPE that asks the library about each distinct word once, which is many times faster."""
 
-    _MAX_WORDS = 1_300_000
-    _MAX_IDS = 16_000_000
     _WORDS_PER_CALL = 64
 
     def __init__(self, content: bytes):
@@ -148,45 +140,25 @@ class _CachingEncoder(_JsonEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: Texts) -> Tokens:
-        if len(self._numbers) > self._MAX_WORDS or len(self._known.ids) > self._MAX_IDS:
-            self._forget()
+        try:
+            texts.to_arrow().cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = Texts.of(map(_decoded, texts))
         cuts = _word_cuts(texts)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        numbers = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        starts, occurrences = self._known.bounds[numbers], words.indices.to_numpy()
-        lengths = (self._known.bounds[numbers + 1] - starts)[occurrences]
-        ids = self._known.ids[ranges(starts[occurrences], lengths)]
-        return Tokens(ids, bounds_of(lengths)[np.searchsorted(cuts, texts.bounds)])
-
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._known = _flattened([])
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = words[numbers < 0].tolist()
-        self._learn(new)
-        numbers[numbers < 0] = [self._numbers[word] for word in new]
-        return numbers
-
-    def _learn(self, words: list[bytes]) -> None:
+        ids, bounds = self._cache.encode(Texts(texts.data, cuts))
+        return Tokens(ids, bounds[np.searchsorted(cuts, texts.bounds)])
+
+    def _encode_words(self, words: Texts) -> Tokens:
         # Words that stay apart when joined are encoded many to a call; their lengths tell them apart again.
-        joinable, others = {}, {}
-        for word in words:
-            text = _decoded(word)
-            (joinable if text[0] in " \n" and not text[-1].isspace() else others)[word] = text
-        texts, step = list(joinable.values()), self._WORDS_PER_CALL
-        calls = ["".join(texts[first : first + step]) for first in range(0, len(texts), step)]
-        ids = self._encode([*calls, *others.values()]).ids
-        word_ends = np.cumsum([len(text.encode()) for text in chain(texts, others.values())])
-        id_ends = len(self._known.ids) + np.searchsorted(bounds_of(self._token_bytes[ids]), word_ends)
-        known = len(self._numbers)
-        self._numbers.update(zip(chain(joinable, others), range(known, known + len(words))))
-        self._known = Tokens(np.append(self._known.ids, ids), np.append(self._known.bounds, id_ends))
+        joinable = _is_gap(words.data[words.bounds[:-1]]) & _ends_visible(words.data)[words.bounds[1:] - 1]
+        order, joined = np.argsort(~joinable, kind="stable"), np.count_nonzero(joinable)
+        words = Texts.of(words.to_arrow().take(order))
+        calls = words.bounds[np.r_[: joined : self._WORDS_PER_CALL, joined : len(words) + 1]]
+        ids = self._encode([words.data[start:end].tobytes().decode() for start, end in pairwise(calls)]).ids
+        return Tokens(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds)).take(np.argsort(order))
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -195,18 +167,26 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     It always splits where white space begins, and between a letter and a full stop or comma.
     """
     before, after = texts.data[:-1], texts.data[1:]
-    visible = before > ord(" ")
-    # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
-    wide_space = np.logical_or.reduce([before[:-1] == code for code in (0x80, 0x81, 0x9A, 0xC2)])
-    visible[1:] &= ~(wide_space & (before[1:] >= 0x80))
     letter = (before | 0x20) - ord("a") < 26
     cut = np.zeros(len(texts.data) + 1, bool)
-    cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    cut[1:-1] = _ends_visible(before) & _is_gap(after) | letter & ((after == ord(".")) | (after == ord(",")))
     cut[texts.bounds] = True
     return np.flatnonzero(cut)
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """Whether a character that ends at a byte is surely no white space."""
+    visible = data > ord(" ")
+    # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
+    wide_space = np.logical_or.reduce([data[:-1] == code for code in (0x80, 0x81, 0x9A, 0xC2)])
+    visible[1:] &= ~(wide_space & (data[1:] >= 0x80))
+    return visible
+
+
 def _decoded(text: bytes) -> str:
     return text.decode("utf-8", "replace")
 

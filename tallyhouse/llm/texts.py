@@ -43,6 +43,11 @@ class Texts:
     def __iter__(self) -> Iterator[bytes]:
         return (self.data[start:end].tobytes() for start, end in pairwise(self.bounds.tolist()))
 
+    def to_arrow(self) -> pa.Array:
+        """The texts as binary values, which are not copied."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def part(self, first: int, end: int) -> Texts:
         """The texts from number ``first`` up to ``end``."""
         bounds = self.bounds[first : end + 1]

@@ -106,8 +106,7 @@ class TokenFiles:
                 ids = open_segment(location, segment["file"], segment["offset"], segment["n_bytes"]).decode()
                 bounds = np.array(segment["doc_bounds"])
                 if packed:
-                    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
-                    per_document = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+                    per_document = Texts(ids.astype("<u4", copy=False).view(np.uint8), 4 * bounds).to_arrow()
                 else:
                     per_document = pa.LargeListArray.from_arrays(bounds, ids)
                 yield [segment["doc_ids"], segment["start"] + bounds[:-1], per_document]

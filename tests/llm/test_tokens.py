@@ -18,6 +18,7 @@ from tallyhouse.llm.encoders import shared_encoder
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import TokenFiles, open_segment, write_token_files
+from tallyhouse.llm.word_cache import Tokens, WordCache
 from tallyhouse.runtime import small_table
 from tests.llm.corpus import bag, documents, odd_rows, prose, tokenizer_file
 from tests.support import Stopped, as_if_large, stop
@@ -46,10 +47,18 @@ def test_encoding_distinct_words_once_changes_no_token(encoder, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [*map(library(), texts)]
 
 
-def test_a_full_word_cache_starts_over(encoder, monkeypatch):
-    monkeypatch.setattr(encoder, "_MAX_WORDS", 10)
-    for seed in range(3):
-        assert encoder.encode(Texts.of([prose(seed, 50)])).ids.tolist() == library()(prose(seed, 50))
+def test_bytes_that_are_not_utf8_are_replaced(encoder):
+    ids, _ = encoder.encode(Texts.of([b"a\xff b\xc3", b"\xa9"]))
+    assert ids.tolist() == library()("a\ufffd b\ufffd") + library()("\ufffd")
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 26), st.sampled_from(["", "\x00", "b"])), max_size=20), max_size=6))
+def test_a_crowded_word_cache_confuses_no_words(batches):
+    cache = WordCache(lambda words: Tokens(words.data.astype(np.uint32), words.bounds), slot_bits=3, max_ids=300)
+    for batch in batches:
+        words = Texts.of("a" * length + ending for length, ending in batch)
+        ids, bounds = cache.encode(words)
+        assert (ids.tolist(), bounds.tolist()) == (words.data.tolist(), words.bounds.tolist())
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
