@@ -148,7 +148,8 @@ class _CachingEncoder(_JsonEncoder):
         except pa.ArrowInvalid:
             texts = Texts.of(map(_decoded, texts))
         cuts = _word_cuts(texts)
-        ids, bounds = self._cache.encode(Texts(texts.data, cuts))
+        parts = [self._cache.encode(words) for words in Texts(texts.data, cuts).parts(ENCODING_BYTES)]
+        ids, bounds = Tokens.joined(parts)
         return Tokens(ids, bounds[np.searchsorted(cuts, texts.bounds)])
 
     def _encode_words(self, words: Texts) -> Tokens:

@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import bounds_of, merge_spans, portions, ranges, run_
 from tallyhouse.llm.rows import ROW_KEY, keyed_rows, store
 from tallyhouse.llm.suffixes import longest_previous_factors, suffix_array
 from tallyhouse.llm.tasks import Columns, as_bytes, map_batches
-from tallyhouse.llm.texts import SubstringHashes, Texts
+from tallyhouse.llm.texts import Texts, rolling_hashes
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.skew import join_salted
 from tallyhouse.runtime import shuffle_partitions
@@ -117,8 +117,7 @@ def _anchors(strings: DataFrame, length: int, choices: int, seed: int) -> DataFr
 
 def _find_pieces(texts: Texts, length: int, choices: int, seed: int) -> list[np.ndarray]:
     """Runs of windows with one anchor, each window having ``choices`` substrings to choose it from."""
-    size = length - choices + 1
-    hashes = SubstringHashes(texts.data, seed).between(slice(None, -size), slice(size, None))
+    hashes = rolling_hashes(texts.data, length - choices + 1, seed)
     # With its place in the low bits, the least hash also tells where it is; the leftmost wins a tie.
     place_mask = np.uint64((1 << (2 * _SLAB_BYTES + length).bit_length()) - 1)
     least, covered = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), 1

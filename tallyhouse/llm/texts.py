@@ -10,7 +10,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import bounds_of, portions
+from tallyhouse.llm.arrays import bounds_of, portions, ranges, sums
+
+# The masks that keep the first 0 to 8 bytes of a little-endian 64-bit number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 _SPACE = ord(" ")
 # Odd 64-bit multipliers: the golden ratio, and one of the SplitMix64 finalizer.
@@ -105,27 +108,39 @@ class Words:
         return self.data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return SubstringHashes(self.data).between(self.starts, self.ends)
+        """A 64-bit hash of each whole word, which reads it eight bytes at a time."""
+        eights, lengths = eight_bytes_from(self.data), self.ends - self.starts
+        hashes = pair_hashes(eights[self.starts] & FIRST_BYTES[np.minimum(lengths, 8)], lengths.view(np.uint64))
+        long = np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        words, offsets = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+        chunks = eights[self.starts[words] + offsets] & FIRST_BYTES[np.minimum(lengths[words] - offsets, 8)]
+        hashes[long] += sums(pair_hashes(chunks, ~offsets.view(np.uint64)), bounds_of(further), np.uint64)
+        return hashes
+
+    def stem_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of more than ``size`` bytes, at most 8, and hashes of that many of them."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, pair_hashes(eight_bytes_from(self.data)[self.starts[longer]] & FIRST_BYTES[size], np.uint64(0))
 
 
-class SubstringHashes:
-    """Polynomial prefix sums of some bytes, which give the hash of any substring in constant time."""
+def eight_bytes_from(data: np.ndarray, beyond: int = 0) -> np.ndarray:
+    """For every offset, and ``beyond`` more, the eight bytes from there on as one number; zeros after the end."""
+    return np.ndarray(len(data) + beyond, "<u8", np.pad(data, (0, beyond + 8)), strides=(1,))
 
-    def __init__(self, data: np.ndarray, seed: int = 0):
-        base = _GOLDEN * (8 * seed + 1) % 2**64
-        self._inverse_powers = _powers(pow(base, -1, 2**64), len(data) + 1)
-        self._prefixes = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_powers(base, len(data)) * data, out=self._prefixes[1:])
 
-    def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        """The hashes of the substrings from ``starts`` up to ``ends``."""
-        return _scrambled((self._prefixes[ends] - self._prefixes[starts]) * self._inverse_powers[starts])
+def rolling_hashes(data: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """The hash of every substring of ``size`` bytes, from differences of polynomial prefix sums."""
+    base = _GOLDEN * (8 * seed + 1) % 2**64
+    prefixes = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_powers(base, len(data)) * data, out=prefixes[1:])
+    differences = prefixes[size:] - prefixes[:-size]
+    return _scrambled(differences * _powers(pow(base, -1, 2**64), len(differences)))
 
 
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hashes of ordered pairs of hashes."""
-    return _scrambled(first * np.uint64(_GOLDEN) + second)
+    return _scrambled(_scrambled(first * np.uint64(_GOLDEN)) + second)
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from tallyhouse.llm.factorization import FactorizationMachine, SparseRows
 from tallyhouse.llm.labels import probability, usable_labels
 from tallyhouse.llm.rows import store
 from tallyhouse.llm.tasks import PART_BYTES, Columns, annotate, map_batches, per_worker
-from tallyhouse.llm.texts import PUNCTUATION, SubstringHashes, Texts, Words
+from tallyhouse.llm.texts import PUNCTUATION, Texts, Words
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.runtime import shuffle_partitions
 
@@ -149,11 +149,8 @@ def _log_likelihood(ones: Column, count: Column) -> Column:
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text and the bucket of every occurrence of a word or a stem."""
-    hashes, owners = SubstringHashes(words.data), words.owners()
-    terms = [(owners, hashes.between(words.starts, words.ends))]
-    for size in _STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > size)
-        terms.append((owners[longer], ~hashes.between(words.starts[longer], words.starts[longer] + size)))
+    owners, stems = words.owners(), map(words.stem_hashes, _STEM_BYTES)
+    terms = [(owners, words.hashes()), *((owners[longer], hashes) for longer, hashes in stems)]
     owners, hashed = map(np.concatenate, zip(*terms))
     return owners, (hashed >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 

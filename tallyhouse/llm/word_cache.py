@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyhouse.llm.arrays import bounds_of, ranges
-from tallyhouse.llm.texts import Texts, pair_hashes
+from tallyhouse.llm.texts import FIRST_BYTES, Texts, eight_bytes_from, pair_hashes
 
-# A key is three 64-bit numbers: a word's bytes, padded with zeros, and its length in the last byte.
-_KEY_BYTES = 24
-_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255).view("<u8").T.copy()
-_KEY_MASKS[-1] &= np.uint64((1 << 56) - 1)
+# A key is three 64-bit numbers: a word's bytes, padded with zeros, and one byte for its length.
+_KEY_PARTS = 3
+_KEY_BYTES = 8 * _KEY_PARTS
+_KEY_MASKS = FIRST_BYTES[np.clip(np.arange(_KEY_BYTES + 1) - 8 * np.arange(_KEY_PARTS)[:, None], 0, 8)]
 
 
 class Tokens(NamedTuple):
@@ -23,6 +23,13 @@ class Tokens(NamedTuple):
     ids: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Tokens]) -> Tokens:
+        """The texts of all parts, in order."""
+        starts = bounds_of([len(part.ids) for part in parts])
+        ids = np.concatenate([np.empty(0, np.uint32), *(part.ids for part in parts)])
+        return cls(ids, np.concatenate([[0], *(start + part.bounds[1:] for start, part in zip(starts, parts))]))
+
     def take(self, texts: np.ndarray) -> Tokens:
         """The ids of some of the texts."""
         starts = self.bounds[texts]
@@ -58,21 +65,19 @@ class WordCache:
         short = examples[np.diff(new.bounds) < _KEY_BYTES]
         self._entry_of_slot[slots[short]] = entries[short]
         self._keys = np.concatenate([self._keys, [key[examples] for key in keys]], axis=1)
-        (ids, bounds), (old_ids, old_bounds) = self._encode(new), self._tokens
-        self._tokens = Tokens(np.append(old_ids, ids), np.append(old_bounds, len(old_ids) + bounds[1:]))
+        self._tokens = Tokens.joined([self._tokens, self._encode(new)])
         return self._tokens.take(entries)
 
     def _clear(self) -> None:
         # Entry 0 is the empty word, which all free slots point to.
         self._entry_of_slot = np.zeros(1 << self._slot_bits, np.int32)
-        self._keys = np.zeros((len(_KEY_MASKS), 1), np.uint64)
+        self._keys = np.zeros((_KEY_PARTS, 1), np.uint64)
         self._tokens = Tokens(np.empty(0, np.uint32), np.zeros(2, np.int64))
 
 
 def _keys(words: Texts) -> list[np.ndarray]:
-    padded = np.pad(words.data, (0, _KEY_BYTES))
-    at_every_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    eights = eight_bytes_from(words.data, beyond=_KEY_BYTES)
     starts, lengths = words.bounds[:-1], np.minimum(np.diff(words.bounds), _KEY_BYTES)
-    keys = [at_every_byte[8 * part :][starts] & masks[lengths] for part, masks in enumerate(_KEY_MASKS)]
-    keys[-1] |= lengths.view(np.uint64) << np.uint64(56)
+    keys = [eights[8 * part :][starts] & masks[lengths] for part, masks in enumerate(_KEY_MASKS)]
+    keys[-1] = keys[-1] << np.uint64(8) | lengths.view(np.uint64)
     return keys

@@ -40,7 +40,7 @@ def encoder(spark):
     return shared_encoder(spark, tokenizer_file())()
 
 
-@settings(deadline=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=25).map("".join), max_size=5))
 def test_encoding_distinct_words_once_changes_no_token(encoder, texts):
     ids, bounds = encoder.encode(Texts.of(texts))
@@ -83,7 +83,6 @@ def test_overlaps_widen_only_for_texts_that_do_not_align(spark, monkeypatch):
     assert attempts == [(40, [1, 2, 3, 4]), (640, [2, 3, 4]), (10240, [3, 4])]
 
 
-@settings(deadline=None)
 @given(st.integers(0, 2000), st.integers(1, 32), st.integers(0, 99))
 def test_codes_give_back_every_value_singly_and_together(length, bits, seed):
     rng = np.random.default_rng(seed)
