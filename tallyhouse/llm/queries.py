@@ -39,7 +39,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_file: str | None =
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the :func:`training_mix` takes of every document, beside its source's target."""
+    """How many words the training mix takes of every document, beside its source's target."""
     return training_mix(corpus_table(spark, folder)).account()
 
 
@@ -106,11 +106,25 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def token_export(
     spark: SparkSession, folder: str, output: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files under ``output``, and return the :func:`checksums` of those."""
+    """Write all documents as token files, and return each one's place and checksum as read back."""
     location = output or scratch_folder(spark, "tokens")
     return checksums(write_token_files(corpus_table(spark, folder), location, tokenizer_file or default_tokenizer()))
 
 
+QUERIES = (
+    token_counts,
+    source_mix,
+    quality_scores,
+    nearest_vectors,
+    benchmark_contamination,
+    toxicity_scores,
+    repeated_substrings,
+    near_duplicate_groups,
+    license_scan,
+    token_export,
+)
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the tables in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -46,7 +46,7 @@ def odd_rows(long_words: int = 30_000) -> list[tuple[int | None, str | None]]:
         (7, prose(8, 70)),
         (None, prose(9, 50)),
         (None, None),
-        (-(2**63), "nul\x00byte \N{GRINNING FACE} 漢字かな no break <|endoftext|> İß"),
+        (-(2**63), "nul\x00byte \N{GRINNING FACE} 漢字かな\u00a0no\u2003break <|endoftext|> İß"),
         (2**63 - 2, prose(1, 80)),
     ]
 

@@ -99,7 +99,8 @@ def test_toxic_rows_go_by_a_model_of_a_bounded_sample(spark):
 
 @pytest.mark.parametrize("kind", ["quality", "toxic"])
 def test_odd_rows_and_labels_give_one_score_per_text(spark, kind):
-    labels = [(1, 1, 1), (1, 1, 1), (2, 0, 0), (3, None, None), (5, 0, 0), (5, 1, 1), (6, 7, 7), (7, 0, 0), (None, 1, 1)]
+    labels = [(1, 1, 1), (1, 1, 1), (2, 0, 0), (3, None, None)]
+    labels += [(5, 0, 0), (5, 1, 1), (6, 7, 7), (7, 0, 0), (None, 1, 1)]
     found = scores(kind, documents(spark, odd_rows()), documents(spark, labels, LABELS)).collect()
     assert Counter(row.doc_id for row in found) == Counter(i for i, _ in odd_rows())
     assert all(0 <= row.score <= 1 for row in found)

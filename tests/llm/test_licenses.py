@@ -30,9 +30,10 @@ def test_every_template_is_found_as_itself_inside_other_text(spark):
 
 
 def test_reworded_wrapped_and_adjacent_licences(spark):
-    commented = "\n".join(f" * {line}" for line in MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "ACME CORP").splitlines())
+    reworded = MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "ACME CORP").replace('"', "“")
+    commented = "\n".join(f" * {line}" for line in reworded.splitlines())
     cases = {
-        f"/* Copyright © 2001 Acme\n{commented.replace('"', '“')}\n */\nint main;": ["MIT"],
+        f"/* Copyright © 2001 Acme\n{commented}\n */\nint main;": ["MIT"],
         "All rights reserved. Licenced under the Apache Licence, version 2.0.": ["All-Rights-Reserved", "Apache-2.0"],
         "Licensed under CC BY-NC 4.0.\nReleased under\nthe MIT License.": ["CC-BY-NC-4.0", "MIT"],
         f"{prose(1, 60_000)}\nThis work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
@@ -45,7 +46,7 @@ def test_reworded_wrapped_and_adjacent_licences(spark):
     assert 0.9 < found[0].dice < 1
     assert found[1].license == "All-Rights-Reserved"
     (match,) = found[3].matches
-    assert found[3].text[match.start : match.end] == "This work is licensed under the GNU General Public License, version 3"
+    assert found[3].text[match.start : match.end] == found[3].text.splitlines()[-1].rstrip(".")
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])

@@ -76,7 +76,8 @@ def test_odd_and_identical_rows_are_documents_of_their_own(spark):
     docs = documents(spark, rows, SCHEMA)
     mix = SourceMix(docs, {"copies": 1, None: 99}, share=1.5, max_passes=2)
     account = mix.account()
-    assert bag(account.select("doc_id", "size")) == Counter((i, len((text or "").encode().split())) for i, text, _ in rows)
+    sizes = Counter((i, len((text or "").encode().split())) for i, text, _ in rows)
+    assert bag(account.select("doc_id", "size")) == sizes
     target, taken = account.where("source = 'copies'").agg(F.max("target"), F.sum("taken")).first()
     assert target < 1200 and abs(taken - target) <= 1.5
     assert mix.documents().columns == docs.columns

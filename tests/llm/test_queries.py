@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tallyhouse.llm import queries, sql
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.token_files import TokenFiles
 from tallyhouse.sinks.versions import read_table
 from tests.llm import brute_force
@@ -23,22 +24,7 @@ from tests.llm.corpus import CLASHING_NAMES, bag, odd_rows, prose, tokenizer_fil
 from tests.support import assert_matches_sql, data_folder, run_selected
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
-QUERIES = {
-    query.__name__: query
-    for query in (
-        queries.token_counts,
-        queries.source_mix,
-        queries.quality_scores,
-        queries.nearest_vectors,
-        queries.benchmark_contamination,
-        queries.toxicity_scores,
-        queries.repeated_substrings,
-        queries.near_duplicate_groups,
-        queries.license_scan,
-        queries.token_export,
-        corpus_pipeline.run,
-    )
-}
+QUERIES = {query.__name__: query for query in (*queries.QUERIES, corpus_pipeline.run)}
 
 
 def table(folder: str, name: str = "documents") -> list[dict]:
@@ -133,7 +119,7 @@ def test_every_licence_line_is_found_and_nothing_else(spark, generated):
     ("query", "label", "fold", "folds", "rare"),
     [(queries.quality_scores, "quality", 2, 4, 0), (queries.toxicity_scores, "toxic", 1, 3, 1)],
 )
-def test_classifiers_find_the_rare_class_without_seeing_held_out_labels(spark, tmp_path, query, label, fold, folds, rare):
+def test_classifiers_find_the_rare_class_in_unseen_rows(spark, tmp_path, query, label, fold, folds, rare):
     folder = data_folder("sf0.1")
     truth = {row["doc_id"]: row[label] for row in table(folder, "labels")}
     held_out = {i for i in truth if zlib.crc32(str(i).encode()) % folds == fold}
@@ -150,6 +136,12 @@ def test_classifiers_find_the_rare_class_without_seeing_held_out_labels(spark, t
     assert len(called & actual) > 0.85 * max(len(called), len(actual))
 
 
+def test_the_command_line_stores_a_result_beside_its_files(spark, small, tmp_path, capsys):
+    main(["token_export", small, str(tmp_path)])
+    assert "ids_crc32" in capsys.readouterr().out
+    assert bag(read_table(spark, str(tmp_path))) == bag(queries.checksums(TokenFiles(spark, f"{tmp_path}/corpus")))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The documents, the rude ones included, and the benchmark item are made up for the test.
     item = prose(999, 20)
@@ -158,14 +150,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     copies = [(300, clean[0][1]), (301, clean[-1][1] + " more")]
     leaks = [(400, f"{prose(400, 50)} {item}")]
     rows = [*odd_rows(), *clean, *toxic, *copies, *leaks]
-    extra = {name: name for name in CLASHING_NAMES}
-    docs = [{"doc_id": i, "text": text, "source": source, **extra} for (i, text), source in zip(rows, cycle(["a", "b", None]))]
+    extra, sources = {name: name for name in CLASHING_NAMES}, cycle(["a", "b", None])
+    docs = [{"doc_id": i, "text": text, "source": source, **extra} for (i, text), source in zip(rows, sources)]
     labels = [{"doc_id": i, "toxic": int(i >= 200)} for i, _ in clean + toxic]
     for name, content in {"documents": docs, "labels": labels, "benchmark": [{"item_id": 1, "text": item}]}.items():
         pq.write_table(pa.Table.from_pylist(content), tmp_path / f"{name}.parquet")
 
     result = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    stages = [read_table(spark, f"{tmp_path}/out/{name}").toArrow().to_pylist() for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [read_table(spark, f"{tmp_path}/out/{name}").toArrow().to_pylist() for name in names]
     assert all(doc in docs for stage in stages for doc in stage)
     detoxified, distinct, decontaminated, mixed = (Counter(doc["doc_id"] for doc in stage) for stage in stages)
     assert Counter(i for i, _ in rows) - detoxified == Counter(i for i, _ in toxic)
@@ -175,5 +168,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     ids = encoded([doc["text"] for doc in stages[-1]])
     stored = TokenFiles(spark, f"{tmp_path}/out/corpus").documents().collect()
-    assert Counter((row.doc_id, *row.ids) for row in stored) == Counter((doc["doc_id"], *own, 0) for doc, own in zip(stages[-1], ids))
+    expected = Counter((doc["doc_id"], *own, 0) for doc, own in zip(stages[-1], ids))
+    assert Counter((row.doc_id, *row.ids) for row in stored) == expected
     assert Counter(row.doc_id for row in result.collect()) == mixed

@@ -25,10 +25,8 @@ ROWS = [
 def expected() -> list[tuple]:
     prints = [(i, brute_force.simhash(text)) for i, text in ROWS]
     groups = brute_force.hamming_components({fingerprint for _, fingerprint in prints}, 4)
-    return [
-        (i, fingerprint, min((j for j, other in prints if other in groups[fingerprint] and j is not None), default=None))
-        for i, fingerprint in prints
-    ]
+    named = [(i, fingerprint) for i, fingerprint in prints if i is not None]
+    return [(i, own, min((j for j, other in named if other in groups[own]), default=None)) for i, own in prints]
 
 
 def test_fingerprints_and_components_equal_brute_force(spark, expected):
@@ -46,7 +44,9 @@ def test_exactly_one_unchanged_row_of_each_component_stays(spark, expected):
     assert Counter(row[0] for row in kept.elements()) == Counter(least for least, _ in groups)
 
 
-@pytest.mark.parametrize(("max_distance", "shared_blocks", "tile_size"), [(4, 1, 1024), (4, 2, 40), (7, 1, 60), (1, 3, 50)])
+@pytest.mark.parametrize(
+    ("max_distance", "shared_blocks", "tile_size"), [(4, 1, 1024), (4, 2, 40), (7, 1, 60), (1, 3, 50)]
+)
 def test_links_connect_what_all_close_pairs_do(spark, max_distance, shared_blocks, tile_size):
     rng = random.Random(max_distance)
 

@@ -27,7 +27,7 @@ def assert_equals_brute_force(spark, rows, length, keep_first, **options):
         removed = {offset for span in spans for offset in range(*span)}
         expected[i, len(text), tuple(spans), bytes(byte for at, byte in enumerate(text) if at not in removed)] += 1
     found = remove_repeats(documents(spark, rows), length, keep_first=keep_first, **options).collect()
-    assert Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in found) == expected
+    assert Counter((row.doc_id, row.n_bytes, tuple(row.spans), bytes(row.kept)) for row in found) == expected
 
 
 @given(st.text("ab\x00", min_size=8, max_size=80), st.integers(1, 8))
@@ -76,4 +76,4 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, l
 
 def test_a_character_cut_in_two_is_replaced_in_the_text(spark):
     found = remove_repeats(documents(spark, [(1, "abcdé"), (2, "abcdè!")]), 4).orderBy("doc_id").collect()
-    assert [(bytes(row.kept), row.kept_text) for row in found] == [("abcdé".encode(), "abcdé"), (b"\xa8!", "�!")]
+    assert [(bytes(row.kept), row.kept_text) for row in found] == [("abcdé".encode(), "abcdé"), (b"\xa8!", "\ufffd!")]
