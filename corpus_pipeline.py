@@ -7,6 +7,8 @@ texts are documents without words, of which the deduplication keeps one. An empt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
@@ -14,6 +16,7 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.token_files import write_token_files
 from tallyhouse.runtime import scratch_folder
+from tallyhouse.session import build_session
 from tallyhouse.sinks.versions import publish
 
 
@@ -65,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         options = {"location": f"{output}/corpus"} if stage is tokenize else {}
         docs = publish(stage(spark, docs, sf_dir, **options), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to store the stages' results and the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.tables, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
