@@ -46,6 +46,7 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     *,
+    skip_own: bool = True,
     slices: int = 2,
     query_block: int = 2048,
     row_block: int = 8192,
@@ -54,8 +55,9 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, id and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
-    Vectors are arrays of integers. A candidate with the query's own id is skipped, and ties go to the
-    smaller id. Scores that could exceed 62 bits are an error.
+    Vectors are arrays of integers, and ties go to the smaller id. With ``skip_own`` a query that is also a
+    candidate does not find its own row, but does find copies of it. Scores that could exceed 62 bits are
+    an error.
 
     A row with a null id, a null vector or a null component takes no part. A shorter or empty vector is
     padded with zeros. Repeated candidates are each ranked, and repeated queries each answered. An empty
@@ -66,31 +68,35 @@ def top_inner_products(
     asking, query_blocks = _blocks(queries, "query", query_block, id_column, vector_column)
     rows, row_blocks = _blocks(candidates, "row", row_block, id_column, vector_column)
     tasks = min(query_blocks * row_blocks, shuffle_partitions(queries.sparkSession))
+    depth = k + skip_own
 
     def tiles(blocks: DataFrame) -> DataFrame:
         left, right = _dealt(blocks, "row_block", row_blocks, tasks), _dealt(rows, "query_block", query_blocks, tasks)
         return left.join(right.hint("merge"), ["query_block", "row_block"])
 
     def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (lists.best_named(k) for lists in _score_lists(batch, slices))
+        return (lists.best_named(depth) for lists in _score_lists(batch, slices))
 
     def resolve(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (lists.reaching_cutoff(k) for lists in _score_lists(batch, slices))
+        return (lists.reaching_cutoff(depth) for lists in _score_lists(batch, slices))
 
-    entries = "query_block bigint, query int, query_id bigint, id bigint, score bigint"
+    entries = "query_block bigint, query int, query_id bigint, id bigint, score bigint, own boolean"
     rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "id"))
     cutoffs = (
         map_batches(tiles(asking), entries, gather)
         .withColumn("rank", rank)
-        .where(F.col("rank") == k)
+        .where(F.col("rank") == depth)
         .groupBy("query_block")
         .agg(F.map_from_entries(F.collect_list(F.struct("query", "score"))).alias("cutoffs"))
     )
+    own_rank = F.min(F.when(F.col("own") & skip_own, F.col("rank"))).over(Window.partitionBy(*_QUERY))
     return (
         map_batches(tiles(asking.join(materialize(cutoffs), "query_block", "left")), entries, resolve)
         .withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
+        .where(F.col("rank") <= depth)
+        .withColumn("skipped", F.coalesce(own_rank, F.lit(k + 1)))
+        .where("rank <> skipped")
+        .select("query_id", F.expr("rank - int(rank > skipped) AS rank"), F.col("id").alias(id_column), "score")
     )
 
 
@@ -100,13 +106,14 @@ class _ScoreLists(NamedTuple):
     query_block: int
     queries: np.ndarray
     query_ids: np.ndarray
+    own_scores: np.ndarray
     cutoffs: np.ndarray
     row_ids: np.ndarray
     partial: np.ndarray
 
     def best_named(self, k: int) -> Columns:
-        """Phase 1: the best of the rows that head a list. Lists name one more, which may be the query."""
-        depth = min(k + 1, len(self.row_ids))
+        """Phase 1: the best of the rows that head a list."""
+        depth = min(k, len(self.row_ids))
         named = np.zeros(self.partial.shape[1:], bool)
         for scores in self.partial:
             np.put_along_axis(named, np.argpartition(scores, -depth)[:, -depth:], True, axis=1)
@@ -122,12 +129,13 @@ class _ScoreLists(NamedTuple):
     def _resolved(self, chosen: np.ndarray, k: int) -> Columns:
         query, row = np.divmod(np.flatnonzero(chosen), len(self.row_ids))
         scores = self.partial[:, query, row].sum(axis=0).astype(np.int64)
-        good = np.flatnonzero((scores >= self.cutoffs[query]) & (self.row_ids[row] != self.query_ids[query]))
+        good = np.flatnonzero(scores >= self.cutoffs[query])
         # Rows lie in order of id and the sort is stable, which settles ties.
         good = good[np.lexsort([-scores[good], query[good]])]
         best = good[np.arange(len(good)) - np.searchsorted(query[good], query[good]) < k]
-        query, block = query[best], np.full(len(best), self.query_block)
-        return [block, self.queries[query], self.query_ids[query], self.row_ids[row[best]], scores[best]]
+        query, ids, scores = query[best], self.row_ids[row[best]], scores[best]
+        own = (ids == self.query_ids[query]) & (scores == self.own_scores[query])
+        return [np.full(len(best), self.query_block), self.queries[query], self.query_ids[query], ids, scores, own]
 
 
 def _score_lists(tiles: pa.RecordBatch, slices: int) -> Iterator[_ScoreLists]:
@@ -144,10 +152,12 @@ def _score_lists(tiles: pa.RecordBatch, slices: int) -> Iterator[_ScoreLists]:
         cutoffs = np.full(len(queries), -largest)
         for query, cutoff in tile.get("cutoffs") or []:
             cutoffs[query] = max(min(cutoff, largest + 1), -largest)
+        own_scores = np.square(queries, dtype=np.int64).sum(axis=1)
         step = max(_SCORES_AT_ONCE // len(rows), 1)
         for some in np.split(np.arange(len(queries)), range(step, len(queries), step)):
             partial = np.stack([left[some] @ right.T for left, right in zip(query_slices, row_slices)])
-            yield _ScoreLists(tile["query_block"], some, query_ids[some], cutoffs[some], row_ids, partial)
+            asked = (some, query_ids[some], own_scores[some], cutoffs[some])
+            yield _ScoreLists(tile["query_block"], *asked, row_ids, partial)
 
 
 def _magnitude(vectors: np.ndarray) -> int:

@@ -77,14 +77,16 @@ def contamination(text: str | None, items: list[tuple], window: int) -> tuple[in
 
 
 def top_inner_products(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
-    """Query id, rank, candidate id and score."""
+    """Query id, rank, candidate id and score, for queries that are among the candidates."""
 
     def usable(rows: list[tuple]) -> list[tuple]:
         return [(i, vector) for i, vector in rows if i is not None and vector is not None and None not in vector]
 
     found = []
     for query, asked in usable(queries):
-        scores = [(-sum(a * b for a, b in zip(asked, vector)), i) for i, vector in usable(candidates) if i != query]
+        others = usable(candidates)
+        others.remove((query, asked))
+        scores = [(-sum(a * b for a, b in zip(asked, vector)), i) for i, vector in others]
         found += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], start=1)]
     return found
 

@@ -36,6 +36,12 @@ def test_odd_vectors_and_too_few_candidates(spark, k):
     assert bag(found) == Counter(brute_force.top_inner_products(rows, rows, k))
 
 
+def test_a_query_may_be_allowed_to_find_itself(spark):
+    table = documents(spark, [(1, [3]), (2, [2]), (3, [-1])], SCHEMA)
+    found = top_inner_products(table, table, 1, skip_own=False)
+    assert bag(found) == Counter([(1, 1, 1, 9), (2, 1, 1, 6), (3, 1, 3, 1)])
+
+
 def test_scores_that_could_overflow_are_refused(spark):
     table = documents(spark, [(1, [2**40]), (2, [2**40])], SCHEMA)
     with pytest.raises(Exception, match="may not fit"):
