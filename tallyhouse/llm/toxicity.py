@@ -8,7 +8,7 @@ of a word share what is learnt.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,10 @@ from tallyhouse.llm.rows import store
 from tallyhouse.llm.tasks import PART_BYTES, Columns, annotate, map_batches, per_worker
 from tallyhouse.llm.texts import PUNCTUATION, Texts, Words
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.runtime import shuffle_partitions
+from tallyhouse.runtime import materialize, shuffle_partitions
 
 _BUCKET_BITS = 22
+_EXAMPLES_PER_TASK = 1000
 _STEM_BYTES = (5, 7)
 # In texts much longer than this, a term counts by its frequency instead of its number.
 _SHORT_TEXT_WORDS = 100
@@ -58,14 +59,17 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Fit on at most ``max_examples`` of the documents that ``labels`` marks 0 or 1, chosen by hash.
 
-        Spark counts their terms and picks up to ``max_features``. Only the examples' values for those
-        are gathered, for :meth:`FactorizationMachine.fit`, which also takes the ``training`` settings.
+        Each class gets half of that bound, so that toxic examples count however rare they are; the bias is
+        then set back to the true shares. Spark counts the examples' terms and picks up to ``max_features``.
+        Only their values are gathered, for :meth:`FactorizationMachine.fit`, which takes ``training``.
 
         Null and conflicting labels are skipped, and copies of a labelled text count once. Unless both
         classes have examples, the score is the smoothed share of 1s, which is 0.5 without any.
         """
-        labels = usable_labels(labels, id_column, label_column)
-        examples = _examples(docs, labels, max_examples, id_column, text_column)
+        if max_examples < 2:
+            raise ValueError("max_examples must leave room for both classes.")
+        texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+        examples, odds_shift = _examples(texts, usable_labels(labels, id_column, label_column), max_examples // 2)
         buckets, telling = _choose_buckets(examples, max_features)
         feature_of = per_worker(docs.sparkSession, _feature_table, buckets)
 
@@ -80,7 +84,7 @@ class ToxicityModel:
         rows = SparseRows(bounds, features.flatten().to_numpy(), values.flatten().to_numpy())
         training.setdefault("weight_penalty", np.where(telling, _TELLING_PENALTY, _COMMON_PENALTY))
         machine = FactorizationMachine.fit(rows, table["label"].to_numpy(), len(buckets), **training)
-        return cls(buckets, machine)
+        return cls(buckets, replace(machine, bias=machine.bias - odds_shift))
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """``docs`` with a ``score`` from 0 to 1, which depends on the whole text and nothing else.
@@ -101,14 +105,16 @@ class ToxicityModel:
         return self.score(rows).where(F.col("score") < threshold).select("row.*")
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int, id_column: str, text_column: str) -> DataFrame:
-    """At most ``limit`` distinct rows of ``text`` and ``label``, with a ``lot`` that fixes their order."""
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    present = labels.join(rows.select("id").distinct(), "id", "left_semi")
-    chosen = join_lookup(rows, present.orderBy(F.xxhash64("id")).limit(limit), ["id"])
+def _examples(texts: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, float]:
+    """Distinct rows of ``text``, ``label`` and a ``lot`` that orders them; and how the choice shifts the log-odds."""
+    present = materialize(labels.join(texts.select("id").distinct(), "id", "left_semi"))
+    sizes = present.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    clean, toxic = (present.where(F.col("label") == label).orderBy(F.xxhash64("id")) for label in (0, 1))
+    chosen = join_lookup(texts, clean.limit(per_class).union(toxic.limit(per_class)), ["id"])
     distinct = chosen.groupBy("id", "label").agg(F.min("text").alias("text")).drop("id").distinct()
-    spread = distinct.withColumn("lot", F.xxhash64("text", "label"))
-    return store(spread.repartition(min(shuffle_partitions(docs.sparkSession), limit // 1000 + 1), "lot"), "examples")
+    tasks = min(shuffle_partitions(texts.sparkSession), min(sum(sizes), 2 * per_class) // _EXAMPLES_PER_TASK + 1)
+    spread = distinct.withColumn("lot", F.xxhash64("text", "label")).repartition(tasks, "lot")
+    return store(spread, "examples"), np.log(max(sizes[0], per_class) / max(sizes[1], per_class))
 
 
 def _choose_buckets(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
