@@ -175,7 +175,8 @@ def _spanning_links(values: np.ndarray, tiles: np.ndarray, pivots: np.ndarray, m
     table = np.bitwise_count(values[:, None] ^ pivots).astype(np.int8)
     # Sorted by the first coordinate, a fingerprint's candidates are the few that follow it.
     line = tiles * 128 + table[:, 0]
-    order = np.argsort(line)
+    # Ties go by value, so that a task that is run again reports the very same links.
+    order = np.lexsort([values, line])
     line, values, table = line[order], values[order], table[order]
     reach = np.searchsorted(line, line + max_distance, "right")
     roots, searching = np.arange(len(values)), np.arange(len(values))

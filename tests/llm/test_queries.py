@@ -123,7 +123,7 @@ def test_classifiers_find_the_rare_class_in_unseen_rows(spark, tmp_path, query,
     folder = data_folder("sf0.1")
     truth = {row["doc_id"]: row[label] for row in table(folder, "labels")}
     held_out = {i for i in truth if zlib.crc32(str(i).encode()) % folds == fold}
-    # Held-out labels are turned round, so a model that learnt from them would fail.
+    # Held-out labels are inverted, so a model that learnt from them would fail.
     misleading = [1 - value if i in held_out else value for i, value in truth.items()]
     pq.write_table(pa.table({"doc_id": list(truth), label: misleading}), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(Path(folder, "documents.parquet"))

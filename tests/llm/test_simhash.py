@@ -60,5 +60,9 @@ def test_links_connect_what_all_close_pairs_do(spark, max_distance, shared_block
     values = {value - 2**64 * (value >> 63) for value in unsigned}
     table = small_table(spark, zip(values), "fingerprint bigint")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
-        links = fingerprint_links(table, max_distance, tile_size=tile_size, shared_blocks=shared_blocks).collect()
+        links, again = (
+            fingerprint_links(rows, max_distance, tile_size=tile_size, shared_blocks=shared_blocks).collect()
+            for rows in (table, table.repartition(5))
+        )
+    assert set(links) == set(again)
     assert brute_force.components(values, links) == brute_force.hamming_components(values, max_distance)

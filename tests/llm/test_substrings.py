@@ -60,10 +60,10 @@ def test_repeats_of_exactly_the_length_go_and_shorter_ones_stay(spark, keep_firs
 
 @pytest.mark.parametrize(("length", "keep_first"), [(1, True), (12, False), (40, True)])
 def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, length, keep_first):
-    rounds = []
+    attempts = []
 
     def anchors(strings, length, choices, seed, original=substrings._anchors):
-        rounds.append(choices)
+        attempts.append(choices)
         return original(strings, length, choices, seed)
 
     monkeypatch.setattr(substrings, "_anchors", anchors)
@@ -71,7 +71,7 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, l
     rows = [(i, "".join([*rng.choices("ab", k=50), passage, *rng.choices("abé", k=30)])) for i in range(60)]
     with as_if_large(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         assert_equals_brute_force(spark, rows, length, keep_first, max_group_windows=100)
-    assert len(rounds) > 1
+    assert len(attempts) > 1
 
 
 def test_a_character_cut_in_two_is_replaced_in_the_text(spark):
