@@ -81,6 +81,12 @@ def activity_before_loans(loan: DataFrame, trans: DataFrame) -> DataFrame:
     )
 
 
+def lowest_balances(loan: DataFrame, trans: DataFrame) -> DataFrame:
+    """``min_balance`` before each loan of known status that has one, and whether the loan is ``troubled``."""
+    histories = activity_before_loans(loan.where(F.col("status").isin(*LOAN_STATUS_CODES)), trans)
+    return histories.select("min_balance", F.col("status").isin(*TROUBLED_STATUSES).alias("troubled")).dropna()
+
+
 def early_warning_table(star: DerivedStar) -> DataFrame:
     """The loans of known status: ``WARNING_FEATURES``, and ``outcome``, troubled or in order."""
     loans = star.bank["loan"].where(F.col("status").isin(*LOAN_STATUS_CODES))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import whole_cents
+from tallyhouse.operators.ordering import with_total_before
 from tallyhouse.runtime import collect_bounded, materialize
 
 # A confusion matrix has a row for every pair of classes.
@@ -62,6 +63,31 @@ def confusion_matrix(predictions: DataFrame, truth: str, predicted: str) -> Data
     )
 
 
+def threshold_curve(rows: DataFrame, score: str, positive: str) -> DataFrame:
+    """What flagging all rows up to each distinct ``score`` would achieve, where ``positive`` is a boolean.
+
+    Per ``threshold``: the rows ``flagged``, the ``hits`` among them, ``precision``, ``recall`` and
+    ``false_positive_rate``; and on every row ``roc_auc``, with ties counting half. A ratio without a
+    divisor is null. The running counts come from a distributed sort, so no task sees all thresholds.
+    """
+    counts = rows.groupBy(F.col(score).alias("threshold")).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~F.col(positive)).alias("negatives")
+    )
+    steps = with_total_before(materialize(counts), ["threshold"], "positives", negatives_before="negatives")
+    totals = steps.selectExpr("sum(positives)", "sum(negatives)", "sum(negatives * (total_before + positives / 2))")
+    positives, negatives, pairs_in_order = (F.lit(total).cast("double") for total in totals.first())
+    hits, false_alarms = F.expr("total_before + positives"), F.expr("negatives_before + negatives")
+    return steps.select(
+        "threshold",
+        (hits + false_alarms).alias("flagged"),
+        hits.alias("hits"),
+        (hits / (hits + false_alarms)).alias("precision"),
+        F.try_divide(hits, positives).alias("recall"),
+        F.try_divide(false_alarms, negatives).alias("false_positive_rate"),
+        F.try_divide(pairs_in_order, positives * negatives).alias("roc_auc"),
+    )
+
+
 def regression_scores(
     predictions: DataFrame, truth: str, predicted: str, by: Sequence[str] = ()
 ) -> DataFrame:

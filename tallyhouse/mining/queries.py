@@ -8,14 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features.clients import SEGMENT_FEATURES, client_profile
+from tallyhouse.features.loans import lowest_balances
 from tallyhouse.mining import classification, forecasting, insights, scorecard, segmentation
 from tallyhouse.mining.classification import CREDIT_RELIABILITY, LOAN_STATUS
 from tallyhouse.mining.clustering import kmeans, ward
 from tallyhouse.mining.forecasting import VOLUME_FORECAST, VolumeForecast
+from tallyhouse.mining.metrics import threshold_curve
 from tallyhouse.mining.scoring import score_unlabelled_loans
 from tallyhouse.mining.segmentation import CLIENT_SEGMENTS, SEGMENTS, client_points
 from tallyhouse.mining.task import MiningTask
 from tallyhouse.runtime import scratch_folder
+from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse.star import open_star
 
 
@@ -54,6 +57,13 @@ def task_early_warning(spark: SparkSession, folder: str, output: str | None = No
     return _run(classification.EARLY_WARNING, spark, folder, output)
 
 
+def loan_risk_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall and precision at every threshold, if a low balance before a loan is taken as a warning."""
+    bank = BankTables.from_parquet(spark, folder)
+    curve = threshold_curve(lowest_balances(bank["loan"], bank["trans"]), "min_balance", "troubled")
+    return curve.withColumnRenamed("hits", "troubled_flagged")
+
+
 def loan_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The loans divided 70/30 into training and test rows, keeping the share of every status."""
     return LOAN_STATUS.split(open_star(spark, folder)).rows.drop(*LOAN_STATUS.features)

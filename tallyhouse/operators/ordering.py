@@ -45,19 +45,22 @@ def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataF
     return placed.select(*rows.columns, F.expr(f"_serial + {shift}").alias("position")), total
 
 
-def with_total_before(rows: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
+def with_total_before(rows: DataFrame, order: Sequence[Column | str], size: str, **further: str) -> DataFrame:
     """Add ``total_before``: the sum of the integer column ``size`` over all earlier rows by ``order``.
 
-    Each task adds up only its own range of the sorted rows, and is told the total of the ranges before.
+    ``further`` names more such totals and their columns. Each task adds up only its own range of the
+    sorted rows, and is told the totals of the ranges before.
     """
-    placed = _in_sorted_ranges(rows, order)
-    totals = dict(sorted(placed.groupBy("_range").sum(size).fillna(0).collect()))
-    shifts = small_table(
-        rows.sparkSession, zip(totals, accumulate(totals.values(), initial=0)), "_range int, _shift bigint"
-    )
+    placed, columns = _in_sorted_ranges(rows, order), {"total_before": size, **further}
+    ranges = sorted(placed.groupBy("_range").agg(*map(F.sum, columns.values())).fillna(0).collect())
+    starts = accumulate((row[1:] for row in ranges), lambda *pair: [*map(sum, zip(*pair))], initial=[0] * len(columns))
+    shifts = small_table(rows.sparkSession, zip((row[0] for row in ranges), starts), "_range int, _shift array<bigint>")
     earlier = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("_shift") + F.coalesce(F.sum(size).over(earlier), F.lit(0))
-    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, total.alias("total_before"))
+    totals = [
+        (F.col("_shift")[place] + F.coalesce(F.sum(column).over(earlier), F.lit(0))).alias(name)
+        for place, (name, column) in enumerate(columns.items())
+    ]
+    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, *totals)
 
 
 def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

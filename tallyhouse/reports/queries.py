@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.reports import accounts, cubes, estimates, pivots, summaries
+from tallyhouse.reports import accounts, arrears, cubes, estimates, pivots, summaries
 from tallyhouse.reports.slicing import CubeView
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sinks.versions import publish
@@ -134,6 +134,12 @@ def linked_client_groups(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.linked_groups(bank["disp"], bank["loan"])
 
 
+def loan_arrears_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Instalments owed against instalments posted, per borrowing account and month."""
+    bank = BankTables.from_parquet(spark, folder)
+    return arrears.arrears_history(bank["loan"], bank["trans"])
+
+
 def _stored_pivot(
     spark: SparkSession, folder: str, pivot: pivots.YearlyPivot, output: str | None
 ) -> DataFrame:
