@@ -11,7 +11,9 @@ from tallyhouse.maintenance import backfill as backfill_module
 from tallyhouse.maintenance.backfill import YearlyBackfill
 from tallyhouse.maintenance.merges import merge_trans_changes, upsert_accounts
 from tallyhouse.maintenance.queries import pivot_incremental_refresh
+from tallyhouse.maintenance.snapshots import diff_snapshots
 from tallyhouse.maintenance.totals import CorrectableTotals
+from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.versions import read_table
@@ -102,6 +104,18 @@ def test_the_quarantine_keeps_the_invalid_changes_of_all_merges_once(spark, mess
     assert rows_of(read_table(spark, f"{tmp_path}/quarantine").drop("reason")) == rows_of(invalid)
 
 
+def test_snapshots_differ_by_key_exactly_and_with_nulls(spark):
+    schema = "id int, text string, amount double"
+    old = [(1, None, 1.0), (1, None, 1.0), (2, "a", 1.0), (3, None, 2.0), (4, "a", None)]
+    new = [(1, None, 1.0), (2, "A", 1.0), (2, "A", 1.0), (3, "", None), (5, None, None)]
+    assert rows_of(diff_snapshots(small_table(spark, old, schema), small_table(spark, new, schema), "id")) == [
+        ("D", 4, None, None, None),
+        ("I", 5, None, None, None),
+        ("U", 2, "A", 1.0, "text"),
+        ("U", 3, "", None, "text,amount"),
+    ]
+
+
 def test_a_backfill_resumes_without_rewriting_complete_years(spark, tiny, tmp_path, monkeypatch):
     star = open_star(spark, tiny)
     assert YearlyBackfill(star, str(tmp_path)).resume(max_years=2) == [None, 1997]
