@@ -11,14 +11,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import MalformedSourceError, MissingTableError
+from tallyhouse.maintenance.snapshots import derive_trans_changes
+from tallyhouse.plans.calendar import build_calendar
 from tallyhouse.plans.dashboard import export_dashboard
+from tallyhouse.plans.gate import receive_delivery
 from tallyhouse.plans.mining import run_mining
-from tallyhouse.plans.warehouse import build_warehouse, control_totals, folder_calendar
+from tallyhouse.plans.warehouse import build_warehouse, control_totals
 from tallyhouse.reports.slicing import CubeView
 from tallyhouse.session import build_session
 from tallyhouse.sinks.versions import publish
 from tallyhouse.sources.bank import BankTables
-from tallyhouse.sources.folder import load_folder
+from tallyhouse.sources.folder import load_compressed, load_folder
 from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
 from tallyhouse.streaming.job import read_inbox
@@ -69,10 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _inspect(spark: SparkSession, options: Options) -> DataFrame:
-    """Load a folder of delimited files without schemas; show its tables, their types, one table or their calendar."""
-    folder = load_folder(spark, options.input)
-    if options.calendar:
-        return folder_calendar(spark, folder)
+    """Load a folder of delimited files without schemas; show its tables, their types or one table."""
+    folder = (load_compressed if options.compressed else load_folder)(spark, options.input)
     if not options.table:
         return folder.schema_report() if options.types else folder.load_report()
     table = folder.get(options.table)
@@ -91,6 +92,21 @@ def _warehouse(spark: SparkSession, options: Options) -> DataFrame:
     return control_totals(build_warehouse(spark, options.input, options.output, options.multiline))
 
 
+def _deliver(spark: SparkSession, options: Options) -> DataFrame:
+    """Check a delivered folder, and publish it as the warehouse or refuse it; show all deliveries."""
+    return receive_delivery(spark, options.input, options.output).sort("delivery", ascending=False)
+
+
+def _calendar(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the calendar over all dated files of a folder, with each day's coverage."""
+    return build_calendar(spark, options.input, options.output)
+
+
+def _diff(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the changes between two stored snapshots of the transactions."""
+    return derive_trans_changes(spark, options.old, options.new, options.output)
+
+
 def _dashboard(spark: SparkSession, options: Options) -> DataFrame:
     """Export the four yearly pivots as JSON records from a folder of delimited files."""
     return export_dashboard(spark, options.input, options.output, options.multiline)
@@ -143,10 +159,12 @@ def _parser() -> argparse.ArgumentParser:
 
     inspecting = command(_inspect, "input")
     inspecting.add_argument("--types", action="store_true", help="show the inferred column types")
-    inspecting.add_argument("--calendar", action="store_true", help="show the days that all date columns span")
+    inspecting.add_argument("--compressed", action="store_true", help="load the .csv.gz and .csv.bz2 files instead")
     inspecting.add_argument("--table", help="show this table")
 
-    command(_ingest, "input", "output")
+    for job in (_ingest, _deliver, _calendar):
+        command(job, "input", "output")
+    command(_diff, "old", "new", "output")
     programs = [command(program, "input", "output") for program in (_warehouse, _dashboard, _mining)]
 
     slicing = command(_slice, "warehouse")

@@ -98,9 +98,10 @@ def read_typed_csv(
     ``multiline`` allows line breaks inside quoted text, but a file can then not be split between tasks.
     """
     try:
-        header = distinct_names((file := DelimitedFile.open(spark, source)).columns)
+        file = DelimitedFile.open(spark, source)
     except ValueError as error:
         raise MalformedSourceError(f"Cannot load {source.name}: {error}") from None
+    header = distinct_names(file.columns, ignore_case=True)
     if schema.names[0] not in map(str.lower, header):
         raise MalformedSourceError(f"Cannot load {source.name}: its header has no column {schema.names[0]}")
     as_text = StructType([StructField(name, StringType()) for name in [*header, _ODD_LINE]])

@@ -16,7 +16,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from tallyhouse.runtime import scratch_folder, small_table
 from tallyhouse.sources.files import FileInfo, copy, find, first_line, list_folder, literal_path
 
 EXTENSION = ".csv"
+COMPRESSED_EXTENSIONS = (".csv.gz", ".csv.bz2")
 _PARTS = "part-*"
 PARTS_MARKER = "_SUCCESS"
 # Stands for a missing value, as an empty field does.
@@ -73,12 +74,14 @@ class DelimitedFile:
         return next(csv.reader([self.header], delimiter=";"))
 
 
-def delimited_files(spark: SparkSession, folder: str, prefix: str = "") -> list[FileInfo]:
-    """The ``.csv`` files directly in ``folder``, whole or in parts. Case matters."""
+def delimited_files(
+    spark: SparkSession, folder: str, prefix: str = "", endings: tuple[str, ...] = (EXTENSION,)
+) -> list[FileInfo]:
+    """The files with one of ``endings`` directly in ``folder``, whole or in parts. Case matters."""
     return [
         file
         for file in list_folder(spark, folder)
-        if file.name.startswith(prefix) and file.name.endswith(EXTENSION)
+        if file.name.startswith(prefix) and file.name.endswith(endings)
         if not file.is_folder or any(part.name == PARTS_MARKER for part in list_folder(spark, file.path))
     ]
 
@@ -99,13 +102,15 @@ def read_lines(spark: SparkSession, files: Sequence[DelimitedFile]) -> DataFrame
     return stack(scans)
 
 
-def distinct_names(names: Sequence[str]) -> list[str]:
-    """Header names as column names: a name that comes again, in any case, gets ``.1``, ``.2`` and so on."""
-    taken: dict[str, str] = {}
+def distinct_names(names: Sequence[str], ignore_case: bool = False) -> list[str]:
+    """Header names as column names: one that comes again gets the lowest of ``.1``, ``.2``, ... that is unused."""
+    spelling = str.lower if ignore_case else str
+    in_header, taken = set(map(spelling, names)), {}
     for name in names:
-        options = chain([name], (f"{name}.{number}" for number in count(1)))
-        free = next(option for option in options if option.lower() not in taken)
-        taken[free.lower()] = free
+        if spelling(name) in taken:
+            options = (f"{name}.{number}" for number in count(1))
+            name = next(option for option in options if spelling(option) not in in_header | taken.keys())
+        taken[spelling(name)] = name
     return list(taken.values())
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import join_lookup
 from tallyhouse.runtime import small_table
 from tallyhouse.sources.delimited import (
+    COMPRESSED_EXTENSIONS,
     EXTENSION,
     DelimitedFile,
     delimited_files,
@@ -57,8 +58,10 @@ class CsvTables:
     table, and the others still load. One scan of all files decides status, types and counts.
     """
 
-    def __init__(self, spark: SparkSession, files: Sequence[FileInfo]):
+    def __init__(self, spark: SparkSession, files: Sequence[FileInfo], skip_blank_lines: bool = False):
+        """With ``skip_blank_lines``, lines of only spaces are skipped like empty ones."""
         self._spark = spark
+        self._skip_blank_lines = skip_blank_lines
         found: dict[str, FileTable] = {}
         readable = []
         for entry in files:
@@ -66,10 +69,11 @@ class CsvTables:
                 readable.append(DelimitedFile.open(spark, entry))
             except (ValueError, OSError) as error:
                 found[entry.name] = FileTable(error=str(error))
-        statistics = _field_statistics(spark, readable)
+        statistics = _field_statistics(self._lines(readable), readable)
         found |= {file.name: _conclude(file, statistics[file.name]) for file in readable}
 
-        self._tables = {name.removesuffix(EXTENSION): found[name] for name in sorted(found)}
+        names = distinct_names([_table_name(name) for name in sorted(found)])
+        self._tables = {table: found[name] for table, name in zip(names, sorted(found))}
         for name, cause in self.failures().items():
             log.warning("Table %s could not be loaded: %s", name, cause)
 
@@ -82,14 +86,14 @@ class CsvTables:
         return {name: table.error for name, table in self._tables.items() if table.error}
 
     def get(self, name: str) -> DataFrame | None:
-        """The table with its inferred types; None for an unknown name."""
+        """The table with its inferred types and with column names that Spark can tell apart; None if unknown."""
         table = self._tables.get(name)
         if table is None:
             return None
         if table.error:
             return self._spark.range(0).select()
         header = F.lit(table.file.header)
-        lines = read_lines(self._spark, [table.file]).select("line_text")
+        lines = self._lines([table.file]).select("line_text")
         repeats = self._spark.range(table.repeated_headers).select(header)
         data = lines.where(F.col("line_text") != header).union(repeats)
         texts = data.select(split_fields("line_text").alias("fields")).select(
@@ -101,7 +105,17 @@ class CsvTables:
                 for i, column in enumerate(table.columns)
             )
         )
-        return typed.toDF(*distinct_names([column.name for column in table.columns]))
+        ignore_case = self._spark.conf.get("spark.sql.caseSensitive").lower() == "false"
+        return typed.toDF(*distinct_names(distinct_names(table.file.columns), ignore_case))
+
+    def column_texts(self, column: str) -> DataFrame:
+        """``file_name`` and unparsed ``text`` of a column in all loaded tables that have it, headers left out."""
+        files = [table.file for table in self._tables.values() if table.file and column in table.file.columns]
+        places = [(file.name, file.header, file.columns.index(column)) for file in files]
+        layouts = small_table(self._spark, places, "file_name string, header string, place int")
+        lines = join_lookup(self._lines(files), layouts, ["file_name"]).where("line_text <> header")
+        fields = lines.withColumn("field", F.get(split_fields("line_text"), "place"))
+        return fields.select("file_name", field_text("field").alias("text"))
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -141,31 +155,63 @@ class CsvTables:
             "null_count bigint",
         )
 
+    def file_report(self) -> DataFrame:
+        """Each column of the loaded files under its unique name, with its type, rows and nulls."""
+        rows = [
+            (table.file.name, place + 1, name, column.data_type, table.row_count, column.null_count)
+            for table in self._tables.values()
+            if table.file
+            for place, (name, column) in enumerate(zip(distinct_names(table.file.columns), table.columns))
+        ]
+        return small_table(
+            self._spark,
+            rows,
+            "file_name string, column_position int, column_name string, inferred_type string, "
+            "row_count bigint, null_count bigint",
+        )
+
+    def _lines(self, files: Sequence[DelimitedFile]) -> DataFrame:
+        lines = read_lines(self._spark, files)
+        return lines.where("trim(line_text) <> ''") if self._skip_blank_lines else lines
+
 
 def load_folder(spark: SparkSession, folder: str) -> CsvTables:
     """Every ``.csv`` file directly in ``folder``."""
     return CsvTables(spark, delimited_files(spark, folder))
 
 
+def load_compressed(spark: SparkSession, folder: str) -> CsvTables:
+    """Every ``.csv.gz`` and ``.csv.bz2`` file directly in ``folder``, as other systems export them.
+
+    Byte order marks, CRLF endings and lines of only spaces are no data. A gzip file cannot be split
+    between tasks, so a large one should come in parts.
+    """
+    return CsvTables(spark, delimited_files(spark, folder, endings=COMPRESSED_EXTENSIONS), skip_blank_lines=True)
+
+
 def load_file(spark: SparkSession, path: str) -> DataFrame:
     """One file, compressed or not, with inferred types; an empty table, and a warning, if it cannot be loaded."""
     tables = CsvTables(spark, [describe(spark, path)])
     return tables.get(tables.names()[0])
 
 
-def _field_statistics(spark: SparkSession, files: Sequence[DelimitedFile]) -> dict[str, list[Row]]:
+def _table_name(file_name: str) -> str:
+    return min((file_name.removesuffix(ending) for ending in (EXTENSION, *COMPRESSED_EXTENSIONS)), key=len)
+
+
+def _field_statistics(lines: DataFrame, files: Sequence[DelimitedFile]) -> dict[str, list[Row]]:
     """Per file and field position: lines that reach it, values in it, and their widest type.
 
     Lines that equal the header are counted apart. All positions beyond the header count as one,
     so the result is bounded by the headers.
     """
     layouts = small_table(
-        spark,
+        lines.sparkSession,
         [(file.name, file.header, len(file.columns)) for file in files],
         "file_name string, header string, width int",
     )
     fields = (
-        join_lookup(read_lines(spark, files), layouts, ["file_name"])
+        join_lookup(lines, layouts, ["file_name"])
         .withColumn("is_header", F.expr("line_text = header"))
         .select("file_name", "width", "is_header", F.posexplode(split_fields("line_text")))
         .withColumn("text", field_text("col"))

@@ -12,6 +12,7 @@ from tallyhouse.cli import main
 from tallyhouse.definitions import sql_definition
 from tallyhouse.errors import MissingTableError
 from tallyhouse.features import clients, loans, panel
+from tallyhouse.plans import gate
 from tallyhouse.plans.dashboard import export_dashboard
 from tallyhouse.plans.mining import run_mining
 from tallyhouse.plans.queries import warehouse_update
@@ -24,7 +25,7 @@ from tallyhouse.warehouse import details
 from tallyhouse.warehouse.star import FACTS, open_star
 from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import TINY_BANK, messy_bank, write_bank, write_export
-from tests.support import assert_matches_sql, files_under, plan_of, rows_of
+from tests.support import Stopped, assert_matches_sql, files_under, plan_of, rows_of, stop
 
 ON_THE_WAREHOUSE = {
     "dim_date": lambda star: star.dimension("date"),
@@ -150,6 +151,35 @@ def test_a_broken_source_is_refused_and_the_warehouse_stays(spark, warehouse, tm
     assert files_under(warehouse.folder) == before
 
 
+def test_only_a_sound_delivery_that_is_loaded_in_full_replaces_the_warehouse(spark, tmp_path, monkeypatch):
+    # The broken files are made up for the test.
+    header, location = "trans_id;account_id;amount\n", f"{tmp_path}/warehouse"
+
+    def deliver(name: str, leave_out: tuple = (), **texts: str) -> None:
+        export = write_export(tmp_path / name, TINY_BANK, leave_out)
+        for table, text in texts.items():
+            (tmp_path / name / f"{table}.csv").write_text(text)
+        gate.receive_delivery(spark, export, location)
+
+    deliver("missing", leave_out=("disp",), trans="")
+    deliver("lenient", trans=f"{header}1;10;2.5\n2;10;1,5\n3;20\n{header}", client="client_id\n100\nclient_id\n")
+    deliver("long", card="card_id\n1;2\n", loan="")
+    deliver("void", loan="")
+    deliver("commas", trans=header.replace(";", ","))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(gate, "refresh_pivots", stop)
+        deliver("stopped", trans=header)
+    assert rows_of(gate.deliveries(spark, location)) == [
+        (1, "refused", "disp", "missing_file", 0, 0),
+        (2, "published", None, None, 3, 2.5),
+        (3, "refused", "card", "too_many_fields", 3, 2.5),
+        (4, "refused", "loan", "no_header", 3, 2.5),
+        (5, "refused", "trans", "missing_key", 3, 2.5),
+    ]
+    tables = gate.current_warehouse(spark, location).tables()
+    assert (len(tables), tables["fact_trans"].count(), tables["dim_client"].count()) == (11, 3, 2)
+
+
 def test_missing_tables_stop_the_build_before_it_writes(spark, tmp_path):
     export = write_export(tmp_path / "in", TINY_BANK, leave_out=["client", "trans"])
     with pytest.raises(MissingTableError, match="client, trans"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -13,12 +14,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.plans.warehouse import folder_calendar
+from tallyhouse.plans.calendar import build_calendar
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.versions import read_table
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.sources.delimited import WRITE_OPTIONS, field_text, split_fields
-from tallyhouse.sources.folder import load_file, load_folder
+from tallyhouse.sources.folder import load_compressed, load_file, load_folder
 from tallyhouse.sources.ingest import TransactionFiles
 from tallyhouse.sources.schemas import CARD
 from tests import support
@@ -145,10 +146,29 @@ def test_a_compressed_file_with_repeated_names_loads(spark, tmp_path):
     assert (table.columns, rows_of(table)) == (["fee", "fee.1", "Fee.2"], [(1, 2.5, "x")])
 
 
-def test_the_calendar_of_a_folder_spans_all_its_date_columns(spark, tmp_path):
-    files = {"fees.csv": "date\n971230\n", "visits.csv": "date\nsoon\n980102\n", "card.csv": "issued\n990101\n"}
-    calendar = folder_calendar(spark, load_folder(spark, folder_of(tmp_path, files | {"void.csv": ""})))
-    assert rows_of(calendar.select("date")) == [(971230,), (971231,), (980101,), (980102,)]
+def test_foreign_exports_load_with_every_column_under_a_name_of_its_own(spark, tmp_path):
+    text = "\N{BYTE ORDER MARK}a;a;a.1;a\r\n   \r\n1;x;2.5\r\n2;y;?;z\r\n".encode()
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(text))
+    (tmp_path / "two.csv.bz2").write_bytes(bz2.compress(text))
+    (tmp_path / "three.csv.gz").write_bytes(text)
+    tables = load_compressed(spark, str(tmp_path))
+    columns = [(1, "a", "bigint", 2, 0), (2, "a.2", "string", 2, 0), (3, "a.1", "double", 2, 1)]
+    columns.append((4, "a.3", "string", 2, 1))
+    assert rows_of(tables.file_report()) == [(file, *row) for file in ("one.csv.gz", "two.csv.bz2") for row in columns]
+    assert rows_of(tables.get("two").select("a", "`a.3`")) == [(1, None), (2, "z")]
+    assert list(tables.failures()) == ["three"]
+
+
+def test_the_calendar_of_a_folder_spans_the_valid_dates_of_all_loaded_tables(spark, tmp_path):
+    files = {
+        "fees.csv": 'n;date;x\n1;971230\n2;"+0980102"\n3;980103.0\n4\n',
+        "visits.csv": "date\nsoon\n980102\n980102\n980230\n",
+        "card.csv": "issued;Date\n990101;990101\n",
+        "long.csv": "date\n950101;x\n",
+    }
+    calendar = build_calendar(spark, folder_of(tmp_path / "in", files), f"{tmp_path}/out")
+    coverage = rows_of(calendar.select("date", "source_rows", "source_tables"))
+    assert coverage == [(971230, 1, 1), (971231, 0, 0), (980101, 0, 0), (980102, 3, 2)]
 
 
 def test_a_typed_file_may_have_short_lines_or_none(spark, tmp_path):
