@@ -114,6 +114,8 @@ class _JsonEncoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # It would add no tokens here, but might trim spaces off the offsets.
+        self._tokenizer.post_processor = None
         added = self._tokenizer.get_added_tokens_decoder().values()
         self.reach = self._PATTERN_REACH + max((len(token.content) for token in added), default=0)
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, processors
 
 from tallyhouse.llm import dac, token_counts, token_files
 from tallyhouse.llm.encoders import shared_encoder
@@ -83,6 +83,16 @@ def test_overlaps_widen_only_for_texts_that_do_not_align(spark, monkeypatch):
     assert attempts == [(40, [1, 2, 3, 4]), (640, [2, 3, 4]), (10240, [3, 4])]
 
 
+def test_truncation_padding_and_trimming_in_a_tokenizer_file_are_ignored(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.enable_truncation(2)
+    tokenizer.enable_padding(length=9)
+    tokenizer.normalizer, tokenizer.post_processor = normalizers.NFC(), processors.ByteLevel(trim_offsets=True)
+    tokenizer.save(f"{tmp_path}/trimming.json")
+    ids, offsets, _ = shared_encoder(spark, f"{tmp_path}/trimming.json")().locate("one two three")
+    assert (ids.tolist(), offsets.tolist()) == (library()("one two three"), [0, 3, 7])
+
+
 @given(st.integers(0, 2000), st.integers(1, 32), st.integers(0, 99))
 def test_codes_give_back_every_value_singly_and_together(length, bits, seed):
     rng = np.random.default_rng(seed)
