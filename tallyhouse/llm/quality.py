@@ -50,6 +50,8 @@ _KIND_OF_BYTE = bytes(
 )
 _SHORT_WORD_BYTES = 3
 _LEAST_VARIANCE = 1e-4
+# No text counts as further than this from the poor class, in Mahalanobis distance.
+_OUTLIER_DISTANCE = 30
 
 
 def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -105,12 +107,16 @@ class QualityModel:
         return cls(*map(Gaussian.of, means, covariances, priors))
 
     def score(self, statistics: str = "statistics") -> Column:
-        """The probability of class 1 given the column that :func:`with_statistics` adds."""
+        """The probability of class 1 given the column that :func:`with_statistics` adds.
+
+        A text far from both classes is taken as poor, and not as whichever class is a little broader there.
+        """
         poor, good = self.poor, self.good
 
         def scores(rows: pa.Array) -> pa.Array:
             points = _points(rows)
-            return pa.array(probability(good.log_density(points) - poor.log_density(points)))
+            if_poor = np.maximum(poor.log_density(points), poor.log_weight - _OUTLIER_DISTANCE**2 / 2)
+            return pa.array(probability(good.log_density(points) - if_poor))
 
         return F.arrow_udf(scores, "double")(statistics)
 

@@ -52,6 +52,14 @@ def test_the_discriminant_is_the_posterior_of_shrunk_gaussians(spark):
     assert ((found > 0.5) == labels).mean() > 0.9
 
 
+def test_junk_unlike_any_example_is_poor(spark):
+    examples = [(i, prose(i, 50 + 9 * i) if i % 2 else f"BUY{i}!! NOW!! " * 40) for i in range(80)]
+    unseen = [(100, prose(100, 300)), (101, "a" * 10_000), (102, " ".join(map(str, range(1000, 1300))))]
+    labels = documents(spark, [(i, i % 2, None) for i, _ in examples], LABELS)
+    scored = score_quality(documents(spark, examples + unseen), labels).where("doc_id >= 100")
+    assert {row.doc_id: round(row.score) for row in scored.collect()} == {100: 1, 101: 0, 102: 0}
+
+
 def test_the_machine_adds_every_pair_and_its_gradients_are_those_of_its_loss():
     rng = np.random.default_rng(0)
     machine = FactorizationMachine(rng.normal(size=1), rng.normal(size=5), rng.normal(size=(5, 3)))
