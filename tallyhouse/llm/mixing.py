@@ -145,7 +145,7 @@ class SourceMix:
         self, names: list[str | None], sizes: list[int], targets: list[Fraction]
     ) -> tuple[DataFrame, np.ndarray]:
         """How each source is cut into blocks, and its quota of blocks over all passes."""
-        block_size = sum(targets) / min(self._shards * _BLOCKS_PER_SHARD, _MAX_BLOCKS)
+        block_size = max(sum(targets) / min(self._shards * _BLOCKS_PER_SHARD, _MAX_BLOCKS), 1)
         passes = [divmod(target, size or 1) for size, target in zip(sizes, targets)]
         last_lots = self._last_lots(names, sizes, [rest for _, rest in passes])
         plans, quotas = [], []
