@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.maintenance.changes import screen_account_changes, screen_trans_changes
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import Lookup, join_lookup
+from tallyhouse.operators.skew import join_lookup
+from tallyhouse.runtime import materialize
 from tallyhouse.sinks.screening import add_to_quarantine
 from tallyhouse.warehouse.keys import ADDED_KEYS
 from tallyhouse.warehouse.star import AccountDirectory
@@ -49,19 +50,18 @@ def follow_accounts(warehouse: StoredStar, accounts: AccountDirectory, name: str
     off the stored fact and not off a log, so a run that stopped is simply repeated.
     """
     fact, key = warehouse.tracked_fact(name).storage, f"{name}_id"
-    stored = fact.read()
-    waiting = stored.where("deleted AND account_id IS NOT NULL").drop(*ADDED_KEYS).withColumn("deleted", F.lit(False))
-    loaded = stored.where("last_change_id IS NULL").select("account_id").distinct()
-    new_accounts = accounts.holders.select("account_id").join(loaded, "account_id", "left_anti")
+    stored, holders = fact.read(), accounts.holders.selectExpr("account_id", "district_id AS present")
+    existing = stored.where("deleted IS NOT TRUE")
+    placed = existing.selectExpr("account_id", "district_id", "last_change_id IS NULL AS loaded")
+    placed = materialize(placed.distinct())
+
+    moved = holders.join(placed, "account_id").where("NOT district_id <=> present").select(holders.columns).distinct()
+    relocated = join_lookup(existing, moved, ["account_id"]).withColumn("district_id", F.col("present"))
+
+    new_accounts = holders.join(placed.where("loaded"), "account_id", "left_anti")
     left_out = join_lookup(source, new_accounts, ["account_id"], "left_semi")
     left_out = join_lookup(left_out, stored.where("last_change_id IS NOT NULL").select(key), [key], "left_anti")
-    added = accounts.attach(stack([waiting, with_fact_year(left_out)]))
-
-    districts = Lookup(accounts.holders.selectExpr("account_id", "district_id AS present"), ["account_id"])
-    placed = districts.join(stored.where("deleted IS NOT TRUE"), "inner")
-    moved = placed.where("NOT district_id <=> present")
-    stale = Lookup(stack([added.select(key), moved.select(key)]).distinct(), [key])
-    if stale.row_count:
-        # An upsert replaces all rows of a key, so those that have not moved come along.
-        kept = districts.join(stale.join(stored.where("deleted IS NOT TRUE"), "left_semi"), "left")
-        fact.upsert(stack([added, kept.withColumn("district_id", F.col("present"))]))
+    waiting = stored.where("deleted AND account_id IS NOT NULL").drop(*ADDED_KEYS).withColumn("deleted", F.lit(False))
+    added = materialize(accounts.attach(stack([waiting, with_fact_year(left_out)])))
+    if not (moved.isEmpty() and added.isEmpty()):
+        fact.upsert(stack([added, relocated]))

@@ -51,7 +51,10 @@ class FactLoad(StreamJob):
         with cached(rows):
             facts = with_fact_year(self._at_start.accounts.attach(rows))
             self.warehouse.tracked_fact("trans").append(batch, facts.sortWithinPartitions(FACT_YEAR))
-            self.warehouse.write_table("dim_date", date_dimension([self.warehouse.dimension("date"), rows]))
+            calendar = self.warehouse.dimension("date")
+            extended = date_dimension([calendar, rows])
+            if extended.count() > calendar.count():
+                self.warehouse.write_table("dim_date", extended)
 
     def read(self) -> DataFrame:
         return (self.warehouse if self.warehouse.is_complete() else self._at_start).fact("trans")

@@ -22,10 +22,10 @@ from tallyhouse.reports.pivots import YEARLY_PIVOTS
 from tallyhouse.reports.slicing import CubeView
 from tallyhouse.sinks.versions import read_table, stored_tables
 from tallyhouse.warehouse import details
-from tallyhouse.warehouse.star import FACTS, open_star
+from tallyhouse.warehouse.star import FACTS, DerivedStar, open_star
 from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import TINY_BANK, messy_bank, write_bank, write_export
-from tests.support import Stopped, assert_matches_sql, files_under, plan_of, rows_of, stop
+from tests.support import Stopped, assert_matches_sql, connect, files_under, plan_of, rows_of, stop
 
 ON_THE_WAREHOUSE = {
     "dim_date": lambda star: star.dimension("date"),
@@ -127,6 +127,17 @@ def test_updates_equal_a_rebuild_when_accounts_move_or_arrive_after_their_postin
         assert rows_of(updated.table(pivot.table_name)) == rows_of(pivot.wide(rebuilt))
 
 
+def test_an_update_of_the_shared_tables_equals_a_rebuild(spark, generated, tmp_path):
+    warehouse_update(spark, generated, f"{tmp_path}/out")
+    bank = open_star(spark, generated).bank
+    with connect(generated) as connection:
+        for table, definition in (("account", "dim_account_upsert"), ("trans", "corrected_postings")):
+            connection.sql(sql_definition(definition)).write_parquet(f"{tmp_path}/{table}.parquet")
+            bank = bank.replacing(table, spark.read.parquet(f"{tmp_path}/{table}.parquet").drop("last_change_id"))
+    for fact in FACTS:
+        assert rows_of(StoredStar(spark, f"{tmp_path}/out").fact(fact)) == rows_of(DerivedStar(bank).fact(fact))
+
+
 @pytest.mark.parametrize("years", [[1997], [1996, None], []])
 def test_a_year_slice_opens_only_the_files_of_its_years(spark, warehouse, messy, years):
     view = CubeView("trans", by=("year",)).dice(year=years)
