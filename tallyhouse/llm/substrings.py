@@ -51,15 +51,15 @@ def remove_repeats(
     length: int = 200,
     *,
     keep_first: bool = True,
-    max_group_windows: int = 1 << 16,
+    max_group_bytes: int = 1 << 16,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Cut from each text every byte inside a string of ``length`` bytes that also starts earlier.
 
     Earlier means in the same text or in one with a smaller id; matches never cross texts. Without
-    ``keep_first`` the first occurrence goes too. About ``max_group_windows`` suffixes of one anchor are
-    sorted together, which bounds a task's memory and does not change the result.
+    ``keep_first`` the first occurrence goes too. About ``max_group_bytes`` of one anchor's pieces are
+    sorted together, which bounds a task's work and memory and does not change the result.
 
     Returns the id, ``n_bytes``, the maximal removed ``spans`` as byte offsets with the end excluded, the
     ``kept`` bytes, and ``kept_text``, in which a character that was cut in two is U+FFFD.
@@ -68,10 +68,10 @@ def remove_repeats(
     Repeated rows are copies like any other. Null ids come last, and rows with the same id in an order
     fixed by their texts. An empty table gives no rows. Other columns are ignored.
     """
-    if min(length, max_group_windows - 1) < 1:
-        raise ValueError("length must be positive, and max_group_windows at least 2.")
+    if not 0 < 4 * length <= max_group_bytes:
+        raise ValueError("length must be positive, and max_group_bytes at least four times as much.")
     rows = keyed_rows(docs, id_column, id=F.col(id_column).cast("bigint"), data=as_bytes(text_column))
-    removed = _sorted_windows(rows, length, max_group_windows)
+    removed = _sorted_windows(rows, length, max_group_bytes)
     removed = removed.where(F.col("verdict").isin([_COPY] if keep_first else [_COPY, _ORIGINAL]))
     spans = removed.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
@@ -82,7 +82,7 @@ def remove_repeats(
     )
 
 
-def _sorted_windows(rows: DataFrame, length: int, max_group_windows: int) -> DataFrame:
+def _sorted_windows(rows: DataFrame, length: int, max_group_bytes: int) -> DataFrame:
     """The bytes from ``start`` to ``end`` that runs of windows cover, with the ``verdict`` on those windows."""
     strings = (
         rows.where(F.length("data") >= length)
@@ -92,7 +92,7 @@ def _sorted_windows(rows: DataFrame, length: int, max_group_windows: int) -> Dat
     verdicts, choices = [], length - length // 4
     for seed in count():
         anchors = store(_anchors(strings, length, choices, seed), "anchors")
-        pieces = _pieces_that_may_repeat(strings, anchors, length, max_group_windows)
+        pieces = _pieces_that_may_repeat(strings, anchors, length, max_group_bytes)
         verdicts.append(store(_judge_pieces(pieces, length), "repeats"))
         strings = verdicts[-1].where(F.col("verdict") == _UNSETTLED).select(*_STRING, "data")
         if strings.isEmpty():
@@ -137,11 +137,12 @@ def _find_pieces(texts: Texts, length: int, choices: int, seed: int) -> list[np.
     return [owners[heads], firsts[heads], sums(windows, pieces), anchors[heads], np.diff(pieces)]
 
 
-def _pieces_that_may_repeat(strings: DataFrame, anchors: DataFrame, length: int, max_windows: int) -> DataFrame:
+def _pieces_that_may_repeat(strings: DataFrame, anchors: DataFrame, length: int, max_bytes: int) -> DataFrame:
     """The pieces whose anchor is hit more than once, as strings with the ``group`` they are sorted in."""
+    groups = F.ceil(F.sum(F.col("windows") + length - 1) / max_bytes)
     repeated = (
         anchors.groupBy("anchor")
-        .agg(F.sum("hits").alias("all_hits"), F.ceil(F.sum("windows") / max_windows).alias("groups"))
+        .agg(F.sum("hits").alias("all_hits"), groups.alias("groups"))
         .where("all_hits > 1")
     )
     salt = F.pmod(F.xxhash64("anchor", *_STRING, "first"), F.col("groups"))

@@ -70,7 +70,7 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, l
     rng, passage = random.Random(length), prose(3, 9)
     rows = [(i, "".join([*rng.choices("ab", k=50), passage, *rng.choices("abé", k=30)])) for i in range(60)]
     with as_if_large(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        assert_equals_brute_force(spark, rows, length, keep_first, max_group_windows=100)
+        assert_equals_brute_force(spark, rows, length, keep_first, max_group_bytes=60 + 10 * length)
     assert len(attempts) > 1
 
 
