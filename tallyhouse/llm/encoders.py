@@ -20,11 +20,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.tasks import per_worker
+from tallyhouse.llm.tasks import PART_BYTES, per_worker
 from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.word_cache import Tokens, WordCache
 
-# Enough text at a time that most of its words repeat.
+# So much text is encoded at a time, and makes one segment of a token file.
 ENCODING_BYTES = 1 << 21
 
 _MAX_FILE_BYTES = 64 << 20
@@ -136,6 +136,8 @@ class _CachingEncoder(_JsonEncoder):
     """Byte-level BPE that asks the library about each distinct word once, which is many times faster."""
 
     _WORDS_PER_CALL = 64
+    # Where cuts lie further apart, as in Chinese text, only the library can tell where words start.
+    _MAX_CUT_DISTANCE = 200
 
     def __init__(self, content: bytes):
         super().__init__(content)
@@ -150,10 +152,20 @@ class _CachingEncoder(_JsonEncoder):
         except pa.ArrowInvalid:
             texts = Texts.of(map(_decoded, texts))
         cuts = _word_cuts(texts)
-        parts = [self._cache.encode(words) for words in Texts(texts.data, cuts).parts(ENCODING_BYTES)]
+        parts = [self._cache.encode(words) for words in Texts(texts.data, cuts).parts(PART_BYTES)]
         ids, bounds = Tokens.joined(parts)
         return Tokens(ids, bounds[np.searchsorted(cuts, texts.bounds)])
 
+    def locate(self, text: str) -> Located:
+        whole = Texts.of([text])
+        cuts = _word_cuts(whole)
+        if np.diff(cuts).max(initial=0) > self._MAX_CUT_DISTANCE:
+            return super().locate(text)
+        ids, bounds = self._cache.encode(Texts(whole.data, cuts))
+        starts_word = np.zeros(len(ids), bool)
+        starts_word[bounds[:-1]] = True
+        return Located(ids, whole.character_offsets(0, bounds_of(self._token_bytes[ids])[:-1]), starts_word)
+
     def _encode_words(self, words: Texts) -> Tokens:
         # Words that stay apart when joined are encoded many to a call; their lengths tell them apart again.
         joinable = _is_gap(words.data[words.bounds[:-1]]) & _ends_visible(words.data)[words.bounds[1:] - 1]

@@ -50,7 +50,7 @@ class WordCache:
 
     def encode(self, words: Texts) -> Tokens:
         """The ids of each word."""
-        if len(self._tokens.ids) > self._max_ids:
+        if self._tokens.bounds[self._size] > self._max_ids:
             self._clear()
         keys = _keys(words)
         slots = (reduce(pair_hashes, keys) >> np.uint64(64 - self._slot_bits)).view(np.int64)
@@ -61,20 +61,37 @@ class WordCache:
         new, numbers = Texts.of(distinct.dictionary), distinct.indices.to_numpy()
         examples = np.empty(len(new), np.int64)
         examples[numbers] = missed
-        entries[missed] = self._keys.shape[1] + numbers
+        entries[missed] = self._size + numbers
         short = examples[np.diff(new.bounds) < _KEY_BYTES]
         self._entry_of_slot[slots[short]] = entries[short]
-        self._keys = np.concatenate([self._keys, [key[examples] for key in keys]], axis=1)
-        self._tokens = Tokens.joined([self._tokens, self._encode(new)])
+        self._add([key[examples] for key in keys], self._encode(new))
         return self._tokens.take(entries)
 
+    def _add(self, keys: list[np.ndarray], tokens: Tokens) -> None:
+        ids, bounds = self._tokens
+        used = bounds[self._size]
+        self._keys = [_written(known, self._size, key) for known, key in zip(self._keys, keys)]
+        self._tokens = Tokens(_written(ids, used, tokens.ids), _written(bounds, self._size, used + tokens.bounds))
+        self._size += len(tokens.bounds) - 1
+
     def _clear(self) -> None:
         # Entry 0 is the empty word, which all free slots point to.
         self._entry_of_slot = np.zeros(1 << self._slot_bits, np.int32)
-        self._keys = np.zeros((_KEY_PARTS, 1), np.uint64)
+        self._size = 1
+        self._keys = list(np.zeros((_KEY_PARTS, 1), np.uint64))
         self._tokens = Tokens(np.empty(0, np.uint32), np.zeros(2, np.int64))
 
 
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """``array`` with ``values`` from ``start`` on. It grows by doubling, so small additions stay cheap."""
+    end = start + len(values)
+    if end > len(array):
+        array, earlier = np.empty(2 * end, array.dtype), array[:start]
+        array[:start] = earlier
+    array[start:end] = values
+    return array
+
+
 def _keys(words: Texts) -> list[np.ndarray]:
     eights = eight_bytes_from(words.data, beyond=_KEY_BYTES)
     starts, lengths = words.bounds[:-1], np.minimum(np.diff(words.bounds), _KEY_BYTES)

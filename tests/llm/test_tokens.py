@@ -65,6 +65,7 @@ def test_a_crowded_word_cache_confuses_no_words(batches):
 def test_spliced_chunks_count_as_whole_texts(spark, name):
     rng = np.random.default_rng(0)
     rows = odd_rows(3000) + [(100 + i, "".join(rng.choice(TRICKY, 600))) for i in range(40)]
+    rows.append((200, prose(1, 60) + "漢字、かな。" * 100 + prose(2, 60)))
     counts = count_tokens(documents(spark, rows), tokenizer_file(name), chunk_size=100, overlap=30)
     assert bag(counts) == Counter((i, len((text or "").encode()), len(library(name)(text or ""))) for i, text in rows)
 
