@@ -16,7 +16,7 @@ from tallyhouse.plans import gate
 from tallyhouse.plans.dashboard import export_dashboard
 from tallyhouse.plans.mining import run_mining
 from tallyhouse.plans.queries import warehouse_update
-from tallyhouse.plans.warehouse import build_warehouse, control_totals
+from tallyhouse.plans.warehouse import REQUIRED_TABLES, build_warehouse, control_totals, load_star
 from tallyhouse.reports import cubes, summaries
 from tallyhouse.reports.pivots import YEARLY_PIVOTS
 from tallyhouse.reports.slicing import CubeView
@@ -191,6 +191,14 @@ def test_only_a_sound_delivery_that_is_loaded_in_full_replaces_the_warehouse(spa
     assert (len(tables), tables["fact_trans"].count(), tables["dim_client"].count()) == (11, 3, 2)
 
 
+def test_the_star_is_built_from_files_that_were_parsed_once(spark, tmp_path, monkeypatch):
+    stars = []
+    monkeypatch.setattr(StoredStar, "write", lambda _, star: stars.append(star))
+    load_star(spark, write_export(tmp_path, TINY_BANK), f"{tmp_path}/out")
+    assert all(file.endswith(".parquet") for name in REQUIRED_TABLES for file in stars[0].bank[name].inputFiles())
+    assert stars[0].fact("trans").count() == 4
+
+
 def test_missing_tables_stop_the_build_before_it_writes(spark, tmp_path):
     export = write_export(tmp_path / "in", TINY_BANK, leave_out=["client", "trans"])
     with pytest.raises(MissingTableError, match="client, trans"):
