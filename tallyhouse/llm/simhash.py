@@ -127,13 +127,17 @@ def fingerprint_links(
 def _with_least_in_component(rows: DataFrame, name: str, shingle_words: int, max_distance: int) -> DataFrame:
     """Column ``name`` and ``fingerprint`` of each row, with the ``least`` such name in its component."""
     prints = store(with_fingerprint(rows, shingle_words).select(name, "fingerprint"), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("own")))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(name).alias("own"), F.count("*").alias("copies")))
     components = connected_components(fingerprint_links(distinct, max_distance))
-    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    least = linked.groupBy("component").agg(F.min("own").alias("least"))
-    named = join_salted(linked.drop("own"), least, ["component"])
-    named = distinct.join(named, "fingerprint", "left").selectExpr("fingerprint", "coalesce(least, own) AS least")
-    return join_salted(prints, named, ["fingerprint"])
+    # Most fingerprints have neither a copy nor a link, and need not be looked up.
+    grouped = materialize(
+        distinct.join(components, F.expr("fingerprint = node"), "left")
+        .where("copies > 1 OR node IS NOT NULL")
+        .selectExpr("fingerprint", "own", "coalesce(component, fingerprint) AS component")
+    )
+    least = grouped.groupBy("component").agg(F.min("own").alias("least"))
+    named = join_salted(grouped, least, ["component"]).select("fingerprint", "least")
+    return join_lookup(prints, named, ["fingerprint"], "left").withColumn("least", F.coalesce("least", name))
 
 
 def _simhashes(texts: Texts, shingle_words: int) -> np.ndarray:
