@@ -24,7 +24,8 @@ from tests.llm.corpus import bag, documents, odd_rows, prose, tokenizer_file
 from tests.support import Stopped, as_if_large, stop
 
 # Fragments that split patterns treat specially.
-TRICKY = [*" \n\t.,'\u00a0\u0085\u1680\u2003\u205f\u3000\x1c7é漢😀", "  ", "'ll", "'s", "ab", " the", "e\u0301", "<|endoftext|>"]
+TRICKY = [*" \n\t.,'\u00a0\u0085\u1680\u2003\u205f\u3000\x1c7é漢😀"]
+TRICKY += ["  ", "'ll", "'s", "ab", " the", "e\u0301", "<|endoftext|>"]
 
 
 @cache
