@@ -148,8 +148,9 @@ def _pieces_that_may_repeat(strings: DataFrame, anchors: DataFrame, length: int,
     salt = F.pmod(F.xxhash64("anchor", *_STRING, "first"), F.col("groups"))
     piece = F.struct("first", "windows", F.xxhash64("anchor", salt).alias("group"), F.expr("groups > 1 AS crowded"))
     wanted = join_salted(anchors, repeated, ["anchor"]).groupBy(*_STRING).agg(F.collect_list(piece).alias("pieces"))
+    # Storing this frees the shuffles of all anchors before those of the texts begin.
     return (
-        strings.join(wanted, _STRING)
+        strings.join(store(wanted, "wanted-pieces"), _STRING)
         .select(*_STRING, "data", F.inline("pieces"))
         .withColumn("data", F.expr(f"substring(data, first + 1, windows + {length - 1})"))
         .selectExpr(*ROW_KEY, "start + first AS start", "data", "group", "crowded")
