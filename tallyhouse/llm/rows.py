@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,11 @@ from tallyhouse.sinks.versions import read_folders
 ROW_KEY = ["key", "twin"]
 
 _LAST_KEY = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Several copies of a batch of texts are alive at once, in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def keyed_rows(docs: DataFrame, id_column: str, **columns: Column) -> DataFrame:
@@ -49,18 +53,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    with _freeing_shuffles(spark):
+    with _unless_set(spark, _WHILE_STORING):
         rows.write.parquet(folder, compression="zstd")
     return read_folders(spark, [folder], rows.schema)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, True)
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings for a while that the session has left open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, False)
+        for key in open_keys:
+            spark.conf.unset(key)
