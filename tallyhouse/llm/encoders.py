@@ -144,7 +144,7 @@ class _CachingEncoder(_JsonEncoder):
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
 
     def encode(self, texts: Texts) -> Tokens:
         try:
@@ -152,8 +152,8 @@ class _CachingEncoder(_JsonEncoder):
         except pa.ArrowInvalid:
             texts = Texts.of(map(_decoded, texts))
         cuts = _word_cuts(texts)
-        parts = [self._cache.encode(words) for words in Texts(texts.data, cuts).parts(PART_BYTES)]
-        ids, bounds = Tokens.joined(parts)
+        parts = Texts(texts.data, cuts).parts(PART_BYTES)
+        ids, bounds = Tokens.joined([self._cache.look_up(words, self._encode_words) for words in parts])
         return Tokens(ids, bounds[np.searchsorted(cuts, texts.bounds)])
 
     def locate(self, text: str) -> Located:
@@ -161,7 +161,7 @@ class _CachingEncoder(_JsonEncoder):
         cuts = _word_cuts(whole)
         if np.diff(cuts).max(initial=0) > self._MAX_CUT_DISTANCE:
             return super().locate(text)
-        ids, bounds = self._cache.encode(Texts(whole.data, cuts))
+        ids, bounds = self._cache.look_up(Texts(whole.data, cuts), self._encode_words)
         starts_word = np.zeros(len(ids), bool)
         starts_word[bounds[:-1]] = True
         return Located(ids, whole.character_offsets(0, bounds_of(self._token_bytes[ids])[:-1]), starts_word)

@@ -44,12 +44,12 @@ class WordCache:
     a key are always encoded. The cache starts over once it holds more than ``max_ids``.
     """
 
-    def __init__(self, encode: Callable[[Texts], Tokens], slot_bits: int = 23, max_ids: int = 8_000_000):
-        self._encode, self._slot_bits, self._max_ids = encode, slot_bits, max_ids
+    def __init__(self, slot_bits: int = 22, max_ids: int = 8_000_000):
+        self._slot_bits, self._max_ids = slot_bits, max_ids
         self._clear()
 
-    def encode(self, words: Texts) -> Tokens:
-        """The ids of each word."""
+    def look_up(self, words: Texts, encode: Callable[[Texts], Tokens]) -> Tokens:
+        """The ids of each word; ``encode`` is asked for those of the distinct unknown ones."""
         if self._tokens.bounds[self._size] > self._max_ids:
             self._clear()
         keys = _keys(words)
@@ -64,7 +64,7 @@ class WordCache:
         entries[missed] = self._size + numbers
         short = examples[np.diff(new.bounds) < _KEY_BYTES]
         self._entry_of_slot[slots[short]] = entries[short]
-        self._add([key[examples] for key in keys], self._encode(new))
+        self._add([key[examples] for key in keys], encode(new))
         return self._tokens.take(entries)
 
     def _add(self, keys: list[np.ndarray], tokens: Tokens) -> None:

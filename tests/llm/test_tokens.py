@@ -55,10 +55,10 @@ def test_bytes_that_are_not_utf8_are_replaced(encoder):
 
 @given(st.lists(st.lists(st.tuples(st.integers(0, 26), st.sampled_from(["", "\x00", "b"])), max_size=20), max_size=6))
 def test_a_crowded_word_cache_confuses_no_words(batches):
-    cache = WordCache(lambda words: Tokens(words.data.astype(np.uint32), words.bounds), slot_bits=3, max_ids=300)
+    cache = WordCache(slot_bits=3, max_ids=300)
     for batch in batches:
         words = Texts.of("a" * length + ending for length, ending in batch)
-        ids, bounds = cache.encode(words)
+        ids, bounds = cache.look_up(words, lambda new: Tokens(new.data.astype(np.uint32), new.bounds))
         assert (ids.tolist(), bounds.tolist()) == (words.data.tolist(), words.bounds.tolist())
 
 
