@@ -7,7 +7,7 @@ text finds all of them. The offsets of its matches are mapped back to the origin
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 import ahocorasick
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import merge_spans
-from tallyhouse.llm.rows import ROW_KEY, keyed_rows
 from tallyhouse.llm.tasks import Columns, annotate, as_bytes, per_worker
 from tallyhouse.llm.texts import PUNCTUATION, Texts, Words
+from tallyhouse.llm.window_filter import WindowFilter
 from tallyhouse.operators.ordering import with_total_before
 from tallyhouse.operators.reshape import stack
+from tallyhouse.runtime import materialize, shuffle_partitions
 
 _FINDINGS = (
     "n_words bigint, item_ids array<string>,"
@@ -42,7 +43,6 @@ def find_contamination(
     max_automaton_bytes: int = 4 << 20,
     item_column: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """``docs`` with what each text shares with the columns ``item_texts`` of ``benchmark``.
@@ -52,8 +52,9 @@ def find_contamination(
     of fewer than ``window`` words is one window.
 
     A benchmark whose windows have up to ``max_automaton_bytes`` is one automaton, which takes some fifty
-    times that in each worker, and nothing is shuffled. A larger one is divided; the corpus is then
-    scanned once per part, and the findings are merged.
+    times that in each worker, and nothing is shuffled. A larger one is divided, with the same result. The
+    corpus is then read twice, however many parts there are: a :class:`WindowFilter` lets clean texts pass
+    unshuffled, and only the others are stored and scanned by each part's automaton.
 
     Null and empty texts have no words: such documents are clean, and such items match nothing. An item
     with a null id hits words but is not listed, and repeated ids are listed once. Texts are scanned
@@ -62,26 +63,20 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    parts = _benchmark_parts(benchmark, item_column, item_texts, max(max_automaton_bytes // window, 1))
-    scanners = [per_worker(docs.sparkSession, _Scanner, items, window) for items in parts]
-
-    def scanned(rows: DataFrame, text: str, scanner) -> DataFrame:
-        return annotate(rows, text, _FINDINGS, lambda texts: scanner().scan(texts))
-
-    if len(scanners) == 1:
-        found = scanned(docs, text_column, scanners[0])
+    part_bytes = max(max_automaton_bytes // window, 1)
+    parts = _benchmark_parts(benchmark, item_column, item_texts, part_bytes)
+    if len(parts) == 1:
+        found = _scanned(docs, text_column, parts[0], window)
     else:
-        rows = keyed_rows(docs, id_column, text=F.col(text_column), row=F.struct("*"))
-        first, *others = (scanned(rows.drop("row"), "text", scanner).drop("text") for scanner in scanners)
-        found = _merged(rows, stack([first, *(other.where("size(spans) > 0") for other in others)]))
+        rows = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("row"))
+        screened = _screened(rows, parts, WindowFilter(window, len(parts) * part_bytes))
+        found = _scanned_in_parts(screened, parts, window)
     return found.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end_word - s.first_word)"))
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text_column: str = "text", **options) -> DataFrame:
     """The unchanged rows of ``docs`` in which :func:`find_contamination` hits no word."""
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(F.col(text_column).alias("text"), F.struct("*").alias("row"))
     return find_contamination(rows, benchmark, **options).where("n_hit = 0").select("row.*")
 
 
@@ -127,27 +122,63 @@ def _in_original(texts: Texts, words: Words, number: int, firsts: np.ndarray, en
 
 def _benchmark_parts(
     benchmark: DataFrame, item_column: str, item_texts: Sequence[str], max_bytes: int
-) -> Iterator[list[tuple[str | None, bytes]]]:
+) -> list[DataFrame]:
     """The items in one or more parts, each of which has ``max_bytes`` and at most one more item."""
     texts = F.explode(F.array(*map(as_bytes, item_texts))).alias("text")
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), texts).distinct()
     items = items.withColumn("size", F.length("text")).where("size > 0")
     items = with_total_before(items, [F.xxhash64("item", "text")], "size")
     items = items.withColumn("part", F.expr(f"total_before div {max_bytes}"))
-    for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
-        yield [(row.item, bytes(row.text)) for row in items.where(F.col("part") == part).collect()]
+    last_part = items.agg(F.max("part")).first()[0] or 0
+    return [items.where(F.col("part") == part) for part in range(last_part + 1)]
+
+
+def _items(part: DataFrame) -> list[tuple[str | None, bytes]]:
+    return [(row.item, bytes(row.text)) for row in part.collect()]
+
+
+def _scanned(rows: DataFrame, text_column: str, part: DataFrame, window: int) -> DataFrame:
+    """``rows`` with the ``_FINDINGS`` of one part's automaton."""
+    scanner = per_worker(rows.sparkSession, _Scanner, _items(part), window)
+    return annotate(rows, text_column, _FINDINGS, lambda texts: scanner().scan(texts))
 
 
-def _merged(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """The original rows with the findings of several automata."""
-    gathered = findings.groupBy(*ROW_KEY).agg(
-        F.max("n_words").alias("n_words"),
+def _screened(rows: DataFrame, parts: list[DataFrame], windows: WindowFilter) -> DataFrame:
+    """``rows`` with ``n_words``, and ``suspect`` unless the text surely holds no window of any part."""
+    for part in parts:
+        windows.add(Words(Texts.of(text for _, text in _items(part)), PUNCTUATION))
+    shared = rows.sparkSession.sparkContext.broadcast(windows)
+
+    def screen(texts: Texts) -> Columns:
+        words = Words(texts, PUNCTUATION)
+        return [words.counts, shared.value.suspects(words)]
+
+    return annotate(rows, "text", "n_words bigint, suspect boolean", screen)
+
+
+def _scanned_in_parts(screened: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The original rows with what the automata of all parts find in the suspects."""
+    # Suspects lie thinly in the corpus, and every task that reads some may have to build an automaton.
+    suspects = materialize(
+        screened.where("suspect")
+        .repartition(shuffle_partitions(screened.sparkSession), F.spark_partition_id(), "text")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    texts = suspects.select("number", "text")
+    hits = stack(_scanned(texts, "text", part, window).where("size(spans) > 0") for part in parts)
+    rows = suspects.join(_merged(hits), "number", "left")
+    rows = rows.unionByName(screened.where("NOT suspect"), allowMissingColumns=True)
+    row = F.col("row").withField("n_words", F.col("n_words"))
+    for name in ("item_ids", "spans"):
+        row = row.withField(name, F.coalesce(name, F.array()))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _merged(hits: DataFrame) -> DataFrame:
+    """Per ``number`` of a text, the ``item_ids`` and ``spans`` of several automata as those of one."""
+    gathered = hits.groupBy("number").agg(
         F.expr("sort_array(array_distinct(flatten(collect_list(item_ids))))").alias("item_ids"),
         F.expr("sort_array(flatten(collect_list(spans)))").alias("starts"),
     )
     ends = F.expr("sort_array(transform(starts, span -> struct(span.end_word AS end_word, span.end AS end)))")
-    merged = gathered.withColumn("ends", ends).withColumn("spans", F.expr(_MERGED_SPANS))
-    row = F.col("row")
-    for name in ("n_words", "item_ids", "spans"):
-        row = row.withField(name, F.col(name))
-    return rows.join(merged, ROW_KEY).select(row.alias("row")).select("row.*")
+    return gathered.withColumn("ends", ends).select("number", "item_ids", F.expr(_MERGED_SPANS).alias("spans"))

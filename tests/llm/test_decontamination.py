@@ -5,8 +5,13 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
+from tallyhouse.llm.texts import PUNCTUATION, Texts, Words
+from tallyhouse.llm.window_filter import WindowFilter
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from tests.support import plan_of
@@ -45,6 +50,36 @@ def test_hits_items_and_offsets_equal_brute_force(spark, max_automaton_bytes):
         assert row.key == "key"
 
 
+SHORT_TEXTS = st.lists(st.none() | st.text("abB ,", max_size=16), max_size=6)
+
+
+@given(SHORT_TEXTS, SHORT_TEXTS, st.integers(1, 4), st.sampled_from([0, 10_000]))
+def test_the_filter_misses_no_window_and_given_room_suspects_no_other_text(items, texts, window, room):
+    windows = WindowFilter(window, room)
+    for some in (items[:2], items[2:]):
+        windows.add(Words(Texts.of(some), PUNCTUATION))
+    suspected = windows.suspects(Words(Texts.of(texts), PUNCTUATION))
+    hit = [brute_force.contamination(text, list(enumerate(items)), window)[1] > 0 for text in texts]
+    assert all(suspected == hit if room else suspected >= hit)
+
+
+def test_a_divided_benchmark_scans_only_suspects(spark, monkeypatch):
+    scanned_rows = []
+
+    def scanned(rows, *arguments, original=decontamination._scanned):
+        scanned_rows.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(decontamination, "_scanned", scanned)
+    items = documents(spark, [(i, prose(1000 + i, 200)) for i in range(3)], ITEM_SCHEMA)
+    docs = documents(spark, [(i, prose(i, 50)) for i in range(300)] + [(-1, prose(1002, 200)[100:400])] * 2)
+    clean = docs.where("doc_id >= 0")
+    assert bag(drop_contaminated(docs, items, max_automaton_bytes=12_000)) == bag(clean)
+    assert scanned_rows == [2, 2, 2]
+    for rows in (clean, docs.limit(0)):
+        assert bag(drop_contaminated(rows, items, max_automaton_bytes=20_000)) == bag(rows)
+
+
 def test_questions_and_answers_are_matched_apart_and_clean_rows_stay_unchanged(spark):
     items = documents(spark, [("q", "Which river is it?", "The blue Danube")], "item_id string, q string, a string")
     docs = documents(spark, [(1, "which RIVER is"), (2, "On the blue Danube"), (3, "is it the blue"), (4, None)])
