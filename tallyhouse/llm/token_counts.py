@@ -8,12 +8,17 @@ a chunk's tokens may be wrong, so neighbours are spliced inside their overlap, a
 
 The left chunk is right up to such a place, and both go on from it in the same state, so the right
 chunk is right from there on. By induction from the first chunk the spliced tokens are those of the
-whole text. If some overlap has no such place, the text is cut again with wider overlaps.
+whole text. An overlap without such a place is widened, and only the chunks beside it are encoded again.
+
+Overlaps lie at the ends of equal cells of the text. When they outgrow the cells, several cells become one,
+so a wider overlap replaces those in its cell and never meets another. That keeps the splices in order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.encoders import ENCODING_BYTES, Encoder, shared_encoder
-from tallyhouse.llm.rows import ROW_KEY, keyed_rows
+from tallyhouse.llm.rows import ROW_KEY, keyed_rows, store
 from tallyhouse.llm.tasks import Columns, annotate_batches, as_bytes, map_batches
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.reshape import stack
@@ -30,7 +35,10 @@ from tallyhouse.runtime import materialize, shuffle_partitions
 
 _WIDENING = 16
 _DOCUMENT = [*ROW_KEY, "id", "n_bytes"]
-_DOCUMENT_SCHEMA = ", ".join(f"{name} bigint" for name in _DOCUMENT)
+# A chunk's place in characters. It shares its head with the chunk before, and its tail with the next.
+_SPAN = ["start", "head_end", "tail_start", "stop"]
+_CHUNK = [*_DOCUMENT, *_SPAN]
+_CHUNK_SCHEMA = ", ".join(f"{name} bigint" for name in _CHUNK)
 
 
 def count_tokens(
@@ -61,69 +69,100 @@ def count_tokens(
 
     is_long = F.col("n_bytes") > chunk_size
     counted = [annotate_batches(rows.where(~is_long), "text", "n_tokens bigint", count_whole).drop("text")]
-    pending = rows.where(is_long)
+    texts, size = rows.where(is_long), max(chunk_size, 2 * overlap)
+    encoded = _encode(_cut(texts, size, overlap), encoder)
     while True:
-        # Overlaps must not meet, so that the splices of a text are in order.
-        chunks = _cut(pending, max(chunk_size, 2 * overlap), overlap)
-        spliced = materialize(_splice(_encode(chunks, encoder, overlap)))
-        counted.append(spliced.where("n_tokens IS NOT NULL"))
-        unaligned = Lookup(spliced.where("n_tokens IS NULL").select(*ROW_KEY), ROW_KEY)
+        spliced = materialize(_splice(encoded))
+        counted.append(spliced.where("aligned").groupBy(*_DOCUMENT).agg(F.sum("share").alias("n_tokens")))
+        pending = spliced.where("NOT aligned")
+        unaligned = Lookup(pending.select(*ROW_KEY).distinct(), ROW_KEY)
         if not unaligned.row_count:
             return stack(counted).select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
-        pending, overlap = unaligned.join(rows.where(is_long), "left_semi"), overlap * _WIDENING
+
+        texts = store(unaligned.join(texts, "left_semi"), "unaligned-texts")
+        overlap *= _WIDENING
+        size *= math.ceil(2 * overlap / size)
+        chunks = _widen(pending, size, overlap)
+        changed = chunks.join(pending, _CHUNK, "left_anti")
+        wanted = changed.groupBy(*ROW_KEY).agg(F.collect_list(F.array(*_SPAN)).alias("spans"))
+        renewed = _encode(_cut(texts.join(wanted, ROW_KEY), size, overlap), encoder)
+        encoded = renewed.union(pending.join(chunks, _CHUNK, "left_semi").select(renewed.columns))
 
 
 def _cut(rows: DataFrame, size: int, overlap: int) -> DataFrame:
-    """The chunks of each text with the character they ``start`` at, dealt over all tasks."""
+    """The chunks of each text, dealt over all tasks: those of its ``spans`` if given, or else one per cell."""
+    has_spans = "spans" in rows.columns
 
     def chunks(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row, data in enumerate(Texts.of(batch["text"])):
             text = data.decode("utf-8", "replace")
-            cuts = range(0, max(len(text) - overlap, 1), size)
-            starts = [max(cut - overlap, 0) for cut in cuts]
-            pieces = [text[start : cut + size + overlap] for start, cut in zip(starts, cuts)]
-            yield [*batch.select(_DOCUMENT).take([row] * len(cuts)).columns, starts, pieces]
+            spans = batch["spans"][row].as_py() if has_spans else _even_spans(len(text), size, overlap)
+            pieces = [text[start:stop] for start, _, _, stop in spans]
+            yield [*batch.select(_DOCUMENT).take([row] * len(spans)).columns, *zip(*spans), pieces]
+
+    cut = map_batches(rows, f"{_CHUNK_SCHEMA}, chunk string", chunks)
+    return cut.repartition(shuffle_partitions(rows.sparkSession), *ROW_KEY, "stop")
+
 
-    cut = map_batches(rows, f"{_DOCUMENT_SCHEMA}, start bigint, chunk string", chunks)
-    return cut.repartition(shuffle_partitions(rows.sparkSession), *ROW_KEY, "start")
+def _even_spans(length: int, size: int, overlap: int) -> list[tuple[int, ...]]:
+    overlaps = [(0, 0), *((end - 2 * overlap, end) for end in range(size, length, size)), (length, length)]
+    return [(*head, *tail) for head, tail in pairwise(overlaps)]
 
 
-def _encode(chunks: DataFrame, encoder: Callable[[], Encoder], overlap: int) -> DataFrame:
+def _encode(chunks: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
     """Each chunk's number of tokens, and the stable boundaries in its ``head`` and ``tail``."""
 
     def encoded(batch: pa.RecordBatch) -> Iterator[Columns]:
         described = [
-            _stable_boundaries(encoder(), chunk.as_py(), start.as_py(), 2 * overlap)
-            for chunk, start in zip(batch["chunk"], batch["start"])
+            _stable_boundaries(encoder(), *(value.as_py() for value in row))
+            for row in zip(*batch.select(["chunk", *_SPAN]).columns)
         ]
-        yield [*batch.select([*_DOCUMENT, "start"]).columns, *zip(*described)]
+        yield [*batch.select(_CHUNK).columns, *zip(*described)]
 
-    described = "start bigint, n_tokens bigint, head map<bigint, bigint>, tail map<bigint, bigint>"
-    return map_batches(chunks, f"{_DOCUMENT_SCHEMA}, {described}", encoded)
+    described = "n_tokens bigint, head map<bigint, bigint>, tail map<bigint, bigint>"
+    return map_batches(chunks, f"{_CHUNK_SCHEMA}, {described}", encoded)
 
 
-def _stable_boundaries(encoder: Encoder, chunk: str, start: int, shared: int) -> tuple[int, list, list]:
+def _stable_boundaries(
+    encoder: Encoder, chunk: str, start: int, head_end: int, tail_start: int, stop: int
+) -> tuple[int, list, list]:
     """A boundary is named by its offset in the whole text and its token, and maps to the tokens before it."""
     ids, offsets, starts_word = encoder.locate(chunk)
+    places = start + offsets
 
     def within(low: int, high: int) -> list[tuple[int, int]]:
-        inside = starts_word & (offsets >= max(low, 0) + encoder.reach) & (offsets <= high - encoder.reach)
+        inside = starts_word & (places >= low + encoder.reach) & (places <= high - encoder.reach)
         return [
-            ((start + int(offsets[token])) << 32 | int(ids[token]), token)
+            (int(places[token]) << 32 | int(ids[token]), token)
             for token in np.flatnonzero(inside).tolist()
             if not chunk[offsets[token] - 1].isspace()
         ]
 
-    return len(ids), within(0, shared), within(len(chunk) - shared, len(chunk))
+    return len(ids), within(start, head_end), within(tail_start, stop)
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Per document the tokens of its chunks less those counted twice; null if some splice fails."""
-    next_head = F.lead("head").over(Window.partitionBy(*ROW_KEY).orderBy("start"))
+    """Add each chunk's ``share`` of the count, null if its tail cannot be spliced, and if its text is ``aligned``."""
+    text = Window.partitionBy(*ROW_KEY)
     return (
-        chunks.withColumn("next_head", next_head)
+        chunks.withColumn("next_head", F.lead("head").over(text.orderBy("stop")))
         .withColumn("splice", F.expr("array_min(array_intersect(map_keys(tail), map_keys(next_head)))"))
         .withColumn("share", F.expr("if(next_head IS NULL, n_tokens, tail[splice] - next_head[splice])"))
-        .groupBy(*_DOCUMENT)
-        .agg(F.expr("if(count(share) = count(*), sum(share), NULL)").alias("n_tokens"))
+        .drop("next_head", "splice")
+        .withColumn("aligned", F.every(F.isnotnull("share")).over(text))
+    )
+
+
+def _widen(spliced: DataFrame, size: int, overlap: int) -> DataFrame:
+    """The places of all chunks, once every cell with a failed splice has a single overlap of the new width."""
+    text = Window.partitionBy(*ROW_KEY)
+    cell_end, length = F.expr(f"(tail_start div {size} + 1) * {size}"), F.max("stop").over(text)
+    failed = F.some(F.isnull("share")).over(Window.partitionBy(*ROW_KEY, cell_end))
+    tail = (
+        F.when(~failed, F.array("tail_start", "stop"))
+        .when(cell_end < length, F.array(cell_end - 2 * overlap, cell_end))
+        .otherwise(F.array(length, length))
     )
+    tails = spliced.select(*_DOCUMENT, tail.alias("shared")).distinct()
+    span = F.concat(F.coalesce(F.lag("shared").over(text.orderBy("shared")), F.lit([0, 0])), "shared")
+    return tails.select(*_DOCUMENT, *(span[place].alias(name) for place, name in enumerate(_SPAN)))

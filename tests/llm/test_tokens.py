@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, normalizers, processors
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers, processors
 
 from tallyhouse.llm import dac, token_counts, token_files
 from tallyhouse.llm.encoders import shared_encoder
@@ -85,6 +85,32 @@ def test_overlaps_widen_only_for_texts_that_do_not_align(spark, monkeypatch):
     assert attempts == [(40, [1, 2, 3, 4]), (640, [2, 3, 4]), (10240, [3, 4])]
 
 
+def test_only_the_chunks_beside_a_failed_overlap_are_encoded_again(spark, monkeypatch):
+    characters = []
+
+    def encode(chunks, encoder, original=token_counts._encode):
+        characters.append(sum(len(row.chunk) for row in chunks.collect()))
+        return original(chunks, encoder)
+
+    monkeypatch.setattr(token_counts, "_encode", encode)
+    text = prose(1, 20_000)[:99_850] + "=" * 200 + prose(2, 20_000)
+    counts = count_tokens(documents(spark, [(1, text)]), tokenizer_file(), chunk_size=2000, overlap=40)
+    assert counts.first().n_tokens == len(library()(text))
+    assert characters[0] > len(text) and characters[1:] == [2 * 2000 + 80 + 1280]
+
+
+def test_chunks_that_agree_only_with_each_other_are_not_trusted(spark, tmp_path):
+    # Digits go in threes from the start of their run, so all chunks inside this run are out of step alike.
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    threes = pre_tokenizers.Split(Regex(r"\d{1,3}"), "isolated")
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([threes, tokenizer.pre_tokenizer])
+    tokenizer.save(f"{tmp_path}/threes.json")
+    digits = "".join(map(str, np.random.default_rng(0).integers(0, 10, 4000)))
+    rows = [(i, "a " * (20 + i) + digits + prose(i, 2000)) for i in range(3)]
+    counts = count_tokens(documents(spark, rows), f"{tmp_path}/threes.json", chunk_size=300, overlap=45)
+    assert bag(counts.drop("n_bytes")) == Counter((i, len(tokenizer.encode(text).ids)) for i, text in rows)
+
+
 def test_truncation_padding_and_trimming_in_a_tokenizer_file_are_ignored(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     tokenizer.enable_truncation(2)
