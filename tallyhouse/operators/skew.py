@@ -133,12 +133,33 @@ def join_dimension(
     rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """:func:`join_lookup` for a plain scan of a table, whose files may show at once that it is small."""
-    spark, files = rows.sparkSession, dimension.inputFiles()
-    if files and fit_within(spark, files, broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE):
+    if has_small_files(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
     return join_lookup(rows, dimension, on, how)
 
 
+def join_children(parents: DataFrame, children: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a plain scan of a table in which one parent may have very many rows.
+
+    The children are broadcast if their files are small. Otherwise those of a heavy key are dealt over all tasks.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A join to children cannot be of type {how!r}.")
+    if has_small_files(children):
+        return parents.join(F.broadcast(children), list(on), how)
+    joined = join_salted(children, parents, on).select(parents.join(children, list(on)).columns)
+    if how == "inner":
+        return joined
+    childless = parents.join(children.select(*on).distinct(), list(on), "left_anti")
+    return joined.unionByName(childless, allowMissingColumns=True)
+
+
+def has_small_files(scan: DataFrame) -> bool:
+    """Whether the files behind a plain scan show that it fits a broadcast."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    return bool(files) and fit_within(spark, files, broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE)
+
+
 def _shortened(key_hash: Column) -> Column:
     return F.shiftright(key_hash, 64 - _HEAVY_HASH_BITS).cast("int")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_parts, is_valid_key, key_date
 from tallyhouse.operators.ordering import PREVIEW_ROWS, preview
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import join_dimension
+from tallyhouse.operators.skew import join_children, join_dimension
 from tallyhouse.warehouse.dimensions import with_age
 from tallyhouse.warehouse.star import FACTS, Star
 
@@ -64,7 +64,7 @@ def card_details(star: Star) -> DataFrame:
     The fact has a row per card already, so a holder's k cards show a posting k * k times.
     """
     cards = star.dimension("card").selectExpr("disp_id", "card_id AS paired", "type AS card_type")
-    paired = star.details("trans", lambda holders: holders.join(cards, "disp_id"))
+    paired = star.details("trans", lambda holders: join_children(holders, cards, ["disp_id"]))
     return with_calendar(paired).selectExpr(
         "trans_id", "disp_id", "paired AS card_id", "card_type", "date_full", "year", "amount"
     )

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import join_children
+
 HOLDER_KEYS = ("account_id", "district_id", "client_id", "disp_id")
 # What a fact row has in addition to the columns of its source.
 ADDED_KEYS = ("district_id", "client_id", "disp_id", "card_id")
@@ -33,7 +35,7 @@ def account_holders(account: DataFrame, disp: DataFrame) -> DataFrame:
 def with_cards(holders: DataFrame, card: DataFrame) -> DataFrame:
     """Each holder once per card on its disposition, or once with a null ``card_id``."""
     cards = card.select("disp_id", "card_id")
-    return holders.join(cards, "disp_id", "left").select(*holders.columns, "card_id")
+    return join_children(holders, cards, ["disp_id"], "left").select(*holders.columns, "card_id")
 
 
 def with_card_count(holders: DataFrame, card: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_valid_key, key_in_years, key_year
-from tallyhouse.operators.skew import Lookup, join_dimension
+from tallyhouse.operators.skew import Lookup, has_small_files, join_dimension, join_salted
 from tallyhouse.runtime import materialize
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse.dimensions import client_dimension, date_dimension, district_dimension
@@ -137,6 +137,12 @@ class AccountDirectory:
         """Turn rows that have an ``account_id`` into fact rows."""
         return self._lookup.join(rows, how).select(*rows.columns, *ADDED_KEYS)
 
+    def once_per_card(self, per_account: DataFrame) -> DataFrame:
+        """Join :attr:`per_card` to a table with few rows per account, so that only the cards can be skewed."""
+        if has_small_files(self._bank["card"]):
+            return per_account.join(self.per_card, "account_id")
+        return join_salted(self._lookup.table, per_account, ["account_id"])
+
     def described(self, describe: Describe) -> Lookup:
         """A lookup by ``account_id`` of the keys and of what ``describe`` adds to the holders."""
         return Lookup(with_cards(describe(self.holders), self._bank["card"]), ["account_id"])
@@ -190,7 +196,7 @@ class DerivedStar(Star):
         rows = self.bank[fact] if years is None else self.bank[fact].where(key_in_years("date", years))
         per_account = aggregate(rows, ["account_id"])
         if "card_id" in keys:
-            return with_has_card(per_account.join(self.accounts.per_card, "account_id"))
+            return with_has_card(self.accounts.once_per_card(per_account))
         joined = per_account.join(self.accounts.counted, "account_id")
         return joined.withColumns({name: F.expr(f"{name} * copies") for name in sums})
 

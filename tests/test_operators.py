@@ -15,7 +15,7 @@ from tallyhouse.operators.cube import cube_with_distinct
 from tallyhouse.operators.ordering import latest_per_key, with_position, with_total_before
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.operators.sequences import KeySequences
-from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_dimension, join_lookup, join_salted
+from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_children, join_dimension, join_lookup, join_salted
 from tallyhouse.runtime import collect_bounded, small_table
 from tallyhouse.sinks.versions import publish
 from tests.support import as_if_large, plan_of, rows_of, settings
@@ -89,6 +89,18 @@ def test_a_dimension_is_broadcast_only_if_its_files_or_its_rows_are_small(spark,
                 assert ("BroadcastHashJoin Inner" in plan_of(join_dimension(skewed, dimension, ["key"]))) == broadcast
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_children_of_one_parent_are_spread_and_the_childless_kept_once(spark, skewed, tmp_path, how):
+    parents = spark.range(-5, 3000).selectExpr("-id AS name", "nullif(id, -1) AS key")
+    children = publish(skewed, str(tmp_path))
+    expected = rows_of(parents.join(children, "key", how))
+    assert rows_of(join_children(parents, children, ["key"], how)) == expected
+    with as_if_large(spark, heavy_key_rows=1000, tasks=16):
+        joined = join_children(parents, children, ["key"], how)
+        assert rows_of(joined) == expected
+        assert largest_task_share(joined) < 0.15
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         join_salted(skewed, skewed, ["key"], "full")
