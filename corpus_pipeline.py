@@ -1,8 +1,8 @@
 """From raw documents to training tokens: detoxify, deduplicate, decontaminate, mix and tokenize.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the source tables.
-All but the last return rows of ``documents``, unchanged; the mix repeats some of them. Null and empty
-texts are documents without words, of which the deduplication keeps one. An empty corpus stays empty.
+All but the last return rows of ``documents`` unchanged, with any further columns whatever their names; the
+mix repeats some of them. Every stage reads its texts whole, however long. An empty corpus stays empty.
 """
 
 from __future__ import annotations
@@ -21,28 +21,48 @@ from tallyhouse.sinks.versions import publish
 
 
 def detoxify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the ``labels`` table finds toxic; without labels, none."""
+    """Drop the documents that a model of the ``labels`` table finds toxic; without labels, none.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts are scored as texts
+    without terms, and a score just at the threshold is toxic.
+    """
     return queries.toxicity_model(spark, docs, sf_dir).drop_toxic(docs, queries.SCORE_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, repeated rows included: one with its smallest id."""
+    """Keep one row of each group of near duplicates, repeated rows included: one with its smallest id.
+
+    Null, empty and blank texts are copies of each other. Null ids come last, and a tie between rows of one
+    id is settled by their content.
+    """
     return drop_near_duplicates(docs, **queries.SIMHASH)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table anywhere."""
+    """Drop the documents that hold a passage of the ``benchmark`` table anywhere.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts are clean, as are all
+    texts if the benchmark is empty.
+    """
     benchmark = queries.corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, window=queries.BENCHMARK_WINDOW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw whole documents from the sources by their weights, into shuffled shards."""
+    """Draw whole documents from the sources by their weights, into shuffled shards.
+
+    Null is a source like any other. Null and empty texts have size 0, and a source of only those is left out.
+    Repeated rows and rows with a null or shared id are drawn as documents of their own, each at most twice.
+    """
     return queries.training_mix(docs).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, location: str | None = None) -> DataFrame:
-    """Write the shards as token files, still shuffled; return every row's place and checksum in them."""
+    """Write the shards as token files, still shuffled; return every row's place and checksum in them.
+
+    A null or empty text is the end id alone. Repeated rows and rows with a null id are all written where they
+    stand, and other columns are ignored.
+    """
     location = location or scratch_folder(spark, "tokens")
     return queries.checksums(write_token_files(docs, location, queries.default_tokenizer(), sort=False))
 
