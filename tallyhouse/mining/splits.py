@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.mining.training import SEED
 from tallyhouse.operators.ordering import with_position
-from tallyhouse.runtime import collect_bounded, materialize, small_table
+from tallyhouse.runtime import collect_bounded, small_table
 
 TEST_SHARE = Fraction(3, 10)
 # A column with more distinct values than this is no class label.
@@ -88,6 +88,5 @@ def stratified_folds(
 
 
 def _line_up(rows: DataFrame, keys: Sequence[str], label: str, seed: int) -> DataFrame:
-    # Sorting reads its input twice, once to choose the ranges.
     order = [label, F.xxhash64(F.lit(seed), *keys), *keys]
-    return with_position(materialize(rows), order)[0]
+    return with_position(rows, order)[0]
