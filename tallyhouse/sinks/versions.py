@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.sources.files import find, literal_path
+from tallyhouse.sources.files import find_paths, literal_path
 
 _VERSION = "v"
 _MARKER = "_SUCCESS"
@@ -30,11 +30,11 @@ def write_numbered(
 ) -> str:
     """Write ``rows`` to the next unused folder ``<prefix><number>`` in ``location``, and return it."""
     spark = rows.sparkSession
-    taken = [_number(entry.path) for entry in find(spark, location, f"{prefix}[0-9]*")]
+    taken = [_number(path) for path in find_paths(spark, location, f"{prefix}[0-9]*")]
     folder = f"{location}/{prefix}{max(taken, default=0) + 1:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
-    if partition_by and not find(spark, folder, "*=*"):
+    if partition_by and not find_paths(spark, folder, "*=*"):
         # Without rows there are no partitions, and so no file that would keep the schema.
         return write_numbered(rows.limit(0), location, prefix, file_format, **options)
     return folder
@@ -42,8 +42,8 @@ def write_numbered(
 
 def finished_writes(spark: SparkSession, location: str, prefix: str) -> list[str]:
     """The folders that :func:`write_numbered` has completed, oldest first."""
-    markers = find(spark, location, f"{prefix}[0-9]*/{_MARKER}")
-    return sorted((marker.path.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
+    markers = find_paths(spark, location, f"{prefix}[0-9]*/{_MARKER}")
+    return sorted((marker.removesuffix(f"/{_MARKER}") for marker in markers), key=_number)
 
 
 def write_version(

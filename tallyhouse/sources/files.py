@@ -44,6 +44,16 @@ def find(spark: SparkSession, folder: str, pattern: str = "*") -> list[FileInfo]
     return sorted(map(_described, file_system.globStatus(path) or []), key=lambda info: info.path)
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Only the paths of :func:`find`. They leave the JVM in one string, instead of by several calls each."""
+    file_system, path = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[FileInfo]:
     """All that is directly in ``folder``, sorted; nothing if it is absent. Unlike a pattern, it takes any name."""
     file_system, path = _locate(spark, folder)
