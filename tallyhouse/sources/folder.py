@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import join_lookup
-from tallyhouse.runtime import small_table
+from tallyhouse.runtime import collect_bounded, small_table
 from tallyhouse.sources.delimited import (
     COMPRESSED_EXTENSIONS,
     EXTENSION,
@@ -225,7 +225,8 @@ def _field_statistics(lines: DataFrame, files: Sequence[DelimitedFile]) -> dict[
         F.count("*").alias("lines"), F.count("text").alias("filled"), F.max(needed_type).alias("type")
     )
     statistics: dict[str, list[Row]] = {file.name: [] for file in files}
-    for row in summary.collect():
+    positions = sum(len(file.columns) + 1 for file in files)
+    for row in collect_bounded(summary, 2 * positions, "summaries of fields"):
         statistics[row.file_name].append(row)
     return statistics
 
