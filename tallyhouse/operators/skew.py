@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
@@ -13,9 +15,14 @@ from tallyhouse.runtime import materialize, shuffle_partitions
 from tallyhouse.sources.files import fit_within
 
 BROADCAST_BYTES_SETTING = "spark.tallyhouse.maxBroadcastBytes"
+BROADCAST_ROWS_SETTING = "spark.tallyhouse.maxBroadcastRows"
 HEAVY_KEY_ROWS_SETTING = "spark.tallyhouse.heavyKeyRows"
+TASK_ROWS_SETTING = "spark.tallyhouse.rowsPerTask"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# A broadcast is a hash table, in which even a bare key of 8 bytes takes 56 to 112.
+DEFAULT_BROADCAST_ROWS = 1_500_000
 DEFAULT_HEAVY_KEY_ROWS = 100_000
+DEFAULT_TASK_ROWS = 1_000_000
 
 # Heavy keys are remembered by so many bits of their hash, which bounds their table at 4 million rows.
 _HEAVY_HASH_BITS = 22
@@ -35,6 +42,17 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a measured table is not broadcast, however narrow they are."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """The session's shuffle tasks, or more if each would get over ``spark.tallyhouse.rowsPerTask`` rows."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(shuffle_partitions(spark), math.ceil(row_count / task_rows))
+
+
 def pieces_per_heavy_key(spark: SparkSession) -> int:
     """Several per task, so that hashing the pieces to tasks evens out."""
     return 4 * shuffle_partitions(spark)
@@ -54,19 +72,25 @@ class HeavyKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
         """Look for them in a sample of the key columns; None if there are none."""
+        return cls.find_and_count(rows, keys)[0]
+
+    @classmethod
+    def find_and_count(cls, rows: DataFrame, keys: Sequence[str]) -> tuple[HeavyKeys | None, float]:
+        """:meth:`find`, and the number of all rows as the same sample suggests it."""
         threshold = heavy_key_rows(rows.sparkSession)
         hits = min(_SAMPLE_HITS, threshold)
-        hashes = (
+        sampled = (
             rows.select(*keys)
             .sample(fraction=hits / threshold, seed=0)
             .groupBy(F.xxhash64(*keys).alias("hash"))
             .count()
-            .where(F.col("count") >= hits)
-            .select(_shortened(F.col("hash")).alias("_heavy_hash"))
-            .distinct()
+            .groupBy(F.when(F.col("count") >= hits, _shortened(F.col("hash"))).alias("_heavy_hash"))
+            .agg(F.sum("count").alias("count"))
             .toArrow()
         )
-        return cls(keys, rows.sparkSession.createDataFrame(hashes)) if len(hashes) else None
+        hashes = sampled.select(["_heavy_hash"]).drop_null()
+        heavy = cls(keys, rows.sparkSession.createDataFrame(hashes)) if len(hashes) else None
+        return heavy, pc.sum(sampled["count"], min_count=0).as_py() * threshold / hits
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_heavy``, which is true for the rows of these keys, without moving any row."""
@@ -82,15 +106,15 @@ def join_salted(
 
     Only the lookup rows of those keys are replicated. The salt depends on a row's first other
     column and on the input partition that it is in. So even exact copies are spread, and a task
-    that is run again sends every row to the same place.
+    that is run again sends every row to the same place. The number of tasks grows with the rows.
     ``how`` may be any join type that does not keep unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}.")
-    heavy, is_heavy = HeavyKeys.find(rows, on), F.col("_heavy")
+    heavy, row_count = HeavyKeys.find_and_count(rows, on)
     if heavy is None:
-        return rows.join(lookup, list(on), how)
-    salts = pieces_per_heavy_key(rows.sparkSession)
+        return _join_in_tasks(rows, lookup, on, how, row_count)
+    salts, is_heavy = pieces_per_heavy_key(rows.sparkSession), F.col("_heavy")
     scatter = F.hash(F.spark_partition_id(), *[name for name in rows.columns if name not in on][:1])
     salt = F.when(is_heavy, F.pmod(scatter, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
@@ -98,14 +122,14 @@ def join_salted(
     same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
     salted = heavy.mark(rows).withColumn("_salt", salt).drop("_heavy")
     replicated = heavy.mark(same_types).withColumn("_salt", every_salt).drop("_heavy")
-    return salted.join(replicated, [*on, "_salt"], how).drop("_salt")
+    return _join_in_tasks(salted, replicated, [*on, "_salt"], how, row_count).drop("_salt")
 
 
 class Lookup:
     """A table that larger ones are joined to, computed and measured once.
 
-    It is broadcast if its measured size is within ``spark.tallyhouse.maxBroadcastBytes``, so the
-    large side is not shuffled at all. Beyond that size the join is salted.
+    It is broadcast if it is within ``spark.tallyhouse.maxBroadcastBytes`` and ``maxBroadcastRows``,
+    so the large side is not shuffled at all. Beyond either the join is salted.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -113,7 +137,8 @@ class Lookup:
         self._on = list(on)
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
         self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
-        self._fits = (size or 0) <= broadcast_bytes(table.sparkSession)
+        spark = table.sparkSession
+        self._fits = (size or 0) <= broadcast_bytes(spark) and self.row_count <= broadcast_rows(spark)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table."""
@@ -160,6 +185,13 @@ def has_small_files(scan: DataFrame) -> bool:
     return bool(files) and fit_within(spark, files, broadcast_bytes(spark) // _MEMORY_PER_FILE_BYTE)
 
 
+def _join_in_tasks(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, row_count: float) -> DataFrame:
+    tasks = tasks_for(rows.sparkSession, row_count)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        rows, lookup = rows.repartition(tasks, *on), lookup.repartition(tasks, *on)
+    return rows.join(lookup, list(on), how)
+
+
 def _shortened(key_hash: Column) -> Column:
     return F.shiftright(key_hash, 64 - _HEAVY_HASH_BITS).cast("int")
 

@@ -22,7 +22,7 @@ def update_warehouse(warehouse: StoredStar, bank: BankTables) -> None:
     quarantine = f"{warehouse.folder}/quarantine"
     upsert_accounts(warehouse, account_changes, f"{quarantine}/account_changes")
 
-    accounts = AccountDirectory(bank.replacing("account", warehouse.dimension("account")))
+    accounts = AccountDirectory(bank.replacing("account", warehouse.dimension("account")), reused=True)
     merge_trans_changes(warehouse, accounts, trans_changes, f"{quarantine}/trans_changes")
     for fact in FACTS:
         follow_accounts(warehouse, accounts, fact, bank[fact])

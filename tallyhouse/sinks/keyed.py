@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import Lookup, broadcast_bytes, join_lookup
+from tallyhouse.operators.skew import Lookup, broadcast_bytes, broadcast_rows, join_lookup
 from tallyhouse.runtime import materialize, small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.versions import (
@@ -68,7 +68,7 @@ class KeyedTable:
         Only the keys move, and only their ranges are read. Too many for one broadcast go in turns.
         """
         stored, asked = self.with_replaced_rows(), keys.table.select(self.key)
-        capacity = broadcast_bytes(self.spark) // _KEY_BYTES
+        capacity = self._keys_per_broadcast()
         # The turns are cut by a sample, so they are planned half full.
         turns = math.ceil(2 * keys.row_count / capacity) if 0 < capacity < keys.row_count else 1
         found = stack(
@@ -115,7 +115,10 @@ class KeyedTable:
         return table_exists(self.spark, self.location)
 
     def _fit_broadcast(self, batches: Sequence[str]) -> bool:
-        return read_folders(self.spark, batches, self.schema).count() * _KEY_BYTES <= broadcast_bytes(self.spark)
+        return read_folders(self.spark, batches, self.schema).count() <= self._keys_per_broadcast()
+
+    def _keys_per_broadcast(self) -> int:
+        return min(broadcast_bytes(self.spark) // _KEY_BYTES, broadcast_rows(self.spark))
 
     def _beside_version(self, kind: str, version: str | None = None) -> str:
         location, name = (version or current_version(self.spark, self.location)).rsplit("/", 1)

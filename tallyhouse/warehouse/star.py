@@ -120,7 +120,8 @@ class AccountDirectory:
     @cached_property
     def holders(self) -> DataFrame:
         """One row of ``HOLDER_KEYS`` per account."""
-        return account_holders(self._bank["account"], self._bank["disp"])
+        holders = account_holders(self._bank["account"], self._bank["disp"])
+        return materialize(holders) if self._reused else holders
 
     @cached_property
     def counted(self) -> DataFrame:

@@ -15,7 +15,14 @@ from tallyhouse.operators.cube import cube_with_distinct
 from tallyhouse.operators.ordering import latest_per_key, with_position, with_total_before
 from tallyhouse.operators.reshape import pivot_wide
 from tallyhouse.operators.sequences import KeySequences
-from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, join_children, join_dimension, join_lookup, join_salted
+from tallyhouse.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    TASK_ROWS_SETTING,
+    join_children,
+    join_dimension,
+    join_lookup,
+    join_salted,
+)
 from tallyhouse.runtime import collect_bounded, small_table
 from tallyhouse.sinks.versions import publish
 from tests.support import as_if_large, plan_of, rows_of, settings
@@ -114,6 +121,20 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_fits(spark, skewed):
         assert "BroadcastHashJoin Inner" not in plan_of(join_lookup(skewed, long, ["key"]))
 
 
+def test_millions_of_bare_keys_are_not_broadcast_although_their_values_are_small(spark, skewed):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert "Broadcast" not in plan_of(join_lookup(skewed, spark.range(2_000_000).toDF("key"), ["key"], "left_anti"))
+
+
+@pytest.mark.parametrize("heavy_key_rows", [1000, 30_000])
+def test_a_salted_join_takes_more_tasks_for_more_rows(spark, skewed, heavy_key_rows):
+    lookup = spark.range(3000).toDF("key")
+    with as_if_large(spark, heavy_key_rows), settings(spark, {TASK_ROWS_SETTING: 2000}):
+        joined = join_salted(skewed, lookup, ["key"], "left")
+        assert 10 <= joined.rdd.getNumPartitions() <= 20
+        assert rows_of(joined) == rows_of(skewed.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize("heavy_key_rows", [5, 1000, 10**9])
 def test_neighbours_in_blocks_equal_a_plain_window(spark, skewed, heavy_key_rows):
     rows = skewed.dropna().withColumn("value", F.expr("nullif(id % 3, 0)"))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
 from tallyhouse.operators import skew
-from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, Lookup
+from tallyhouse.operators.skew import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING, Lookup
 from tallyhouse.runtime import materialize, scratch_folder, shared_folder, small_table
 from tallyhouse.sinks.batches import AppendedTable, RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
@@ -94,6 +94,15 @@ def test_more_keys_than_fit_a_broadcast_are_looked_up_in_turns(spark, tmp_path,
         assert rows_of(found) == [(key, 1) for key in range(0, 5000, 4)]
 
 
+def test_more_amended_keys_than_a_broadcast_may_have_rows_are_folded_in(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint"))
+    table.replace(spark.range(100))
+    with settings(spark, {BROADCAST_ROWS_SETTING: 20}):
+        table.upsert(spark.range(90, 120))
+    assert "Join" not in plan_of(table.read())
+    assert rows_of(table.read()) == [(key,) for key in range(120)]
+
+
 def test_an_appended_batch_counts_once_even_if_it_comes_again_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id", StructType.fromDDL("id bigint"))
     table.replace(spark.range(1))
