@@ -1,4 +1,8 @@
-"""Random forests, grown by MLlib on unscaled features."""
+"""Random forests, grown by MLlib on unscaled features.
+
+MLlib's cache of node ids stays off. It holds a number per row and tree, and nearly triples what a task
+reads at every level, only to save a walk of a few steps down each tree.
+"""
 
 from __future__ import annotations
 
@@ -95,9 +99,7 @@ class Spread(NamedTuple):
 
 def fit_forest_classifier(training: TrainingSet, depth: int = DEPTH) -> ForestClassifier:
     """A forest whose splits each choose among the square root of the number of features."""
-    learner = RandomForestClassifier(
-        numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=SEED
-    )
+    learner = RandomForestClassifier(numTrees=TREES, maxDepth=depth, featureSubsetStrategy="sqrt", seed=SEED)
     vector = feature_vector(training.features).alias("features")
     # A forest for exactly two classes keeps hold of the session, and then cannot be sent to tasks
     # once the session has used an Observation. A third class without rows changes no tree.
@@ -118,7 +120,6 @@ def fit_forest_regressor(training: TrainingSet, depth: int = DEPTH) -> ForestReg
         maxDepth=depth,
         maxBins=_BIN_LIMIT,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
         seed=SEED,
     )
     # A tree whose bootstrap sample is empty predicts 0, which this way means the median.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.mining import forests
 from tallyhouse.mining.clustering import kmeans, ward
 from tallyhouse.mining.forests import fit_forest_classifier, fit_forest_regressor
 from tallyhouse.mining.least_squares import fit_least_squares
@@ -98,6 +100,20 @@ def test_a_forest_for_two_classes_works_in_a_session_that_observes_metrics(spark
     assert list(column(predicted, "predicted_status")) == ["no", "yes"] * 10
 
 
+@pytest.mark.parametrize(
+    "fit, learner, kind",
+    [(fit_forest_regressor, "RandomForestRegressor", float), (fit_forest_classifier, "RandomForestClassifier", str)],
+)
+def test_a_forest_stores_no_node_ids_and_grows_the_same_trees(spark, rng, monkeypatch, fit, learner, kind):
+    points = rng.normal(size=(300, 3))
+    training = training_set(spark, points, (points > 0).sum(axis=1).astype(kind))
+    lean = fit(training, depth=4).model
+    monkeypatch.setattr(forests, learner, partial(getattr(forests, learner), cacheNodeIds=True))
+    cached = fit(training, depth=4).model
+    assert cached.getCacheNodeIds() and not lean.getCacheNodeIds()
+    assert lean.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
+
+
 def test_a_regression_forest_sets_apart_a_few_very_large_rows(spark, rng):
     points = np.vstack([rng.uniform(1, 50, (3000, 1)), rng.uniform(9000, 10000, (12, 1))])
     targets = 100 * points[:, 0]
