@@ -21,9 +21,10 @@ class AppendedTable:
     location: str
     schema: StructType
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        folders = list(stored_tables(self.spark, self.location).values())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those with a number below ``before``."""
+        batches = stored_tables(self.spark, self.location)
+        folders = [folder for batch, folder in batches.items() if before is None or int(batch) < before]
         if not folders:
             return small_table(self.spark, [], self.schema)
         return read_folders(self.spark, folders, self.schema)

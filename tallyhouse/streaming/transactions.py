@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
-from tallyhouse.operators.copies import drop_nearby_copies
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.runtime import cached, small_table
 from tallyhouse.sinks.keyed import KeyedTable
+from tallyhouse.sinks.seen import SeenIds
 from tallyhouse.sources.schemas import TRANS
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.warehouse.dimensions import date_dimension
@@ -28,7 +28,7 @@ class FactLoad(StreamJob):
     """Appends each posting to the transaction fact once, however late its repeat comes.
 
     ``output`` is a ``warehouse`` that every report can read. If none is there yet, the first start stores
-    the star without its postings.
+    the star without its postings. The ids that have arrived are kept beside it, in ``seen``.
     """
 
     input_schema = TRANS
@@ -37,22 +37,21 @@ class FactLoad(StreamJob):
         super().__init__(star.spark, output)
         self.warehouse = StoredStar(star.spark, output)
         self._at_start = star.with_source("trans", small_table(star.spark, [], TRANS))
+        self._seen = SeenIds(star.spark, f"{output}/seen", TRANS["trans_id"])
 
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
         if not self.warehouse.is_complete():
             self.warehouse.write(self._at_start)
         return super().start(arriving, **trigger)
 
-    def prepare(self, arriving: DataFrame) -> DataFrame:
-        return drop_nearby_copies(arriving, "trans_id").dropDuplicates(["trans_id"])
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        # The calendar and the search for hot accounts read the batch too, and must not run the state store again.
+        # The batch is read several times, and its files should be parsed once.
         with cached(rows):
-            facts = with_fact_year(self._at_start.accounts.attach(rows))
+            postings = self._seen.admit(batch, rows)
+            facts = with_fact_year(self._at_start.accounts.attach(postings))
             self.warehouse.tracked_fact("trans").append(batch, facts.sortWithinPartitions(FACT_YEAR))
             calendar = self.warehouse.dimension("date")
-            extended = date_dimension([calendar, rows])
+            extended = date_dimension([calendar, postings])
             if extended.count() > calendar.count():
                 self.warehouse.write_table("dim_date", extended)
 

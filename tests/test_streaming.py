@@ -15,8 +15,11 @@ from tallyhouse.definitions import self_contained, sql_definition
 from tallyhouse.features.loans import loan_table
 from tallyhouse.mining.linear import LinearClassifier
 from tallyhouse.mining.scoring import score_loans, train_status_model
+from tallyhouse.operators.skew import BROADCAST_ROWS_SETTING
 from tallyhouse.reports.pivots import TRANS_BY_DISTRICT
+from tallyhouse.runtime import small_table
 from tallyhouse.session import STATE_STORE_SETTING
+from tallyhouse.sinks.seen import SeenIds
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
 from tallyhouse.streaming.job import StreamJob, read_inbox
 from tallyhouse.streaming.loans import LoanScoring
@@ -24,7 +27,7 @@ from tallyhouse.streaming.transactions import ClientActivity, FactLoad, LiveDist
 from tallyhouse.warehouse.star import open_star
 from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import messy_bank, write_delimited, write_table
-from tests.support import as_if_large, assert_matches_sql, assert_same_rows, plan_of, rows_of, stop
+from tests.support import as_if_large, assert_matches_sql, assert_same_rows, plan_of, rows_of, settings, stop
 
 BANK = messy_bank()
 
@@ -84,6 +87,32 @@ def test_each_posting_is_loaded_once(spark, messy, star, feed):
     assert_matches_sql(warehouse.dimension("date"), sql_definition("dim_date"), messy)
 
 
+def test_postings_that_come_again_are_dropped_without_a_state_store(spark, messy, star, feed):
+    job = FactLoad(star, feed.output)
+    for number in (0, 1):
+        write_table(feed.inbox / f"{number}.parquet", job.input_schema, BANK["trans"])
+    query = job.start(read_inbox(spark, str(feed.inbox), job.input_schema, files_per_batch=1), availableNow=True)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert_matches_sql(job.read(), f"SELECT DISTINCT * FROM ({sql_definition('fact_trans')})", messy)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_each_id_is_admitted_once_and_a_repeated_batch_gets_the_same_answer(spark, tmp_path, broadcast_rows):
+    seen = SeenIds(spark, str(tmp_path), FactLoad.input_schema["trans_id"])
+    deliveries = [
+        (8, [1, 1, 5, 5, 9], [1, 5, 9]),
+        (9, [], []),
+        (10, [1, 2, 2, 9, None, None], [2, None]),
+        (10, [1, 2, 2, 9, None, None], [2, None]),
+        (11, [3, 5, 5, None], [3]),
+    ]
+    with settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        for batch, ids, new in deliveries:
+            admitted = seen.admit(batch, small_table(spark, enumerate(ids), "place int, trans_id bigint"))
+            assert [trans_id for _, trans_id in rows_of(admitted)] == new
+
+
 def test_seen_ids_are_kept_on_disk_in_any_session_and_no_row_passes_through_python(spark, feed):
     job = DailyChangeCounts(spark, feed.output)
     write_table(feed.inbox / "0.parquet", job.input_schema, BANK["trans_changes"])
