@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +22,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_setting_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -57,6 +62,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session has not chosen a value, until the last job that needs it is done."""
+    use = (spark, name)
+    with _setting_lock:
+        ours = use in _setting_users or spark.conf.get(name, None) is None
+        if ours:
+            spark.conf.set(name, value)
+            _setting_users[use] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _setting_lock:
+                _setting_users[use] -= 1
+                if not _setting_users[use]:
+                    del _setting_users[use]
+                    spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

@@ -9,16 +9,23 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
+from tallyhouse.runtime import default_setting
 from tallyhouse.sources.files import find_paths, literal_path
 
 _VERSION = "v"
 _MARKER = "_SUCCESS"
 
+# With a file open for each partition, a task writes its rows as they come instead of sorting them all first.
+# A task that meets more partitions than this sorts the rest of its rows.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+
 
 def write_numbered(
     rows: DataFrame,
@@ -33,7 +40,8 @@ def write_numbered(
     taken = [_number(path) for path in find_paths(spark, location, f"{prefix}[0-9]*")]
     folder = f"{location}/{prefix}{max(taken, default=0) + 1:06d}"
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
+    with default_setting(spark, OPEN_FILES_SETTING, str(_OPEN_FILES)) if partition_by else nullcontext():
+        writer.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
     if partition_by and not find_paths(spark, folder, "*=*"):
         # Without rows there are no partitions, and so no file that would keep the schema.
         return write_numbered(rows.limit(0), location, prefix, file_format, **options)
