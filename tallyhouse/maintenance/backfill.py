@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import YEAR_SPAN, key_in_years, key_year
+from tallyhouse.functions.money import cents
+from tallyhouse.operators.copies import collapse_heavy_copies
 from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.skew import tasks_for
 from tallyhouse.runtime import collect_bounded, small_table
 from tallyhouse.sinks.versions import read_folders, read_table, table_exists, write_numbered, write_version
 from tallyhouse.warehouse.star import DerivedStar
@@ -81,5 +84,22 @@ class YearlyBackfill:
         return stack(parts) if parts else small_table(spark, [], schema)
 
 
+def yearly_totals(facts: DataFrame) -> DataFrame:
+    """Rows, distinct transactions and amount per ``fact_year``.
+
+    Nearly all ids are distinct, so a task that gathered them before the shuffle would hold all that it
+    reads and save nothing. They are dealt out first, over as many tasks as their number calls for.
+    """
+    ids = collapse_heavy_copies(facts.select(FACT_YEAR, "trans_id"), "trans_id")
+    dealt = ids.repartition(tasks_for(facts.sparkSession, facts.count()), "trans_id")
+    parts = [
+        facts.groupBy(FACT_YEAR).agg(F.count("*").alias("row_count"), F.sum(cents("amount")).alias("cents")),
+        dealt.groupBy(FACT_YEAR).agg(F.count_distinct("trans_id").alias("trans_ids")),
+    ]
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("row_count", "trans_ids")]
+    amount = F.coalesce(F.sum("cents"), F.lit(0.0)) / 100
+    return stack(parts).groupBy(FACT_YEAR).agg(*counts, amount.alias("amount"))
+
+
 def _in_partitions(years: Sequence[Year]) -> Column:
     return reduce(or_, (F.col(FACT_YEAR).eqNullSafe(year) for year in years))

@@ -7,18 +7,16 @@ brings it up to date, and returns what is stored then.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import cents
 from tallyhouse.maintenance import history, merges
-from tallyhouse.maintenance.backfill import YearlyBackfill
+from tallyhouse.maintenance.backfill import YearlyBackfill, yearly_totals
 from tallyhouse.maintenance.changes import monthly_batches
 from tallyhouse.maintenance.totals import CorrectableTotals
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sinks.versions import publish
 from tallyhouse.sources.bank import BankTables
 from tallyhouse.warehouse.star import open_star
-from tallyhouse.warehouse.stored import FACT_YEAR, StoredStar
+from tallyhouse.warehouse.stored import StoredStar
 
 
 def fact_trans_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -61,15 +59,7 @@ def fact_year_backfill(spark: SparkSession, folder: str, output: str | None = No
     backfill.resume(max_years=len(backfill.years) // 2)
     backfill.resume()
     backfill.load(backfill.years[-1:])
-    return (
-        backfill.read()
-        .groupBy(FACT_YEAR)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("trans_id").alias("trans_ids"),
-            (F.coalesce(F.sum(cents("amount")), F.lit(0.0)) / 100).alias("amount"),
-        )
-    )
+    return yearly_totals(backfill.read())
 
 
 def dim_account_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.maintenance import backfill as backfill_module
-from tallyhouse.maintenance.backfill import YearlyBackfill
+from tallyhouse.maintenance.backfill import YearlyBackfill, yearly_totals
 from tallyhouse.maintenance.merges import merge_trans_changes, upsert_accounts
 from tallyhouse.maintenance.queries import pivot_incremental_refresh
 from tallyhouse.maintenance.snapshots import diff_snapshots
 from tallyhouse.maintenance.totals import CorrectableTotals
+from tallyhouse.operators.skew import TASK_ROWS_SETTING
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import RunningTotals
 from tallyhouse.sinks.keyed import KeyedTable
@@ -21,7 +23,7 @@ from tallyhouse.warehouse.details import enriched_transactions
 from tallyhouse.warehouse.star import open_star
 from tallyhouse.warehouse.stored import StoredStar
 from tests.banks import TINY_BANK, write_bank
-from tests.support import Stopped, assert_matches_sql, files_under, rows_of, stop
+from tests.support import Stopped, as_if_large, assert_matches_sql, files_under, plan_of, rows_of, settings, stop
 
 
 def test_merges_may_come_in_any_order_overlap_and_be_compacted(spark, messy, tmp_path):
@@ -135,6 +137,15 @@ def test_a_backfill_resumes_without_rewriting_complete_years(spark, tiny, tmp_pa
     assert complete.items() <= files_under(tmp_path).items()
 
 
+def test_the_ids_of_the_years_are_counted_in_as_many_tasks_as_they_need(spark):
+    facts = spark.range(1000).selectExpr("least(id, 599) AS trans_id", "nullif(id % 2, 0) AS fact_year")
+    facts = facts.selectExpr("*", "fact_year * 0.1D AS amount")
+    with as_if_large(spark), settings(spark, {TASK_ROWS_SETTING: 100}):
+        totals = yearly_totals(facts)
+        assert re.search(r"hashpartitioning\(trans_id#\d+L, 10\)", plan_of(totals))
+        assert rows_of(totals) == [(1, 500, 300, 50.0), (None, 500, 301, 0.0)]
+
+
 def test_reloading_a_year_leaves_the_others_alone_even_if_it_is_now_empty(spark, tiny, tmp_path):
     star = open_star(spark, tiny)
     YearlyBackfill(star, str(tmp_path)).resume()
