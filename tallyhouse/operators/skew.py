@@ -85,18 +85,27 @@ class HeavyKeys:
             .groupBy(F.xxhash64(*keys).alias("hash"))
             .count()
             .groupBy(F.when(F.col("count") >= hits, _shortened(F.col("hash"))).alias("_heavy_hash"))
-            .agg(F.sum("count").alias("count"))
+            .agg((F.sum("count") * threshold / hits).alias("_key_rows"))
             .toArrow()
         )
-        hashes = sampled.select(["_heavy_hash"]).drop_null()
+        hashes = sampled.drop_null()
         heavy = cls(keys, rows.sparkSession.createDataFrame(hashes)) if len(hashes) else None
-        return heavy, pc.sum(sampled["count"], min_count=0).as_py() * threshold / hits
+        return heavy, pc.sum(sampled["_key_rows"], min_count=0).as_py()
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_heavy``, which is true for the rows of these keys, without moving any row."""
+        return self._with_key_rows(rows).withColumn("_heavy", F.isnotnull("_key_rows")).drop("_key_rows")
+
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``: into how many a row's key is cut so that none of them is heavy; 1 for other keys."""
+        spark, key_rows = rows.sparkSession, F.col("_key_rows")
+        enough = F.greatest(F.ceil(key_rows / heavy_key_rows(spark)), F.lit(pieces_per_heavy_key(spark)))
+        pieces = F.when(key_rows.isNotNull(), enough).otherwise(1).cast("int")
+        return self._with_key_rows(rows).withColumn("_pieces", pieces).drop("_key_rows")
+
+    def _with_key_rows(self, rows: DataFrame) -> DataFrame:
         is_listed = _shortened(F.xxhash64(*self.keys)) == F.col("_heavy_hash")
-        marked = rows.join(F.broadcast(self.hashes), is_listed, "left")
-        return marked.withColumn("_heavy", F.isnotnull("_heavy_hash")).drop("_heavy_hash")
+        return rows.join(F.broadcast(self.hashes), is_listed, "left").drop("_heavy_hash")
 
 
 def join_salted(
@@ -106,7 +115,8 @@ def join_salted(
 
     Only the lookup rows of those keys are replicated. The salt depends on a row's first other
     column and on the input partition that it is in. So even exact copies are spread, and a task
-    that is run again sends every row to the same place. The number of tasks grows with the rows.
+    that is run again sends every row to the same place. The number of tasks grows with the rows,
+    and the number of a key's salts with the rows of that key.
     ``how`` may be any join type that does not keep unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -114,14 +124,13 @@ def join_salted(
     heavy, row_count = HeavyKeys.find_and_count(rows, on)
     if heavy is None:
         return _join_in_tasks(rows, lookup, on, how, row_count)
-    salts, is_heavy = pieces_per_heavy_key(rows.sparkSession), F.col("_heavy")
     scatter = F.hash(F.spark_partition_id(), *[name for name in rows.columns if name not in on][:1])
-    salt = F.when(is_heavy, F.pmod(scatter, F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
+    salt = F.pmod(scatter, F.col("_pieces"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     # Equal numbers of different widths hash differently.
     same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
-    salted = heavy.mark(rows).withColumn("_salt", salt).drop("_heavy")
-    replicated = heavy.mark(same_types).withColumn("_salt", every_salt).drop("_heavy")
+    salted = heavy.with_pieces(rows).withColumn("_salt", salt).drop("_pieces")
+    replicated = heavy.with_pieces(same_types).withColumn("_salt", every_salt).drop("_pieces")
     return _join_in_tasks(salted, replicated, [*on, "_salt"], how, row_count).drop("_salt")
 
 

@@ -126,6 +126,15 @@ def test_millions_of_bare_keys_are_not_broadcast_although_their_values_are_small
         assert "Broadcast" not in plan_of(join_lookup(skewed, spark.range(2_000_000).toDF("key"), ["key"], "left_anti"))
 
 
+@pytest.mark.parametrize("row_count", [10_000, 60_000])
+def test_the_largest_task_of_a_salted_join_does_not_grow_with_the_hot_key(spark, row_count):
+    rows = spark.range(row_count).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    with as_if_large(spark, heavy_key_rows=100, tasks=2), settings(spark, {TASK_ROWS_SETTING: 1000}):
+        joined = join_salted(rows, spark.range(row_count).toDF("key"), ["key"])
+        assert rows_of(joined.select(rows.columns)) == rows_of(rows)
+        assert largest_task_share(joined) * row_count < 2000
+
+
 @pytest.mark.parametrize("heavy_key_rows", [1000, 30_000])
 def test_a_salted_join_takes_more_tasks_for_more_rows(spark, skewed, heavy_key_rows):
     lookup = spark.range(3000).toDF("key")
