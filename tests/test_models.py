@@ -114,6 +114,13 @@ def test_a_forest_stores_no_node_ids_and_grows_the_same_trees(spark, rng, monkey
     assert lean.toDebugString.splitlines()[1:] == cached.toDebugString.splitlines()[1:]
 
 
+@pytest.mark.parametrize("row_count", [5_000_000, 16_000_000])
+def test_a_task_of_a_fit_gets_about_half_a_million_rows_however_many_there_are(spark, row_count):
+    arranged = TrainingSet(spark.range(row_count), row_count, ["id"], []).arranged()
+    sizes = [count for _, count in arranged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == row_count and max(sizes) < 510_000
+
+
 def test_a_regression_forest_sets_apart_a_few_very_large_rows(spark, rng):
     points = np.vstack([rng.uniform(1, 50, (3000, 1)), rng.uniform(9000, 10000, (12, 1))])
     targets = 100 * points[:, 0]
