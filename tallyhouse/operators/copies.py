@@ -8,19 +8,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HeavyKeys, pieces_per_heavy_key
+from tallyhouse.operators.skew import HeavyKeys, pieces_per_heavy_key, tasks_for
 
 
 def collapse_heavy_copies(rows: DataFrame, key: str) -> DataFrame:
     """Reduce very large groups of copies to one row each, and leave all other rows unshuffled."""
-    heavy = HeavyKeys.find(rows, [key])
-    if heavy is None:
-        return rows
-    marked = heavy.mark(rows)
-    return marked.where("NOT _heavy").unionByName(marked.where("_heavy").distinct()).drop("_heavy")
+    return _collapse(rows, HeavyKeys.find(rows, [key]))
+
+
+def distinct_in_buckets(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The distinct rows, dealt by ``key`` in the same shuffle, and the number of buckets, which grows with them."""
+    heavy, row_count = HeavyKeys.find_and_count(rows, [key])
+    # Both halves of the aggregate run after the shuffle, so a task holds its rows twice and gets half as many.
+    buckets = 2 * tasks_for(rows.sparkSession, row_count)
+    return _collapse(rows, heavy).repartition(buckets, key).distinct(), buckets
 
 
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep each id once per group of input partitions. This works on a stream, which cannot be sampled first."""
     salt = F.spark_partition_id() % pieces_per_heavy_key(rows.sparkSession)
     return rows.withColumn("_salt", salt).dropDuplicates([key, "_salt"]).drop("_salt")
+
+
+def _collapse(rows: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
+    if heavy is None:
+        return rows
+    marked = heavy.mark(rows)
+    return marked.where("NOT _heavy").unionByName(marked.where("_heavy").distinct()).drop("_heavy")

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import Lookup, broadcast_bytes, broadcast_rows, join_lookup
+from tallyhouse.operators.skew import Lookup, broadcast_bytes, broadcast_rows, join_lookup, tasks_for
 from tallyhouse.runtime import materialize, small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.versions import (
+    bucket_count,
     current_version,
     finished_writes,
+    read_buckets,
     read_folders,
     stored_tables,
     table_exists,
+    write_buckets,
     write_numbered,
     write_version,
 )
@@ -43,6 +46,9 @@ class KeyedTable:
 
     A table that is mostly ``looked_up`` is stored in order of key instead, so that scans skip the keys
     that were not asked for. It is not folded for the size of its batches, which look-ups do not mind.
+
+    A table that takes many changes can be stored in buckets of its key. Keys that outgrow a broadcast then go
+    to their buckets and the table stays where it is, so every bucket takes a broadcast's worth before a fold.
     """
 
     spark: SparkSession
@@ -55,10 +61,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table with all batches applied."""
-        table, *batches = self._layers()
+        table, *batches = self._layers(in_buckets=True)
         if batches:
-            amended = stack(batches)
-            untouched = join_lookup(table, amended.select(self.key), [self.key], "left_anti")
+            amended, buckets = stack(batches), self._buckets()
+            untouched = self._without(table, amended.select(self.key), buckets)
+            if buckets:
+                amended = amended.repartition(buckets, self.key)
             table = stack([untouched, self._newest(amended) if len(batches) > 1 else amended])
         return table.select(self.schema.names)
 
@@ -83,9 +91,12 @@ class KeyedTable:
             return small_table(self.spark, [], self.schema).withColumn("_layer", F.lit(0))
         return stack(self._layers())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Make ``rows`` the whole table, in so many ``buckets`` of its key if they are given."""
         rows = rows.select(self.schema.names)
+        if buckets:
+            write_buckets(rows, self.location, self.key, buckets)
+            return
         write_version(rows.orderBy(self.key) if self.looked_up else rows, self.location, partition_by=self.partition_by)
 
     def append(self, batch: int, rows: DataFrame) -> None:
@@ -108,14 +119,29 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Write the table anew with all batches applied, which makes reading it a plain scan."""
-        self.replace(self.read())
+        buckets = self._buckets()
+        if buckets:
+            # Another number of buckets moves every row, so it waits until twice as many are needed.
+            needed = tasks_for(self.spark, self.with_replaced_rows().count())
+            buckets = needed if needed >= 2 * buckets else buckets
+        self.replace(self.read(), buckets)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
         return table_exists(self.spark, self.location)
 
+    def _buckets(self) -> int | None:
+        return bucket_count(current_version(self.spark, self.location))
+
+    def _without(self, table: DataFrame, keys: DataFrame, buckets: int | None) -> DataFrame:
+        if buckets and keys.count() > self._keys_per_broadcast():
+            # Hashing a bucket's share of the keys spares sorting its rows.
+            return table.join(keys.hint("shuffle_hash"), self.key, "left_anti")
+        return join_lookup(table, keys, [self.key], "left_anti")
+
     def _fit_broadcast(self, batches: Sequence[str]) -> bool:
-        return read_folders(self.spark, batches, self.schema).count() <= self._keys_per_broadcast()
+        capacity = self._keys_per_broadcast() * (self._buckets() or 1)
+        return read_folders(self.spark, batches, self.schema).count() <= capacity
 
     def _keys_per_broadcast(self) -> int:
         return min(broadcast_bytes(self.spark) // _KEY_BYTES, broadcast_rows(self.spark))
@@ -124,13 +150,17 @@ class KeyedTable:
         location, name = (version or current_version(self.spark, self.location)).rsplit("/", 1)
         return f"{location}/{kind}-{name}"
 
-    def _layers(self) -> list[DataFrame]:
+    def _layers(self, in_buckets: bool = False) -> list[DataFrame]:
         version = current_version(self.spark, self.location)
         appended = list(stored_tables(self.spark, self._beside_version("appended", version)).values())
         amendments = finished_writes(self.spark, self._beside_version("amendments", version), _BATCH)
-        layers = [read_folders(self.spark, [folder], self.schema) for folder in (version, *amendments)]
+        if in_buckets and bucket_count(version):
+            table = read_buckets(self.spark, version, self.schema, self.key)
+        else:
+            table = read_folders(self.spark, [version], self.schema)
         if appended:
-            layers[0] = layers[0].unionByName(read_folders(self.spark, appended, self.schema))
+            table = table.unionByName(read_folders(self.spark, appended, self.schema))
+        layers = [table, *(read_folders(self.spark, [folder], self.schema) for folder in amendments)]
         return [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
 
     def _newest(self, rows: DataFrame) -> DataFrame:

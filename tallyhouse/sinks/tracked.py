@@ -42,9 +42,9 @@ class TrackedTable:
         tracked = StructType([*schema, *_TRACKING])
         self.storage = KeyedTable(spark, location, key, tracked, partition_by, looked_up=looked_up)
 
-    def reset(self, rows: DataFrame) -> None:
-        """Start over from ``rows``, with no change applied."""
-        self.storage.replace(_untouched(rows))
+    def reset(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Start over from ``rows``, with no change applied; ``buckets`` are those of :meth:`KeyedTable.replace`."""
+        self.storage.replace(_untouched(rows), buckets)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a numbered batch of rows with new keys. Any change to one of these keys outranks it."""

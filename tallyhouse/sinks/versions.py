@@ -8,18 +8,21 @@ replaces, a stopped write is never seen, and nothing is deleted. One job at a ti
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from contextlib import nullcontext
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
 from tallyhouse.runtime import default_setting
-from tallyhouse.sources.files import find_paths, literal_path
+from tallyhouse.sources.files import find_paths, literal_path, qualified_path
 
 _VERSION = "v"
 _MARKER = "_SUCCESS"
+# Unless this option is off, Spark takes the location of a catalog table for a wildcard pattern.
+_WILDCARDS = "__globPaths__"
 
 # With a file open for each partition, a task writes its rows as they come instead of sorting them all first.
 # A task that meets more partitions than this sorts the rest of its rows.
@@ -61,6 +64,20 @@ def write_version(
     return write_numbered(rows, location, _VERSION, file_format, partition_by, **options)
 
 
+def write_buckets(rows: DataFrame, location: str, key: str, buckets: int) -> None:
+    """Replace the Parquet table at ``location`` by ``rows``, in hash buckets of ``key``.
+
+    The name of the version's folder keeps their number, as in ``v000001-200-buckets``.
+    """
+    spark = rows.sparkSession
+    number = max(map(_number, find_paths(spark, location, f"{_VERSION}[0-9]*")), default=0) + 1
+    folder = qualified_path(spark, f"{location}/{_VERSION}{number:06d}-{buckets}-buckets")
+    # Spark leaves this shuffle out for rows that are dealt so already.
+    writer = rows.repartition(buckets, key).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    with _catalog_name(spark) as name, default_setting(spark, OPEN_FILES_SETTING, str(_OPEN_FILES)):
+        writer.option(_WILDCARDS, False).bucketBy(buckets, key).saveAsTable(name, "parquet", path=folder)
+
+
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``location`` by ``rows``, and return it as stored."""
     folder = write_version(rows, location, partition_by=partition_by)
@@ -78,6 +95,23 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return reader.parquet(*map(literal_path, folders))
 
 
+def read_buckets(spark: SparkSession, version: str, schema: StructType, key: str) -> DataFrame:
+    """The rows of a version from :func:`write_buckets`, which a join on ``key`` does not have to shuffle."""
+    with _catalog_name(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS ('{_WILDCARDS}' = false)
+                CLUSTERED BY (`{key}`) INTO {bucket_count(version)} BUCKETS LOCATION :folder""",
+            {"folder": version},
+        )
+        return spark.table(name)
+
+
+def bucket_count(version: str) -> int | None:
+    """The number of buckets in a version's folder; None if it was written without."""
+    named = re.search(r"-([0-9]+)-buckets$", version)
+    return int(named[1]) if named else None
+
+
 def table_exists(spark: SparkSession, location: str) -> bool:
     """Whether a table is stored at ``location``."""
     return bool(finished_writes(spark, location, _VERSION))
@@ -97,5 +131,15 @@ def stored_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     return dict(sorted({version.split("/")[-2]: version for version in versions}.items()))
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, since Spark knows buckets only through its catalog. The files stay."""
+    name = f"spark_catalog.default.tallyhouse_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _number(folder: str) -> int:
     return int(re.search(r"[0-9]+", folder.rsplit("/", 1)[-1])[0])

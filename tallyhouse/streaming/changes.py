@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.changes import screen_trans_changes
-from tallyhouse.operators.copies import drop_nearby_copies
+from tallyhouse.operators.copies import distinct_in_buckets, drop_nearby_copies
 from tallyhouse.runtime import small_table
 from tallyhouse.sinks.batches import AppendedTable
 from tallyhouse.sinks.tracked import TrackedTable
@@ -31,9 +31,13 @@ class TransactionMirror(StreamJob):
         self.quarantine = AppendedTable(self.spark, f"{output}/quarantine", with_reason)
 
     def start(self, arriving: DataFrame, **trigger) -> StreamingQuery:
-        """The first start stores the given transactions, each once, as the starting point."""
+        """The first start stores the given transactions, each once, as the starting point.
+
+        The shuffle that drops their repeats also leaves them in buckets, so changes never move them again.
+        """
         if not self._copy.storage.exists():
-            self._copy.reset(self._initial.distinct())
+            transactions, buckets = distinct_in_buckets(self._initial, "trans_id")
+            self._copy.reset(transactions, buckets)
         return super().start(arriving, **trigger)
 
     def store(self, rows: DataFrame, batch: int) -> None:
