stream_fact_trans_load: compute each result of a batch once

Symptom: Every arriving batch was scanned seven to ten times.
Evidence: At 0.09 GB three batches took 26 scans of the cached rows and 31 exchanges. Repeats were dropped anew for the fact, for counting the calendar and for writing it, and the ids were measured in passes of their own.
Fix: The ids are measured while they are stored, and that count decides their broadcast. The first copies of repeated ids and the extended calendar are computed once and reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1130 -> 1014 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 20.17 -> 14.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 460 -> 460 MB; at 6 GB of input CPU 6396 -> 5750 s, shuffle 15.75 -> 15.72 GB, spill 11.94 -> 11.60 GB, read 143.63 -> 97.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1058 -> 1295 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 19.90 -> 14.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 460 -> 460 MB.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.operators.skew import broadcast_rows, join_lookup
+from tallyhouse.operators.skew import broadcast_bytes, broadcast_rows, join_lookup
+from tallyhouse.runtime import materialize
 from tallyhouse.sinks.batches import AppendedTable
 
+_ID_BYTES = 8
+
 
 class SeenIds:
-    """The ids of all numbered batches so far. None is ever forgotten, and null is an id like any other.
+    """The integer ids of all numbered batches so far. None is ever forgotten, and null is an id like any other.
 
     Repeats are found among the ids alone, so the whole rows of all other ids need no grouping. A batch
     scans the earlier ids between its own lowest and highest.
@@ -25,28 +28,43 @@ class SeenIds:
     def admit(self, batch: int, rows: DataFrame) -> DataFrame:
         """Note a batch's ids, and return one row for each that no earlier batch had.
 
-        A batch that comes again gets the same answer. ``rows`` are read several times.
+        A batch that comes again gets the same answer. ``rows`` are read several times here, and once
+        for each use of the answer.
         """
-        self._ids.append(batch, rows)
+        extent = self._note(batch, rows)
         # As a struct, null ids match too.
         as_id, ids = F.struct(self._key).alias("_id"), rows.select(self._key)
         repeated = (
-            stack([ids, self._earlier(batch, ids).withColumn("_seen", F.lit(True))])
+            stack([ids, self._earlier(batch, ids, **extent).withColumn("_seen", F.lit(True))])
             .groupBy(self._key)
             .agg(F.count("*").alias("_copies"), F.count("_seen").alias("_earlier"))
             .where("_copies > 1 AND _copies > _earlier")
             .select(as_id, F.expr("_earlier > 0 AS _seen"))
         )
         marked = join_lookup(rows.select("*", as_id), repeated, ["_id"], "left")
-        first_copies = marked.where("NOT _seen").dropDuplicates([self._key])
+        first_copies = materialize(marked.where("NOT _seen").dropDuplicates([self._key]))
         return stack([marked.where("_seen IS NULL"), first_copies]).select(rows.columns)
 
-    def _earlier(self, batch: int, ids: DataFrame) -> DataFrame:
+    def _note(self, batch: int, rows: DataFrame) -> dict[str, int | None]:
+        """Store a batch's ids, and measure them on the way."""
+        extent = Observation()
+        ids = rows.select(self._key).observe(
+            extent,
+            F.count("*").alias("row_count"),
+            F.count(self._key).alias("filled"),
+            F.min(self._key).alias("lowest"),
+            F.max(self._key).alias("highest"),
+        )
+        self._ids.append(batch, ids)
+        return extent.get
+
+    def _earlier(
+        self, batch: int, ids: DataFrame, row_count: int, filled: int, lowest: int | None, highest: int | None
+    ) -> DataFrame:
         """The ids of earlier batches that may be among ``ids``."""
-        key, stored = F.col(self._key), self._ids.read(before=batch)
-        row_count, filled, lowest, highest = ids.agg(F.count("*"), F.count(key), F.min(key), F.max(key)).first()
+        spark, key, stored = ids.sparkSession, F.col(self._key), self._ids.read(before=batch)
         earlier = stored.where(key.between(lowest, highest))
-        if row_count <= broadcast_rows(ids.sparkSession):
+        if row_count <= min(broadcast_rows(spark), broadcast_bytes(spark) // _ID_BYTES):
             # A small batch must not make a long history move.
-            earlier = join_lookup(earlier, ids, [self._key], "left_semi")
+            earlier = earlier.join(F.broadcast(ids), self._key, "left_semi")
         return earlier if filled == row_count else stack([earlier, stored.where(key.isNull())])

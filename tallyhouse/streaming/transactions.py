@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import key_date
 from tallyhouse.maintenance.totals import DistrictYearTotals
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.runtime import cached, small_table
+from tallyhouse.runtime import cached, materialize, small_table
 from tallyhouse.sinks.keyed import KeyedTable
 from tallyhouse.sinks.seen import SeenIds
 from tallyhouse.sources.schemas import TRANS
@@ -51,7 +51,7 @@ class FactLoad(StreamJob):
             facts = with_fact_year(self._at_start.accounts.attach(postings))
             self.warehouse.tracked_fact("trans").append(batch, facts.sortWithinPartitions(FACT_YEAR))
             calendar = self.warehouse.dimension("date")
-            extended = date_dimension([calendar, postings])
+            extended = materialize(date_dimension([calendar, postings]))
             if extended.count() > calendar.count():
                 self.warehouse.write_table("dim_date", extended)
 

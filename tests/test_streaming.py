@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tallyhouse.reports.pivots import TRANS_BY_DISTRICT
 from tallyhouse.runtime import small_table
 from tallyhouse.session import STATE_STORE_SETTING
 from tallyhouse.sinks.seen import SeenIds
+from tallyhouse.streaming import transactions
 from tallyhouse.streaming.changes import DailyChangeCounts, TransactionMirror
 from tallyhouse.streaming.job import StreamJob, read_inbox
 from tallyhouse.streaming.loans import LoanScoring
@@ -97,6 +99,38 @@ def test_postings_that_come_again_are_dropped_without_a_state_store(spark, messy
     assert_matches_sql(job.read(), f"SELECT DISTINCT * FROM ({sql_definition('fact_trans')})", messy)
 
 
+def postings(*rows: tuple) -> list[tuple]:
+    """Postings that have only an id, an account and a date."""
+    return [(*row, *[None] * 7) for row in rows]
+
+
+def test_a_batch_is_scanned_at_most_six_times(spark, tiny, tmp_path, monkeypatch):
+    job, scans = FactLoad(open_star(spark, tiny), str(tmp_path)), spark.sparkContext.accumulator(0)
+    job.warehouse.write(open_star(spark, tiny))
+    # Without the cache, every scan reaches the counter.
+    monkeypatch.setattr(transactions, "cached", nullcontext)
+    for batch, most in enumerate([5, 6]):
+        rows = postings((100, 10, 990101), *[(101 + batch, 10, 990102 + batch)] * 2)
+        counted = spark.sparkContext.parallelize(rows, 1).mapPartitions(lambda part: scans.add(1) or part)
+        scans.value = 0
+        job.store(spark.createDataFrame(counted, job.input_schema), batch)
+        assert scans.value <= most
+
+
+def test_the_calendar_follows_all_new_postings_and_no_repeated_one(spark, empty, tmp_path):
+    job = FactLoad(open_star(spark, empty), str(tmp_path))
+    job.warehouse.write(open_star(spark, empty))
+    deliveries = [
+        ([], []),
+        ([(1, None, 970102), (None, 5, 970103), (2, 5, 970231), (3, 5, None)], [970102, 970103]),
+        ([(1, 5, 980101), (None, 5, 960101), *[(4, 5, 970101)] * 2], [970101, 970102, 970103]),
+    ]
+    for batch, (rows, days) in enumerate(deliveries):
+        job.store(small_table(spark, postings(*rows), job.input_schema), batch)
+        assert rows_of(job.warehouse.dimension("date").select("date")) == [(day,) for day in days]
+    assert job.read().isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_each_id_is_admitted_once_and_a_repeated_batch_gets_the_same_answer(spark, tmp_path, broadcast_rows):
     seen = SeenIds(spark, str(tmp_path), FactLoad.input_schema["trans_id"])
