@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import preview
@@ -31,9 +31,16 @@ def export_dashboard(
 
     def describe(name: str) -> tuple:
         kind, _, fact = name.partition("_")
-        first = first_facts(warehouse, fact) if kind == "fact" else preview(tables[name])
+        if kind == "fact":
+            # The search for the lowest ids passes all rows, and counts them on the way.
+            size = Observation()
+            ids = tables[name].select(f"{fact}_id").observe(size, F.count("*").alias("row_count"))
+            first = first_facts(warehouse, fact, ids=ids)
+            row_count = size.get["row_count"]
+        else:
+            first, row_count = preview(tables[name]), tables[name].count()
         first_rows = first.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        described = (name, tables[name].count(), [row[0] for row in first_rows.collect()])
+        described = (name, row_count, [row[0] for row in first_rows.collect()])
         log.info("%s has %d rows and starts with %s", *described)
         return described
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import cents
 from tallyhouse.operators.reshape import stack
-from tallyhouse.reports.pivots import YEARLY_PIVOTS
+from tallyhouse.reports.pivots import YEARLY_PIVOTS, shared_subtotals
 from tallyhouse.runtime import map_concurrently, scratch_folder
 from tallyhouse.sinks.versions import publish
 from tallyhouse.sources.bank import BankTables
-from tallyhouse.warehouse.star import DerivedStar
+from tallyhouse.warehouse.star import FACTS, DerivedStar
 from tallyhouse.warehouse.stored import StoredStar
 
 # Standing orders play no role in the warehouse.
@@ -35,10 +35,11 @@ def load_star(
 
 
 def refresh_pivots(warehouse: StoredStar) -> None:
-    """Compute the four pivots from the stored facts, and store them wide."""
+    """Compute the four pivots from one pass over each stored fact, and store them wide."""
+    parts = {fact: shared_subtotals(warehouse, fact) for fact in FACTS}
     map_concurrently(
         warehouse.spark,
-        lambda pivot: warehouse.write_table(pivot.table_name, pivot.wide(warehouse)),
+        lambda pivot: warehouse.write_table(pivot.table_name, pivot.wide(warehouse, parts[pivot.fact])),
         YEARLY_PIVOTS,
     )
 

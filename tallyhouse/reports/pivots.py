@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.operators.reshape import pivot_wide, year_cells
+from tallyhouse.runtime import materialize
 from tallyhouse.warehouse.measures import (
     money_sums,
     money_total,
@@ -17,56 +18,72 @@ from tallyhouse.warehouse.measures import (
     number_sums,
     number_total,
 )
-from tallyhouse.warehouse.star import Star
+from tallyhouse.warehouse.star import Columns, Star
 
 
 @dataclass(frozen=True)
 class YearlyPivot:
-    """A report with one row per label and one column per year that occurs; empty cells are 0."""
+    """A report with one row per label and one column per year that occurs; empty cells are 0.
+
+    ``filled_cells`` makes them from the yearly subtotals of ``fact`` by ``key``, and needs the columns in ``sums``.
+    """
 
     name: str
     table_name: str
     label: str
     value: str
     value_type: str
-    filled_cells: Callable[[Star], DataFrame]
+    fact: str
+    key: str
+    sums: tuple[str, ...]
+    filled_cells: Callable[[Star, DataFrame], DataFrame]
 
-    def wide(self, star: Star) -> DataFrame:
-        """The report, labels and years ascending."""
-        return pivot_wide(self.filled_cells(star), [self.label], "year", self.value)
+    def wide(self, star: Star, parts: DataFrame | None = None) -> DataFrame:
+        """The report, labels and years ascending. ``parts`` from :func:`shared_subtotals` spare reading the fact."""
+        if parts is None:
+            parts = star.yearly_subtotals(self.fact, [self.key], _measures(self.fact))
+        return pivot_wide(self.filled_cells(star, parts), [self.label], "year", self.value)
 
     def cells(self, wide: DataFrame) -> DataFrame:
         """The report ``wide`` with one row per cell, a schema that does not depend on the data."""
         return year_cells(wide, self.value, self.value_type)
 
 
-def _trans_by_district(star: Star) -> DataFrame:
-    parts = star.yearly_subtotals("trans", ["district_id"], money_sums("amount"))
+def shared_subtotals(star: Star, fact: str) -> DataFrame:
+    """The yearly subtotals that serve all pivots of a fact, computed in one pass over it."""
+    pivots = [pivot for pivot in YEARLY_PIVOTS if pivot.fact == fact]
+    keys = sorted({pivot.key for pivot in pivots})
+    sums = sorted({name for pivot in pivots for name in pivot.sums})
+    return materialize(star.yearly_subtotals(fact, keys, _measures(fact)).select(*keys, "year", *sums))
+
+
+def _measures(fact: str) -> Columns:
+    return money_sums("amount") if fact == "trans" else number_sums("amount") | number_sums("duration")
+
+
+def _trans_by_district(star: Star, parts: DataFrame) -> DataFrame:
     by_cell = star.in_named_districts(parts).groupBy("region", "year")
     return by_cell.agg(money_total("amount").alias("amount"))
 
 
-def _trans_by_card(star: Star) -> DataFrame:
+def _trans_by_card(star: Star, parts: DataFrame) -> DataFrame:
     # A fact counts once for every card of its disposition. The pairs are counted, not formed.
     typed_cards = star.dimension("card").where("type IS NOT NULL")
     cards = typed_cards.groupBy("disp_id", F.col("type").alias("card_type")).count()
     return (
-        star.yearly_subtotals("trans", ["disp_id"], money_sums("amount"))
-        .join(cards, "disp_id")
+        parts.join(cards, "disp_id")
         .withColumn("amount_sum", F.expr("amount_sum * count"))
         .groupBy("card_type", "year")
         .agg(money_total("amount").alias("amount"))
     )
 
 
-def _loan_amount(star: Star) -> DataFrame:
-    parts = star.yearly_subtotals("loan", ["district_id"], number_sums("amount"))
+def _loan_amount(star: Star, parts: DataFrame) -> DataFrame:
     by_cell = star.in_named_districts(parts).groupBy("region", "year")
     return by_cell.agg(number_total("amount").alias("amount"))
 
 
-def _loan_duration(star: Star) -> DataFrame:
-    parts = star.yearly_subtotals("loan", ["district_id"], number_sums("duration"))
+def _loan_duration(star: Star, parts: DataFrame) -> DataFrame:
     return (
         star.in_named_districts(parts.where("duration_count > 0"), "district_name")
         .groupBy("district_name", "year")
@@ -81,6 +98,9 @@ TRANS_BY_DISTRICT = YearlyPivot(
     label="region",
     value="amount",
     value_type="double",
+    fact="trans",
+    key="district_id",
+    sums=("amount_sum",),
     filled_cells=_trans_by_district,
 )
 TRANS_BY_CARD = YearlyPivot(
@@ -89,6 +109,9 @@ TRANS_BY_CARD = YearlyPivot(
     label="card_type",
     value="amount",
     value_type="double",
+    fact="trans",
+    key="disp_id",
+    sums=("amount_sum",),
     filled_cells=_trans_by_card,
 )
 LOAN_AMOUNT = YearlyPivot(
@@ -97,6 +120,9 @@ LOAN_AMOUNT = YearlyPivot(
     label="region",
     value="amount",
     value_type="bigint",
+    fact="loan",
+    key="district_id",
+    sums=("amount_sum",),
     filled_cells=_loan_amount,
 )
 LOAN_DURATION = YearlyPivot(
@@ -105,6 +131,9 @@ LOAN_DURATION = YearlyPivot(
     label="district_name",
     value="avg_duration",
     value_type="double",
+    fact="loan",
+    key="district_id",
+    sums=("duration_sum", "duration_count"),
     filled_cells=_loan_duration,
 )
 YEARLY_PIVOTS = (TRANS_BY_DISTRICT, TRANS_BY_CARD, LOAN_AMOUNT, LOAN_DURATION)

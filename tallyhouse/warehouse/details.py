@@ -29,15 +29,18 @@ def with_client_and_account(star: Star, rows: DataFrame) -> DataFrame:
     return join_dimension(rows.join(accounts, "account_id"), clients, ["client_id"])
 
 
-def first_facts(star: Star, fact: str, count: int = PREVIEW_ROWS) -> DataFrame:
+def first_facts(star: Star, fact: str, count: int = PREVIEW_ROWS, ids: DataFrame | None = None) -> DataFrame:
     """The facts that come first by their id and then by card.
 
     Each account's lowest id takes only a narrow aggregate. The lowest few of those bound the ids
-    that can come first, so the whole rows of all others are never joined.
+    that can come first, so the whole rows of all others are never joined. A stored fact can give its
+    column of ``ids`` without a join; unless one is null, the lowest of these spare the aggregate.
     """
     key = f"{fact}_id"
-    accounts = star.subtotals(fact, ["account_id"], extremes={"lowest": F.min(key)})
-    lowest = preview(accounts.select("lowest"), count=count).collect()
+    lowest = [] if ids is None else preview(ids.toDF("lowest"), count=count).collect()
+    if ids is None or any(row.lowest is None for row in lowest):
+        accounts = star.subtotals(fact, ["account_id"], extremes={"lowest": F.min(key)})
+        lowest = preview(accounts.select("lowest"), count=count).collect()
     candidates = star.fact(fact)
     if len(lowest) == count:
         candidates = candidates.where(F.col(key) <= lowest[-1].lowest)
